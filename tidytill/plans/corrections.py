@@ -1,0 +1,110 @@
+"""Late corrections to the raw table, and restating the daily figures that they affect."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidytill.operators.reports import GRAIN
+from tidytill.scale.scratch import materialize
+from tidytill.schemas import LINE_COLUMNS
+from tidytill.sources.tables import KeyedTable, Table
+
+UPSERT = "UPSERT"
+DELETE = "DELETE"
+
+_NET_FIGURES = ("net_revenue", "net_quantity")
+
+
+def _precedence() -> Column:
+    """Orders a line's messages: by time of issue, null being earliest, and then by id."""
+    return F.struct("issued_at", "correction_id")
+
+
+class CorrectedLines:
+    """A stored raw table that takes additions, replacements and withdrawals in any order.
+
+    Each corrected line remembers the message that won, and a withdrawn line stays behind as a
+    hidden row. An older or redelivered message therefore changes nothing and revives nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._lines = KeyedTable(spark, f"{path}/lines", ["source_row_id"])
+        self.ignored = Table(spark, f"{path}/ignored_corrections")
+
+    def load(self, raw: DataFrame) -> None:
+        """Start over from these uncorrected lines."""
+        self._lines.replace(
+            raw.select(
+                "source_row_id",
+                *LINE_COLUMNS,
+                F.lit(None).cast("long").alias("correction_id"),
+                F.lit(None).cast("timestamp_ntz").alias("issued_at"),
+                F.lit(False).alias("withdrawn"),
+            )
+        )
+
+    def merge(self, corrections: DataFrame, label: str | None = None) -> None:
+        """Apply each line's latest message, and set messages of unknown kind aside."""
+        understood = F.col("change_kind").isin(UPSERT, DELETE).eqNullSafe(True)
+        self._set_aside(corrections.filter(~understood), label)
+
+        withdrawn = (F.col("change_kind") == DELETE).alias("withdrawn")
+        message = F.struct(*LINE_COLUMNS, "correction_id", "issued_at", withdrawn)
+        winners = (
+            corrections.filter(understood)
+            .groupBy("source_row_id")
+            .agg(F.max_by(message, _precedence()).alias("message"))
+            .select("source_row_id", "message.*")
+        )
+        applied = (
+            self._lines.read()
+            .filter(F.col("correction_id").isNotNull())
+            .select("source_row_id", _precedence().alias("applied"))
+        )
+        is_news = F.col("applied").isNull() | (_precedence() > F.col("applied"))
+        news = winners.join(applied, "source_row_id", "left").filter(is_news).drop("applied")
+        self._lines.merge(news, label=label)
+
+    def read(self) -> DataFrame:
+        """The corrected raw table; ``correction_id`` is null for lines that were never touched."""
+        return self._lines.read().filter(~F.col("withdrawn")).drop("issued_at", "withdrawn")
+
+    def _set_aside(self, messages: DataFrame, label: str | None) -> None:
+        messages = messages.distinct()
+        if self.ignored.exists():
+            messages = messages.join(self.ignored.read(), "correction_id", "left_anti")
+        self.ignored.append(messages, label)
+
+
+def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The product-days whose net sales differ, as an ``INSERT``, ``UPDATE`` or ``DELETE``."""
+
+    def side(figures: DataFrame, name: str) -> DataFrame:
+        return figures.withColumnsRenamed({figure: f"{name}_{figure}" for figure in _NET_FIGURES})
+
+    old_figures, new_figures = ([f"{name}_{figure}" for figure in _NET_FIGURES] for name in ("old", "new"))
+    kind = (
+        F.when(F.col("old_net_quantity").isNull(), "INSERT")
+        .when(F.col("new_net_quantity").isNull(), DELETE)
+        .when(F.struct(*old_figures) != F.struct(*new_figures), "UPDATE")
+    )
+    return (
+        side(old, "old")
+        .unionByName(side(new, "new"), allowMissingColumns=True)
+        .groupBy(*GRAIN)
+        .agg(*(F.max(name).alias(name) for name in old_figures + new_figures))
+        .select(*GRAIN, kind.alias("change_kind"), *old_figures, *new_figures)
+        .filter(F.col("change_kind").isNotNull())
+    )
+
+
+def refresh_net_sales(stored: KeyedTable, current: DataFrame) -> DataFrame:
+    """Bring stored daily net sales in line with ``current``; return the restatements applied.
+
+    ``current`` has to come from cleaning the corrected table as a whole, since one correction can
+    shift the descriptions, matches and imputed prices of other lines. Only the differences are
+    written.
+    """
+    changes = materialize(restatements(stored.read(), current), "restatements")
+    figures = [F.col(f"new_{figure}").alias(figure) for figure in _NET_FIGURES]
+    stored.merge(changes.select(*GRAIN, *figures), delete_where=F.col("net_quantity").isNull())
+    return changes

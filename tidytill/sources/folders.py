@@ -1,0 +1,71 @@
+"""Folders on any file system that Spark can write to."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """The few metadata operations that tables and runs need. Data never passes through here."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> str:
+        """Path of an entry inside this folder."""
+        return f"{self.path}/{name}"
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._location)
+
+    def contains(self, name: str) -> bool:
+        """Whether the folder holds an entry at this relative path."""
+        return self._files.exists(self._entry(name))
+
+    def names(self) -> list[str]:
+        """Sorted names of the folder's entries; none if the folder is absent."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def size_of(self, name: str) -> int:
+        """Bytes stored under an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def write_marker(self, name: str, text: str = "") -> None:
+        """Create a small text file that appears whole or not at all, and never replaces one."""
+        if self.contains(name):
+            raise FileExistsError(self.child(name))
+        draft = self._entry(f"{name}.{uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._entry(name)):
+            raise OSError(f"could not create {self.child(name)}")
+
+    def read_marker(self, name: str) -> str:
+        """Text of a file made by :meth:`write_marker`."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_temporary(self) -> None:
+        """Create the folder and have it removed when the application ends.
+
+        A folder that is already there is left alone, so only what this call made is ever removed.
+        """
+        if not self.exists():
+            self._files.mkdirs(self._location)
+            self._files.deleteOnExit(self._location)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.child(name))
