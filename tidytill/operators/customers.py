@@ -15,23 +15,34 @@ def fill_unknown_customer(lines: DataFrame) -> Update:
     return audited_set(lines, "customer_id", UNKNOWN, is_blank("customer_id"))
 
 
-def fill_customer_from_invoice(lines: DataFrame) -> Update:
-    """Give a line without a customer the greatest one, in text order, named on its invoice.
+def with_invoice_customer(lines: DataFrame) -> DataFrame:
+    """Offer each line without a customer, as ``invoice_customer``, the greatest on its invoice.
 
-    The placeholder is never passed on, as it would sort above every real account.
+    Customers are compared as text. The placeholder is never offered, as it would sort above every
+    real account.
     """
+    missing = is_blank("customer_id")
+    # Few invoices have both named and missing customers, which keeps the lookup small.
     donors = (
-        lines.filter(names_customer() & F.col("invoice_no").isNotNull())
-        .groupBy("invoice_no")
-        .agg(F.max("customer_id").alias("_donor"))
+        lines.groupBy("invoice_no")
+        .agg(
+            F.max(F.when(names_customer(), F.col("customer_id"))).alias("invoice_customer"),
+            F.bool_or(missing).alias("needed"),
+        )
+        .filter("needed")
+        .drop("needed")
+        .dropna()
     )
-    missing = is_blank("customer_id")
+    return attach(lines, donors, ["invoice_no"], where=missing)
+
+
+def fill_customer_from_invoice(lines: DataFrame) -> Update:
+    """Give lines the customer that :func:`with_invoice_customer` offers or has offered them."""
+    if "invoice_customer" not in lines.columns:
+        lines = with_invoice_customer(lines)
+    offered = F.col("invoice_customer")
     return audited_update(
-        attach(lines, donors, ["invoice_no"], where=missing),
-        "customer_id",
-        F.col("_donor"),
-        missing & F.col("_donor").isNotNull(),
-        helpers=["_donor"],
+        lines, "customer_id", offered, offered.isNotNull(), helpers=["invoice_customer"]
     )
 
 

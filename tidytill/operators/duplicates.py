@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.operators.audit import Deletion, audited_delete
-from tidytill.scale.skew import with_group_aggregates
+from tidytill.scale.skew import HotKeys, with_group_aggregates
 
 # Lines that agree on these are the same line, even if description or country differ.
 DUPLICATE_KEYS = (
@@ -19,13 +19,17 @@ DUPLICATE_KEYS = (
 )
 
 
-def deduplicate(lines: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS) -> Deletion:
+def deduplicate(
+    lines: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS, hot: HotKeys | None = None
+) -> Deletion:
     """Keep the lowest ``row_id`` of the lines that agree on the keys, where null equals null.
 
     Every line gains ``kept_row_id``, the survivor of its set, and ``removed_copies``, the number
     of lines its set loses. Kept and deleted lines come out of the same single shuffle.
     """
-    sets = with_group_aggregates(lines, keys, kept_row_id=F.min("row_id"), _copies=F.count("*"))
+    sets = with_group_aggregates(
+        lines, keys, hot, kept_row_id=F.min("row_id"), _copies=F.count("*")
+    )
     return audited_delete(
         sets.withColumn("removed_copies", F.col("_copies") - 1),
         F.col("row_id") != F.col("kept_row_id"),

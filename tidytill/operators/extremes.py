@@ -33,7 +33,7 @@ def drop_orphan_extremes(lines: DataFrame, limit: int = EXTREME_QUANTITY) -> Del
     )
 
     extreme = F.col("_extreme")
-    keyed = lines.withColumn("_extreme", quantity < -limit).withColumns(
+    keyed = lines.withColumn("_extreme", (quantity < -limit).eqNullSafe(True)).withColumns(
         {name: F.when(extreme, value) for name, value in values.items()}
     )
     return audited_delete(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.parsing import value_of
 from tidytill.functions.text import trim_to_null
 from tidytill.functions.totals import sum_where
-from tidytill.scale.scratch import materialize, materialize_if_large
+from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import attach
 from tidytill.schemas import LINE_COLUMNS, TEXT_WIDTHS, VALUE_TYPES, id_column
 
@@ -32,68 +32,60 @@ def normalize_text(lines: DataFrame) -> DataFrame:
     return lines.withColumns(trimmed | emptied)
 
 
-def with_parsed_values(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
-    """Add ``parsed_quantity``, ``parsed_invoice_date`` and ``parsed_unit_price``.
-
-    Each is null where its own text is unreadable. Lines that already carry them stay as they are.
-    """
-    if set(_PARSED.values()) <= set(lines.columns):
-        return lines
+def _with_parsed_values(lines: DataFrame, reject_blanks: bool) -> DataFrame:
     values = [value_of(lines, name, reject_blanks).alias(alias) for name, alias in _PARSED.items()]
     # As plain columns the parsers would be copied into every later filter and run twice.
     return lines.select("*", F.inline(F.array(F.struct(*values))))
 
 
-def parses() -> Column:
-    """Whether a line from :func:`with_parsed_values` has all three values."""
+def _parses() -> Column:
     quantity, time, price = (F.col(alias).isNotNull() for alias in _PARSED.values())
     return quantity & time & price
 
 
-def as_received(lines: DataFrame) -> DataFrame:
-    """Undo :func:`with_parsed_values`."""
-    return lines.drop(*_PARSED.values())
-
-
 def parse_typed(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
-    """The lines that parse, trimmed and typed, with ``source_row_id`` as their ``row_id``."""
-    readable = with_parsed_values(lines, reject_blanks).filter(parses())
+    """The lines whose quantity, time and price are all readable, trimmed and typed.
+
+    ``source_row_id`` becomes their ``row_id``. With ``reject_blanks`` a blank quantity or time is
+    unreadable instead of taking its default.
+    """
+    readable = _with_parsed_values(lines, reject_blanks).filter(_parses())
     typed = readable.withColumns({name: F.col(alias) for name, alias in _PARSED.items()})
-    return normalize_text(as_received(typed)).withColumnRenamed("source_row_id", "row_id")
+    return normalize_text(typed.drop(*_PARSED.values())).withColumnRenamed("source_row_id", "row_id")
 
 
 def unparsable_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     """Exactly the lines that :func:`parse_typed` leaves out, with their text intact."""
-    return as_received(with_parsed_values(lines, reject_blanks).filter(~parses()))
+    return _with_parsed_values(lines, reject_blanks).filter(~_parses()).select(lines.columns)
 
 
 def parse_counts(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     """One row with the numbers of all, loadable and unloadable lines."""
-    return with_parsed_values(lines, reject_blanks).agg(
+    return _with_parsed_values(lines, reject_blanks).agg(
         F.count("*").alias("total_data"),
-        sum_where(parses()).alias("valid_data"),
-        sum_where(~parses()).alias("invalid_data"),
+        sum_where(_parses()).alias("valid_data"),
+        sum_where(~_parses()).alias("invalid_data"),
     )
 
 
-def quarantine_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
-    """The lines whose trimmed invoice and product occur together on no line that parses.
+def quarantine_rows(lines: DataFrame, working: DataFrame, reject_blanks: bool = False) -> DataFrame:
+    """The lines whose trimmed invoice and product are not in the ``working`` table made of them.
 
     This judges the pair and not the line. A broken line is missed when a sound one shares its
     pair, and a sound line with a null in its pair is listed although it loads. For an exact
     complement of the working table use :func:`unparsable_rows`.
     """
     pair = {"_invoice": F.trim("invoice_no"), "_product": F.trim("stock_code")}
-    keyed = with_parsed_values(lines, reject_blanks).withColumns(pair)
-    vouches_for_itself = parses() & F.col("_invoice").isNotNull() & F.col("_product").isNotNull()
+    has_pair = F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
 
-    # Only the few other lines need a look-up, so whole lines are never shuffled for the rest.
-    suspects = materialize_if_large(keyed.filter(~vouches_for_itself), "suspects")
+    # A line that loads vouches for its own pair, so only the few others are looked up.
+    suspects = _with_parsed_values(lines, reject_blanks).filter(~(_parses() & has_pair))
+    suspects = materialize(suspects.select(lines.columns), "suspects").withColumns(pair)
     doubted = suspects.select(*pair, F.lit(True).alias("_loaded")).distinct()
-    loaded_pairs = keyed.filter(vouches_for_itself).select(*pair)
-    cleared = attach(loaded_pairs, doubted, list(pair)).filter("_loaded").distinct()
+    loaded = working.withColumns(pair).select(*pair)
+    cleared = attach(loaded, doubted, list(pair)).filter("_loaded").distinct()
     unmatched = attach(suspects, cleared, list(pair)).filter(F.col("_loaded").isNull())
-    return as_received(unmatched.drop(*pair, "_loaded"))
+    return unmatched.select(lines.columns)
 
 
 def schema_violations(lines: DataFrame) -> DataFrame:

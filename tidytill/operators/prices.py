@@ -15,6 +15,8 @@ PRICED = 0
 STILL_ZERO = 1
 IMPUTED = 2
 
+_EXACT_AS_DOUBLE_BELOW = 10**11
+
 
 def _priced(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("unit_price") > 0)
@@ -26,12 +28,25 @@ def median_price(lines: DataFrame) -> DataFrame:
 
 
 def approx_median_price(lines: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """A price near each product's median, from a mergeable sketch sized by ``rank_error``."""
-    estimate = F.percentile_approx("unit_price", 0.5, round(1 / rank_error))
-    return (
+    """One of each product's prices near its median, from a sketch sized by ``rank_error``."""
+    as_double = F.col("unit_price").cast("double")
+    sketched = (
         _priced(lines)
         .groupBy("stock_code")
-        .agg(F.count("*").alias("price_count"), estimate.alias("median_estimate"))
+        .agg(
+            F.count("*").alias("price_count"),
+            F.percentile_approx(as_double, 0.5, round(1 / rank_error)).alias("estimate"),
+        )
+    )
+    # The sketch holds doubles, so a price with more digits than those carry is looked up again.
+    long_prices = (
+        lines.filter(F.col("unit_price") >= _EXACT_AS_DOUBLE_BELOW)
+        .groupBy("stock_code", as_double.alias("estimate"))
+        .agg(F.min("unit_price").alias("price"))
+    )
+    price = F.coalesce("price", F.col("estimate").try_cast(PRICE))
+    return attach(sketched, long_prices, ["stock_code", "estimate"], nulls_match=True).select(
+        "stock_code", "price_count", price.alias("median_estimate")
     )
 
 

@@ -69,13 +69,19 @@ def return_candidates(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFr
     )
 
 
-def nearest_sales(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFrame:
+def nearest_sales(
+    labelled: DataFrame, max_days: int = MATCH_DAYS, known_only: bool = False
+) -> DataFrame:
     """For each key and day with a return, the nearest sale by day; the lowest id wins ties.
 
     All returns of a day share their nearest sale, and only a day's first sale can win. Lines are
     therefore reduced to one row per key and day before anything is compared, which leaves even
     the busiest key with no more rows than the calendar has days.
+
+    Unless ``known_only`` is set, all lines with the placeholder customer can match each other.
     """
+    if known_only:
+        labelled = labelled.filter(F.col("customer_id") != UNKNOWN)
     sale_id = F.when(is_type(SALE), F.col("row_id"))
     days = (
         matchable(labelled)
@@ -140,15 +146,12 @@ def classify_returns(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFra
     return return_verdicts(labelled, max_days).filter(F.col("sale_row").isNotNull())
 
 
-def settle_returns(
-    labelled: DataFrame, max_days: int = MATCH_DAYS, known_only: bool = False
-) -> DataFrame:
+def settle_returns(labelled: DataFrame, nearest: DataFrame | None = None) -> DataFrame:
     """Relabel as ``STOCK_ADJUSTMENT`` each return that has no nearest sale large enough.
 
-    Unless ``known_only`` is set, all lines with the placeholder customer can match each other.
+    ``nearest`` defaults to the :func:`nearest_sales` of these same lines.
     """
-    eligible = labelled.filter(F.col("customer_id") != UNKNOWN) if known_only else labelled
-    matched = with_nearest_sale(labelled, nearest_sales(eligible, max_days))
+    matched = with_nearest_sale(labelled, nearest_sales(labelled) if nearest is None else nearest)
     settled = F.when(is_type(RETURN), _verdict()).otherwise(F.col("transaction_type"))
     return matched.withColumn("transaction_type", settled).drop(*_NEAREST_SALE)
 

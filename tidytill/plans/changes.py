@@ -24,7 +24,8 @@ def store_changes(
     return stored
 
 
-def store_deletion(deletion: Deletion, step: str, table: Table, deleted_log: Table) -> None:
-    """Append the deleted lines to the log and then replace the table with the kept ones."""
-    deleted_log.append(deleted_log_entries(deletion.deleted(), step))
+def store_deletion(deletion: Deletion, step: str, table: Table, deleted_log: Table) -> DataFrame:
+    """Append the deleted lines to the log, then replace the table; return the entries as stored."""
+    stored = deleted_log.append(deleted_log_entries(deletion.deleted(), step))
     table.replace(deletion.kept())
+    return stored

@@ -3,15 +3,17 @@
 The order of the steps is part of the rules: duplicates still vote for descriptions, types are
 settled before quantities are capped, and the cap and the medians come from deduplicated lines.
 
-Whole lines are shuffled once, to deduplicate them. Every other step reduces a few columns to a
-lookup and joins only the lines that need it. The plan is stored where it forks: after parsing and
-after deduplication.
+Whole lines are parsed once, shuffled once to find the duplicates, and stored once. Every other
+step reduces a few columns of that stored table to a lookup and joins only the lines that need it.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidytill.operators import (
     audit,
@@ -28,17 +30,65 @@ from tidytill.operators import (
 )
 from tidytill.operators.audit import Deletion, Update
 from tidytill.plans.options import STANDARD, CleaningOptions
-from tidytill.scale.scratch import materialize
+from tidytill.scale.concurrency import side_by_side
+from tidytill.scale.scratch import materialize, spread
+from tidytill.scale.skew import HotKeys, sample_of
 from tidytill.schemas import LINE_COLUMNS
 from tidytill.sources.inputs import as_source
 
 StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
+Steps = dict[str, Update]
 
 
 def _store_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
     return materialize(build(), name)
 
 
+def _after(steps: Steps, lines: DataFrame) -> DataFrame:
+    """The lines as the last of the steps leaves them, or unchanged if there are no steps."""
+    return list(steps.values())[-1].lines() if steps else lines
+
+
+@dataclass(frozen=True)
+class ValueRules:
+    """What typing, capping and pricing a line need to know about the table that it is in.
+
+    None of the three changes anything that another one measures, so all are measured at once.
+    """
+
+    options: CleaningOptions
+    nearest_sales: DataFrame
+    threshold: Decimal | None
+    medians: DataFrame
+
+    @classmethod
+    def measure(cls, lines: DataFrame, options: CleaningOptions) -> "ValueRules":
+        """Measure deduplicated lines, which should be stored since they are read three times."""
+
+        def nearest_sales() -> DataFrame:
+            labelled = returns.label_transactions(lines, options.credit_prefix)
+            return returns.nearest_sales(labelled, options.match_days, options.match_known_only)
+
+        measures = side_by_side(
+            lines.sparkSession,
+            lambda: materialize(nearest_sales(), "nearest-sales"),
+            lambda: capping.measure_threshold(lines, options.cap_percentile),
+            lambda: materialize(prices.median_price(lines), "medians"),
+        )
+        return cls(options, *measures)
+
+    def apply(self, lines: DataFrame) -> Steps:
+        """Settle the transaction types, then cap adjustments, then impute zero prices."""
+        labelled = returns.label_transactions(lines, self.options.credit_prefix)
+        settled = returns.settle_returns(labelled, self.nearest_sales)
+        cap = capping.cap_adjustments(settled, self.threshold)
+        flagged = prices.flag_zero_price(cap.lines(), self.options.fill_zero_flag)
+        return {
+            "cap_adjustments": cap,
+            "impute_zero_price": prices.impute_zero_price(flagged, self.medians),
+        }
+
+
 class Cleaning:
     """Every state and output of cleaning one source, each worked out when first asked for.
 
@@ -58,116 +108,82 @@ class Cleaning:
 
     @cached_property
     def screening(self) -> Deletion:
-        """All source lines with their parsed values; the deleted ones are the orphan extremes."""
-
-        def build() -> DataFrame:
-            screened = extremes.drop_orphan_extremes(self.source, self.options.extreme_quantity)
-            return loading.with_parsed_values(screened.flagged, self.options.reject_blanks)
-
-        return Deletion(self._store_stage("screened", build))
-
-    @cached_property
-    def _source_updates(self) -> dict[str, Update]:
-        if self.options.recover_customers:
-            return {}
-        return {"fill_unknown_customer": customers.fill_unknown_customer(self.screening.kept())}
+        """All source lines; the deleted ones are the orphan extremes."""
+        return extremes.drop_orphan_extremes(spread(self.source), self.options.extreme_quantity)
 
     @cached_property
     def screened(self) -> DataFrame:
         """The source lines that go on to be loaded."""
-        lines = self.screening.kept()
-        for update in self._source_updates.values():
-            lines = update.lines()
-        return lines
+        return _after(self._source_steps, self.screening.kept())
 
     @cached_property
     def parsed(self) -> DataFrame:
         """The working table as first loaded."""
-        return loading.parse_typed(self.screened)
-
-    @cached_property
-    def product_master(self) -> DataFrame:
-        """The most frequent description of each product."""
-        return self._store_stage("product_master", lambda: descriptions.product_master(self.parsed))
+        return loading.parse_typed(self.screened, self.options.reject_blanks)
 
     @cached_property
-    def _description_updates(self) -> dict[str, Update]:
-        imputation = descriptions.impute_description(self.parsed, self.product_master)
-        return {
-            "impute_description": imputation,
-            "standardize_description": descriptions.standardize_description(imputation.lines()),
-        }
+    def copies(self) -> Deletion:
+        """The stored working table, not yet repaired, with each line's ``kept_row_id``."""
+        return Deletion(self._store_stage("working", self._find_copies))
 
     @cached_property
-    def _customer_updates(self) -> dict[str, Update]:
-        if not self.options.recover_customers:
-            return {}
-        described = self._description_updates["standardize_description"].lines()
-        recovery = customers.fill_customer_from_invoice(described)
-        return {
-            "fill_customer_from_invoice": recovery,
-            "fallback_customer": customers.fill_unknown_customer(recovery.lines()),
-        }
-
-    @cached_property
-    def deduplication(self) -> Deletion:
-        """All repaired lines with their ``kept_row_id``; the deleted ones are surplus copies."""
-
-        def build() -> DataFrame:
-            *_, last_repair = (self._description_updates | self._customer_updates).values()
-            sets = duplicates.deduplicate(last_repair.lines(), self.options.duplicate_keys)
-            return sets.flagged.drop("removed_copies")
-
-        return Deletion(self._store_stage("deduplicated", build))
-
-    @cached_property
-    def deduplicated(self) -> DataFrame:
-        """The lines that reach the clean table, before they are typed, capped and priced."""
-        return self.deduplication.kept().select("row_id", *LINE_COLUMNS)
-
-    @cached_property
-    def settled(self) -> DataFrame:
-        """The same lines with their final transaction types."""
-        return settle_types(self.deduplicated, self.options)
+    def product_master(self) -> DataFrame:
+        """The most frequent description of each product."""
+        return self._store_stage(
+            "product_master", lambda: descriptions.product_master(self.copies.flagged)
+        )
 
     @cached_property
-    def value_updates(self) -> dict[str, Update]:
-        """The capping and the price imputation, by step name."""
-        return repair_values(self.deduplicated, self.options)
+    def value_steps(self) -> Steps:
+        """The capping and the price imputation, by name."""
+        distinct = self.copies.kept()
+        attributed = _after(self._customer_steps(distinct), distinct)
+        rules, repaired = side_by_side(
+            self.source.sparkSession,
+            lambda: ValueRules.measure(attributed, self.options),
+            lambda: self._repaired.kept().select("row_id", *LINE_COLUMNS),
+        )
+        return rules.apply(repaired)
 
     @cached_property
     def clean(self) -> DataFrame:
         """The clean table."""
-        return reports.derive_report_columns(self.value_updates["impute_zero_price"].lines())
+        return reports.derive_report_columns(self.value_steps["impute_zero_price"].lines())
 
     @cached_property
-    def deletions(self) -> dict[str, DataFrame]:
-        """The deleted log's entries, by the step that made them."""
-        steps = {"drop_orphan_extremes": self.screening, "deduplicate": self.deduplication}
-        return {
-            step: audit.deleted_log_entries(deletion.deleted(), step)
-            for step, deletion in steps.items()
-        }
+    def deletions(self) -> list[DataFrame]:
+        """The deleted log's entries, for each of the two steps that delete lines."""
+        return [
+            audit.deleted_log_entries(self.screening.deleted(), "drop_orphan_extremes"),
+            audit.deleted_log_entries(self._repaired.deleted(), "deduplicate"),
+        ]
 
     @cached_property
     def deleted_log(self) -> DataFrame:
         """Every deleted line as it stood when it was deleted."""
-        return audit.combine_logs(*self.deletions.values())
+        return audit.combine_logs(*self.deletions)
 
     @cached_property
     def change_log(self) -> DataFrame:
         """Before and after images for customer fills and, with ``audit_all``, every repair."""
-        updates = self._source_updates | self._customer_updates
+        steps = self._source_steps | self._customer_steps(self._described)
         if self.options.audit_all:
-            updates |= self._description_updates | self.value_updates
-        return audit.change_log(**updates)
+            steps |= self._description_steps | self.value_steps
+        return audit.change_log(**steps)
+
+    @cached_property
+    def unparsable(self) -> DataFrame:
+        """The screened lines that do not load."""
+        return loading.unparsable_rows(self.screened, self.options.reject_blanks)
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """The source lines that are set aside for someone to look at."""
         if self.options.quarantine_by_row:
-            return loading.unparsable_rows(self.screened)
-        return loading.quarantine_rows(self.screened)
+            return self.unparsable
+        return loading.quarantine_rows(
+            self.screened, self.copies.flagged, self.options.reject_blanks
+        )
 
     def quality_report(self, clean: DataFrame | None = None) -> DataFrame:
         """The run's two report rows. Pass a stored ``clean`` table to spare computing it again."""
@@ -175,22 +191,52 @@ class Cleaning:
         after = quality.quality_after(self.clean if clean is None else clean)
         return quality.quality_before(baseline).unionByName(after)
 
+    @cached_property
+    def _source_steps(self) -> Steps:
+        if self.options.recover_customers:
+            return {}
+        return {"fill_unknown_customer": customers.fill_unknown_customer(self.screening.kept())}
 
-def settle_types(lines: DataFrame, options: CleaningOptions) -> DataFrame:
-    """Label each line as a sale, a return or a stock adjustment."""
-    labelled = returns.label_transactions(lines, options.credit_prefix)
-    return returns.settle_returns(labelled, options.match_days, options.match_known_only)
+    @cached_property
+    def _description_steps(self) -> Steps:
+        imputation = descriptions.impute_description(self.copies.flagged, self.product_master)
+        return {
+            "impute_description": imputation,
+            "standardize_description": descriptions.standardize_description(imputation.lines()),
+        }
+
+    def _customer_steps(self, lines: DataFrame) -> Steps:
+        if not self.options.recover_customers:
+            return {}
+        recovery = customers.fill_customer_from_invoice(lines)
+        return {
+            "fill_customer_from_invoice": recovery,
+            "fallback_customer": customers.fill_unknown_customer(recovery.lines()),
+        }
 
+    @cached_property
+    def _described(self) -> DataFrame:
+        return _after(self._description_steps, self.copies.flagged)
 
-def repair_values(deduplicated: DataFrame, options: CleaningOptions) -> dict[str, Update]:
-    """Settle the transaction types, then cap adjustments, then impute zero prices.
+    @cached_property
+    def _repaired(self) -> Deletion:
+        return Deletion(_after(self._customer_steps(self._described), self._described))
 
-    Neither types nor capping touch a price, so the medians and the cap are both measured on the
-    stored input rather than on the joins that follow it.
-    """
-    settled = settle_types(deduplicated, options)
-    threshold = capping.measure_threshold(deduplicated, options.cap_percentile)
-    cap = capping.cap_adjustments(settled, threshold)
-    flagged = prices.flag_zero_price(cap.lines(), options.fill_zero_flag)
-    imputation = prices.impute_zero_price(flagged, prices.median_price(deduplicated))
-    return {"cap_adjustments": cap, "impute_zero_price": imputation}
+    def _find_copies(self) -> DataFrame:
+        """Compare lines by the customer that they will end up with, but store them as loaded.
+
+        The repairs and their log entries can then all be derived from the one stored table.
+        """
+        lines = self.parsed
+        if self.options.recover_customers:
+            lines = customers.with_invoice_customer(lines)
+        lines = lines.withColumn("_as_loaded", F.col("customer_id"))
+
+        # Sampling the source spares parsing all of it just to look for floods of copies.
+        keys = self.options.duplicate_keys
+        unrepaired_keys = [key for key in keys if key != "customer_id"]
+        floods = HotKeys.in_sample(loading.parse_typed(sample_of(self.source)), unrepaired_keys)
+
+        sets = duplicates.deduplicate(_after(self._customer_steps(lines), lines), keys, floods)
+        restored = sets.flagged.withColumn("customer_id", F.col("_as_loaded"))
+        return restored.drop("_as_loaded", "removed_copies")

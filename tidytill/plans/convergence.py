@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidytill.operators.audit import Deletion
 from tidytill.operators.duplicates import deduplicate
-from tidytill.plans.cleaning import repair_values
+from tidytill.plans.cleaning import ValueRules
 from tidytill.plans.options import STANDARD, CleaningOptions
 from tidytill.scale.scratch import materialize
 
@@ -20,8 +20,8 @@ def _deduplicated(lines: DataFrame, options: CleaningOptions) -> tuple[DataFrame
 
 def _repaired(lines: DataFrame, options: CleaningOptions) -> tuple[DataFrame, bool]:
     values = F.struct("quantity", "unit_price")
-    updates = repair_values(lines.withColumn("_before", values), options)
-    repaired = updates["impute_zero_price"].lines().withColumn("_changed", values != F.col("_before"))
+    steps = ValueRules.measure(lines, options).apply(lines.withColumn("_before", values))
+    repaired = steps["impute_zero_price"].lines().withColumn("_changed", values != F.col("_before"))
     stored = materialize(repaired.drop("_before", "flag_zero_price"), "repaired")
     return stored.drop("_changed"), not stored.filter("_changed").isEmpty()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.lines import line_amount
 from tidytill.functions.totals import sum_where
 from tidytill.operators.audit import Update
-from tidytill.operators.loading import parse_typed, parses
+from tidytill.operators.loading import parse_typed
 from tidytill.operators.reports import date_parts
 from tidytill.plans.cleaning import Cleaning
 from tidytill.scale.skew import attach
@@ -21,16 +21,15 @@ def row_fates(cleaning: Cleaning) -> DataFrame:
     ``kept_row_id`` is the line that stands for it in the clean table. A line is ``lost`` if it
     neither loads nor is quarantined, so that no output of the run shows it.
     """
-    extreme = F.col("deleted")
-    never_loaded = cleaning.screening.flagged.filter(extreme | ~parses()).select(
-        "source_row_id", F.when(extreme, "EXTREME").otherwise("UNPARSED").alias("fate")
-    )
-    loaded = cleaning.deduplication.flagged.select(
+    fates = cleaning.copies.flagged.select(
         F.col("row_id").alias("source_row_id"),
         F.when(F.col("deleted"), "DUPLICATE").otherwise("CLEAN").alias("fate"),
         "kept_row_id",
     )
-    fates = loaded.unionByName(never_loaded, allowMissingColumns=True)
+    never_loaded = {"EXTREME": cleaning.screening.deleted(), "UNPARSED": cleaning.unparsable}
+    for fate, lines in never_loaded.items():
+        listed = lines.select("source_row_id", F.lit(fate).alias("fate"))
+        fates = fates.unionByName(listed, allowMissingColumns=True)
     set_aside = cleaning.quarantine.select("source_row_id", F.lit(True).alias("quarantined"))
     quarantined = F.col("quarantined").isNotNull()
     return attach(fates, set_aside, ["source_row_id"]).withColumns(
@@ -52,12 +51,15 @@ def revenue_bridge(cleaning: Cleaning) -> DataFrame:
         before = F.col("old_quantity") * F.col("old_unit_price")
         return amounts(changes, F.col("new_quantity") * F.col("new_unit_price") - before)
 
+    def readable(lines: DataFrame) -> DataFrame:
+        return parse_typed(lines, cleaning.options.reject_blanks)
+
     figures = {
-        "raw_amount": amounts(parse_typed(cleaning.screening.flagged), line_amount()),
-        "extremes_effect": amounts(parse_typed(cleaning.screening.deleted()), -line_amount()),
-        "duplicates_effect": amounts(cleaning.deduplication.deleted(), -line_amount()),
-        "capping_effect": effect_of(cleaning.value_updates["cap_adjustments"]),
-        "imputation_effect": effect_of(cleaning.value_updates["impute_zero_price"]),
+        "raw_amount": amounts(readable(cleaning.source), line_amount()),
+        "extremes_effect": amounts(readable(cleaning.screening.deleted()), -line_amount()),
+        "duplicates_effect": amounts(cleaning.copies.deleted(), -line_amount()),
+        "capping_effect": effect_of(cleaning.value_steps["cap_adjustments"]),
+        "imputation_effect": effect_of(cleaning.value_steps["impute_zero_price"]),
         "clean_amount": amounts(cleaning.clean, F.col("line_amount")),
     }
     tagged = (rows.withColumn("figure", F.lit(name)) for name, rows in figures.items())

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytill.operators import quality
+from tidytill.operators import loading, quality
 from tidytill.plans import convergence, tracing
 from tidytill.plans.cleaning import Cleaning
 from tidytill.plans.options import CORRECTED, STANDARD, CleaningOptions
@@ -179,7 +179,7 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaning = Cleaning(raw_lines(spark, data_dir))
     # No step after deduplication adds or removes a line.
     return quality.row_reconciliation(
-        cleaning.deduplicated, cleaning.deleted_log, cleaning.quarantine
+        cleaning.copies.kept(), cleaning.deleted_log, cleaning.quarantine
     )
 
 
@@ -194,7 +194,7 @@ def deleted_log(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Start an empty log and append every line that a run deletes, with the step that did it."""
     log = output_tables(spark, output)("deleted_log")
     log.replace(empty_frame(spark, DELETED_LOG_SCHEMA))
-    for entries in Cleaning(raw_lines(spark, data_dir)).deletions.values():
+    for entries in Cleaning(raw_lines(spark, data_dir)).deletions:
         log.append(entries)
     return log.read()
 
@@ -230,8 +230,9 @@ FULL_CHANGE_LOG_SQL = f"""{sql.CORRECTED_CLEANING}
 
 def quarantine_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw lines whose invoice and product did not reach the working table."""
+    cleaning = Cleaning(raw_lines(spark, data_dir))
     quarantine = output_tables(spark, output)("quarantine")
-    return quarantine.replace(Cleaning(raw_lines(spark, data_dir)).quarantine)
+    return quarantine.replace(loading.quarantine_rows(cleaning.screened, cleaning.parsed))
 
 
 QUARANTINE_ROWS_SQL = f"{sql.CLEANING} SELECT * FROM quarantine"

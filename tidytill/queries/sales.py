@@ -79,7 +79,7 @@ TOP_RETURNS_SQL = f"""
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of sales, returns and stock adjustments that a run produces."""
-    return returns.type_counts(Cleaning(raw_lines(spark, data_dir)).settled)
+    return returns.type_counts(_clean_lines(spark, data_dir))
 
 
 TYPE_COUNTS_SQL = f"""{sql.CLEANING}

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.plans.corrections import CorrectedLines
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import output_folder
 from tidytill.queries.storage import MERGE_CORRECTIONS_SQL
+from tidytill.sources.corrected import CorrectedLines
 from tidytill.sources.inputs import raw_lines, read_input, typed_lines
 from tidytill.streaming import loading, returns, totals
 from tidytill.streaming.arrivals import in_any_order, in_load_order, replay
@@ -117,7 +117,7 @@ def stream_merge_corrections(
     """Store the raw table and apply a stream of out-of-order corrections to it."""
     output = output_folder(spark, output)
     stored = CorrectedLines(spark, f"{output}/raw")
-    stored.load(raw_lines(spark, data_dir))
+    stored.ensure(raw_lines(spark, data_dir))
     messages = in_any_order(read_input(spark, data_dir, "line_corrections"), "correction_id")
     return replay(loading.MergeCorrections(spark, output, stored), messages)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidytill.sources.folders import Folder
 
 _PROCESS_FOLDER = f"tidytill-{uuid4().hex}"
+_LEAST_TASK_BYTES = 128 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,20 +41,37 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from fits the session's broadcast threshold.
-
-    This adds up the sizes of the underlying tables and runs no job. A source of unknown size is
-    never small.
-    """
-    session = rows.sparkSession._jsparkSession
-    allowance = session.sessionState().conf().autoBroadcastJoinThreshold()
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from; enormous if any size is unknown."""
     sizes = {}
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
     while leaves.hasNext():
         leaf = leaves.next()
         sizes[leaf.semanticHash()] = leaf.stats().sizeInBytes()
-    return sum(sizes.values()) <= allowance
+    return sum(sizes.values())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that the rows are computed from fits the session's broadcast threshold.
+
+    This runs no job. A source of unknown size is never small.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Divide a source among the cores if it is too small for Spark to split it among them.
+
+    Call this before costly work on rows whose first column is their id. A source of more than a
+    few megabytes per core is returned as it is, unshuffled.
+    """
+    spark, size = rows.sparkSession, _source_bytes(rows)
+    least_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks <= max(1, 2 * size // least_split) or tasks <= 2 * len(rows.inputFiles()):
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
 
 
 def materialize_if_large(rows: DataFrame, label: str = "step") -> DataFrame:

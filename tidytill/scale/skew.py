@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tidytill.scale.scratch import is_small, materialize, materialize_if_large
 
-SAMPLE_FRACTION = 0.01
+# The session setting for the share of rows that is sampled, and its default.
+SAMPLE_SETTING = "spark.tidytill.sampleFraction"
+_SAMPLE_FRACTION = "0.01"
 # A key seen less often than this in the sample is too small to hold up a task.
-LEAST_SAMPLED_ROWS = 20
+_LEAST_SAMPLED_ROWS = 20
 # Hot keys are cut into pieces of at most this part of an average shuffle partition.
-PIECES_PER_PARTITION = 2
+_PIECES_PER_PARTITION = 2
 
 Keys = Sequence[str]
 Aggregate = Callable[[Column | str], Column]
@@ -34,14 +36,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Keys) -> "HotKeys":
-        """Measure the keys. No more can be hot than there are pieces, which bounds the result."""
-        all_pieces = PIECES_PER_PARTITION * _partitions(rows.sparkSession)
+        """Measure the keys of these rows."""
+        return cls.in_sample(sample_of(rows.select(*keys)), keys)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Keys) -> "HotKeys":
+        """Measure a :func:`sample_of` the rows. No more keys can be hot than there are pieces."""
+        all_pieces = _PIECES_PER_PARTITION * _partitions(sample.sparkSession)
         counts = (
-            rows.select(F.xxhash64(*keys).alias("hash"))
-            .sample(SAMPLE_FRACTION, seed=1)
+            sample.select(_key_hash(keys).alias("hash"))
             .rollup("hash")
             .count()
-            .filter(F.col("count") >= LEAST_SAMPLED_ROWS)
+            .filter(F.col("count") >= _LEAST_SAMPLED_ROWS)
             .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
             .take(all_pieces + 1)
         )
@@ -59,7 +65,7 @@ class HotKeys:
         """The number of pieces for a row's key: 1 unless it is hot."""
         pieces = F.lit(1)
         for count, hashes in self.hashes_by_pieces.items():
-            pieces = F.when(F.xxhash64(*self.keys).isin(hashes), count).otherwise(pieces)
+            pieces = F.when(_key_hash(self.keys).isin(hashes), count).otherwise(pieces)
         return pieces
 
     def own_piece(self, rows: DataFrame) -> Column:
@@ -71,6 +77,15 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self.pieces() - 1))
 
 
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which keys are hot."""
+    return rows.sample(float(rows.sparkSession.conf.get(SAMPLE_SETTING, _SAMPLE_FRACTION)), seed=1)
+
+
+def _key_hash(keys: Keys) -> Column:
+    return F.xxhash64(F.struct(*keys))
+
+
 def _partitions(spark: SparkSession) -> int:
     configured = spark._jsparkSession.sessionState().conf().numShufflePartitions()
     return max(configured, spark.sparkContext.defaultParallelism)
@@ -142,15 +157,17 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     return left.join(right, cell).drop("_left_piece", "_right_piece")
 
 
-def with_group_aggregates(rows: DataFrame, keys: Keys, **aggregates: Column) -> DataFrame:
+def with_group_aggregates(
+    rows: DataFrame, keys: Keys, hot: HotKeys | None = None, **aggregates: Column
+) -> DataFrame:
     """Put aggregates of each row's group beside it, where null equals null.
 
     Ordinary groups take one shuffle and a window. Hot groups are reduced map-side instead, and
-    their rows stay where they are.
+    their rows stay where they are. Pass ``hot`` if the keys, or some of them, are measured already.
     """
     group = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    hot = HotKeys.find(rows, keys)
+    hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumns(windowed)
     crowded = rows.filter(hot.pieces() > 1)

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,26 +39,26 @@ class Folder:
         """Bytes stored under an entry."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
-    def write_marker(self, name: str, text: str = "") -> None:
-        """Create a small text file that appears whole or not at all, and never replaces one."""
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which becomes the new entry once the writing has succeeded."""
         if self.contains(name):
             raise FileExistsError(self.child(name))
-        draft = self._entry(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._entry(name)):
+        draft = f"_draft-{uuid4().hex}"
+        yield self.child(draft)
+        if not self._files.rename(self._entry(draft), self._entry(name)):
             raise OSError(f"could not create {self.child(name)}")
 
+    def write_marker(self, name: str, text: str = "") -> None:
+        """Create a small text file that appears whole or not at all, and never replaces one."""
+        with self.drafting(name) as draft:
+            with closing(self._files.create(self._hadoop_path(draft), False)) as stream:
+                stream.write(text.encode())
+
     def read_marker(self, name: str) -> str:
         """Text of a file made by :meth:`write_marker`."""
-        stream = self._files.open(self._entry(name))
-        try:
+        with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_temporary(self) -> None:
         """Create the folder and have it removed when the application ends.

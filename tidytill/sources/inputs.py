@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidytill import schemas
 from tidytill.operators.loading import assign_row_id
+from tidytill.sources.corrected import CorrectedLines
+from tidytill.sources.tables import Table
 
-_SCHEMAS = {
+INPUT_SCHEMAS = {
     "raw_invoice_lines": schemas.RAW_SCHEMA,
     "typed_invoice_lines": schemas.WORKING_SCHEMA,
     "export_lines": schemas.EXPORT_LINES_SCHEMA,
@@ -15,7 +17,6 @@ _SCHEMAS = {
     "update_requests": schemas.UPDATE_REQUEST_SCHEMA,
     "quality_history": schemas.QUALITY_REPORT_SCHEMA,
 }
-INPUT_TABLES = tuple(_SCHEMAS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,8 +25,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the :data:`INPUT_TABLES` of a data folder."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The table of a data folder that has this name in :data:`INPUT_SCHEMAS`."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +50,11 @@ def as_source(lines: DataFrame) -> DataFrame:
 
 
 def scan_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Invoice lines from files that carry their own schema, such as Parquet or ORC."""
-    return as_source(spark.read.format(file_format).load(str(path)))
+    """Invoice lines from a table that this library stored, or from Parquet or ORC files.
+
+    A source that lacks one of the eight columns is refused.
+    """
+    stored = [table for table in (Table(spark, path), CorrectedLines(spark, path)) if table.exists()]
+    lines = stored[0].read() if stored else spark.read.format(file_format).load(str(path))
+    schemas.require_line_columns(lines)
+    return lines

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidytill.sources.folders import Folder
+
 DELIVERIES = 3
 
 
@@ -50,19 +52,22 @@ class StreamJob(ABC):
         )
 
     def watch(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Start on the Parquet files that are dropped into a folder."""
+        """Start on the Parquet files that are dropped into a folder, or into those of a pattern."""
         return self.start(self.spark.readStream.schema(self.schema).parquet(str(inbox)), every)
 
 
 def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Drop each delivery into the job's inbox and run the job on it, as a scheduler would.
 
-    The stream stops after each delivery and resumes from its checkpoint for the next.
+    The stream stops after each delivery and resumes from its checkpoint for the next. A
+    delivery that is in the inbox already is not made again, so a replay can itself be resumed.
     """
-    inbox = f"{job.output}/inbox"
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        job.watch(inbox).awaitTermination()
+    inbox = Folder(job.spark, f"{job.output}/inbox")
+    for number, delivery in enumerate(deliveries, start=1):
+        if not inbox.contains(f"delivery-{number}"):
+            with inbox.drafting(f"delivery-{number}") as draft:
+                delivery.write.parquet(draft)
+        job.watch(inbox.child("delivery-*")).awaitTermination()
     return job.result()
 
 

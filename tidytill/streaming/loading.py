@@ -8,9 +8,9 @@ from tidytill.operators import descriptions, prices
 from tidytill.operators.duplicates import DUPLICATE_KEYS
 from tidytill.operators.loading import parse_typed, unparsable_rows
 from tidytill.operators.returns import label_transactions
-from tidytill.plans.corrections import CorrectedLines
 from tidytill.scale.concurrency import side_by_side
 from tidytill.schemas import CORRECTION_SCHEMA, LINE_COLUMNS, RAW_SCHEMA, WORKING_SCHEMA
+from tidytill.sources.corrected import CorrectedLines
 from tidytill.sources.tables import Table, stamped
 from tidytill.streaming.arrivals import StreamJob
 
@@ -130,7 +130,7 @@ class MergeCorrections(StreamJob):
         self.lines = lines
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.lines.merge(batch, label)
+        self.lines.merge(batch)
 
     def result(self) -> DataFrame:
         """The corrected raw table."""
