@@ -106,10 +106,13 @@ def master(lines: str) -> str:
 
 
 def medians(lines: str) -> str:
-    """Each product's ``median_price``, as a decimal."""
+    """Each product's ``median_price``. DuckDB's own median rounds long decimals to doubles."""
     return f"""
-    SELECT stock_code, median(unit_price::DECIMAL(19, 5)) AS median_price
-    FROM {lines} WHERE unit_price > 0 GROUP BY ALL"""
+    SELECT stock_code, (sorted[(n + 1) // 2] + sorted[n // 2 + 1]) * 0.5 AS median_price
+    FROM (
+        SELECT stock_code, count(*) AS n,
+            list(unit_price::DECIMAL(20, 4) ORDER BY unit_price) AS sorted
+        FROM {lines} WHERE unit_price > 0 GROUP BY ALL)"""
 
 
 def percentile(value: str, percent: int, lines: str) -> str:
