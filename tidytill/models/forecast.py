@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.functions.totals import sum_where
@@ -43,13 +43,22 @@ def weekly_quantities(net_sales: DataFrame) -> DataFrame:
 
 
 def last_complete_week(weekly: DataFrame) -> int:
-    """The latest week of real trade, or the one before if the data end in the middle of it."""
-    weeks = weekly.groupBy("week").agg(
-        F.count("*").alias("products"), F.max("last_weekday").alias("last_weekday")
-    )
-    busiest = weeks.agg(F.max("products")).scalar()
+    """The latest week of real trade, or the one before if the data end in the middle of it.
+
+    Real trade is busy and follows other busy weeks. A mistyped year fails the first test, and a
+    placeholder date on many lines fails the second.
+    """
+    # These windows see one row per calendar week.
+    all_weeks = Window.partitionBy()
+    history = Window.orderBy("week").rangeBetween(1 - _HISTORY_WEEKS, 0)
     latest = (
-        weeks.filter(F.col("products") >= busiest * _LEAST_ACTIVITY)
+        weekly.groupBy("week")
+        .agg(F.count("*").alias("products"), F.max("last_weekday").alias("last_weekday"))
+        .withColumn("activity", F.col("products") / F.max("products").over(all_weeks))
+        .filter(F.col("activity") >= _LEAST_ACTIVITY)
+        .withColumn("busy_weeks", F.count("*").over(history))
+        .withColumn("continuity", F.col("busy_weeks") / F.max("busy_weeks").over(all_weeks))
+        .filter(F.col("continuity") > 0.5)
         .orderBy(F.desc("week"))
         .take(_RECENT_WEEKS)
     )
@@ -144,8 +153,9 @@ def forecast_accuracy(net_sales: DataFrame, weeks_ahead: int = WEEKS_AHEAD) -> D
     weekly = weekly_quantities(net_sales)
     origin = last_complete_week(weekly) - weeks_ahead
     ahead = F.col("week") - origin
+    recent_mean = sum_where(ahead.between(1 - _RECENT_WEEKS, 0), "quantity") / _RECENT_WEEKS
     outcomes = weekly.groupBy(F.col("stock_code").alias("product")).agg(
-        (sum_where(ahead.between(1 - _RECENT_WEEKS, 0), "quantity") / _RECENT_WEEKS).alias("recent"),
+        recent_mean.alias("recent"),
         F.array(*(sum_where(ahead == n + 1, "quantity") for n in range(weeks_ahead))).alias("sold"),
     )
     actual = F.element_at("sold", F.col("weeks_ahead"))

@@ -8,7 +8,7 @@ with the logarithm of the longest chain.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidytill.scale.scratch import materialize
+from tidytill.scale.scratch import LatestPass, materialize
 from tidytill.scale.skew import Aggregate, attach
 
 
@@ -16,26 +16,20 @@ def _parents(edges: DataFrame, best: Aggregate) -> DataFrame:
     return edges.groupBy("member").agg(best("leader").alias("parent"))
 
 
-def _contract(edges: DataFrame, best: Aggregate) -> tuple[DataFrame, bool]:
-    """One pass over edges that point from a member to a better one; tells whether any moved."""
+def _contract(edges: DataFrame, best: Aggregate) -> DataFrame:
+    """One pass over edges that point from a member to a better one, marking those that moved."""
     parents = _parents(edges, best).withColumnRenamed("member", "leader")
     lifted = attach(edges, parents, ["leader"]).select(
-        "member",
-        F.coalesce("parent", "leader").alias("leader"),
-        F.col("parent").isNotNull().alias("moved"),
+        "member", F.coalesce("parent", "leader").alias("leader"), F.col("leader").alias("via")
     )
 
     is_rival = F.col("leader") != F.col("parent")
     rehung = attach(lifted, _parents(lifted, best), ["member"]).select(
         F.when(is_rival, F.col("leader")).otherwise(F.col("member")).alias("member"),
         F.col("parent").alias("leader"),
-        (F.col("moved") | is_rival).alias("moved"),
+        (F.col("via") != F.col("parent")).alias("moved"),
     )
-
-    progress = Observation()
-    distinct = rehung.groupBy("member", "leader").agg(F.bool_or("moved").alias("moved"))
-    observed = distinct.observe(progress, F.count_if("moved").alias("moved"))
-    return materialize(observed.drop("moved"), "edges"), progress.get["moved"] > 0
+    return rehung.groupBy("member", "leader").agg(F.bool_or("moved").alias("moved"))
 
 
 def connected_groups(links: DataFrame, best: Aggregate = F.min) -> DataFrame:
@@ -52,11 +46,15 @@ def connected_groups(links: DataFrame, best: Aggregate = F.min) -> DataFrame:
         .drop("members")
     )
     edges = attach(links, shared, ["link"]).filter(F.col("member") != F.col("leader"))
-    edges = materialize(edges.select("member", "leader").distinct(), "edges")
+    latest = LatestPass("edges")
+    edges = latest.store(edges.select("member", "leader").distinct())
 
     moving = not edges.isEmpty()
     while moving:
-        edges, moving = _contract(edges, best)
+        progress = Observation()
+        contracted = _contract(edges, best).observe(progress, F.count_if("moved").alias("moved"))
+        edges = latest.store(contracted.drop("moved"))
+        moving = progress.get["moved"] > 0
 
     members = links.select("member").distinct().join(edges, "member", "left")
     members = members.withColumn("leader", F.coalesce("leader", "member"))

@@ -34,13 +34,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return parent.child(f"{label}-{uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Compute the rows once and return a scan of the stored result."""
-    path = scratch_folder(rows.sparkSession, label)
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+    """Compute the rows once and return a scan of the stored result."""
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+class LatestPass:
+    """Scratch space for a loop, which holds on to its latest result only."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but then remove what the previous call stored."""
+        folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, self._label))
+        stored = _store(rows, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows are computed from; enormous if any size is unknown."""
     sizes = {}

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidytill.scale.scratch import is_small, materialize, materialize_if_large
+from tidytill.schemas import ID_COLUMNS
 
 # The session setting for the share of rows that is sampled, and its default.
 SAMPLE_SETTING = "spark.tidytill.sampleFraction"
@@ -69,8 +70,10 @@ class HotKeys:
         return pieces
 
     def own_piece(self, rows: DataFrame) -> Column:
-        """The piece a row goes to. It follows from the row's content, so retries agree."""
-        return F.pmod(F.xxhash64(rows["*"]), self.pieces()).cast("int")
+        """The piece a row goes to, by its line id or else its content, so that retries agree."""
+        ids = [name for name in ID_COLUMNS if name in rows.columns and name not in self.keys]
+        piece = F.pmod(F.hash(*ids or [rows["*"]]), self.pieces())
+        return F.when(self.pieces() > 1, piece).otherwise(0)
 
     def every_piece(self) -> Column:
         """Repeats a row for each piece of its key."""
@@ -92,14 +95,17 @@ def _partitions(spark: SparkSession) -> int:
 
 
 def _left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Keys, nulls_match: bool, *conditions: Column
+    rows: DataFrame, lookup: DataFrame, keys: Keys, nulls_match: bool, where: Column | None = None
 ) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [
-        F.col(key).eqNullSafe(F.col(alias)) if nulls_match else F.col(key) == F.col(alias)
-        for key, alias in aliases.items()
-    ]
-    joined = rows.join(lookup.withColumnsRenamed(aliases), [*same_key, *conditions], "left")
+    where = F.lit(True) if where is None else where
+
+    def same(key: str) -> Column:
+        own, other = F.col(key), F.col(aliases[key])
+        # A row whose key is null is not even looked up.
+        return own.eqNullSafe(other) & where if nulls_match else F.when(where, own) == other
+
+    joined = rows.join(lookup.withColumnsRenamed(aliases), list(map(same, keys)), "left")
     return joined.drop(*aliases.values())
 
 
@@ -121,7 +127,7 @@ def attach(
     where: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, to the rows.
+    """Add the columns of ``lookup``, which has one row per key, to rows that are all distinct.
 
     Rows without a match, or for which ``where`` does not hold, get nulls. A lookup within the
     session's broadcast threshold is broadcast; one computed from large tables is stored first to
@@ -130,8 +136,7 @@ def attach(
     """
     lookup = materialize_if_large(lookup, "lookup")
     if is_small(lookup):
-        conditions = [] if where is None else [where]
-        return _left_join(rows, F.broadcast(lookup), keys, nulls_match, *conditions)
+        return _left_join(rows, F.broadcast(lookup), keys, nulls_match, where)
     if where is None:
         return _salted_left_join(rows, lookup, keys, nulls_match)
     matched = materialize(_salted_left_join(rows.filter(where), lookup, keys, nulls_match))
@@ -139,6 +144,17 @@ def attach(
     return matched.unionByName(others, allowMissingColumns=True)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """Narrow distinct rows down to the keys that occur in ``wanted``, where null equals null.
+
+    Keys are compared by their hashes, which are far smaller and faster to join. No wanted row is
+    lost, but a stray one may get through, so this is for sparing work ahead of an exact step.
+    """
+    hashes = wanted.select(_key_hash(keys).alias("_hash"), F.lit(True).alias("_wanted")).distinct()
+    flagged = attach(rows.withColumn("_hash", _key_hash(keys)), hashes, ["_hash"])
+    return flagged.filter("_wanted").drop("_hash", "_wanted")
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     """Inner equi-join in which a key may be hot on either side or on both.
 

@@ -17,6 +17,8 @@ _ID = T.LongType()
 _TEXT = T.StringType()
 _TIME = T.TimestampNTZType()
 
+# The unique id of raw lines and of typed lines.
+ID_COLUMNS = ("source_row_id", "row_id")
 LINE_COLUMNS = (
     "invoice_no",
     "stock_code",
@@ -79,7 +81,7 @@ QUALITY_REPORT_SCHEMA = _schema(
 
 def id_column(lines: DataFrame) -> str:
     """Name of the unique line id: ``source_row_id`` on raw lines, ``row_id`` on typed ones."""
-    for name in ("source_row_id", "row_id"):
+    for name in ID_COLUMNS:
         if name in lines.columns:
             return name
     raise ValueError("the lines have no source_row_id or row_id; add one with assign_row_id")

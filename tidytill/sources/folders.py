@@ -69,5 +69,9 @@ class Folder:
             self._files.mkdirs(self._location)
             self._files.deleteOnExit(self._location)
 
+    def remove(self) -> None:
+        """Delete a scratch folder that the caller has made."""
+        self._files.delete(self._location, True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))

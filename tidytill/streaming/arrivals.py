@@ -16,8 +16,8 @@ DELIVERIES = 3
 class StreamJob(ABC):
     """Keeps tables under ``output`` current from a stream of rows with the job's ``schema``.
 
-    Spark hands a batch over again if the job stopped before finishing it. Every write is labelled
-    with its batch and a table skips a label that it has seen, so no row is lost or counted twice.
+    Spark hands a batch over again if the job stopped before finishing it. A write that must not be
+    repeated carries the batch's label, and a table skips a label that it has seen.
     """
 
     schema: T.StructType

@@ -17,7 +17,7 @@ from tidytill.functions.lines import (
 from tidytill.functions.text import is_blank
 from tidytill.functions.totals import sum_where
 from tidytill.operators.descriptions import description_votes, elect_descriptions
-from tidytill.scale.skew import attach
+from tidytill.scale.skew import prefilter
 from tidytill.schemas import WORKING_SCHEMA
 from tidytill.sources.tables import KeyedTable
 from tidytill.streaming.arrivals import StreamJob
@@ -37,7 +37,9 @@ class _RunningTotals(StreamJob):
         self.totals = KeyedTable(spark, f"{output}/{self.table_name}", self.keys)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.totals.merge(batch, label=label)
+        # Unlabelled, because a repeated batch has to be computed for Spark to commit its state.
+        # It holds whole totals, so merging it twice does no harm.
+        self.totals.merge(batch)
 
     def result(self) -> DataFrame:
         """The totals so far."""
@@ -96,9 +98,8 @@ class ProductMaster(_RunningTotals):
     def store(self, batch: DataFrame, label: str) -> None:
         super().store(batch.withColumn("last_batch", F.lit(label)), label)
         votes = self.totals.read()
-        voted = votes.filter(F.col("last_batch") == label).select("stock_code").distinct()
-        flagged = attach(votes, voted.withColumn("voted", F.lit(True)), ["stock_code"], nulls_match=True)
-        self.master.merge(elect_descriptions(flagged.filter("voted")), label=label)
+        voted = prefilter(votes, votes.filter(F.col("last_batch") == label), ["stock_code"])
+        self.master.merge(elect_descriptions(voted), label=label)
 
     def result(self) -> DataFrame:
         """The master, with the winner's votes and all votes of each product."""
