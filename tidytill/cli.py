@@ -140,7 +140,7 @@ def _parser() -> ArgumentParser:
         default=[],
         choices=["all", *CORRECTIONS],
         metavar="NAME",
-        help="'all', or any of: " + "; ".join(f"{name}: {does}" for name, does in CORRECTIONS.items()),
+        help="'all', or any of: " + "; ".join(map(": ".join, CORRECTIONS.items())),
     )
     sql = command(_sql, "output", "statement")
     command(_load_exports, "folder", "table", "quarantine")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty or all-space text. Never null."""
-    return F.coalesce(F.trim(text) == "", F.lit(True))
+    text = F.col(text) if isinstance(text, str) else text
+    # The second test implies the first, but only the first lets Parquet skip pages.
+    return (text.isNull() | (text < "!")) & F.coalesce(F.trim(text) == "", F.lit(True))
 
 
 def trim_to_null(text: Column | str) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.lines import magnitude, names_customer
 from tidytill.functions.text import standard_text
-from tidytill.scale.quantiles import percentiles
 from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import attach
 
@@ -26,29 +25,22 @@ _LEAST_SPREAD = {"quantity": 1.0, "price": 0.2}
 _QUARTILE_DISTANCE = 1.349
 # A customer's own habit counts half when it rests on this many lines.
 _HABIT_PRIOR_LINES = 10
+_STEPS_PER_LOG_UNIT = 100
 _MEASURES = tuple(_LEAST_SPREAD)
 
 
-def _quartiles(lines: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
-    """Per key, a struct for each measure with the median, spread and number of its values."""
-    readings = [
-        F.struct(F.lit(measure).alias("measure"), value.cast("decimal(6,2)").alias("value"))
-        for measure, value in values.items()
-    ]
-    long_form = lines.filter(F.col(key).isNotNull()).select(key, F.inline(F.array(*readings)))
-    found = percentiles(
-        long_form, [key, "measure"], "value", {"low": 0.25, "middle": 0.5, "high": 0.75}, "lines"
-    )
-    summary = F.struct(
-        F.col("middle").cast("double").alias("median"),
-        ((F.col("high") - F.col("low")).cast("double") / _QUARTILE_DISTANCE).alias("spread"),
-        "lines",
-    )
-    per_measure = [
-        F.max(F.when(F.col("measure") == measure, summary)).alias(f"{key}_{measure}")
-        for measure in values
-    ]
-    return materialize(found.groupBy(key).agg(*per_measure), f"{key}-quartiles")
+def _quartiles(lines: DataFrame, key: str, logs: dict[str, Column]) -> DataFrame:
+    """Per key, a struct for each measure with the median, spread and number of its logarithms."""
+
+    def summary(log: Column) -> Column:
+        # Rounding leaves a key a few thousand distinct values at most, however many lines it has.
+        quartiles = F.percentile(F.rint(log * _STEPS_PER_LOG_UNIT), [0.25, 0.5, 0.75])
+        low, middle, high = (quartiles[n] / _STEPS_PER_LOG_UNIT for n in range(3))
+        spread = (high - low) / _QUARTILE_DISTANCE
+        return F.struct(middle.alias("median"), spread.alias("spread"), F.count(log).alias("lines"))
+
+    summaries = [summary(log).alias(f"{key}_{measure}") for measure, log in logs.items()]
+    return materialize(lines.dropna(subset=key).groupBy(key).agg(*summaries), f"{key}-quartiles")
 
 
 def line_anomaly_scores(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tidytill.functions.lines import is_credit_note, names_customer
 from tidytill.functions.parsing import wall_clock
 from tidytill.functions.text import standard_text
 from tidytill.operators.prices import median_price
-from tidytill.scale.scratch import materialize_if_large
+from tidytill.scale.scratch import is_small, materialize, materialize_if_large
 from tidytill.scale.skew import attach
 from tidytill.sources.tables import Table
 
@@ -97,16 +97,13 @@ class PriceModel:
         unexplained = (
             attach(_with_features(sales, last_year), medians, ["stock_code"])
             .filter(F.col("median_price").isNotNull())
-            .select(*features, residual.alias("residual"))
+            .select("row_id", *features, residual.alias("residual"))
         )
+        unexplained = materialize_if_large(unexplained, "residuals")
         for stage in _STAGES:
-            unexplained = materialize_if_large(unexplained, "residuals")
             effects = self._table(stage.name).replace(self._fit(unexplained, stage))
-            unexplained = (
-                attach(unexplained, effects, stage.keys)
-                .withColumn("residual", F.col("residual") - F.coalesce("effect", F.lit(0)))
-                .drop("effect")
-            )
+            if stage is not _STAGES[-1]:
+                unexplained = self._deduct(unexplained, effects, stage)
 
         typical = F.avg(_scaled_log("median_price").cast("decimal(18,0)")).cast("long")
         self._table("summary").create(
@@ -120,9 +117,9 @@ class PriceModel:
         """Add ``predicted_price`` and, for products seen in training, their ``median_price``."""
         summary = self._table("summary").read().first()
         start = F.coalesce(_scaled_log("median_price"), F.lit(summary["typical_log_price"]))
-        scored = attach(
-            _with_features(sales, summary["last_year"]), self._table("medians").read(), ["stock_code"]
-        ).withColumn("log_price", start)
+        described = _with_features(sales, summary["last_year"])
+        scored = attach(described, self._table("medians").read(), ["stock_code"])
+        scored = scored.withColumn("log_price", start)
         for stage in _STAGES:
             scored = (
                 attach(scored, self._table(stage.name).read(), stage.keys)
@@ -142,6 +139,13 @@ class PriceModel:
         effect = F.round(F.sum(clipped) / (F.count("*") + stage.prior_lines)).cast("long")
         return unexplained.groupBy(*stage.keys).agg(effect.alias("effect"))
 
+    @staticmethod
+    def _deduct(unexplained: DataFrame, effects: DataFrame, stage: _Stage) -> DataFrame:
+        left = F.col("residual") - F.coalesce("effect", F.lit(0))
+        rest = attach(unexplained, effects, stage.keys).withColumn("residual", left).drop("effect")
+        # Later stages can repeat a broadcast join for less than it costs to store its result.
+        return rest if is_small(effects) else materialize(rest, "residuals")
+
 
 def sales_to_price(lines: DataFrame, test_from: datetime) -> DataFrame:
     """Sales with a ``line_use``: ``IMPUTE`` if priced 0, ``TEST`` if priced and recent."""

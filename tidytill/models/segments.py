@@ -50,10 +50,10 @@ def _standard_point(habits: DataFrame) -> list[Column]:
     """Each habit's logarithm, scaled to mean 0 and variance 1, or 0 if it is the same for all."""
     logs = [F.log1p(name) for name in _HABITS]
     # Trimmed to nine places, because the last bits of a floating-point sum vary with its order.
-    moments = habits.agg(*(F.array(F.round(F.avg(x), 9), F.round(F.stddev_pop(x), 9)) for x in logs))
+    moments = [F.array(F.round(F.avg(x), 9), F.round(F.stddev_pop(x), 9)) for x in logs]
     return [
         (x - mean) / deviation if deviation else F.lit(0.0)
-        for x, (mean, deviation) in zip(logs, moments.first())
+        for x, (mean, deviation) in zip(logs, habits.agg(*moments).first())
     ]
 
 
@@ -68,8 +68,9 @@ def _centres(habits: DataFrame, point: Sequence[Column], count: int) -> list[lis
         .sortWithinPartitions("cell")
         .select(array_to_vector("cell").alias("features"), "count")
     )
-    attempts = [KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=0.005) for seed in _SEEDS]
-    models = side_by_side(habits.sparkSession, *(partial(attempt.fit, grid) for attempt in attempts))
+    k_means = partial(KMeans, k=count, weightCol="count", maxIter=50, tol=0.005)
+    attempts = [partial(k_means(seed=seed).fit, grid) for seed in _SEEDS]
+    models = side_by_side(habits.sparkSession, *attempts)
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return [centre.round(9).tolist() for centre in best.clusterCenters()]
 
@@ -80,9 +81,8 @@ def customer_segments(lines: DataFrame, count: int = SEGMENTS) -> DataFrame:
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(None).cast("int"))
     point = _standard_point(habits)
-    distances = F.array(
-        *(sum((x - at) ** 2 for x, at in zip(point, centre)) for centre in _centres(habits, point, count))
-    )
+    centres = _centres(habits, point, count)
+    distances = F.array(*(sum((x - at) ** 2 for x, at in zip(point, centre)) for centre in centres))
     clustered = habits.withColumn("cluster", F.array_position(distances, F.array_min(distances)))
 
     spending = clustered.groupBy("cluster").agg(F.avg("spend").alias("mean_spend"))

@@ -64,7 +64,8 @@ def return_cases(lines: DataFrame, reviews: DataFrame, held_out_from: datetime)
         .agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("label"))
     )
     labelled = label_transactions(lines)
-    cases = with_nearest_sale(labelled.filter(is_type(RETURN)), nearest_sales(labelled, SEARCH_DAYS))
+    nearest = nearest_sales(labelled, SEARCH_DAYS)
+    cases = with_nearest_sale(labelled.filter(is_type(RETURN)), nearest)
     cases = attach(cases, product_master(lines), ["stock_code"])
     return cases.select(
         "row_id",
@@ -104,8 +105,9 @@ class VerdictModel:
         names = [_INTERCEPT, *_facts()]
         weights = [0.0] * len(names)
         if not groups.isEmpty():
-            training = groups.select(array_to_vector("facts").alias("features"), F.inline("tallies"))
-            fitted = LogisticRegression(weightCol="weight", regParam=_PENALTY, tol=1e-4).fit(training)
+            features = array_to_vector("facts").alias("features")
+            regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, tol=1e-4)
+            fitted = regression.fit(groups.select(features, F.inline("tallies")))
             weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
         columns = [F.lit(weight).alias(name) for name, weight in zip(names, weights)]
         self.weights.replace(cases.sparkSession.range(1, numPartitions=1).select(*columns))
@@ -121,8 +123,9 @@ class VerdictModel:
 def held_out_score(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve over the reviewed held-out lines, ties counting half."""
     tested = predictions.filter(F.col("held_out") & F.col("label").isNotNull())
-    real = tested.groupBy("return_probability").agg(F.count_if(F.col("label") == RETURN).alias("real"))
-    ranked = value_positions(tested, [], "return_probability").join(real, "return_probability")
+    score = "return_probability"
+    real = tested.groupBy(score).agg(F.count_if(F.col("label") == RETURN).alias("real"))
+    ranked = value_positions(tested, [], score).join(real, score)
 
     mean_rank = F.col("below") + (F.col("occurrences") + 1) / 2
     positives = F.sum("real").cast("double")

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.lines import is_type, magnitude
 from tidytill.functions.totals import sum_where
-from tidytill.operators.returns import MATCH_DAYS, MATCH_KEYS, matchable
+from tidytill.operators.returns import KEYS_AND_DAY, MATCH_DAYS, MATCH_KEYS, matchable, near_returns
 from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import attach, with_preceding
 from tidytill.schemas import RETURN, SALE
 
-_KEYS_AND_DAY = (*MATCH_KEYS, "match_day")
-
 
 def _or_zero(units: Column | str) -> Column:
     return F.coalesce(units, F.lit(0))
@@ -38,7 +36,7 @@ def _day_runs(lines: DataFrame, max_days: int) -> DataFrame:
         return _or_zero(F.sum("sold").over(by_day.rangeBetween(Window.unboundedPreceding, offset)))
 
     days = (
-        lines.groupBy(*_KEYS_AND_DAY)
+        lines.groupBy(*KEYS_AND_DAY)
         .agg(
             sum_where(is_type(SALE), "units").alias("sold"),
             sum_where(is_type(RETURN), "units").alias("wanted"),
@@ -84,7 +82,7 @@ def _day_runs(lines: DataFrame, max_days: int) -> DataFrame:
 
 def _line_runs(lines: DataFrame, day_runs: DataFrame) -> DataFrame:
     """Divide each day's run among its lines in time order, as ``start`` and ``end``."""
-    keys = [*_KEYS_AND_DAY, "transaction_type"]
+    keys = [*KEYS_AND_DAY, "transaction_type"]
     involved = attach(lines, day_runs, keys).filter(F.col("day_start").isNotNull())
     queued = with_preceding(
         materialize(involved, "involved"),
@@ -128,13 +126,14 @@ def allocate_returns(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFra
     Returns take their turn by time and then id, and take from their candidates in the same order.
     What a return cannot get is listed with a null ``sale_row``.
     """
-    sized = labelled.filter(F.col("quantity") != 0).withColumn("units", magnitude())
-    lines = matchable(sized).select(
-        *_KEYS_AND_DAY, "transaction_type", "invoice_date", "row_id", "units"
-    )
+    sized = labelled.filter(F.col("quantity") != 0)
+    lines = materialize(near_returns(matchable(sized), max_days), "near-returns")
+    lines = lines.withColumn("units", magnitude())
     allocated = _overlaps(_line_runs(lines, _day_runs(lines, max_days)))
 
-    needed = sized.filter(is_type(RETURN)).select(F.col("row_id").alias("return_row"), "units")
+    needed = sized.filter(is_type(RETURN)).select(
+        F.col("row_id").alias("return_row"), magnitude().alias("units")
+    )
     shortfalls = (
         needed.unionByName(allocated.select("return_row", (-F.col("units")).alias("units")))
         .groupBy("return_row")

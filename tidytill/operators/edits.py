@@ -18,7 +18,7 @@ def _image(prefix: str = "") -> Column:
 
 
 def edit_log_summary(log: DataFrame) -> DataFrame:
-    """Per month and column, the edits made, the lines they touched, and values filled or cleared."""
+    """Per month and column, the edits, the lines they touched, and values filled or cleared."""
 
     def effect(name: str, filled: Column, cleared: Column) -> Column:
         return F.struct(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.lines import line_amount, magnitude
 from tidytill.functions.parsing import value_of
 from tidytill.operators.audit import Deletion, audited_delete
+from tidytill.scale.scratch import materialize_if_large
 from tidytill.scale.skew import attach, with_preceding
 
 # A quantity is extreme when it lies further from zero than this.
@@ -19,28 +20,24 @@ def drop_orphan_extremes(lines: DataFrame, limit: int = EXTREME_QUANTITY) -> Del
     compared as stored, and a null or unreadable value equals nothing.
     """
     quantity = value_of(lines, "quantity")
+    outsized = (magnitude(quantity) > limit).eqNullSafe(True)
     values = {
         "_units": magnitude(quantity),
         "_time": value_of(lines, "invoice_date"),
         "_price": value_of(lines, "unit_price"),
     }
     keys = ["customer_id", "stock_code", *values]
-    opposites = (
-        lines.filter(quantity > limit)
-        .withColumns(values)
-        .select(*keys, F.lit(True).alias("_explained"))
-        .distinct()
-    )
 
-    extreme = F.col("_extreme")
-    keyed = lines.withColumn("_extreme", (quantity < -limit).eqNullSafe(True)).withColumns(
-        {name: F.when(extreme, value) for name, value in values.items()}
-    )
-    return audited_delete(
-        attach(keyed, opposites, keys, where=extreme),
-        extreme & F.col("_explained").isNull(),
-        helpers=[*values, "_extreme", "_explained"],
+    # Both a suspect and its opposite are outsized, so all other lines pass by the join.
+    extremes = materialize_if_large(lines.filter(outsized), "extremes").withColumns(values)
+    opposites = extremes.filter(quantity > 0).select(*keys, F.lit(True).alias("_explained"))
+    judged = audited_delete(
+        attach(extremes, opposites.distinct(), keys),
+        (quantity < 0) & F.col("_explained").isNull(),
+        helpers=[*values, "_explained"],
     )
+    others = lines.filter(~outsized).withColumn("deleted", F.lit(False))
+    return Deletion(others.unionByName(judged.flagged))
 
 
 def late_reversals(

@@ -7,10 +7,8 @@ from tidytill.functions.parsing import value_of
 from tidytill.functions.text import trim_to_null
 from tidytill.functions.totals import sum_where
 from tidytill.scale.scratch import materialize
-from tidytill.scale.skew import attach
-from tidytill.schemas import LINE_COLUMNS, TEXT_WIDTHS, VALUE_TYPES, id_column
-
-_PARSED = {name: f"parsed_{name}" for name in VALUE_TYPES}
+from tidytill.scale.skew import attach, prefilter
+from tidytill.schemas import TEXT_WIDTHS, VALUE_TYPES, id_column
 
 
 def assign_row_id(lines: DataFrame, key: str | None = None) -> DataFrame:
@@ -32,15 +30,9 @@ def normalize_text(lines: DataFrame) -> DataFrame:
     return lines.withColumns(trimmed | emptied)
 
 
-def _with_parsed_values(lines: DataFrame, reject_blanks: bool) -> DataFrame:
-    values = [value_of(lines, name, reject_blanks).alias(alias) for name, alias in _PARSED.items()]
-    # As plain columns the parsers would be copied into every later filter and run twice.
-    return lines.select("*", F.inline(F.array(F.struct(*values))))
-
-
-def _parses() -> Column:
-    quantity, time, price = (F.col(alias).isNotNull() for alias in _PARSED.values())
-    return quantity & time & price
+def _parses(lines: DataFrame, reject_blanks: bool) -> Column:
+    quantity, time, price = (value_of(lines, name, reject_blanks) for name in VALUE_TYPES)
+    return quantity.isNotNull() & time.isNotNull() & price.isNotNull()
 
 
 def parse_typed(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
@@ -49,27 +41,32 @@ def parse_typed(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     ``source_row_id`` becomes their ``row_id``. With ``reject_blanks`` a blank quantity or time is
     unreadable instead of taking its default.
     """
-    readable = _with_parsed_values(lines, reject_blanks).filter(_parses())
-    typed = readable.withColumns({name: F.col(alias) for name, alias in _PARSED.items()})
-    return normalize_text(typed.drop(*_PARSED.values())).withColumnRenamed("source_row_id", "row_id")
+    values = F.struct(*(value_of(lines, name, reject_blanks).alias(name) for name in VALUE_TYPES))
+    # As plain columns the parsers would be copied into every later filter and run twice.
+    typed = (
+        lines.withColumn("_values", F.explode(F.array(values)))
+        .withColumns({name: F.col("_values")[name] for name in VALUE_TYPES})
+        .dropna(subset=list(VALUE_TYPES))
+    )
+    return normalize_text(typed.drop("_values")).withColumnRenamed("source_row_id", "row_id")
 
 
 def unparsable_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     """Exactly the lines that :func:`parse_typed` leaves out, with their text intact."""
-    return _with_parsed_values(lines, reject_blanks).filter(~_parses()).select(lines.columns)
+    return lines.filter(~_parses(lines, reject_blanks))
 
 
 def parse_counts(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     """One row with the numbers of all, loadable and unloadable lines."""
-    return _with_parsed_values(lines, reject_blanks).agg(
+    counts = lines.agg(
         F.count("*").alias("total_data"),
-        sum_where(_parses()).alias("valid_data"),
-        sum_where(~_parses()).alias("invalid_data"),
+        sum_where(_parses(lines, reject_blanks)).alias("valid_data"),
     )
+    return counts.withColumn("invalid_data", F.col("total_data") - F.col("valid_data"))
 
 
-def quarantine_rows(lines: DataFrame, working: DataFrame, reject_blanks: bool = False) -> DataFrame:
-    """The lines whose trimmed invoice and product are not in the ``working`` table made of them.
+def quarantine_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
+    """The lines whose trimmed invoice and product occur together on no line that loads.
 
     This judges the pair and not the line. A broken line is missed when a sound one shares its
     pair, and a sound line with a null in its pair is listed although it loads. For an exact
@@ -77,14 +74,20 @@ def quarantine_rows(lines: DataFrame, working: DataFrame, reject_blanks: bool =
     """
     pair = {"_invoice": F.trim("invoice_no"), "_product": F.trim("stock_code")}
     has_pair = F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
-
-    # A line that loads vouches for its own pair, so only the few others are looked up.
-    suspects = _with_parsed_values(lines, reject_blanks).filter(~(_parses() & has_pair))
-    suspects = materialize(suspects.select(lines.columns), "suspects").withColumns(pair)
-    doubted = suspects.select(*pair, F.lit(True).alias("_loaded")).distinct()
-    loaded = working.withColumns(pair).select(*pair)
-    cleared = attach(loaded, doubted, list(pair)).filter("_loaded").distinct()
-    unmatched = attach(suspects, cleared, list(pair)).filter(F.col("_loaded").isNull())
+    suspects = lines.filter(~(has_pair & _parses(lines, reject_blanks)))
+    suspects = materialize(suspects, "suspects").withColumns(pair)
+
+    # A pair has a line that loads exactly if it has more lines than suspects.
+    all_pairs = lines.withColumns(pair).select(id_column(lines), *pair)
+    cleared = (
+        prefilter(all_pairs, suspects, list(pair))
+        .select(*pair, F.lit(1).alias("_sound"))
+        .unionByName(suspects.select(*pair, F.lit(-1).alias("_sound")))
+        .groupBy(*pair)
+        .agg(F.sum("_sound").alias("_sound"))
+        .filter(F.col("_sound") > 0)
+    )
+    unmatched = attach(suspects, cleared, list(pair)).filter(F.col("_sound").isNull())
     return unmatched.select(lines.columns)
 
 

@@ -118,12 +118,13 @@ def approx_distribution_profile(
         )
         for measure in measures
     ]
+    estimate = F.get("estimates", "position").alias("estimate")
     return (
         lines.select(*(value.cast("double").alias(name) for name, value in measures.items()))
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
-        .select("measure", "percent", "value_count", F.get("estimates", "position").alias("estimate"))
+        .select("measure", "percent", "value_count", estimate)
     )
 
 

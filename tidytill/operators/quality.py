@@ -32,7 +32,9 @@ def quality_after(clean: DataFrame) -> DataFrame:
     return _defect_counts(clean, AFTER_CLEANING, F.col("customer_id") == UNKNOWN)
 
 
-def row_reconciliation(clean: DataFrame, deleted_log: DataFrame, quarantine: DataFrame) -> DataFrame:
+def row_reconciliation(
+    clean: DataFrame, deleted_log: DataFrame, quarantine: DataFrame
+) -> DataFrame:
     """One row with the sizes of the three places where a line can end."""
     places = {"rows_clean": clean, "rows_deleted_log": deleted_log, "rows_quarantine": quarantine}
     tagged = (rows.select(F.lit(name).alias("place")) for name, rows in places.items())

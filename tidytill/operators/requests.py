@@ -18,8 +18,6 @@ MISSING = "missing"
 # Requests become expressions. This many share one scan of the table before the plan is cut.
 REQUESTS_PER_SCAN = 32
 
-_MATCH = "struct<request_id:bigint,target:string,new_value:string,before:array<string>>"
-
 
 class AppliedRequests(NamedTuple):
     """The raw table after a queue of requests, with one log entry per request and matched line."""
@@ -48,45 +46,42 @@ def _accepted_in_order(requests: DataFrame) -> Iterator[Row]:
     return requests.filter(_rejection().isNull()).orderBy("request_id").toLocalIterator()
 
 
-def _test(request: Row) -> Column:
-    if request.where_test == MISSING:
-        return is_blank(request.where_column)
-    return F.col(request.where_column) == F.lit(request.where_value)
+def _matched(turn: int) -> str:
+    return f"_matched_{turn}"
+
+
+def _value_after(turns: Column | int, name: str, requests: Sequence[Row]) -> Column:
+    """A column after that many requests: the constant of the last one that set it, if any did."""
+    value = F.col(name)
+    for turn, request in enumerate(requests):
+        if request.target_column == name:
+            applied = F.col(_matched(turn)) & (F.lit(turn) < turns)
+            value = F.when(applied, F.lit(request.new_value)).otherwise(value)
+    return value
 
 
 def _apply_in_one_scan(lines: DataFrame, requests: Sequence[Row]) -> AppliedRequests:
-    """Apply requests in turn, while each line collects its image before every one it matches."""
-    staged, matches = lines, []
-    for request in requests:
-        test, new_value = _test(request), F.lit(request.new_value).cast("string")
-        match = F.struct(
-            F.lit(request.request_id),
-            F.lit(request.target_column),
-            new_value,
-            F.array(*LINE_COLUMNS),
-        )
-        matches.append(f"_match_{len(matches)}")
-        staged = staged.withColumns(
-            {
-                matches[-1]: F.when(test, match.cast(_MATCH)),
-                request.target_column: F.when(test, new_value).otherwise(
-                    F.col(request.target_column)
-                ),
-            }
-        )
-
-    images = []
-    for position, name in enumerate(LINE_COLUMNS):
-        old = F.col("match.before")[position]
-        new = F.when(F.col("match.target") == name, F.col("match.new_value")).otherwise(old)
-        images += [old.alias(f"old_{name}"), new.alias(f"new_{name}")]
-    every_match = F.explode(F.array(*matches).cast(f"array<{_MATCH}>"))
+    """Find which requests each line matches; all its states follow from those flags."""
+    flagged = lines
+    for turn, request in enumerate(requests):
+        tested = _value_after(turn, request.where_column, requests[:turn])
+        test = is_blank(tested) if request.where_test == MISSING else tested == request.where_value
+        flagged = flagged.withColumn(_matched(turn), test)
+    final = {name: _value_after(len(requests), name, requests) for name in LINE_COLUMNS}
+
+    turns = F.array(*(F.when(F.col(_matched(turn)), turn) for turn in range(len(requests))))
+    request_ids = F.lit([request.request_id for request in requests]).cast("array<bigint>")
+    images = [
+        _value_after(F.col("_turn") + done, name, requests).alias(f"{side}_{name}")
+        for name in LINE_COLUMNS
+        for done, side in enumerate(("old", "new"))
+    ]
     changes = (
-        staged.select("source_row_id", every_match.alias("match"))
-        .filter(F.col("match").isNotNull())
-        .select("match.request_id", "source_row_id", *images)
+        flagged.withColumn("_turn", F.explode(turns.cast("array<int>")))
+        .filter(F.col("_turn").isNotNull())
+        .select(F.get(request_ids, "_turn").alias("request_id"), "source_row_id", *images)
     )
-    return AppliedRequests(staged.drop(*matches), changes)
+    return AppliedRequests(flagged.withColumns(final).select(lines.columns), changes)
 
 
 def apply_requests(lines: DataFrame, requests: DataFrame) -> AppliedRequests:

@@ -19,14 +19,15 @@ from tidytill.functions.lines import (
     magnitude,
 )
 from tidytill.functions.totals import sum_where
-from tidytill.scale.skew import attach, grid_join
+from tidytill.scale.skew import attach, grid_join, prefilter
 from tidytill.schemas import RETURN, SALE, STOCK_ADJUSTMENT, TOTAL, UNKNOWN
 
 MATCH_KEYS = ("stock_code", "customer_id", "unit_price")
+KEYS_AND_DAY = (*MATCH_KEYS, "match_day")
+MATCH_COLUMNS = ("row_id", "transaction_type", "quantity", "invoice_date", *MATCH_KEYS)
 # A sale explains a return up to this many calendar days before or after it.
 MATCH_DAYS = 2
 
-_KEYS_AND_DAY = (*MATCH_KEYS, "match_day")
 _NEAREST_SALE = ("sale_row", "sale_qty", "sale_day", "day_gap")
 
 
@@ -36,8 +37,9 @@ def label_transactions(lines: DataFrame, prefix: str = CREDIT_PREFIX) -> DataFra
 
 
 def matchable(labelled: DataFrame) -> DataFrame:
-    """The lines that can take part in a match, with their calendar day as ``match_day``."""
-    return labelled.dropna(subset=list(MATCH_KEYS)).withColumn("match_day", invoice_day())
+    """What matching needs of the lines that can match, with their day as ``match_day``."""
+    lines = labelled.select(*MATCH_COLUMNS, invoice_day().alias("match_day"))
+    return lines.dropna(subset=list(MATCH_KEYS))
 
 
 def days_around(day: Column | str, max_days: int) -> Column:
@@ -46,6 +48,22 @@ def days_around(day: Column | str, max_days: int) -> Column:
     return F.explode(F.array(*(F.date_add(day, offset) for offset in offsets)))
 
 
+def near_returns(lines: DataFrame, max_days: int) -> DataFrame:
+    """Leave out of :func:`matchable` lines most of the sales that no return can reach.
+
+    Time is cut into periods so long that a return reaches into at most two of them.
+    """
+
+    def period(days_later: int = 0) -> Column:
+        return F.floor((F.unix_date("match_day") + days_later) / (8 * max_days + 1))
+
+    reached = lines.filter(is_type(RETURN)).select(
+        *MATCH_KEYS, F.explode(F.array(period(-max_days), period(max_days))).alias("_period")
+    )
+    dated = lines.withColumn("_period", period())
+    return prefilter(dated, reached, [*MATCH_KEYS, "_period"]).drop("_period")
+
+
 def return_candidates(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFrame:
     """Every return with each sale that could explain it.
 
@@ -61,10 +79,10 @@ def return_candidates(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFr
         days_around("match_day", max_days).alias("match_day"),
     )
     sales = lines.filter(is_type(SALE)).select(
-        *_KEYS_AND_DAY, F.col("row_id").alias("sale_row"), F.col("quantity").alias("sale_qty")
+        *KEYS_AND_DAY, F.col("row_id").alias("sale_row"), F.col("quantity").alias("sale_qty")
     )
     day_gap = F.abs(F.datediff("return_day", "match_day"))
-    return grid_join(returns, sales, _KEYS_AND_DAY).select(
+    return grid_join(returns, sales, KEYS_AND_DAY).select(
         "return_row", "sale_row", "return_qty", "sale_qty", day_gap.alias("day_gap")
     )
 
@@ -84,8 +102,8 @@ def nearest_sales(
         labelled = labelled.filter(F.col("customer_id") != UNKNOWN)
     sale_id = F.when(is_type(SALE), F.col("row_id"))
     days = (
-        matchable(labelled)
-        .groupBy(*_KEYS_AND_DAY)
+        near_returns(matchable(labelled), max_days)
+        .groupBy(*KEYS_AND_DAY)
         .agg(
             F.min(sale_id).alias("sale_row"),
             F.min_by("quantity", sale_id).alias("sale_qty"),
@@ -109,14 +127,14 @@ def nearest_sales(
     return (
         flanked.withColumn("nearest", F.least(gap_first("before"), gap_first("after")))
         .filter(F.col("has_return") & F.col("nearest").isNotNull())
-        .select(*_KEYS_AND_DAY, "nearest.*")
+        .select(*KEYS_AND_DAY, "nearest.*")
     )
 
 
 def with_nearest_sale(lines: DataFrame, nearest: DataFrame) -> DataFrame:
     """Put ``sale_row``, ``sale_qty``, ``sale_day`` and ``day_gap`` beside each matched return."""
     dated = lines.withColumn("match_day", invoice_day())
-    return attach(dated, nearest, _KEYS_AND_DAY, where=is_type(RETURN)).drop("match_day")
+    return attach(dated, nearest, KEYS_AND_DAY, where=is_type(RETURN)).drop("match_day")
 
 
 def _verdict() -> Column:
@@ -124,9 +142,7 @@ def _verdict() -> Column:
 
 
 def _matched_returns(labelled: DataFrame, max_days: int) -> DataFrame:
-    returns = labelled.filter(is_type(RETURN)).select(
-        "row_id", "quantity", "invoice_date", "transaction_type", *MATCH_KEYS
-    )
+    returns = labelled.filter(is_type(RETURN)).select(*MATCH_COLUMNS)
     return with_nearest_sale(returns, nearest_sales(labelled, max_days))
 
 

@@ -8,8 +8,6 @@ step reduces a few columns of that stored table to a lookup and joins only the l
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,27 +15,24 @@ from pyspark.sql import functions as F
 
 from tidytill.operators import (
     audit,
-    capping,
     customers,
     descriptions,
     duplicates,
     extremes,
     loading,
-    prices,
     quality,
     reports,
-    returns,
 )
-from tidytill.operators.audit import Deletion, Update
+from tidytill.operators.audit import Deletion
 from tidytill.plans.options import STANDARD, CleaningOptions
+from tidytill.plans.values import Steps, ValueRules, laid_out_for_repair
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import materialize, spread
+from tidytill.scale.scratch import materialize, materialize_if_large, spread
 from tidytill.scale.skew import HotKeys, sample_of
 from tidytill.schemas import LINE_COLUMNS
 from tidytill.sources.inputs import as_source
 
 StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
-Steps = dict[str, Update]
 
 
 def _store_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -49,46 +44,6 @@ def _after(steps: Steps, lines: DataFrame) -> DataFrame:
     return list(steps.values())[-1].lines() if steps else lines
 
 
-@dataclass(frozen=True)
-class ValueRules:
-    """What typing, capping and pricing a line need to know about the table that it is in.
-
-    None of the three changes anything that another one measures, so all are measured at once.
-    """
-
-    options: CleaningOptions
-    nearest_sales: DataFrame
-    threshold: Decimal | None
-    medians: DataFrame
-
-    @classmethod
-    def measure(cls, lines: DataFrame, options: CleaningOptions) -> "ValueRules":
-        """Measure deduplicated lines, which should be stored since they are read three times."""
-
-        def nearest_sales() -> DataFrame:
-            labelled = returns.label_transactions(lines, options.credit_prefix)
-            return returns.nearest_sales(labelled, options.match_days, options.match_known_only)
-
-        measures = side_by_side(
-            lines.sparkSession,
-            lambda: materialize(nearest_sales(), "nearest-sales"),
-            lambda: capping.measure_threshold(lines, options.cap_percentile),
-            lambda: materialize(prices.median_price(lines), "medians"),
-        )
-        return cls(options, *measures)
-
-    def apply(self, lines: DataFrame) -> Steps:
-        """Settle the transaction types, then cap adjustments, then impute zero prices."""
-        labelled = returns.label_transactions(lines, self.options.credit_prefix)
-        settled = returns.settle_returns(labelled, self.nearest_sales)
-        cap = capping.cap_adjustments(settled, self.threshold)
-        flagged = prices.flag_zero_price(cap.lines(), self.options.fill_zero_flag)
-        return {
-            "cap_adjustments": cap,
-            "impute_zero_price": prices.impute_zero_price(flagged, self.medians),
-        }
-
-
 class Cleaning:
     """Every state and output of cleaning one source, each worked out when first asked for.
 
@@ -109,18 +64,13 @@ class Cleaning:
     @cached_property
     def screening(self) -> Deletion:
         """All source lines; the deleted ones are the orphan extremes."""
-        return extremes.drop_orphan_extremes(spread(self.source), self.options.extreme_quantity)
+        return extremes.drop_orphan_extremes(self.source, self.options.extreme_quantity)
 
     @cached_property
     def screened(self) -> DataFrame:
         """The source lines that go on to be loaded."""
         return _after(self._source_steps, self.screening.kept())
 
-    @cached_property
-    def parsed(self) -> DataFrame:
-        """The working table as first loaded."""
-        return loading.parse_typed(self.screened, self.options.reject_blanks)
-
     @cached_property
     def copies(self) -> Deletion:
         """The stored working table, not yet repaired, with each line's ``kept_row_id``."""
@@ -141,7 +91,7 @@ class Cleaning:
         rules, repaired = side_by_side(
             self.source.sparkSession,
             lambda: ValueRules.measure(attributed, self.options),
-            lambda: self._repaired.kept().select("row_id", *LINE_COLUMNS),
+            lambda: self._repaired.kept().select("row_id", *LINE_COLUMNS, "transaction_type"),
         )
         return rules.apply(repaired)
 
@@ -181,9 +131,7 @@ class Cleaning:
         """The source lines that are set aside for someone to look at."""
         if self.options.quarantine_by_row:
             return self.unparsable
-        return loading.quarantine_rows(
-            self.screened, self.copies.flagged, self.options.reject_blanks
-        )
+        return loading.quarantine_rows(self.screened, self.options.reject_blanks)
 
     def quality_report(self, clean: DataFrame | None = None) -> DataFrame:
         """The run's two report rows. Pass a stored ``clean`` table to spare computing it again."""
@@ -227,16 +175,24 @@ class Cleaning:
 
         The repairs and their log entries can then all be derived from the one stored table.
         """
-        lines = self.parsed
+        lines, floods = side_by_side(self.source.sparkSession, self._parse, self._find_floods)
+        if floods or self.options.recover_customers:
+            # Either takes further passes over the lines, which should not parse them again.
+            lines = materialize_if_large(lines, "parsed")
         if self.options.recover_customers:
             lines = customers.with_invoice_customer(lines)
+
         lines = lines.withColumn("_as_loaded", F.col("customer_id"))
+        attributed = _after(self._customer_steps(lines), lines)
+        sets = duplicates.deduplicate(attributed, self.options.duplicate_keys, floods)
+        laid_out = laid_out_for_repair(sets, self.options)
+        restored = laid_out.withColumn("customer_id", F.col("_as_loaded"))
+        return restored.drop("_as_loaded", "removed_copies")
 
-        # Sampling the source spares parsing all of it just to look for floods of copies.
-        keys = self.options.duplicate_keys
-        unrepaired_keys = [key for key in keys if key != "customer_id"]
-        floods = HotKeys.in_sample(loading.parse_typed(sample_of(self.source)), unrepaired_keys)
+    def _parse(self) -> DataFrame:
+        return loading.parse_typed(spread(self.screened), self.options.reject_blanks)
 
-        sets = duplicates.deduplicate(_after(self._customer_steps(lines), lines), keys, floods)
-        restored = sets.flagged.withColumn("customer_id", F.col("_as_loaded"))
-        return restored.drop("_as_loaded", "removed_copies")
+    def _find_floods(self) -> HotKeys:
+        """Look for huge sets of copies. Sampling the source spares parsing all of it for that."""
+        unrepaired_keys = [key for key in self.options.duplicate_keys if key != "customer_id"]
+        return HotKeys.in_sample(loading.parse_typed(sample_of(self.source)), unrepaired_keys)

@@ -3,27 +3,12 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidytill.operators.audit import Deletion
 from tidytill.operators.duplicates import deduplicate
-from tidytill.plans.cleaning import ValueRules
 from tidytill.plans.options import STANDARD, CleaningOptions
-from tidytill.scale.scratch import materialize
-
-
-def _deduplicated(lines: DataFrame, options: CleaningOptions) -> tuple[DataFrame, bool]:
-    sets = deduplicate(lines, options.duplicate_keys).flagged.drop("kept_row_id", "removed_copies")
-    stored = Deletion(materialize(sets, "deduplicated"))
-    return stored.kept(), not stored.deleted().isEmpty()
-
-
-def _repaired(lines: DataFrame, options: CleaningOptions) -> tuple[DataFrame, bool]:
-    values = F.struct("quantity", "unit_price")
-    steps = ValueRules.measure(lines, options).apply(lines.withColumn("_before", values))
-    repaired = steps["impute_zero_price"].lines().withColumn("_changed", values != F.col("_before"))
-    stored = materialize(repaired.drop("_before", "flag_zero_price"), "repaired")
-    return stored.drop("_changed"), not stored.filter("_changed").isEmpty()
+from tidytill.plans.values import ValueRules, laid_out_for_repair
+from tidytill.scale.scratch import LatestPass
 
 
 def clean_until_stable(
@@ -35,9 +20,12 @@ def clean_until_stable(
     final one that changed nothing. The loop always ends: a pass can only remove lines, shrink
     quantities and replace zero prices.
     """
+    latest = LatestPass("deduplicated")
     for passes in count(1):
-        lines, removed = _deduplicated(lines, options)
-        lines, changed = _repaired(lines, options)
-        if not changed:
+        sets = laid_out_for_repair(deduplicate(lines, options.duplicate_keys), options)
+        copies = Deletion(latest.store(sets.drop("kept_row_id", "removed_copies")))
+        steps = ValueRules.measure(copies.kept(), options).apply(copies.kept())
+        lines = steps["impute_zero_price"].lines().drop("flag_zero_price")
+        if all(step.changes(columns=[]).isEmpty() for step in steps.values()):
             # With no value changed, one more pass would see these very lines and find nothing.
-            return lines, passes + 1 if removed else passes
+            return lines, passes if copies.deleted().isEmpty() else passes + 1

@@ -63,7 +63,9 @@ def revenue_bridge(cleaning: Cleaning) -> DataFrame:
         "clean_amount": amounts(cleaning.clean, F.col("line_amount")),
     }
     tagged = (rows.withColumn("figure", F.lit(name)) for name, rows in figures.items())
-    totals = [sum_where(F.col("figure") == name, "amount").cast(TOTAL).alias(name) for name in figures]
+    totals = [
+        sum_where(F.col("figure") == name, "amount").cast(TOTAL).alias(name) for name in figures
+    ]
     return (
         reduce(DataFrame.unionByName, tagged)
         .withColumns(date_parts())
@@ -79,8 +81,8 @@ def preset_differences(old_clean: DataFrame, new_clean: DataFrame) -> DataFrame:
     both = old_clean.select("row_id", F.struct(*compared).alias("old")).join(
         new_clean.select("row_id", F.struct(*compared).alias("new")), "row_id", "full"
     )
-    difference = F.when(new.isNull(), "ONLY_OLD").when(old.isNull(), "ONLY_NEW").otherwise("CHANGED")
+    kind = F.when(new.isNull(), "ONLY_OLD").when(old.isNull(), "ONLY_NEW").otherwise("CHANGED")
     sides = [
         F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new")
     ]
-    return both.filter(~old.eqNullSafe(new)).select("row_id", difference.alias("difference"), *sides)
+    return both.filter(~old.eqNullSafe(new)).select("row_id", kind.alias("difference"), *sides)

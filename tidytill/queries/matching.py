@@ -109,7 +109,8 @@ def return_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 RETURN_WINDOW_SENSITIVITY_SQL = " UNION ALL ".join(
     f"""
     SELECT {max_days} AS max_days, count(*) FILTER (new_type = 'RETURN') AS valid_returns,
-        count(*) FILTER (new_type <> 'RETURN') AS too_large, count(*) - count(new_type) AS unmatched,
+        count(*) FILTER (new_type <> 'RETURN') AS too_large,
+        count(*) - count(new_type) AS unmatched,
         coalesce(sum({sql.AMOUNT}) FILTER (new_type = 'RETURN'), 0) AS valid_amount
     FROM typed_invoice_lines
     LEFT JOIN ({sql.nearest("typed_invoice_lines", max_days)}) ON row_id = return_row

@@ -128,7 +128,8 @@ IMPUTE_ZERO_PRICE_SQL = f"""
 def _groups_sql(links: str, leader: str, columns: str) -> str:
     return f"""
     WITH RECURSIVE links AS (SELECT DISTINCT * FROM ({links}) WHERE member <> '' AND link <> ''),
-    neighbours AS (SELECT DISTINCT a.member, b.member AS next FROM links a JOIN links b USING (link)),
+    neighbours AS (
+        SELECT DISTINCT a.member, b.member AS next FROM links a JOIN links b USING (link)),
     reached(member, other) AS (
         FROM neighbours
         UNION SELECT reached.member, next FROM reached JOIN neighbours ON other = neighbours.member)

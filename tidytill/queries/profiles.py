@@ -119,7 +119,8 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 SCHEMA_VIOLATIONS_SQL = f"""
     SELECT source_row_id, column_name,
         CASE WHEN column_name NOT IN ('quantity', 'invoice_date', 'unit_price')
-             THEN if(length(trim(raw_value, ' ')) > MAP {TEXT_WIDTHS}[column_name], 'TOO_LONG', NULL)
+             THEN if(length(trim(raw_value, ' ')) > MAP {TEXT_WIDTHS}[column_name],
+                'TOO_LONG', NULL)
              WHEN raw_value IS NULL THEN 'MISSING'
              WHEN trim(raw_value, ' ') = '' THEN 'BLANK'
              WHEN column_name = 'quantity' AND q IS NULL OR column_name = 'unit_price' AND p IS NULL

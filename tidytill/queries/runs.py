@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytill.operators import loading, quality
+from tidytill.operators import quality
 from tidytill.plans import convergence, tracing
 from tidytill.plans.cleaning import Cleaning
 from tidytill.plans.options import CORRECTED, STANDARD, CleaningOptions
@@ -32,7 +32,7 @@ def _published_lines(
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the raw lines, publish the run with its backups and logs, and return its clean table."""
+    """Clean the raw lines, publish the run with its backups and logs; return its clean table."""
     return _published_lines(spark, table_path(data_dir, "raw_invoice_lines"), output, STANDARD)
 
 
@@ -230,9 +230,8 @@ FULL_CHANGE_LOG_SQL = f"""{sql.CORRECTED_CLEANING}
 
 def quarantine_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw lines whose invoice and product did not reach the working table."""
-    cleaning = Cleaning(raw_lines(spark, data_dir))
     quarantine = output_tables(spark, output)("quarantine")
-    return quarantine.replace(loading.quarantine_rows(cleaning.screened, cleaning.parsed))
+    return quarantine.replace(Cleaning(raw_lines(spark, data_dir)).quarantine)
 
 
 QUARANTINE_ROWS_SQL = f"{sql.CLEANING} SELECT * FROM quarantine"
@@ -263,7 +262,8 @@ CLEANING_REVENUE_BRIDGE_SQL = f"""{sql.CLEANING},
         SELECT year(t)::INT AS invoice_year, month(t)::INT AS invoice_month,
             sum(q * p::DECIMAL(29, 4)) AS raw_amount,
             coalesce(sum(loaded), 0) AS after_extremes, coalesce(sum(kept), 0) AS after_duplicates,
-            coalesce(sum(limited), 0) AS after_capping, coalesce(sum(line_amount), 0) AS clean_amount
+            coalesce(sum(limited), 0) AS after_capping,
+            coalesce(sum(line_amount), 0) AS clean_amount
         FROM (SELECT source_row_id AS row_id, q, t, p FROM screening)
         LEFT JOIN (SELECT row_id, {sql.AMOUNT} AS loaded FROM parsed) USING (row_id)
         LEFT JOIN (SELECT row_id, {sql.AMOUNT} AS kept FROM distinct_lines) USING (row_id)

@@ -1,4 +1,4 @@
-"""The cleaning rules in DuckDB SQL, from which the queries' ``_SQL`` statements are put together."""
+"""The cleaning rules in DuckDB SQL, from which the queries' ``_SQL`` statements are built."""
 
 from tidytill.schemas import LINE_COLUMNS
 
@@ -172,7 +172,8 @@ IMPUTED_PRICE = f"""
 
 def cleaning(values: str = RAW_VALUES, corrected: bool = False) -> str:
     """A ``WITH`` clause that names each state of a cleaning run, up to ``clean``."""
-    raw_customer = "customer_id" if corrected else f"if({blank('customer_id')}, 'UNKNOWN', customer_id)"
+    filled = f"if({blank('customer_id')}, 'UNKNOWN', customer_id)"
+    raw_customer = "customer_id" if corrected else filled
     matchable = "(FROM distinct_lines WHERE customer_id <> 'UNKNOWN')" if corrected else None
     return f"""
     WITH screening AS ({screened(values)}),
@@ -203,7 +204,8 @@ def cleaning(values: str = RAW_VALUES, corrected: bool = False) -> str:
             THEN round(median_price, 4)::DECIMAL(18, 4) END AS imputed_price
         FROM capped LEFT JOIN ({medians("capped")}) USING (stock_code)),
     priced AS (
-        SELECT * EXCLUDE (imputed_price) REPLACE (coalesce(imputed_price, unit_price) AS unit_price),
+        SELECT * EXCLUDE (imputed_price)
+            REPLACE (coalesce(imputed_price, unit_price) AS unit_price),
             CASE WHEN imputed_price IS NOT NULL THEN 2 WHEN with_price.unit_price = 0 THEN 1
                  ELSE {0 if corrected else "NULL"} END::TINYINT AS flag_zero_price
         FROM with_price),

@@ -17,7 +17,7 @@ from tidytill.plans.changes import store_deletion
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import output_tables
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import materialize
+from tidytill.scale.scratch import materialize, spread
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN, WORKING_SCHEMA
 from tidytill.sources.inputs import raw_lines, typed_lines
 from tidytill.sources.tables import stamped
@@ -71,7 +71,7 @@ NORMALIZE_TEXT_SQL = """
 
 def parse_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recreate the working table from the raw lines that parse."""
-    lines = stamped(loading.parse_typed(raw_lines(spark, data_dir)), "load_date")
+    lines = stamped(loading.parse_typed(spread(raw_lines(spark, data_dir))), "load_date")
     working = output_tables(spark, output)("working")
     return working.replace(lines, WORKING_SCHEMA).drop("load_date")
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidytill.operators.duplicates import DUPLICATE_KEYS
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import output_folder
 from tidytill.queries.storage import MERGE_CORRECTIONS_SQL
+from tidytill.schemas import LINE_COLUMNS
 from tidytill.sources.corrected import CorrectedLines
 from tidytill.sources.inputs import raw_lines, read_input, typed_lines
 from tidytill.streaming import loading, returns, totals
@@ -29,9 +31,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, output: str | None =
     """Drop repeated typed lines as they arrive, even when a copy comes weeks later."""
     job = loading.Deduplicate(spark, output_folder(spark, output))
     kept = replay(job, in_load_order(typed_lines(spark, data_dir)))
-    return kept.select(
-        "invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id", "row_id"
-    )
+    return kept.select(*(name for name in LINE_COLUMNS if name in DUPLICATE_KEYS), "row_id")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

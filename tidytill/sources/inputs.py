@@ -45,7 +45,7 @@ def as_source(lines: DataFrame) -> DataFrame:
     A source that lacks one of the columns is refused; one without an id gets generated ones.
     """
     schemas.require_line_columns(lines)
-    key = next((name for name in ("source_row_id", "row_id") if name in lines.columns), None)
+    key = next((name for name in schemas.ID_COLUMNS if name in lines.columns), None)
     return assign_row_id(lines, key).select("source_row_id", *schemas.LINE_COLUMNS)
 
 
@@ -54,7 +54,8 @@ def scan_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
 
     A source that lacks one of the eight columns is refused.
     """
-    stored = [table for table in (Table(spark, path), CorrectedLines(spark, path)) if table.exists()]
+    tables = (Table(spark, path), CorrectedLines(spark, path))
+    stored = [table for table in tables if table.exists()]
     lines = stored[0].read() if stored else spark.read.format(file_format).load(str(path))
     schemas.require_line_columns(lines)
     return lines

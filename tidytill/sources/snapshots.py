@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.scale.concurrency import side_by_side
+from tidytill.scale.scratch import spread
 from tidytill.schemas import LINE_COLUMNS
 from tidytill.sources.tables import Table
 
@@ -18,6 +19,7 @@ def snapshot_table(rows: DataFrame, *backups: Table) -> list[DataFrame]:
     for backup in backups:
         if backup.exists():
             raise FileExistsError(f"refusing to overwrite the backup in {backup.folder.path}")
+    rows = spread(rows)
     return side_by_side(rows.sparkSession, *(partial(backup.create, rows) for backup in backups))
 
 

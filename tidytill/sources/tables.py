@@ -123,6 +123,10 @@ class Table:
             rows = rows.to(schema)
         return self._rows([self._write(rows, "append", label)])
 
+    def paths(self) -> list[str]:
+        """The subfolders that hold the current rows, which any Parquet reader can be pointed at."""
+        return [self.folder.child(write.name) for write in self._current_writes()]
+
     def superseded(self) -> list[str]:
         """Subfolders that no new reader needs, for the storage's retention policy to expire."""
         oldest = self._current_writes()[0].number
@@ -182,6 +186,11 @@ class KeyedTable:
         """Whether any write has completed."""
         return self._table.exists()
 
+    def ensure(self, initial_rows: Callable[[], DataFrame]) -> None:
+        """Create the table if it is absent. Only then are the rows worked out."""
+        if not self.exists():
+            self.replace(initial_rows())
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, which must have distinct keys, the whole table."""
         self._table.replace(rows.withColumn(_DELETED, F.lit(False)))

@@ -78,16 +78,19 @@ class Deduplicate(StreamJob):
         return self.kept.read().drop("year_month")
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
+        # In a struct null equals null; the hash ahead of it makes the sorts fast.
+        identity = {"_hash": F.xxhash64(*DUPLICATE_KEYS), "_keys": F.struct(*DUPLICATE_KEYS)}
         lines = lines.withColumn("year_month", year_month("invoice_date"))
+        rest = F.struct(*(name for name in lines.columns if name not in DUPLICATE_KEYS))
         firsts = (
-            lines.groupBy(F.struct(*DUPLICATE_KEYS).alias("identity"))
-            .agg(F.min_by(F.struct(*lines.columns), "row_id").alias("line"))
+            lines.withColumns(identity)
+            .groupBy(*identity)
+            .agg(F.min_by(rest, "row_id").alias("_rest"))
         )
         if self.kept.exists():
-            earlier = self.kept.read_partitions_of(lines)
-            seen = earlier.select(F.struct(*DUPLICATE_KEYS).alias("identity"))
-            firsts = firsts.join(seen, "identity", "left_anti")
-        return firsts.select("line.*")
+            seen = self.kept.read_partitions_of(lines).withColumns(identity)
+            firsts = firsts.join(seen, list(identity), "left_anti")
+        return firsts.select("_keys.*", "_rest.*").select(lines.columns)
 
 
 class ImputeFromHistory(StreamJob):
@@ -102,7 +105,8 @@ class ImputeFromHistory(StreamJob):
     def __init__(self, spark: SparkSession, output: str, history: DataFrame):
         super().__init__(spark, output)
         self.repaired = Table(spark, f"{output}/repaired")
-        master, medians = Table(spark, f"{output}/product_master"), Table(spark, f"{output}/medians")
+        master = Table(spark, f"{output}/product_master")
+        medians = Table(spark, f"{output}/medians")
         self._master, self._medians = side_by_side(
             spark,
             lambda: master.ensure(lambda: descriptions.product_master(history)),

@@ -1,10 +1,10 @@
 """Matching returns to sales while both arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidytill.functions.lines import invoice_day, is_type, year_month
 from tidytill.operators.returns import (
+    MATCH_COLUMNS,
     MATCH_DAYS,
     MATCH_KEYS,
     days_around,
@@ -12,7 +12,7 @@ from tidytill.operators.returns import (
     return_verdicts,
 )
 from tidytill.scale.scratch import materialize
-from tidytill.scale.skew import attach
+from tidytill.scale.skew import prefilter
 from tidytill.schemas import RETURN, SALE, WORKING_SCHEMA
 from tidytill.sources.tables import KeyedTable, Table
 from tidytill.streaming.arrivals import StreamJob
@@ -35,35 +35,24 @@ class ClassifyReturns(StreamJob):
         self._max_days = max_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return label_transactions(stream).select(
-            "row_id",
-            *MATCH_KEYS,
-            "quantity",
-            "invoice_date",
-            "transaction_type",
-            year_month("invoice_date").alias("year_month"),
-        )
+        month = year_month("invoice_date").alias("year_month")
+        return label_transactions(stream).select(*MATCH_COLUMNS, month)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._seen.append(batch, label)
-        self.verdicts.merge(return_verdicts(self._involved(batch), self._max_days), label=label)
+        by_type = batch.sortWithinPartitions("year_month", "transaction_type")
+        arrived = self._seen.append(by_type, label)
+        affected = prefilter(self._seen_near(arrived, RETURN), arrived, MATCH_KEYS)
+        affected = materialize(affected, "affected-returns")
+        involved = affected.unionByName(self._seen_near(affected, SALE))
+        self.verdicts.merge(return_verdicts(involved, self._max_days), label=label)
 
     def result(self) -> DataFrame:
         """The verdict on each return so far."""
         return self.verdicts.read()
 
-    def _involved(self, batch: DataFrame) -> DataFrame:
-        """The returns that the batch may affect, with all the sales that those could match."""
-        reach = F.when(is_type(SALE), self._max_days).otherwise(0)
-        spans = batch.groupBy(*MATCH_KEYS).agg(
-            F.min(F.date_sub(invoice_day(), reach)).alias("first_day"),
-            F.max(F.date_add(invoice_day(), reach)).alias("last_day"),
-        )
-        days = batch.select(invoice_day().alias("day")).distinct()
-        months = days.select(days_around("day", 2 * self._max_days).alias("day")).select(
-            year_month("day").alias("year_month")
-        )
-        nearby = attach(self._seen.read_partitions_of(months), spans, MATCH_KEYS, nulls_match=True)
-        margin = F.when(is_type(RETURN), 0).otherwise(self._max_days)
-        in_span = invoice_day().between(F.date_sub("first_day", margin), F.date_add("last_day", margin))
-        return materialize(nearby.filter(in_span).drop("first_day", "last_day"), "involved")
+    def _seen_near(self, lines: DataFrame, transaction_type: str) -> DataFrame:
+        """All lines of a type in the months that are within matching distance of these lines."""
+        days = lines.select(invoice_day().alias("day")).distinct()
+        reached = days.select(days_around("day", self._max_days).alias("day"))
+        months = reached.select(year_month("day").alias("year_month"))
+        return self._seen.read_partitions_of(months).filter(is_type(transaction_type))
