@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.ledger import write_ledger
 from tests.support.sessions import AS_ON_A_CLUSTER, session_with
 from tidytill.session import build_session
 
@@ -26,6 +27,17 @@ def cluster_like(spark):
     return session_with(spark, AS_ON_A_CLUSTER)
 
 
+@pytest.fixture(params=["spark", "cluster_like"])
+def any_session(request):
+    """Runs a test once with broadcast lookups and once with shuffled ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def ledger(tmp_path_factory):
+    return write_ledger(tmp_path_factory.mktemp("ledger") / "lines.parquet")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -109,8 +109,8 @@ def _returns_with_candidates(lines):
 def transaction_types(lines):
     types = {line["row_id"]: "SALE" for line in lines}
     for credit, sales in _returns_with_candidates(lines):
-        ranked = sorted((_day_gap(sale, credit), sale["row_id"], sale["quantity"]) for sale in sales)
-        valid = ranked and ranked[0][2] >= abs(credit["quantity"])
+        ranked = sorted(sales, key=lambda sale: (_day_gap(sale, credit), sale["row_id"]))
+        valid = ranked and ranked[0]["quantity"] >= abs(credit["quantity"])
         types[credit["row_id"]] = "RETURN" if valid else "STOCK_ADJUSTMENT"
     return types
 
@@ -134,7 +134,9 @@ def _clean_once(lines):
     types = transaction_types(lines)
     threshold = percentile([abs(line["quantity"]) for line in lines] or [0], 0.99)
     priced = grouped((line for line in lines if line["unit_price"] > 0), "stock_code")
-    medians = {code: median(line["unit_price"] for line in group) for (code,), group in priced.items()}
+    medians = {
+        code: median(line["unit_price"] for line in group) for (code,), group in priced.items()
+    }
     medians.pop(None, None)
     for line in lines:
         kind = line["transaction_type"] = types[line["row_id"]]

@@ -63,7 +63,8 @@ def stream_deduplicate(result, ask):
 
 
 def review_sample(result, ask):
-    lines = ask("SELECT *, count(*) OVER (PARTITION BY country) country_rows FROM raw_invoice_lines")
+    lines = ask("""
+        SELECT *, count(*) OVER (PARTITION BY country) AS country_rows FROM raw_invoice_lines""")
     assert bag(result) <= bag(lines)
     assert bag(result, "country") == {key: min(n, 50) for key, n in bag(lines, "country").items()}
 
