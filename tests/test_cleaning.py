@@ -99,6 +99,12 @@ def test_corrected_run_logs_every_repair(corrected):
     ]
 
 
+def test_deleted_copy_still_gives_its_customer_to_the_line_that_stays(spark):
+    credit = {"invoice_no": "C1", "quantity": -1}
+    cleaning = Cleaning(typed(spark, {}, credit | {"customer_id": None}, credit), CORRECTED)
+    assert outcomes(cleaning) == {1: ("SALE", 10), 2: ("RETURN", -2)}
+
+
 EFFECTS = {
     "recover_customers": lambda run: by_id(run, "customer_id")[4] == "2",
     "match_known_only": lambda run: by_id(run, "transaction_type")[19] == "STOCK_ADJUSTMENT",

@@ -36,16 +36,19 @@ def with_invoice_customer(lines: DataFrame) -> DataFrame:
     return attach(lines, donors, ["invoice_no"], where=missing)
 
 
-def fill_customer_from_invoice(lines: DataFrame) -> Update:
-    """Give lines the customer that :func:`with_invoice_customer` offers or has offered them."""
-    if "invoice_customer" not in lines.columns:
-        lines = with_invoice_customer(lines)
-    offered = F.col("invoice_customer")
+def accept_invoice_customer(offered: DataFrame) -> Update:
+    """Give lines the customer that :func:`with_invoice_customer` has offered them."""
+    offer = F.col("invoice_customer")
     return audited_update(
-        lines, "customer_id", offered, offered.isNotNull(), helpers=["invoice_customer"]
+        offered, "customer_id", offer, offer.isNotNull(), helpers=["invoice_customer"]
     )
 
 
+def fill_customer_from_invoice(lines: DataFrame) -> Update:
+    """Give each line without a customer the greatest one on its invoice, if there is any."""
+    return accept_invoice_customer(with_invoice_customer(lines))
+
+
 def fill_country_from_customer(lines: DataFrame) -> Update:
     """Set a named customer's missing country to the greatest on their other lines, or to null."""
     donors = (

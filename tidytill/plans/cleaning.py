@@ -29,7 +29,7 @@ from tidytill.plans.values import Steps, ValueRules, laid_out_for_repair
 from tidytill.scale.concurrency import side_by_side
 from tidytill.scale.scratch import materialize, materialize_if_large, spread
 from tidytill.scale.skew import HotKeys, sample_of
-from tidytill.schemas import LINE_COLUMNS
+from tidytill.schemas import LINE_COLUMNS, UNKNOWN
 from tidytill.sources.inputs import as_source
 
 StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
@@ -156,7 +156,7 @@ class Cleaning:
     def _customer_steps(self, lines: DataFrame) -> Steps:
         if not self.options.recover_customers:
             return {}
-        recovery = customers.fill_customer_from_invoice(lines)
+        recovery = customers.accept_invoice_customer(lines)
         return {
             "fill_customer_from_invoice": recovery,
             "fallback_customer": customers.fill_unknown_customer(recovery.lines()),
@@ -179,15 +179,14 @@ class Cleaning:
         if floods or self.options.recover_customers:
             # Either takes further passes over the lines, which should not parse them again.
             lines = materialize_if_large(lines, "parsed")
+
+        keys = self.options.duplicate_keys
         if self.options.recover_customers:
-            lines = customers.with_invoice_customer(lines)
-
-        lines = lines.withColumn("_as_loaded", F.col("customer_id"))
-        attributed = _after(self._customer_steps(lines), lines)
-        sets = duplicates.deduplicate(attributed, self.options.duplicate_keys, floods)
-        laid_out = laid_out_for_repair(sets, self.options)
-        restored = laid_out.withColumn("customer_id", F.col("_as_loaded"))
-        return restored.drop("_as_loaded", "removed_copies")
+            eventual = F.coalesce("customer_id", "invoice_customer", F.lit(UNKNOWN))
+            lines = customers.with_invoice_customer(lines).withColumn("_customer", eventual)
+            keys = ["_customer" if key == "customer_id" else key for key in keys]
+        sets = duplicates.deduplicate(lines, keys, floods)
+        return laid_out_for_repair(sets, self.options).drop("_customer", "removed_copies")
 
     def _parse(self) -> DataFrame:
         return loading.parse_typed(spread(self.screened), self.options.reject_blanks)
