@@ -48,3 +48,13 @@ def test_sample_is_even_and_does_not_depend_on_row_order(spark, data_root):
     sample = profiling.review_sample(lines.withColumn("place", place))
     assert 0.45 < sample.filter("country_rows > 100").agg(F.avg("place")).first()[0] < 0.55
     assert rows(sample.drop("place")) == rows(profiling.review_sample(lines.repartition(5)))
+
+
+def test_patterns_show_which_formats_fail(spark):
+    days = ("2024-02-29", "2023-02-29", "1 März 2024", None)
+    patterns = profiling.value_patterns(raw(spark, *({"invoice_date": day} for day in days)))
+    assert rows(patterns.filter("column_name = 'invoice_date'").drop("column_name")) == [
+        (None, 1, 1, None),
+        ("9 A 9", 1, 1, "1 März 2024"),
+        ("9-9-9", 2, 1, "2023-02-29"),
+    ]

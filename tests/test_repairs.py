@@ -113,3 +113,14 @@ def test_only_real_sales_get_the_median_price_rounded_half_up(any_session):
     update = prices.impute_zero_price(flagged, prices.median_price(lines))
     assert rows(update.changes(["unit_price"])) == [(4, 0, Decimal("1.0002"))]
     assert column(update.lines(), "flag_zero_price") == [None, None, None, 2, 1, 1, 1]
+
+
+def test_misplaced_points_are_told_from_prices_that_are_merely_high(spark):
+    written = [*["2.50"] * 5, "255", "0.24", "12"]
+    lines = typed(
+        spark,
+        *({"unit_price": price} for price in written),
+        *({"unit_price": price, "stock_code": "RARE"} for price in ("1", "1", "100")),
+    )
+    found = rows(prices.misplaced_decimal_prices(lines), "row_id", "places", "likely_price")
+    assert found == [(6, 2, Decimal("2.55")), (7, -1, Decimal("2.4"))]

@@ -16,7 +16,7 @@ from tidytill.plans.publishing import run_cleaning
 from tidytill.queries.catalog import all_queries
 from tidytill.session import build_session
 from tidytill.sources import exports, snapshots
-from tidytill.sources.inputs import as_source, scan_raw
+from tidytill.sources.inputs import FILE_FORMATS, as_source, scan_raw
 from tidytill.sources.runs import CLEAN, QUALITY_REPORT, RunStore
 from tidytill.sources.tables import Table
 from tidytill.streaming import loading, returns, totals
@@ -158,7 +158,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help="keep the tables that the query stores in this folder")
 
     for reads_files in (clean, snapshot):
-        reads_files.add_argument("--format", default="parquet", choices=["parquet", "orc"])
+        reads_files.add_argument("--format", default="parquet", choices=FILE_FORMATS)
     for edits in (update, delete):
         edits.add_argument("--where", required=True, help="an SQL condition")
         edits.add_argument("--log", required=True, help="the table to append the entries to")

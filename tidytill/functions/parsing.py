@@ -30,6 +30,15 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def evaluated_once(value: Column) -> Column:
+    """Wrap a costly new column so that later filters on it do not each compute it again.
+
+    Spark pushes a filter below a projection by copying the column's expression into it, but it
+    does not push one below an ``explode``.
+    """
+    return F.explode(F.array(value))
+
+
 def read_quantity(text: Column | str, reject_blank: bool = False) -> Column:
     """An optional sign and digits that fit 32 bits."""
     trimmed = F.trim(text)

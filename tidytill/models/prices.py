@@ -17,7 +17,8 @@ from tidytill.functions.lines import is_credit_note, names_customer
 from tidytill.functions.parsing import wall_clock
 from tidytill.functions.text import standard_text
 from tidytill.operators.prices import median_price
-from tidytill.scale.scratch import is_small, materialize, materialize_if_large
+from tidytill.scale.scratch import materialize, materialize_if_large
+from tidytill.scale.sizes import is_small
 from tidytill.scale.skew import attach
 from tidytill.sources.tables import Table
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.lines import line_amount, magnitude
 from tidytill.functions.parsing import value_of
 from tidytill.operators.audit import Deletion, audited_delete
-from tidytill.scale.scratch import materialize_if_large
+from tidytill.scale.scratch import materialize, materialize_if_large
 from tidytill.scale.skew import attach, with_preceding
 
 # A quantity is extreme when it lies further from zero than this.
@@ -37,7 +37,7 @@ def drop_orphan_extremes(lines: DataFrame, limit: int = EXTREME_QUANTITY) -> Del
         helpers=[*values, "_explained"],
     )
     others = lines.filter(~outsized).withColumn("deleted", F.lit(False))
-    return Deletion(others.unionByName(judged.flagged))
+    return Deletion(others.unionByName(materialize(judged.flagged, "judged-extremes")))
 
 
 def late_reversals(

@@ -1,13 +1,38 @@
-"""Finding codes and accounts that stand for the same product or customer."""
+"""Finding the codes, names and accounts that stand for the same thing."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.text import standard_text, trim_to_null
 from tidytill.scale.components import connected_groups
+from tidytill.scale.scratch import materialize_if_large
+from tidytill.scale.skew import attach
 from tidytill.schemas import UNKNOWN
 
 
+def spelling_variants(
+    lines: DataFrame, columns: Sequence[str] = ("stock_code", "country")
+) -> DataFrame:
+    """Values that differ from a more common one only in case or outer spaces.
+
+    Reports compare text exactly, so each such ``spelling`` takes its lines away from the
+    ``usual_spelling``, which is the most frequent one and the lowest on ties.
+    """
+    spellings = (
+        lines.unpivot([], list(columns), "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("total_rows"))
+        .withColumn("standard", standard_text("spelling"))
+    )
+    spellings, keys = materialize_if_large(spellings, "spellings"), ["column_name", "standard"]
+    most_frequent = F.min_by("spelling", F.struct(-F.col("total_rows"), "spelling"))
+    usual = spellings.groupBy(*keys).agg(most_frequent.alias("usual_spelling"))
+    variants = attach(spellings, usual, keys).filter(F.col("spelling") != F.col("usual_spelling"))
+    return variants.select("column_name", "spelling", "usual_spelling", "total_rows")
+
+
 def product_code_families(lines: DataFrame) -> DataFrame:
     """Stock codes grouped by chains of shared descriptions, each family named by its lowest code.
 

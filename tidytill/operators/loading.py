@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.functions.parsing import value_of
+from tidytill.functions.parsing import evaluated_once, value_of
 from tidytill.functions.text import trim_to_null
 from tidytill.functions.totals import sum_where
 from tidytill.scale.scratch import materialize
@@ -42,9 +42,8 @@ def parse_typed(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     unreadable instead of taking its default.
     """
     values = F.struct(*(value_of(lines, name, reject_blanks).alias(name) for name in VALUE_TYPES))
-    # As plain columns the parsers would be copied into every later filter and run twice.
     typed = (
-        lines.withColumn("_values", F.explode(F.array(values)))
+        lines.withColumn("_values", evaluated_once(values))
         .withColumns({name: F.col("_values")[name] for name in VALUE_TYPES})
         .dropna(subset=list(VALUE_TYPES))
     )
@@ -107,5 +106,6 @@ def schema_violations(lines: DataFrame) -> DataFrame:
         )
         for name, reason in reasons.items()
     ]
-    checked = lines.select(id_column(lines), F.inline(F.array(*findings)))
+    faulty = lines.filter(F.coalesce(*reasons.values()).isNotNull())
+    checked = faulty.select(id_column(lines), F.inline(F.array(*findings)))
     return checked.filter(F.col("reason").isNotNull())

@@ -59,6 +59,31 @@ def median_price_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def misplaced_decimal_prices(
+    lines: DataFrame, least_lines: int = 5, tolerance: float = 0.15
+) -> DataFrame:
+    """Lines priced at about a power of ten times their product's median, with the likely price.
+
+    Besides typing slips this finds decimal commas, since ``2,55`` loads as 255. ``places`` is how
+    far the point stands too far right, and ``tolerance`` is in powers of ten. A product needs
+    ``least_lines`` priced lines for its median to be trusted.
+    """
+    priced = _priced(lines).select("row_id", "stock_code", "unit_price")
+    medians = (
+        percentiles(priced, ["stock_code"], "unit_price", {"median_price": 0.5}, count_as="lines")
+        .filter(F.col("lines") >= least_lines)
+        .select("stock_code", F.col("median_price").cast("double"))
+    )
+    powers = F.log10(F.col("unit_price") / F.col("median_price"))
+    moved_back = F.concat_ws("E", "unit_price", -F.col("places")).try_cast(PRICE)
+    return (
+        attach(priced, medians, ["stock_code"])
+        .withColumn("places", F.rint(powers).cast("int"))
+        .filter((F.col("places") != 0) & (F.abs(powers - F.col("places")) <= tolerance))
+        .withColumn("likely_price", moved_back)
+    )
+
+
 def flag_zero_price(lines: DataFrame, flag_priced: bool = False) -> DataFrame:
     """Add ``flag_zero_price``: 1 for a zero price, otherwise null, or 0 with ``flag_priced``."""
     flag = F.when(F.col("unit_price") == 0, STILL_ZERO).otherwise(PRICED if flag_priced else None)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.functions.lines import invoice_day, magnitude
-from tidytill.functions.parsing import value_of
+from tidytill.functions.parsing import read_price, read_quantity, read_time, value_of
 from tidytill.functions.totals import sum_where
 from tidytill.operators.reports import worst_first
 from tidytill.scale.quantiles import percentiles
@@ -61,6 +61,30 @@ def missing_customer_by_country(lines: DataFrame) -> DataFrame:
     return worst_first(counts, "null_cust")
 
 
+def value_patterns(raw: DataFrame) -> DataFrame:
+    """The shapes in which quantities, times and prices are written, and how often each fails.
+
+    In a ``pattern`` each run of digits is ``9`` and each run of letters is ``A``, so ``9,9`` shows
+    decimal commas and ``9.9.9`` a date format that does not load yet.
+    """
+    readers = {"quantity": read_quantity, "invoice_date": read_time, "unit_price": read_price}
+    column = F.col("column_name")
+    fails = [F.when(column == name, read("text").isNull()) for name, read in readers.items()]
+    pattern = F.regexp_replace(F.regexp_replace("text", "[0-9]+", "9"), r"\p{L}+", "A")
+    # Texts repeat a lot, so they are counted before the costly expressions see them.
+    texts = raw.unpivot([], list(readers), "column_name", "text")
+    return (
+        texts.groupBy("column_name", "text")
+        .count()
+        .groupBy("column_name", pattern.alias("pattern"))
+        .agg(
+            F.sum("count").alias("total_rows"),
+            sum_where(F.coalesce(*fails), "count").alias("unreadable_rows"),
+            F.min("text").alias("example"),
+        )
+    )
+
+
 def _measures(lines: DataFrame) -> dict[str, Column]:
     return {
         ABS_QTY: magnitude(value_of(lines, "quantity")),

@@ -19,6 +19,7 @@ from tidytill.functions.lines import (
     magnitude,
 )
 from tidytill.functions.totals import sum_where
+from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import attach, grid_join, prefilter
 from tidytill.schemas import RETURN, SALE, STOCK_ADJUSTMENT, TOTAL, UNKNOWN
 
@@ -70,7 +71,7 @@ def return_candidates(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFr
     The day is part of the join key, so the join makes no pair that is not in the result. To
     classify returns use :func:`with_nearest_sale`, which needs no pairs at all.
     """
-    lines = matchable(labelled)
+    lines = materialize(near_returns(matchable(labelled), max_days), "near-returns")
     returns = lines.filter(is_type(RETURN)).select(
         *MATCH_KEYS,
         F.col("row_id").alias("return_row"),

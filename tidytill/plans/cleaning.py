@@ -27,7 +27,8 @@ from tidytill.operators.audit import Deletion
 from tidytill.plans.options import STANDARD, CleaningOptions
 from tidytill.plans.values import Steps, ValueRules, laid_out_for_repair
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import materialize, materialize_if_large, spread
+from tidytill.scale.scratch import materialize, materialize_if_large
+from tidytill.scale.sizes import spread
 from tidytill.scale.skew import HotKeys, sample_of
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN
 from tidytill.sources.inputs import as_source

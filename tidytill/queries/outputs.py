@@ -10,7 +10,7 @@ from tidytill.sources.tables import Table
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given folder, or else a fresh one in the shared scratch space."""
-    return str(output) if output else scratch_folder(spark, "output")
+    return str(output) if output else scratch_folder(spark, "output").path
 
 
 def output_tables(spark: SparkSession, output: str | None) -> Callable[[str], Table]:

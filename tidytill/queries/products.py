@@ -91,6 +91,20 @@ MEDIAN_PRICE_ROWS_SQL = f"""
     WHERE unit_price > 0"""
 
 
+def misplaced_decimal_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose price is off by a power of ten, with the price that was probably meant."""
+    return prices.misplaced_decimal_prices(typed_lines(spark, data_dir))
+
+
+MISPLACED_DECIMAL_PRICES_SQL = f"""
+    SELECT row_id, stock_code, unit_price, median_price, places,
+        try_cast(unit_price || 'e' || -places AS DECIMAL(18, 4)) AS likely_price
+    FROM (
+        SELECT *, round(log10(price_ratio))::INT AS places FROM ({MEDIAN_PRICE_ROWS_SQL})
+        QUALIFY count(stock_code) OVER (PARTITION BY stock_code) >= 5
+    ) WHERE places <> 0 AND abs(log10(price_ratio) - places) <= 0.15"""
+
+
 def flag_zero_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's price with a flag of 1 where it is zero."""
     flagged = prices.flag_zero_price(typed_lines(spark, data_dir))
@@ -125,6 +139,22 @@ IMPUTE_ZERO_PRICE_SQL = f"""
     FROM typed_invoice_lines LEFT JOIN ({_MEDIANS}) USING (stock_code)"""
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes and countries that split the reports only by their case or padding."""
+    return linking.spelling_variants(typed_lines(spark, data_dir))
+
+
+SPELLING_VARIANTS_SQL = f"""
+    SELECT column_name, spelling, first(spelling) OVER (
+        PARTITION BY column_name, {sql.standard("spelling")} ORDER BY total_rows DESC, spelling
+    ) AS usual_spelling, total_rows
+    FROM (
+        SELECT column_name, spelling, count(*) AS total_rows
+        FROM typed_invoice_lines UNPIVOT (spelling FOR column_name IN (stock_code, country))
+        WHERE NOT {sql.blank("spelling")} GROUP BY ALL
+    ) QUALIFY spelling <> usual_spelling"""
+
+
 def _groups_sql(links: str, leader: str, columns: str) -> str:
     return f"""
     WITH RECURSIVE links AS (SELECT DISTINCT * FROM ({links}) WHERE member <> '' AND link <> ''),

@@ -45,6 +45,23 @@ MISSING_CUSTOMER_BY_COUNTRY_SQL = """
     FROM raw_invoice_lines GROUP BY ALL ORDER BY null_cust DESC"""
 
 
+def value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes in which raw values are written, to see which formats fail to load."""
+    return profiling.value_patterns(raw_lines(spark, data_dir))
+
+
+VALUE_PATTERNS_SQL = rf"""
+    SELECT column_name,
+        regexp_replace(regexp_replace(text, '[0-9]+', '9', 'g'), '\pL+', 'A', 'g') AS pattern,
+        count(*) AS total_rows, count(*) FILTER (fails) AS unreadable_rows, min(text) AS example
+    FROM (
+        SELECT unnest(['quantity', 'invoice_date', 'unit_price']) AS column_name,
+            unnest([quantity, invoice_date, unit_price]) AS text,
+            unnest([q IS NULL, t IS NULL, p IS NULL]) AS fails
+        FROM ({sql.RAW_VALUES})
+    ) GROUP BY ALL"""
+
+
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact range and upper percentiles of the raw quantities and prices."""
     return profiling.distribution_profile(raw_lines(spark, data_dir))

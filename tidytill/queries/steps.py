@@ -17,7 +17,8 @@ from tidytill.plans.changes import store_deletion
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import output_tables
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import materialize, spread
+from tidytill.scale.scratch import materialize
+from tidytill.scale.sizes import spread
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN, WORKING_SCHEMA
 from tidytill.sources.inputs import raw_lines, typed_lines
 from tidytill.sources.tables import stamped

@@ -5,14 +5,11 @@ any executor, its readers skip the columns and row groups they do not need, and
 """
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.sources.folders import Folder
-
-_PROCESS_FOLDER = f"tidytill-{uuid4().hex}"
-_LEAST_TASK_BYTES = 128 * 1024
+from tidytill.scale.sizes import is_small
+from tidytill.sources.folders import TemporaryFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,16 +24,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, which lasts as long as this application."""
-    parent = Folder(spark, f"{shared_root(spark).rstrip('/')}/{_PROCESS_FOLDER}")
-    parent.create_temporary()
-    return parent.child(f"{label}-{uuid4().hex[:12]}")
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder in the shared one, which lasts as long as this application."""
+    return TemporaryFolder(spark, shared_root(spark), label)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(folder.child("rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.child("rows"))
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
@@ -44,56 +39,23 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_if_large(rows: DataFrame, label: str = "step") -> DataFrame:
+    """Store rows that are about to be read several times, unless recomputing them is cheaper."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 class LatestPass:
     """Scratch space for a loop, which holds on to its latest result only."""
 
     def __init__(self, label: str):
         self._label = label
-        self._folder: Folder | None = None
+        self._folder: TemporaryFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, but then remove what the previous call stored."""
-        folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, self._label))
-        stored = _store(rows, folder.path)
+        folder = scratch_folder(rows.sparkSession, self._label)
+        stored = _store(rows, folder)
         if self._folder:
             self._folder.remove()
         self._folder = folder
         return stored
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of the tables that the rows are computed from; enormous if any size is unknown."""
-    sizes = {}
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while leaves.hasNext():
-        leaf = leaves.next()
-        sizes[leaf.semanticHash()] = leaf.stats().sizeInBytes()
-    return sum(sizes.values())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from fits the session's broadcast threshold.
-
-    This runs no job. A source of unknown size is never small.
-    """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Divide a source among the cores if it is too small for Spark to split it among them.
-
-    Call this before costly work on rows whose first column is their id. A source of more than a
-    few megabytes per core is returned as it is, unshuffled.
-    """
-    spark, size = rows.sparkSession, _source_bytes(rows)
-    least_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    if tasks <= max(1, 2 * size // least_split) or tasks <= 2 * len(rows.inputFiles()):
-        return rows
-    return rows.repartition(tasks, rows.columns[0])
-
-
-def materialize_if_large(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Store rows that are about to be read several times, unless recomputing them is cheaper."""
-    return rows if is_small(rows) else materialize(rows, label)

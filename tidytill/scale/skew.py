@@ -10,10 +10,11 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidytill.scale.scratch import is_small, materialize, materialize_if_large
+from tidytill.scale.scratch import materialize, materialize_if_large
+from tidytill.scale.sizes import is_small, shuffle_partitions
 from tidytill.schemas import ID_COLUMNS
 
 # The session setting for the share of rows that is sampled, and its default.
@@ -43,9 +44,9 @@ class HotKeys:
     @classmethod
     def in_sample(cls, sample: DataFrame, keys: Keys) -> "HotKeys":
         """Measure a :func:`sample_of` the rows. No more keys can be hot than there are pieces."""
-        all_pieces = _PIECES_PER_PARTITION * _partitions(sample.sparkSession)
+        all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(sample.sparkSession)
         counts = (
-            sample.select(_key_hash(keys).alias("hash"))
+            sample.selectExpr(f"{_key_hash(keys)} AS hash")
             .rollup("hash")
             .count()
             .filter(F.col("count") >= _LEAST_SAMPLED_ROWS)
@@ -66,7 +67,8 @@ class HotKeys:
         """The number of pieces for a row's key: 1 unless it is hot."""
         pieces = F.lit(1)
         for count, hashes in self.hashes_by_pieces.items():
-            pieces = F.when(_key_hash(self.keys).isin(hashes), count).otherwise(pieces)
+            is_listed = F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, hashes))})")
+            pieces = F.when(is_listed, count).otherwise(pieces)
         return pieces
 
     def own_piece(self, rows: DataFrame) -> Column:
@@ -85,13 +87,9 @@ def sample_of(rows: DataFrame) -> DataFrame:
     return rows.sample(float(rows.sparkSession.conf.get(SAMPLE_SETTING, _SAMPLE_FRACTION)), seed=1)
 
 
-def _key_hash(keys: Keys) -> Column:
-    return F.xxhash64(F.struct(*keys))
-
-
-def _partitions(spark: SparkSession) -> int:
-    configured = spark._jsparkSession.sessionState().conf().numShufflePartitions()
-    return max(configured, spark.sparkContext.defaultParallelism)
+def _key_hash(keys: Keys) -> str:
+    """As SQL text, in which thousands of literals are built far faster than as columns."""
+    return "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 
 
 def _left_join(
@@ -150,8 +148,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     Keys are compared by their hashes, which are far smaller and faster to join. No wanted row is
     lost, but a stray one may get through, so this is for sparing work ahead of an exact step.
     """
-    hashes = wanted.select(_key_hash(keys).alias("_hash"), F.lit(True).alias("_wanted")).distinct()
-    flagged = attach(rows.withColumn("_hash", _key_hash(keys)), hashes, ["_hash"])
+    hashes = wanted.selectExpr(f"{_key_hash(keys)} AS _hash", "true AS _wanted").distinct()
+    flagged = attach(rows.withColumn("_hash", F.expr(_key_hash(keys))), hashes, ["_hash"])
     return flagged.filter("_wanted").drop("_hash", "_wanted")
 
 
@@ -169,7 +167,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     right = right.withColumn("_left_piece", hot_left.every_piece())
     cell = [*keys, "_left_piece", "_right_piece"]
     # A fixed partition count keeps adaptive execution from merging cells whose output is large.
-    left = left.repartition(_partitions(left.sparkSession), *cell)
+    left = left.repartition(shuffle_partitions(left.sparkSession), *cell)
     return left.join(right, cell).drop("_left_piece", "_right_piece")
 
 
@@ -218,7 +216,7 @@ def with_preceding(
     # Stored, because range boundaries come from a sample and could differ between two readers.
     slices = materialize(
         rows.filter(hot.pieces() > 1)
-        .repartitionByRange(_partitions(rows.sparkSession), *keys, *order)
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         .withColumn("_slice", F.spark_partition_id()),
         "slices",
     )

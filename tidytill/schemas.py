@@ -85,10 +85,3 @@ def id_column(lines: DataFrame) -> str:
         if name in lines.columns:
             return name
     raise ValueError("the lines have no source_row_id or row_id; add one with assign_row_id")
-
-
-def require_line_columns(lines: DataFrame) -> None:
-    """Refuse a source that lacks one of the eight invoice line columns."""
-    missing = [name for name in LINE_COLUMNS if name not in lines.columns]
-    if missing:
-        raise ValueError(f"the source lacks the column(s): {', '.join(missing)}")

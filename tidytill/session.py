@@ -8,6 +8,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets adaptive execution see oversized blocks in shuffles of more than 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keeps the running totals of streams on disk instead of in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The JVM's own Unicode tables upper-case the same way and spare each executor a slow start.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression makes wide plans slow to build.

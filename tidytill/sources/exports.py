@@ -9,8 +9,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidytill.functions.parsing import evaluated_once
 from tidytill.operators.loading import parse_typed, unparsable_rows
 from tidytill.scale.concurrency import side_by_side
+from tidytill.scale.scratch import materialize
+from tidytill.scale.sizes import spread
 from tidytill.scale.skew import attach
 from tidytill.schemas import LINE_COLUMNS, LOADED_EXPORT_SCHEMA
 from tidytill.sources.tables import Table, stamped
@@ -31,7 +34,7 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _data_lines(export_lines: DataFrame) -> DataFrame:
-    return export_lines.filter(~F.col("line_text").isin("", HEADER))
+    return spread(export_lines.filter(~F.col("line_text").isin("", HEADER)), by="line_text")
 
 
 def _unquoted(field: Column) -> Column:
@@ -51,7 +54,7 @@ def _records(export_lines: DataFrame) -> DataFrame:
         for position, name in enumerate(LINE_COLUMNS)
     ]
     malformed = F.when(~well_formed, text).alias("malformed_line")
-    split = _data_lines(export_lines).withColumn("fields", fields)
+    split = _data_lines(export_lines).withColumn("fields", evaluated_once(fields))
     return split.select("file_name", *values, malformed, "line_text")
 
 
@@ -96,6 +99,7 @@ def resent_export_files(export_lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("data_lines"), F.sum(digest).alias("content"))
     )
+    files = materialize(files, "file-digests")
     content = ["data_lines", "content"]
     originals = files.groupBy(*content).agg(F.min("file_name").alias("original_file"))
     return (

@@ -60,18 +60,21 @@ class Folder:
         with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_temporary(self) -> None:
-        """Create the folder and have it removed when the application ends.
+    def _entry(self, name: str):
+        return self._hadoop_path(self.child(name))
 
-        A folder that is already there is left alone, so only what this call made is ever removed.
-        """
-        if not self.exists():
-            self._files.mkdirs(self._location)
-            self._files.deleteOnExit(self._location)
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name, which is removed when the application ends.
+
+    This is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tidytill-{label}-{uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Delete a scratch folder that the caller has made."""
+        """Remove the folder now."""
         self._files.delete(self._location, True)
-
-    def _entry(self, name: str):
-        return self._hadoop_path(self.child(name))

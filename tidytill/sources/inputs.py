@@ -1,6 +1,7 @@
 """Reading the input tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidytill import schemas
 from tidytill.operators.loading import assign_row_id
@@ -18,6 +19,14 @@ INPUT_SCHEMAS = {
     "quality_history": schemas.QUALITY_REPORT_SCHEMA,
 }
 
+# Reader options by format. Text formats are read as text, so that no type is ever guessed.
+FILE_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "csv": {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"},
+    "json": {"primitivesAsString": True, "mode": "FAILFAST"},
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -39,23 +48,34 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "typed_invoice_lines")
 
 
+def with_standard_names(lines: DataFrame) -> DataFrame:
+    """Rename columns such as ``InvoiceNo`` or ``Customer ID``, and refuse lines that lack one."""
+
+    def letters(name: str) -> str:
+        return name.replace("_", "").replace(" ", "").lower()
+
+    standard = {letters(name): name for name in (*schemas.ID_COLUMNS, *schemas.LINE_COLUMNS)}
+    renamed = lines.toDF(*(standard.get(letters(name), name) for name in lines.columns))
+    missing = [name for name in schemas.LINE_COLUMNS if name not in renamed.columns]
+    if missing:
+        raise ValueError(f"the source lacks the column(s): {', '.join(missing)}")
+    return renamed
+
+
 def as_source(lines: DataFrame) -> DataFrame:
     """Reduce raw or typed lines to ``source_row_id`` and the eight columns.
 
-    A source that lacks one of the columns is refused; one without an id gets generated ones.
+    Numeric invoices, products and customers become text, and lines without an id get one.
     """
-    schemas.require_line_columns(lines)
+    lines = with_standard_names(lines)
+    lines = lines.withColumns({name: F.col(name).cast("string") for name in schemas.TEXT_WIDTHS})
     key = next((name for name in schemas.ID_COLUMNS if name in lines.columns), None)
     return assign_row_id(lines, key).select("source_row_id", *schemas.LINE_COLUMNS)
 
 
 def scan_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Invoice lines from a table that this library stored, or from Parquet or ORC files.
-
-    A source that lacks one of the eight columns is refused.
-    """
-    tables = (Table(spark, path), CorrectedLines(spark, path))
-    stored = [table for table in tables if table.exists()]
-    lines = stored[0].read() if stored else spark.read.format(file_format).load(str(path))
-    schemas.require_line_columns(lines)
-    return lines
+    """Invoice lines from a table that this library stored, or from one of :data:`FILE_FORMATS`."""
+    for table in (Table(spark, path), CorrectedLines(spark, path)):
+        if table.exists():
+            return with_standard_names(table.read())
+    return with_standard_names(spark.read.load(str(path), file_format, **FILE_FORMATS[file_format]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import spread
+from tidytill.scale.sizes import spread
 from tidytill.schemas import LINE_COLUMNS
 from tidytill.sources.tables import Table
 
