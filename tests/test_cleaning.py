@@ -7,7 +7,7 @@ import pytest
 from tests.support.frames import column, rows, typed
 from tidytill.operators import loading, reports
 from tidytill.plans import tracing
-from tidytill.plans.cleaning import Cleaning
+from tidytill.plans.cleaning import LABELS, Cleaning
 from tidytill.plans.convergence import clean_until_stable
 from tidytill.plans.options import CORRECTED, STANDARD
 
@@ -132,6 +132,12 @@ def test_typed_lines_in_another_order_clean_the_same(cluster_like, ledger, stand
     assert rows(Cleaning(lines).clean) == rows(standard.clean)
 
 
+def test_leaving_out_the_labels_changes_nothing_else(source, standard):
+    assert rows(Cleaning(source, unused=LABELS).clean) == rows(standard.clean.drop(*LABELS))
+    with pytest.raises(ValueError, match="cannot do without"):
+        Cleaning(source, unused=["customer_id"])
+
+
 def test_source_without_ids_gets_them(source):
     cleaned = outcomes(Cleaning(source.drop("source_row_id")))
     assert sorted(cleaned.values()) == sorted(OUTCOMES.values())

@@ -54,7 +54,7 @@ def test_duplicates_ignore_description_and_country_and_treat_nulls_as_equal(spar
         {"invoice_date": "2024-01-10 09:00:00.000001"},
     )
     sets = duplicates.deduplicate(lines)
-    assert column(sets.flagged, "kept_row_id") == [1, 1, 3, 3, 5, 6]
+    assert column(sets.flagged, "copy_of") == [None, 1, None, 3, None, None]
     assert column(sets.kept(), "removed_copies") == [1, 1, 0, 0]
 
 

@@ -24,14 +24,12 @@ def deduplicate(
 ) -> Deletion:
     """Keep the lowest ``row_id`` of the lines that agree on the keys, where null equals null.
 
-    Every line gains ``kept_row_id``, the survivor of its set, and ``removed_copies``, the number
-    of lines its set loses. Kept and deleted lines come out of the same single shuffle.
+    A deleted line names the survivor of its set in ``copy_of``, and ``removed_copies`` is the
+    number of lines that a set loses. Kept and deleted lines come out of the same single shuffle.
     """
-    sets = with_group_aggregates(
-        lines, keys, hot, kept_row_id=F.min("row_id"), _copies=F.count("*")
-    )
-    return audited_delete(
-        sets.withColumn("removed_copies", F.col("_copies") - 1),
-        F.col("row_id") != F.col("kept_row_id"),
-        helpers=["_copies"],
+    sets = with_group_aggregates(lines, keys, hot, _first=F.min("row_id"), _size=F.count("*"))
+    is_copy = F.col("row_id") != F.col("_first")
+    counted = sets.withColumns(
+        {"copy_of": F.when(is_copy, F.col("_first")), "removed_copies": F.col("_size") - 1}
     )
+    return audited_delete(counted, is_copy, helpers=["_first", "_size"])

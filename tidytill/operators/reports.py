@@ -1,5 +1,7 @@
 """Reporting columns and the views that analysts read from the clean table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tidytill.schemas import KNOWN, RETURN, SALE, STOCK_ADJUSTMENT
 # Each daily view has one row per product, description and day.
 GRAIN = ("stock_code", "description", "invoice_day")
 
+View = Callable[[DataFrame], DataFrame]
+
 
 def worst_first(report: DataFrame, measure: str) -> DataFrame:
     """Sort a report by a defect count, highest first, and then by its first column."""
@@ -85,10 +89,16 @@ def analysis_view(clean: DataFrame) -> DataFrame:
     )
 
 
+def register_view(view: View, clean: DataFrame) -> DataFrame:
+    """Create or replace a session view that is named after its function, and query it."""
+    view(clean).createOrReplaceTempView(view.__name__)
+    return clean.sparkSession.table(view.__name__)
+
+
 def register_views(clean: DataFrame) -> None:
-    """Create or replace the session's four views, each named after its function here."""
+    """Create or replace all four views of the clean table."""
     for view in (net_sales, sales_return, stock_adjustments, analysis_view):
-        view(clean).createOrReplaceTempView(view.__name__)
+        register_view(view, clean)
 
 
 def top_returns(daily: DataFrame, count: int = 20) -> DataFrame:

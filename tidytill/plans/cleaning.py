@@ -7,7 +7,7 @@ Whole lines are parsed once, shuffled once to find the duplicates, and stored on
 step reduces a few columns of that stored table to a lookup and joins only the lines that need it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,9 @@ from tidytill.sources.inputs import as_source
 
 StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+# The columns that decide nothing about the rest of a line.
+LABELS = ("description", "country")
+
 
 def _store_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
     return materialize(build(), name)
@@ -50,6 +53,9 @@ class Cleaning:
 
     ``store_stage`` is given a stage's name and a function that builds it, and returns the stored
     rows. By default stages go to the shared scratch folder; a published run keeps them instead.
+
+    Spark cannot prune columns across a stored stage. A caller that needs only some figures can
+    name :data:`LABELS` as ``unused``, and they are then neither read, shuffled nor repaired.
     """
 
     def __init__(
@@ -57,9 +63,14 @@ class Cleaning:
         source: DataFrame,
         options: CleaningOptions = STANDARD,
         store_stage: StageStore = _store_in_scratch,
+        unused: Collection[str] = (),
     ):
-        self.source = as_source(source)
+        if needed := set(unused) - set(LABELS).difference(options.duplicate_keys):
+            raise ValueError(f"cleaning cannot do without {sorted(needed)}")
+        blanks = dict.fromkeys(unused, F.lit(None).cast("string"))
+        self.source = as_source(source).withColumns(blanks)
         self.options = options
+        self._unused = unused
         self._store_stage = store_stage
 
     @cached_property
@@ -74,7 +85,7 @@ class Cleaning:
 
     @cached_property
     def copies(self) -> Deletion:
-        """The stored working table, not yet repaired, with each line's ``kept_row_id``."""
+        """The stored working table, not yet repaired; the deleted lines are the duplicates."""
         return Deletion(self._store_stage("working", self._find_copies))
 
     @cached_property
@@ -99,7 +110,8 @@ class Cleaning:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean table."""
-        return reports.derive_report_columns(self.value_steps["impute_zero_price"].lines())
+        priced = self.value_steps["impute_zero_price"].lines()
+        return reports.derive_report_columns(priced).drop(*self._unused)
 
     @cached_property
     def deletions(self) -> list[DataFrame]:
@@ -148,6 +160,8 @@ class Cleaning:
 
     @cached_property
     def _description_steps(self) -> Steps:
+        if "description" in self._unused:
+            return {}
         imputation = descriptions.impute_description(self.copies.flagged, self.product_master)
         return {
             "impute_description": imputation,

@@ -23,7 +23,7 @@ def clean_until_stable(
     latest = LatestPass("deduplicated")
     for passes in count(1):
         sets = laid_out_for_repair(deduplicate(lines, options.duplicate_keys), options)
-        copies = Deletion(latest.store(sets.drop("kept_row_id", "removed_copies")))
+        copies = Deletion(latest.store(sets.drop("copy_of", "removed_copies")))
         steps = ValueRules.measure(copies.kept(), options).apply(copies.kept())
         lines = steps["impute_zero_price"].lines().drop("flag_zero_price")
         if all(step.changes(columns=[]).isEmpty() for step in steps.values()):

@@ -24,7 +24,7 @@ def row_fates(cleaning: Cleaning) -> DataFrame:
     fates = cleaning.copies.flagged.select(
         F.col("row_id").alias("source_row_id"),
         F.when(F.col("deleted"), "DUPLICATE").otherwise("CLEAN").alias("fate"),
-        "kept_row_id",
+        F.coalesce("copy_of", "row_id").alias("kept_row_id"),
     )
     never_loaded = {"EXTREME": cleaning.screening.deleted(), "UNPARSED": cleaning.unparsable}
     for fate, lines in never_loaded.items():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidytill.operators import quality
 from tidytill.plans import convergence, tracing
-from tidytill.plans.cleaning import Cleaning
+from tidytill.plans.cleaning import LABELS, Cleaning
 from tidytill.plans.options import CORRECTED, STANDARD, CleaningOptions
 from tidytill.plans.publishing import run_cleaning
 from tidytill.queries import sql_parts as sql
@@ -24,6 +24,12 @@ from tidytill.sources.tables import empty_frame, stamped
 _LOGS = ("deleted_log", "quarantine", "change_log")
 
 
+def _figures_only(
+    spark: SparkSession, data_dir: str, options: CleaningOptions = STANDARD
+) -> Cleaning:
+    return Cleaning(raw_lines(spark, data_dir), options, unused=LABELS)
+
+
 def _published_lines(
     spark: SparkSession, source: str, output: str | None, options: CleaningOptions
 ) -> DataFrame:
@@ -141,7 +147,7 @@ QUALITY_BEFORE_SQL = f"{_BEFORE_COUNTS} FROM ({sql.RAW_VALUES})"
 
 def quality_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects that remain after cleaning."""
-    return quality.quality_after(Cleaning(raw_lines(spark, data_dir)).clean)
+    return quality.quality_after(_figures_only(spark, data_dir).clean)
 
 
 _AFTER_COUNTS = """
@@ -163,7 +169,7 @@ def quality_report(
     """Append a run's before and after counts to the report, which starts from earlier history."""
     report = output_tables(spark, output)(QUALITY_REPORT)
     report.ensure(lambda: read_input(spark, data_dir, "quality_history"))
-    counts = Cleaning(raw_lines(spark, data_dir)).quality_report()
+    counts = _figures_only(spark, data_dir).quality_report()
     report.append(stamped(counts, "report_date", run_time), label=f"run-{run_time:%Y%m%d%H%M%S%f}")
     return report.read()
 
@@ -176,7 +182,7 @@ QUALITY_REPORT_SQL = f"""{sql.CLEANING}
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of a run's clean table, deleted log and quarantine."""
-    cleaning = Cleaning(raw_lines(spark, data_dir))
+    cleaning = _figures_only(spark, data_dir)
     # No step after deduplication adds or removes a line.
     return quality.row_reconciliation(
         cleaning.copies.kept(), cleaning.deleted_log, cleaning.quarantine
@@ -239,7 +245,7 @@ QUARANTINE_ROWS_SQL = f"{sql.CLEANING} SELECT * FROM quarantine"
 
 def row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each raw line ends in a run, which exposes the lines that reach no output."""
-    return tracing.row_fates(Cleaning(raw_lines(spark, data_dir)))
+    return tracing.row_fates(_figures_only(spark, data_dir))
 
 
 ROW_FATES_SQL = f"""{sql.CLEANING}
@@ -254,7 +260,7 @@ ROW_FATES_SQL = f"""{sql.CLEANING}
 
 def cleaning_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each cleaning step moves each month's total amount from raw to clean."""
-    return tracing.revenue_bridge(Cleaning(raw_lines(spark, data_dir)))
+    return tracing.revenue_bridge(_figures_only(spark, data_dir))
 
 
 CLEANING_REVENUE_BRIDGE_SQL = f"""{sql.CLEANING},
@@ -279,9 +285,10 @@ CLEANING_REVENUE_BRIDGE_SQL = f"""{sql.CLEANING},
 
 def preset_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the corrected run treats differently, to look at before switching to it."""
-    raw = raw_lines(spark, data_dir)
     standard, corrected = side_by_side(
-        spark, lambda: Cleaning(raw, STANDARD).clean, lambda: Cleaning(raw, CORRECTED).clean
+        spark,
+        lambda: _figures_only(spark, data_dir, STANDARD).clean,
+        lambda: _figures_only(spark, data_dir, CORRECTED).clean,
     )
     return tracing.preset_differences(standard, corrected)
 

@@ -1,25 +1,26 @@
 """Sales reports, each computed from the raw lines through the whole cleaning."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.operators import reports, returns
-from tidytill.plans.cleaning import Cleaning
+from tidytill.plans.cleaning import LABELS, Cleaning
 from tidytill.queries import sql_parts as sql
 from tidytill.sources.inputs import raw_lines
 
 
-def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Cleaning(raw_lines(spark, data_dir)).clean
+def _clean_lines(spark: SparkSession, data_dir: str, unused: Collection[str] = ()) -> DataFrame:
+    return Cleaning(raw_lines(spark, data_dir), unused=unused).clean
 
 
-def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reports.register_views(_clean_lines(spark, data_dir))
-    return spark.table(name)
+def _daily_view(spark: SparkSession, data_dir: str, view: reports.View) -> DataFrame:
+    return reports.register_view(view, _clean_lines(spark, data_dir, unused=["country"]))
 
 
 def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of daily net revenue and quantity per product."""
-    return _view(spark, data_dir, "net_sales")
+    return _daily_view(spark, data_dir, reports.net_sales)
 
 
 NET_SALES_SQL = f"{sql.CLEANING} {sql.NET_SALES}"
@@ -27,7 +28,7 @@ NET_SALES_SQL = f"{sql.CLEANING} {sql.NET_SALES}"
 
 def sales_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of daily sales, returns and their net per product."""
-    return _view(spark, data_dir, "sales_return")
+    return _daily_view(spark, data_dir, reports.sales_return)
 
 
 SALES_RETURN_SQL = f"""{sql.CLEANING}
@@ -44,7 +45,7 @@ SALES_RETURN_SQL = f"""{sql.CLEANING}
 
 def stock_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of daily stock adjustments per product."""
-    return _view(spark, data_dir, "stock_adjustments")
+    return _daily_view(spark, data_dir, reports.stock_adjustments)
 
 
 STOCK_ADJUSTMENTS_SQL = f"""{sql.CLEANING}
@@ -55,7 +56,7 @@ STOCK_ADJUSTMENTS_SQL = f"""{sql.CLEANING}
 
 def analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat view of all clean lines for analysts and reporting tools."""
-    return _view(spark, data_dir, "analysis_view")
+    return reports.register_view(reports.analysis_view, _clean_lines(spark, data_dir))
 
 
 ANALYSIS_VIEW_SQL = f"""{sql.CLEANING}
@@ -79,7 +80,7 @@ TOP_RETURNS_SQL = f"""
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of sales, returns and stock adjustments that a run produces."""
-    return returns.type_counts(_clean_lines(spark, data_dir))
+    return returns.type_counts(_clean_lines(spark, data_dir, unused=LABELS))
 
 
 TYPE_COUNTS_SQL = f"""{sql.CLEANING}
@@ -88,7 +89,7 @@ TYPE_COUNTS_SQL = f"""{sql.CLEANING}
 
 def monthly_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales by month, country and customer type, with subtotals."""
-    return reports.monthly_sales_subtotals(analysis_view(spark, data_dir))
+    return reports.monthly_sales_subtotals(_clean_lines(spark, data_dir, unused=["description"]))
 
 
 MONTHLY_SALES_SUBTOTALS_SQL = f"""{sql.CLEANING}
@@ -103,7 +104,7 @@ MONTHLY_SALES_SUBTOTALS_SQL = f"""{sql.CLEANING}
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the share of sold units that came back or was adjusted away."""
-    return reports.product_return_rates(_clean_lines(spark, data_dir))
+    return reports.product_return_rates(_clean_lines(spark, data_dir, unused=LABELS))
 
 
 PRODUCT_RETURN_RATES_SQL = f"""{sql.CLEANING}
@@ -119,7 +120,7 @@ PRODUCT_RETURN_RATES_SQL = f"""{sql.CLEANING}
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and net spending of each known customer, ranked by spending."""
-    return reports.customer_value(_clean_lines(spark, data_dir))
+    return reports.customer_value(_clean_lines(spark, data_dir, unused=LABELS))
 
 
 CUSTOMER_VALUE_SQL = f"""{sql.CLEANING}

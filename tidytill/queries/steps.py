@@ -120,7 +120,7 @@ FILL_CUSTOMER_FROM_INVOICE_SQL = f"""
 def deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one typed line of each set of duplicates and append the others to the deleted log."""
     sets = duplicates.deduplicate(typed_lines(spark, data_dir).drop("load_date"))
-    deletion = audit.Deletion(materialize(sets.flagged.drop("kept_row_id"), "deduplicated"))
+    deletion = audit.Deletion(materialize(sets.flagged, "deduplicated"))
     log = output_tables(spark, output)("deleted_log")
     log.append(audit.deleted_log_entries(deletion.deleted(), "deduplicate"))
     return deletion.kept().select("row_id", *LINE_COLUMNS, "removed_copies")
