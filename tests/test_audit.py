@@ -45,6 +45,11 @@ def test_unknown_column_is_refused(spark):
         audit.audited_set(raw(spark, {}), "colour", "red", F.lit(True))
 
 
+def test_change_that_the_log_would_not_show_is_refused(spark):
+    with pytest.raises(ValueError, match="would not show"):
+        audit.audited_set(raw(spark, {}), "source_row_id", 1, F.lit(True)).changes()
+
+
 @pytest.mark.parametrize("value", ["many", 2**31])
 def test_value_that_does_not_fit_fails_only_if_a_line_matches(spark, value):
     lines = typed(spark, {})

@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.support.frames import rows, typed
+from tests.support.frames import raw, rows, typed
 from tidytill.cli import main
 from tidytill.sources.exports import HEADER
 from tidytill.sources.tables import Table
@@ -40,6 +40,14 @@ def test_edit_and_restore(spark, run, ledger, tmp_path):
     assert rows(Table(spark, tmp_path / "raw").read()) == rows(spark.read.parquet(ledger))
 
 
+def test_edit_may_look_at_other_lines(spark, run, tmp_path):
+    table = Table(spark, tmp_path / "working")
+    table.create(typed(spark, {"customer_id": None}, {"customer_id": "7"}))
+    donor = "(SELECT max(customer_id) FROM lines WHERE invoice_no = line.invoice_no)"
+    run(f"update @working customer_id '{donor}' --where 'customer_id IS NULL' --log @changes")
+    assert rows(table.read(), "row_id", "customer_id") == [(1, "7"), (2, "7")]
+
+
 def test_load_exports(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text(f"{HEADER}\n1,A,mug,5,1/10/2024,2,7,North\n1,A\n")
@@ -51,17 +59,28 @@ def test_stream_handles_what_has_arrived(spark, run, tmp_path):
     assert "RED MUG" in run("stream product-master @inbox @master")
 
 
-def test_ready_made_queries(spark, run, data_root, tmp_path):
-    assert "quality_profile" in run("list")
-    run(f"query quality_profile {data_root / 'sf0.001'} --save @profile")
-    assert spark.read.parquet(str(tmp_path / "profile")).count() == 1
+def test_stream_can_start_from_existing_lines(spark, run, tmp_path):
+    typed(spark, {}).write.parquet(str(tmp_path / "history"))
+    raw(spark, {"description": None}).write.parquet(str(tmp_path / "inbox"))
+    assert "RED MUG" in run("stream impute-from-history @inbox @repaired --base @history")
+
+
+def test_query_takes_its_own_options(spark, run, data_root, tmp_path):
+    run(f"query rollback_edits {data_root / 'sf0.001'} --since 2099-01-01 --save @restored")
+    restored = spark.read.parquet(str(tmp_path / "restored"))
+    assert set(rows(restored, "undone_edits")) == {(0,)}
 
 
 @pytest.mark.parametrize(
     "line, message",
-    [("query nothing @data", "there is no query"), ("sql @out 'SELECT 1'", "no published run")],
+    [
+        ("query nothing @data", "invalid choice"),
+        ("sql @out 'SELECT 1'", "no published run"),
+        ("clean @missing @out", "Path does not exist"),
+        ("stream merge-corrections @inbox @out", "needs --base"),
+    ],
 )
-def test_refusals_are_one_line(run, capsys, line, message):
+def test_mistakes_are_explained(run, capsys, line, message):
     with pytest.raises(SystemExit):
         run(line)
     assert message in capsys.readouterr().err

@@ -18,7 +18,8 @@ from tidytill.sources import snapshots
 from tidytill.sources.clustered import ClusteredLines
 from tidytill.sources.corrected import CorrectedLines
 from tidytill.sources.inputs import scan_raw
-from tidytill.sources.tables import KeyedTable, Table, empty_like
+from tidytill.sources.keyed import KeyedTable
+from tidytill.sources.tables import Table, empty_like
 
 
 @pytest.fixture

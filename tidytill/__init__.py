@@ -1 +1,20 @@
 """Audited cleaning and reporting of retail invoice lines on Apache Spark."""
+
+from tidytill.plans.cleaning import Cleaning
+from tidytill.plans.options import CORRECTED, STANDARD, CleaningOptions
+from tidytill.plans.publishing import publish_cleaning, run_cleaning
+from tidytill.session import build_session
+from tidytill.sources.runs import RunStore
+from tidytill.sources.tables import Table
+
+__all__ = [
+    "CORRECTED",
+    "STANDARD",
+    "Cleaning",
+    "CleaningOptions",
+    "RunStore",
+    "Table",
+    "build_session",
+    "publish_cleaning",
+    "run_cleaning",
+]

@@ -3,7 +3,9 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ _STREAM_JOBS = {
     "load-quality": totals.LoadQuality,
     "product-master": totals.ProductMaster,
 }
+# These also take a table of existing lines to start from.
+_STREAM_JOBS_WITH_BASE = {
+    "impute-from-history": loading.ImputeFromHistory,
+    "merge-corrections": loading.MergeCorrections,
+}
 
 
 def _table(path: str) -> Table:
@@ -83,10 +90,16 @@ def _restore(args: Namespace) -> None:
     differences.groupBy("restore_kind").count().show()
 
 
+def _editable(table: Table) -> DataFrame:
+    """The table's rows as ``line``, while subqueries can read all of them as ``lines``."""
+    table.read().createOrReplaceTempView("lines")
+    return table.spark.table("lines").alias("line")
+
+
 def _update(args: Namespace) -> None:
     """set a column to an SQL expression where a condition holds, and log the lines"""
-    table = _table(args.table)
-    update = audit.audited_update(table.read(), args.column, F.expr(args.value), F.expr(args.where))
+    table, value = _table(args.table), F.expr(args.value)
+    update = audit.audited_update(_editable(table), args.column, value, F.expr(args.where))
     entries = store_changes(update.lines(), update.changes(), table, _table(args.log))
     print(f"{entries.count()} lines updated")
 
@@ -94,31 +107,49 @@ def _update(args: Namespace) -> None:
 def _delete(args: Namespace) -> None:
     """move the lines that meet a condition to a log"""
     table = _table(args.table)
-    deletion = audit.audited_delete(table.read(), F.expr(args.where))
+    deletion = audit.audited_delete(_editable(table), F.expr(args.where))
     entries = store_deletion(deletion, "audited_delete", table, _table(args.log))
     print(f"{entries.count()} lines deleted")
 
 
 def _stream(args: Namespace) -> None:
     """process the Parquet files that have arrived in a folder since the last time"""
-    job = _STREAM_JOBS[args.job](build_session(), args.output)
+    spark = build_session()
+    if args.job in _STREAM_JOBS:
+        job = _STREAM_JOBS[args.job](spark, args.output)
+    elif args.base:
+        job = _STREAM_JOBS_WITH_BASE[args.job](spark, args.output, scan_raw(spark, args.base))
+    else:
+        raise ValueError(f"{args.job} needs --base")
     job.watch(args.inbox, args.every).awaitTermination()
     _deliver(job.result(), args)
 
 
-def _list(args: Namespace) -> None:
-    """list the ready-made queries"""
-    for name, query in all_queries().items():
-        print(f"{name:30}{query.summary}")
-
-
 def _query(args: Namespace) -> None:
     """run a ready-made query on a data folder"""
-    query = all_queries().get(args.name)
-    if query is None:
-        raise ValueError(f"there is no query {args.name!r}; see 'tidytill list'")
-    output = {"output": args.output} if query.stores_tables else {}
-    _deliver(query.run(build_session(), args.data_dir, **output), args)
+    options = {name: getattr(args, name) for name in args.query.options}
+    _deliver(args.query.run(build_session(), args.data_dir, **options), args)
+
+
+def _add_delivery_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    parser.add_argument("--save", help="write the whole result to this new Parquet folder")
+
+
+def _add_queries(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        added = names.add_parser(name, help=query.summary, description=query.summary)
+        added.set_defaults(query=query)
+        added.add_argument("data_dir")
+        for option, default in query.options.items():
+            added.add_argument(
+                f"--{option.replace('_', '-')}",
+                type=datetime.fromisoformat if isinstance(default, datetime) else str,
+                default=default,
+                help=f"default: {default or 'a scratch folder'}",
+            )
+        _add_delivery_options(added)
 
 
 def _parser() -> ArgumentParser:
@@ -134,6 +165,7 @@ def _parser() -> ArgumentParser:
         return added
 
     clean = command(_clean, "source", "output")
+    clean.add_argument("--format", default="parquet", choices=FILE_FORMATS)
     clean.add_argument(
         "--correct",
         action="append",
@@ -142,29 +174,28 @@ def _parser() -> ArgumentParser:
         metavar="NAME",
         help="'all', or any of: " + "; ".join(map(": ".join, CORRECTIONS.items())),
     )
-    sql = command(_sql, "output", "statement")
+
+    _add_delivery_options(command(_sql, "output", "statement"))
     command(_load_exports, "folder", "table", "quarantine")
+
     snapshot = command(_snapshot, "source")
     snapshot.add_argument("tables", nargs="+")
+    snapshot.add_argument("--format", default="parquet", choices=FILE_FORMATS)
     command(_restore, "backup", "table")
-    update, delete = command(_update, "table", "column", "value"), command(_delete, "table")
+
+    for edit in (command(_update, "table", "column", "value"), command(_delete, "table")):
+        edit.add_argument("--where", required=True, help="an SQL condition")
+        edit.add_argument("--log", required=True, help="the table to append the entries to")
+
     stream = command(_stream)
-    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("job", choices=_STREAM_JOBS | _STREAM_JOBS_WITH_BASE)
     stream.add_argument("inbox")
     stream.add_argument("output")
+    stream.add_argument("--base", help="the typed history to impute from, or raw lines to correct")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    command(_list)
-    query = command(_query, "name", "data_dir")
-    query.add_argument("--output", help="keep the tables that the query stores in this folder")
-
-    for reads_files in (clean, snapshot):
-        reads_files.add_argument("--format", default="parquet", choices=FILE_FORMATS)
-    for edits in (update, delete):
-        edits.add_argument("--where", required=True, help="an SQL condition")
-        edits.add_argument("--log", required=True, help="the table to append the entries to")
-    for answers in (sql, stream, query):
-        answers.add_argument("--rows", type=int, default=20, help="how many rows to print")
-        answers.add_argument("--save", help="write the whole result to this new Parquet folder")
+    _add_delivery_options(stream)
+
+    _add_queries(command(_query))
     return parser
 
 
@@ -176,5 +207,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tidytill").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
-        parser.exit(1, f"tidytill: {refusal}\n")
+    except (AnalysisException, ValueError, FileExistsError, FileNotFoundError) as refusal:
+        parser.exit(1, f"tidytill: {str(refusal).splitlines()[0]}\n")

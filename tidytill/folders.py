@@ -35,9 +35,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def size_of(self, name: str) -> int:
-        """Bytes stored under an entry."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def size(self) -> int:
+        """Bytes stored in the folder."""
+        return self._files.getContentSummary(self._location).getLength()
 
     @contextmanager
     def drafting(self, name: str) -> Iterator[str]:

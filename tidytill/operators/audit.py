@@ -1,7 +1,8 @@
 """Updates and deletions that leave a record of what they did.
 
 Conditions and new values see the rows as they were before the change. A null condition leaves a
-row alone, and a matched row is logged even if its value stays the same.
+row alone, and a matched row is logged even if its value stays the same. The new table and the log
+are computed separately, so expressions must be repeatable: pass a time, not ``now()``.
 """
 
 from collections.abc import Sequence
@@ -40,6 +41,8 @@ class Update:
         self, columns: Sequence[str] = LINE_COLUMNS, ids: Sequence[str] | None = None
     ) -> DataFrame:
         """One entry per matched row: its id, then ``old_`` and ``new_`` values of the columns."""
+        if self.column not in columns:
+            raise ValueError(f"the log would not show a change to {self.column!r}")
         ids = [id_column(self.staged)] if ids is None else ids
         images = [
             image

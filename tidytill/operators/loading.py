@@ -67,7 +67,7 @@ def parse_counts(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
 def quarantine_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     """The lines whose trimmed invoice and product occur together on no line that loads.
 
-    This judges the pair and not the line. A broken line is missed when a sound one shares its
+    This tests the pair and not the line. A broken line is missed when a sound one shares its
     pair, and a sound line with a null in its pair is listed although it loads. For an exact
     complement of the working table use :func:`unparsable_rows`.
     """

@@ -26,6 +26,6 @@ def clean_until_stable(
         copies = Deletion(latest.store(sets.drop("copy_of", "removed_copies")))
         steps = ValueRules.measure(copies.kept(), options).apply(copies.kept())
         lines = steps["impute_zero_price"].lines().drop("flag_zero_price")
-        if all(step.changes(columns=[]).isEmpty() for step in steps.values()):
+        if all(step.changes([step.column]).isEmpty() for step in steps.values()):
             # With no value changed, one more pass would see these very lines and find nothing.
             return lines, passes if copies.deleted().isEmpty() else passes + 1

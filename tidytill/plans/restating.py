@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidytill.operators.reports import GRAIN
 from tidytill.scale.scratch import materialize
-from tidytill.sources.tables import KeyedTable
+from tidytill.sources.keyed import KeyedTable
 
 _FIGURES = ("net_revenue", "net_quantity")
 _OLD = {figure: f"old_{figure}" for figure in _FIGURES}

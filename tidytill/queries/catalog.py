@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,9 +35,10 @@ class Query(NamedTuple):
         return inspect.getdoc(self.run).splitlines()[0]
 
     @property
-    def stores_tables(self) -> bool:
-        """Whether the query takes an ``output`` folder."""
-        return "output" in inspect.signature(self.run).parameters
+    def options(self) -> dict[str, datetime | str | None]:
+        """The query's optional arguments with their defaults."""
+        parameters = list(inspect.signature(self.run).parameters.values())
+        return {parameter.name: parameter.default for parameter in parameters[2:]}
 
 
 def all_queries() -> dict[str, Query]:

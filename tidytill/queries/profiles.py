@@ -1,4 +1,4 @@
-"""Profiles of the input tables, to judge their defects before anything is cleaned."""
+"""Profiles of the input tables, to measure their defects before anything is cleaned."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -7,7 +7,6 @@ from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import output_folder
 from tidytill.queries.storage import MERGE_CORRECTIONS_SQL
 from tidytill.schemas import LINE_COLUMNS
-from tidytill.sources.corrected import CorrectedLines
 from tidytill.sources.inputs import raw_lines, read_input, typed_lines
 from tidytill.streaming import loading, returns, totals
 from tidytill.streaming.arrivals import in_any_order, in_load_order, replay
@@ -115,11 +114,9 @@ def stream_merge_corrections(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the raw table and apply a stream of out-of-order corrections to it."""
-    output = output_folder(spark, output)
-    stored = CorrectedLines(spark, f"{output}/raw")
-    stored.ensure(raw_lines(spark, data_dir))
-    messages = in_any_order(read_input(spark, data_dir, "line_corrections"), "correction_id")
-    return replay(loading.MergeCorrections(spark, output, stored), messages)
+    job = loading.MergeCorrections(spark, output_folder(spark, output), raw_lines(spark, data_dir))
+    messages = read_input(spark, data_dir, "line_corrections")
+    return replay(job, in_any_order(messages, "correction_id"))
 
 
 STREAM_MERGE_CORRECTIONS_SQL = MERGE_CORRECTIONS_SQL

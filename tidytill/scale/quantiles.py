@@ -2,7 +2,8 @@
 
 Rows are first counted per distinct value. The values are then put into narrow bands on a
 logarithmic scale, so that a position is the rows in lower bands plus the rows below it in its own
-band. Both sums run over short lists, however many rows or distinct values a group has.
+band. One sum runs over a group's bands and the other over one band's distinct values, so neither
+grows with the number of rows.
 """
 
 import operator

@@ -8,8 +8,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidytill.folders import TemporaryFolder
 from tidytill.scale.sizes import is_small
-from tidytill.sources.folders import TemporaryFolder
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -1,4 +1,4 @@
-"""Parquet tables that can be replaced, appended to and merged into without deleting a file.
+"""Parquet tables that can be replaced and appended to without deleting a file.
 
 Every write goes to a new numbered subfolder and counts once its marker is there::
 
@@ -17,24 +17,18 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidytill.folders import Folder
 from tidytill.functions.parsing import wall_clock
-from tidytill.sources.folders import Folder
 
 _WRITE = "write"
 _MARKER = "_COMMITTED"
-_DELETED = "_deleted"
 _LABEL = r"[\w-]+"
 _WRITE_NAME = re.compile(rf"{_WRITE}=(\d+)\.(replace|append)(?:\.({_LABEL}))?")
 
-# A keyed table is rewritten when it has this many merges and they outweigh its base, or in any
-# case when it has the larger number. Rewriting by weight keeps the cost per merged row constant.
-_MERGES_BEFORE_WEIGHING = 8
-_MOST_MERGES = 256
-
 
 class _Write(NamedTuple):
     name: str
@@ -83,6 +77,15 @@ class Table:
         """The rows as they are now; later writes do not change the returned DataFrame."""
         return self._rows(self._current_writes())
 
+    def read_layers(self, order: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the first current write, and those appended since, if there are any.
+
+        The appended rows have one more column, named by ``order``, that rises with each append.
+        """
+        base, *appends = self._current_writes()
+        appended = self._scan(appends).withColumnRenamed(_WRITE, order) if appends else None
+        return self._rows([base]), appended
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that the given rows fall into."""
         values = rows.agg(*(F.collect_set(name) for name in self._partition_by)).first()
@@ -169,63 +172,3 @@ class Table:
         writer.parquet(self.folder.child(name))
         self.folder.write_marker(f"{name}/{_MARKER}", rows.schema.toNullable().json())
         return _Write(name, number, kind, label)
-
-
-class KeyedTable:
-    """A table with one row per key, where null equals null, that takes inserts, updates, deletes.
-
-    A merge stores only the changed rows, so its cost follows the change and not the table.
-    Readers lay the newest change of each key over the base.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._table = Table(spark, path)
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._table.exists()
-
-    def ensure(self, initial_rows: Callable[[], DataFrame]) -> None:
-        """Create the table if it is absent. Only then are the rows worked out."""
-        if not self.exists():
-            self.replace(initial_rows())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows, which must have distinct keys, the whole table."""
-        self._table.replace(rows.withColumn(_DELETED, F.lit(False)))
-
-    def merge(
-        self, changes: DataFrame, delete_where: Column | None = None, label: str | None = None
-    ) -> None:
-        """Insert or update one row per key, or delete the key where the condition holds.
-
-        A repeated ``label`` is skipped.
-        """
-        if self._needs_rewrite():
-            self.replace(self.read())
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._table.append(changes.withColumn(_DELETED, deleted), label)
-
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned DataFrame."""
-        base, *merges = self._table._current_writes()
-        rows = self._table._rows([base])
-        if merges:
-            changes = self._table._scan(merges)
-            newest = changes.groupBy(*self.keys).agg(
-                F.max_by(F.struct(*rows.columns), _WRITE).alias("newest")
-            )
-            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-            rows = rows.join(changes, same_key, "left_anti").unionByName(newest.select("newest.*"))
-        return rows.filter(~F.col(_DELETED)).drop(_DELETED)
-
-    def _needs_rewrite(self) -> bool:
-        if not self.exists():
-            return False
-        base, *merges = self._table._current_writes()
-        if len(merges) < _MERGES_BEFORE_WEIGHING:
-            return False
-        size_of = self._table.folder.size_of
-        merged_bytes = sum(size_of(merge.name) for merge in merges)
-        return len(merges) >= _MOST_MERGES or merged_bytes > size_of(base.name)

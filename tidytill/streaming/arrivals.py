@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidytill.sources.folders import Folder
+from tidytill.folders import Folder
 
 DELIVERIES = 3
 

@@ -1,4 +1,4 @@
-"""Streaming jobs that judge, repair or drop each arriving line."""
+"""Streaming jobs that check, repair or drop each arriving line."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,13 +125,14 @@ class ImputeFromHistory(StreamJob):
 
 
 class MergeCorrections(StreamJob):
-    """Applies corrections, in whatever order they come, to a stored raw table."""
+    """Applies corrections, in whatever order they come, to a stored copy of the raw table."""
 
     schema = CORRECTION_SCHEMA
 
-    def __init__(self, spark: SparkSession, output: str, lines: CorrectedLines):
+    def __init__(self, spark: SparkSession, output: str, raw: DataFrame):
         super().__init__(spark, output)
-        self.lines = lines
+        self.lines = CorrectedLines(spark, f"{output}/raw")
+        self.lines.ensure(raw)
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.lines.merge(batch)

@@ -14,7 +14,8 @@ from tidytill.operators.returns import (
 from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import prefilter
 from tidytill.schemas import RETURN, SALE, WORKING_SCHEMA
-from tidytill.sources.tables import KeyedTable, Table
+from tidytill.sources.keyed import KeyedTable
+from tidytill.sources.tables import Table
 from tidytill.streaming.arrivals import StreamJob
 
 

@@ -19,7 +19,7 @@ from tidytill.functions.totals import sum_where
 from tidytill.operators.descriptions import description_votes, elect_descriptions
 from tidytill.scale.skew import prefilter
 from tidytill.schemas import WORKING_SCHEMA
-from tidytill.sources.tables import KeyedTable
+from tidytill.sources.keyed import KeyedTable
 from tidytill.streaming.arrivals import StreamJob
 
 # A line loaded more than this many calendar days after its invoice counts as late.
