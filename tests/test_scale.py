@@ -17,6 +17,7 @@ from tidytill.scale.components import connected_groups
 from tidytill.scale.concurrency import side_by_side
 from tidytill.scale.quantiles import percentiles
 from tidytill.scale.scratch import LatestPass, materialize, shared_root
+from tidytill.scale.sizes import packed
 
 SIZE = 3000
 
@@ -124,6 +125,12 @@ def test_groups_follow_long_chains_and_large_links(spark):
     assert rows(groups) == [(1, 1, 1), (10, 500, 500), (1000, 300, 300)]
 
 
+def test_sparse_selection_from_many_tasks_is_stored_in_one_file(cluster_like):
+    sparse = cluster_like.range(6400, numPartitions=64).filter("id % 100 = 0")
+    stored = materialize(packed(sparse))
+    assert (stored.count(), len(stored.inputFiles())) == (64, 1)
+
+
 def test_loop_keeps_only_its_latest_pass_in_the_shared_folder(spark):
     def folder_of(stored):
         return Path(urlparse(stored.inputFiles()[0]).path).parent

@@ -7,6 +7,7 @@ from tidytill.functions.lines import line_amount, magnitude
 from tidytill.functions.parsing import value_of
 from tidytill.operators.audit import Deletion, audited_delete
 from tidytill.scale.scratch import materialize, materialize_if_large
+from tidytill.scale.sizes import packed
 from tidytill.scale.skew import attach, with_preceding
 
 # A quantity is extreme when it lies further from zero than this.
@@ -29,15 +30,15 @@ def drop_orphan_extremes(lines: DataFrame, limit: int = EXTREME_QUANTITY) -> Del
     keys = ["customer_id", "stock_code", *values]
 
     # Both a suspect and its opposite are outsized, so all other lines pass by the join.
-    extremes = materialize_if_large(lines.filter(outsized), "extremes").withColumns(values)
+    extremes = materialize_if_large(packed(lines.filter(outsized)), "extremes").withColumns(values)
     opposites = extremes.filter(quantity > 0).select(*keys, F.lit(True).alias("_explained"))
-    judged = audited_delete(
+    screened = audited_delete(
         attach(extremes, opposites.distinct(), keys),
         (quantity < 0) & F.col("_explained").isNull(),
         helpers=[*values, "_explained"],
     )
     others = lines.filter(~outsized).withColumn("deleted", F.lit(False))
-    return Deletion(others.unionByName(materialize(judged.flagged, "judged-extremes")))
+    return Deletion(others.unionByName(materialize(screened.flagged, "screened")))
 
 
 def late_reversals(

@@ -7,6 +7,7 @@ from tidytill.functions.parsing import evaluated_once, value_of
 from tidytill.functions.text import trim_to_null
 from tidytill.functions.totals import sum_where
 from tidytill.scale.scratch import materialize
+from tidytill.scale.sizes import packed
 from tidytill.scale.skew import attach, prefilter
 from tidytill.schemas import TEXT_WIDTHS, VALUE_TYPES, id_column
 
@@ -74,7 +75,7 @@ def quarantine_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     pair = {"_invoice": F.trim("invoice_no"), "_product": F.trim("stock_code")}
     has_pair = F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
     suspects = lines.filter(~(has_pair & _parses(lines, reject_blanks)))
-    suspects = materialize(suspects, "suspects").withColumns(pair)
+    suspects = materialize(packed(suspects), "suspects").withColumns(pair)
 
     # A pair has a line that loads exactly if it has more lines than suspects.
     all_pairs = lines.withColumns(pair).select(id_column(lines), *pair)

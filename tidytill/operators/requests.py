@@ -43,6 +43,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 
 def _accepted_in_order(requests: DataFrame) -> Iterator[Row]:
+    """Requests are instructions to build a plan from, so they alone are brought into Python."""
     return requests.filter(_rejection().isNull()).orderBy("request_id").toLocalIterator()
 
 

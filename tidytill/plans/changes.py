@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tidytill.operators.audit import Deletion, deleted_log_entries
+from tidytill.scale.sizes import packed
 from tidytill.sources.tables import Table, stamped
 
 
@@ -24,8 +25,13 @@ def store_changes(
     return stored
 
 
+def log_deletion(deletion: Deletion, step: str, deleted_log: Table) -> DataFrame:
+    """Append the deleted lines to the log; return the entries as stored."""
+    return deleted_log.append(packed(deleted_log_entries(deletion.deleted(), step)))
+
+
 def store_deletion(deletion: Deletion, step: str, table: Table, deleted_log: Table) -> DataFrame:
     """Append the deleted lines to the log, then replace the table; return the entries as stored."""
-    stored = deleted_log.append(deleted_log_entries(deletion.deleted(), step))
+    stored = log_deletion(deletion, step, deleted_log)
     table.replace(deletion.kept())
     return stored

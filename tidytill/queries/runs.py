@@ -16,6 +16,7 @@ from tidytill.plans.publishing import run_cleaning
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import output_folder, output_tables
 from tidytill.scale.concurrency import side_by_side
+from tidytill.scale.sizes import packed
 from tidytill.schemas import DELETED_LOG_SCHEMA
 from tidytill.sources.inputs import raw_lines, read_input, table_path, typed_lines
 from tidytill.sources.runs import CLEAN, QUALITY_REPORT, RunStore
@@ -201,7 +202,7 @@ def deleted_log(spark: SparkSession, data_dir: str, output: str | None = None) -
     log = output_tables(spark, output)("deleted_log")
     log.replace(empty_frame(spark, DELETED_LOG_SCHEMA))
     for entries in Cleaning(raw_lines(spark, data_dir)).deletions:
-        log.append(entries)
+        log.append(packed(entries))
     return log.read()
 
 

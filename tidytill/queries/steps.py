@@ -13,7 +13,7 @@ from tidytill.operators import (
     reports,
     returns,
 )
-from tidytill.plans.changes import store_deletion
+from tidytill.plans.changes import log_deletion, store_deletion
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import output_tables
 from tidytill.scale.concurrency import side_by_side
@@ -121,8 +121,7 @@ def deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Keep one typed line of each set of duplicates and append the others to the deleted log."""
     sets = duplicates.deduplicate(typed_lines(spark, data_dir).drop("load_date"))
     deletion = audit.Deletion(materialize(sets.flagged, "deduplicated"))
-    log = output_tables(spark, output)("deleted_log")
-    log.append(audit.deleted_log_entries(deletion.deleted(), "deduplicate"))
+    log_deletion(deletion, "deduplicate", output_tables(spark, output)("deleted_log"))
     return deletion.kept().select("row_id", *LINE_COLUMNS, "removed_copies")
 
 

@@ -1,4 +1,4 @@
-"""How large rows are, judged from their sources without running a job.
+"""Sizing tasks, files and broadcasts by the rows' sources, without running a job.
 
 PySpark has no public view of source sizes or of settings in bytes, so this module asks the JVM.
 """
@@ -44,3 +44,8 @@ def spread(rows: DataFrame, by: str = "source_row_id") -> DataFrame:
     if tasks <= 1 or tasks * least_split <= 2 * size or tasks <= 2 * len(rows.inputFiles()):
         return rows
     return rows.repartition(tasks, by)
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """Prepare a sparse selection for writing, so that it leaves no tiny file per input task."""
+    return rows if is_small(rows) else rows.hint("rebalance")

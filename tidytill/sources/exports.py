@@ -13,7 +13,7 @@ from tidytill.functions.parsing import evaluated_once
 from tidytill.operators.loading import parse_typed, unparsable_rows
 from tidytill.scale.concurrency import side_by_side
 from tidytill.scale.scratch import materialize
-from tidytill.scale.sizes import spread
+from tidytill.scale.sizes import packed, spread
 from tidytill.scale.skew import attach
 from tidytill.schemas import LINE_COLUMNS, LOADED_EXPORT_SCHEMA
 from tidytill.sources.tables import Table, stamped
@@ -82,7 +82,7 @@ def load_export_files(
     stored, _ = side_by_side(
         working.spark,
         lambda: working.replace(stamped(loaded, "load_date", load_date), LOADED_EXPORT_SCHEMA),
-        lambda: quarantine.replace(rejected),
+        lambda: quarantine.replace(packed(rejected)),
     )
     return stored
 
