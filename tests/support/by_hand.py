@@ -157,6 +157,39 @@ def clean_until_stable(lines):
     return cleaned, passes
 
 
+def _quartiles_by_key(readings):
+    hundredths = defaultdict(list)
+    for key, log in readings:
+        hundredths[key].append(round(log * 100))
+    return {
+        key: (len(logs), *(float(percentile(logs, p)) / 100 for p in (0.25, 0.5, 0.75)))
+        for key, logs in hundredths.items()
+    }
+
+
+def robust_scores(lines, value_of, smallest, least_spread):
+    """By row id, how many of its product's spreads a value lies from what is expected of it."""
+
+    def product(line):
+        return (line["stock_code"] or "").strip(" ").upper()
+
+    def account(line):
+        return "" if line["customer_id"] in (None, "UNKNOWN") else line["customer_id"].strip(" ")
+
+    logs = [(line, math.log(value_of(line))) for line in lines if value_of(line) > 0]
+    products = _quartiles_by_key((product(line), log) for line, log in logs)
+    accounts = _quartiles_by_key(
+        (account(line), log - products[product(line)][2]) for line, log in logs if account(line)
+    )
+    scores = dict.fromkeys((line["row_id"] for line in lines), 0)
+    for line in (line for line in lines if product(line) in products):
+        _, low, usual, high = products[product(line)]
+        seen, _, habit, _ = accounts.get(account(line), (0, 0, 0, 0))
+        distance = math.log(max(value_of(line), smallest)) - usual - habit * seen / (seen + 10)
+        scores[line["row_id"]] = distance / max((high - low) / 1.349, least_spread)
+    return scores
+
+
 def apply_requests(lines, requests):
     """Changes the lines in place and yields the log entries."""
     for request in sorted(requests, key=lambda request: request["request_id"]):

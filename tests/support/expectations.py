@@ -7,6 +7,8 @@ function that runs DuckDB SQL on the input tables.
 import math
 from collections import Counter
 
+import pytest
+
 from tests.support import by_hand
 from tests.support.frames import bag
 from tidytill.operators.duplicates import DUPLICATE_KEYS
@@ -142,6 +144,13 @@ def customer_segments(result, ask):
 def line_anomaly_scores(result, ask):
     assert bag(result, "row_id") == bag(ask("SELECT row_id FROM typed_invoice_lines"))
     assert all(0 <= row["anomaly_score"] < math.inf for row in result)
+    lines = ask("FROM typed_invoice_lines")
+    expected = {
+        "quantity_score": by_hand.robust_scores(lines, lambda line: abs(line["quantity"]), 0.5, 1),
+        "price_score": by_hand.robust_scores(lines, lambda line: line["unit_price"], 0.0001, 0.2),
+    }
+    for name, scores in expected.items():
+        assert {row["row_id"]: row[name] for row in result} == pytest.approx(scores, abs=1e-9)
 
 
 def net_sales_forecast(result, ask):

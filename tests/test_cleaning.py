@@ -127,6 +127,15 @@ def test_limits_can_be_changed(source):
     assert outcomes(Cleaning(source, lenient)) == OUTCOMES | changed
 
 
+@pytest.mark.parametrize(
+    "setting",
+    [{"match_days": -1}, {"cap_percentile": 99}, {"credit_prefix": ""}, {"duplicate_keys": ("x",)}],
+)
+def test_impossible_limits_are_refused(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        replace(STANDARD, **setting)
+
+
 def test_typed_lines_in_another_order_clean_the_same(cluster_like, ledger, standard):
     lines = loading.parse_typed(cluster_like.read.parquet(ledger)).repartition(5)
     assert rows(Cleaning(lines).clean) == rows(standard.clean)

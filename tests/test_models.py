@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import rows, typed
+from tests.support.frames import column, rows, typed
 from tidytill.models import anomalies, forecast, prices, segments, verdicts
+from tidytill.operators.prices import misplaced_decimal_prices
 from tidytill.queries import predictions
 from tidytill.sources.inputs import read_input, typed_lines
 from tidytill.sources.tables import Table
@@ -100,6 +101,15 @@ def test_slips_stand_out_but_a_wholesalers_usual_orders_do_not(spark):
     assert suspects == [(1, "PRICE"), (2, "QUANTITY")]
 
 
+def test_misplaced_points_in_the_supplied_lines_are_among_the_few_suspects(spark, data_dir):
+    lines = typed_lines(spark, data_dir)
+    scores = anomalies.line_anomaly_scores(lines)
+    suspects = set(column(scores.dropna(subset="suspect"), "row_id"))
+    slips = set(column(misplaced_decimal_prices(lines), "row_id"))
+    assert len(slips & suspects) >= 0.9 * len(slips) > 0
+    assert len(suspects) <= 0.05 * lines.count()
+
+
 def test_forecast_follows_the_season_and_ignores_misdated_lines(spark):
     monday = date(2023, 1, 2)
 

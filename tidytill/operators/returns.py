@@ -30,6 +30,8 @@ MATCH_COLUMNS = ("row_id", "transaction_type", "quantity", "invoice_date", *MATC
 MATCH_DAYS = 2
 
 _NEAREST_SALE = ("sale_row", "sale_qty", "sale_day", "day_gap")
+# At least 2. Longer periods make the list of wanted keys shorter, but let more sales through.
+_REACHES_PER_PERIOD = 8
 
 
 def label_transactions(lines: DataFrame, prefix: str = CREDIT_PREFIX) -> DataFrame:
@@ -56,7 +58,8 @@ def near_returns(lines: DataFrame, max_days: int) -> DataFrame:
     """
 
     def period(days_later: int = 0) -> Column:
-        return F.floor((F.unix_date("match_day") + days_later) / (8 * max_days + 1))
+        day = F.unix_date("match_day") + days_later
+        return F.floor(day / (_REACHES_PER_PERIOD * max_days + 1))
 
     reached = lines.filter(is_type(RETURN)).select(
         *MATCH_KEYS, F.explode(F.array(period(-max_days), period(max_days))).alias("_period")

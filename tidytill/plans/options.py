@@ -7,6 +7,7 @@ from tidytill.operators.capping import CAP_PERCENTILE
 from tidytill.operators.duplicates import DUPLICATE_KEYS
 from tidytill.operators.extremes import EXTREME_QUANTITY
 from tidytill.operators.returns import MATCH_DAYS
+from tidytill.schemas import LINE_COLUMNS
 
 # Each correction repairs one known flaw of the standard rules and can be switched on by itself.
 CORRECTIONS = {
@@ -38,6 +39,18 @@ class CleaningOptions:
     baseline_from_input: bool = False
     audit_all: bool = False
 
+    def __post_init__(self) -> None:
+        """Refuse impossible settings now, and not hours into a run."""
+        if self.extreme_quantity < 0 or self.match_days < 0:
+            raise ValueError("extreme_quantity and match_days must not be negative")
+        if not 0 <= self.cap_percentile <= 1:
+            raise ValueError("cap_percentile must lie between 0 and 1")
+        if not self.credit_prefix:
+            raise ValueError("credit_prefix must not be empty")
+        keys = set(self.duplicate_keys)
+        if not keys <= set(LINE_COLUMNS) or keys <= {"customer_id"}:
+            raise ValueError("duplicate_keys must be line columns, and more than the customer")
+
 
 STANDARD = CleaningOptions()
 CORRECTED = CleaningOptions(**dict.fromkeys(CORRECTIONS, True))

@@ -53,6 +53,7 @@ class HotKeys:
             .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
             .take(all_pieces + 1)
         )
+        # The first row is the rollup's grand total.
         hashes_by_pieces = defaultdict(list)
         for key_hash, count in counts[1:]:
             pieces = all_pieces * count / counts[0]["count"]

@@ -37,9 +37,10 @@ class _RunningTotals(StreamJob):
         self.totals = KeyedTable(spark, f"{output}/{self.table_name}", self.keys)
 
     def store(self, batch: DataFrame, label: str) -> None:
+        one_file_per_core = batch.coalesce(self.spark.sparkContext.defaultParallelism)
         # Unlabelled, because a repeated batch has to be computed for Spark to commit its state.
         # It holds whole totals, so merging it twice does no harm.
-        self.totals.merge(batch)
+        self.totals.merge(one_file_per_core)
 
     def result(self) -> DataFrame:
         """The totals so far."""
