@@ -21,19 +21,14 @@ class Folder:
         """Path of an entry inside this folder."""
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._location)
-
     def contains(self, name: str) -> bool:
         """Whether the folder holds an entry at this relative path."""
         return self._files.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if the folder is absent."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+    def names(self, prefix: str) -> list[str]:
+        """Sorted names of the entries that start with the prefix; none if the folder is absent."""
+        entries = self._files.globStatus(self._entry(f"{prefix}*"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """Bytes stored in the folder."""

@@ -136,7 +136,7 @@ class Table:
         return [self.folder.child(write.name) for write in self._writes() if write.number < oldest]
 
     def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
+        matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names(_WRITE)))
         return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
     def _is_committed(self, write: _Write) -> bool:
