@@ -60,6 +60,7 @@ def chunked_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Calla
         results = [function(values[chunk]).cast(result_type) for chunk in chunks(values)]
         return pa.chunked_array(results, result_type).combine_chunks()
 
+    apply.__name__ = getattr(function, "func", function).__name__
     return F.arrow_udf(apply, returns)
 
 

@@ -56,7 +56,8 @@ class IsolationForest:
                     path_lengths[tree, leftmost] = depth + expected_depth(len(own))
                     continue
                 values = own[:, features[tree, node]]
-                splits[tree, node] = random.uniform(values.min() - padding, values.max() + padding)
+                low, high = max(values.min() - padding, 0), min(values.max() + padding, 1)
+                splits[tree, node] = random.uniform(low, high)
                 above = values > splits[tree, node]
                 pending.append((2 * node, depth + 1, own[~above]))
                 pending.append((2 * node + 1, depth + 1, own[above]))

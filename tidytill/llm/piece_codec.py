@@ -23,11 +23,20 @@ _SPACE_MARK = "▁"
 _WORD = re.compile(" *[^ ]+| +")
 _WHOLE_TEXT = re.compile(".+", re.DOTALL)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
+# Two bytes that UTF-8 never uses. The first stands in for control ids, which end a run of bytes.
+_CONTROL_MARK, _INVALID_BYTE = b"\xff", b"\xfe"
 _NO_MERGE = float("-inf")
 _MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 48
 
 
+def _valid_text(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
+
+
 class _Memo(dict):
     """A function's results for short arguments, all forgotten whenever there are too many."""
 
@@ -73,14 +82,12 @@ class PieceCodec:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(flat)), b"")
         texts = []
         for first, data in zip(offsets, joined.to_pylist()):
-            if model.dummy_prefix and data.startswith(b" "):
+            text = "".join(map(_valid_text, data.split(_CONTROL_MARK)))
+            if model.dummy_prefix and text.startswith(" "):
                 kinds = (model.kinds[piece] for piece in flat[first:])
                 if next(kind for kind in kinds if kind != CONTROL) == NORMAL:
-                    data = data[1:]
-            try:
-                texts.append(data.decode())
-            except UnicodeDecodeError:
-                texts.append(_ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape")))
+                    text = text[1:]
+            texts.append(text)
         return pa.array(texts, pa.string())
 
     def last_tokens(self, text: str) -> list[str]:
@@ -190,4 +197,6 @@ class PieceCodec:
         surfaces = {piece: token.encode() for token, piece in self._ids.items()}
         surfaces |= {piece: bytes([byte]) for byte, piece in self._byte_ids.items()}
         surfaces[self.model.kinds.index(UNKNOWN)] = self.model.unknown_text.encode()
-        return pa.array([surfaces.get(piece, b"") for piece in range(len(self.model.kinds))])
+        surfaces[self._byte_ids[ord(_CONTROL_MARK)]] = _INVALID_BYTE
+        pieces = range(len(self.model.kinds))
+        return pa.array([surfaces.get(piece, _CONTROL_MARK) for piece in pieces])

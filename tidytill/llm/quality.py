@@ -23,6 +23,8 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 _SHORT_WORD_BYTES = 3
+# A date or a phone number is ordinary, however short the text around it.
+_ORDINARY_DIGITS = 30
 # Scores are rounded to this many steps, which bounds the histogram used for calibration.
 _SCORE_STEPS = 10_000
 
@@ -42,6 +44,7 @@ STATISTICS = (
     "n_repeat_words",
     "n_lines",
     "n_short_words",
+    "n_doubled_words",
     "n_capitals",
     "n_digits",
     "n_punctuation",
@@ -69,11 +72,18 @@ def _count_repeated_words(words: Words) -> np.ndarray:
     return words.per_text(covered(repeated, repeated + REPEAT_WINDOW, len(words)))
 
 
+def _count_doubled_words(words: Words) -> np.ndarray:
+    texts, firsts = words.windows(2)
+    is_doubled = words.hashes[firsts] == words.hashes[firsts + 1]
+    return np.bincount(texts[is_doubled], minlength=len(words.counts))
+
+
 def _count(texts: pa.Array) -> pa.StructArray:
     words = Words(texts)
     counts = {
         "n_words": words.counts,
         "n_short_words": words.per_text(words.ends - words.starts <= _SHORT_WORD_BYTES),
+        "n_doubled_words": _count_doubled_words(words),
         "n_repeat_words": _count_repeated_words(words),
         **_count_lines(words),
     }
@@ -101,9 +111,9 @@ def fails_base_rules(counts: Column) -> Column:
 def _shares(counts: pa.StructArray) -> np.ndarray:
     """The measures that the forest splits on, which do not grow with a text's length."""
 
-    def share(part: str, whole: str) -> np.ndarray:
-        ratio = counts.field(part).to_numpy() / np.maximum(counts.field(whole).to_numpy(), 1)
-        return np.minimum(ratio, 1)
+    def share(part: str, whole: str, allowance: int = 0) -> np.ndarray:
+        excess = counts.field(part).to_numpy() - allowance
+        return np.clip(excess / np.maximum(counts.field(whole).to_numpy(), 1), 0, 1)
 
     return np.column_stack(
         [
@@ -112,7 +122,8 @@ def _shares(counts: pa.StructArray) -> np.ndarray:
             share("n_symbols", "n_words"),
             share("n_punctuation", "n_words"),
             share("n_capitals", "word_chars"),
-            share("n_digits", "word_chars"),
+            share("n_digits", "word_chars", _ORDINARY_DIGITS),
+            share("n_doubled_words", "n_words"),
             share("n_dup_lines", "n_lines"),
             share("n_repeat_words", "n_words"),
         ]
