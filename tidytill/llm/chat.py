@@ -82,7 +82,8 @@ class ChatTemplate:
 
         def read(rendered: Column) -> Column:
             role = F.substring_index(rendered, self.role_end, 1)
-            body = F.substring_index(F.substring_index(rendered, self.role_end, -1), self.turn_end, 1)
+            rest = F.substring_index(rendered, self.role_end, -1)
+            body = F.substring_index(rest, self.turn_end, 1)
             return turn(self.unescape(role), self.unescape(body))
 
         pieces = F.split(text, re.escape(self.turn_start))

@@ -84,9 +84,10 @@ class Exchange:
 
 Layout = MessageList | Exchange
 
+_SPEAKER_ROLES = {"human": "user", "gpt": "assistant"}
 LAYOUTS: Mapping[str, Layout] = {
     "messages": MessageList("messages", "role", "content", beside=["prompt"]),
-    "speakers": MessageList("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
+    "speakers": MessageList("conversations", "from", "value", _SPEAKER_ROLES),
     "dialogue": MessageList("dialogue.turns", "author.role", "text"),
     "instruction": Exchange("instruction", "output", context="input"),
     "instruction_response": Exchange("instruction", "response", context="context"),
@@ -168,7 +169,8 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     system = F.filter(
         F.array(turn(F.lit("system"), _text_at(record, "system"))), lambda own: own["text"] != ""
     )
-    turns = F.coalesce(*(F.when(chosen == name, own.turns(record)) for name, own in layouts.items()))
+    converted = (F.when(chosen == name, layout.turns(record)) for name, layout in layouts.items())
+    turns = F.coalesce(*converted)
     return (
         records.select("conv_id", F.try_parse_json(record.cast("string")).alias("record"))
         .withColumn("fingerprint", fingerprint)

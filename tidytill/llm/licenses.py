@@ -104,10 +104,9 @@ def scan_licenses(
     text = F.col("text")
     passages = F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS))
     passages = F.transform(F.array_distinct(passages), normalised_words)
-    matches = F.filter(
-        F.zip_with("bigrams", F.expr(f"transform(bigrams, own -> filter(own, {is_known}))"), closest),
-        lambda match: -match["rank"] >= least_dice,
-    )
+    known = F.expr(f"transform(bigrams, own -> filter(own, {is_known}))")
+    closest_templates = F.zip_with("bigrams", known, closest)
+    matches = F.filter(closest_templates, lambda match: -match["rank"] >= least_dice)
     best = F.array_min("matches")
     return (
         docs.select("doc_id", text.cast("string").alias("text"))

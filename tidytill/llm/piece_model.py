@@ -83,7 +83,7 @@ class PieceModel:
             "is not a byte-pair model": trainer.get("model_type") != _BYTE_PAIR_MODEL,
             "has no byte fallback": not trainer.get("byte_fallback"),
             "has no begin or end id": max(model.begin_id, model.end_id) >= len(pieces),
-            "has user-defined or unused pieces": set(model.kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "has pieces of other kinds": set(model.kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
             "rewrites characters": normalizer.get("character_map") or settings.get("denormalizer"),
             "removes spaces": normalizer.get("squeeze_spaces", True),
             "leaves spaces unmarked": not normalizer.get("mark_spaces", True),

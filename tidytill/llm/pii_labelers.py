@@ -198,11 +198,11 @@ class Candidate(NamedTuple):
 def candidates(texts: pa.Array) -> Iterator[tuple[int, Candidate]]:
     """Every candidate in some non-null texts, with the position of its text."""
     for gate in dict.fromkeys(kind.gate for kind in KINDS.values()):
-        patterns = {name: re.compile(own.pattern) for name, own in KINDS.items() if own.gate == gate}
+        patterns = {name: kind.pattern for name, kind in KINDS.items() if kind.gate == gate}
         for row in np.flatnonzero(pc.match_substring_regex(texts, gate)).tolist():
             text = texts[row].as_py()
             for name, pattern in patterns.items():
-                for match in pattern.finditer(text):
+                for match in re.finditer(pattern, text):
                     start, end = match.span(match.lastindex or 0)
                     before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
                     yield row, Candidate(name, start, end, text[start:end], before)

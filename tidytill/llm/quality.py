@@ -23,8 +23,8 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 _SHORT_WORD_BYTES = 3
-# A date or a phone number is ordinary, however short the text around it.
-_ORDINARY_DIGITS = 30
+# So much is ordinary however short the text is: a phone number, say, or one slip of the pen.
+_ALLOWANCES = {"n_digits": 30, "n_punctuation": 8, "n_doubled_words": 1, "n_dup_lines": 1}
 # Scores are rounded to this many steps, which bounds the histogram used for calibration.
 _SCORE_STEPS = 10_000
 
@@ -111,8 +111,8 @@ def fails_base_rules(counts: Column) -> Column:
 def _shares(counts: pa.StructArray) -> np.ndarray:
     """The measures that the forest splits on, which do not grow with a text's length."""
 
-    def share(part: str, whole: str, allowance: int = 0) -> np.ndarray:
-        excess = counts.field(part).to_numpy() - allowance
+    def share(part: str, whole: str) -> np.ndarray:
+        excess = counts.field(part).to_numpy() - _ALLOWANCES.get(part, 0)
         return np.clip(excess / np.maximum(counts.field(whole).to_numpy(), 1), 0, 1)
 
     return np.column_stack(
@@ -122,7 +122,7 @@ def _shares(counts: pa.StructArray) -> np.ndarray:
             share("n_symbols", "n_words"),
             share("n_punctuation", "n_words"),
             share("n_capitals", "word_chars"),
-            share("n_digits", "word_chars", _ORDINARY_DIGITS),
+            share("n_digits", "word_chars"),
             share("n_doubled_words", "n_words"),
             share("n_dup_lines", "n_lines"),
             share("n_repeat_words", "n_words"),
