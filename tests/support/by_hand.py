@@ -167,7 +167,7 @@ def _quartiles_by_key(readings):
     }
 
 
-def robust_scores(lines, value_of, smallest, least_spread):
+def robust_scores(lines, value_of, least_spread):
     """By row id, how many of its product's spreads a value lies from what is expected of it."""
 
     def product(line):
@@ -182,10 +182,10 @@ def robust_scores(lines, value_of, smallest, least_spread):
         (account(line), log - products[product(line)][2]) for line, log in logs if account(line)
     )
     scores = dict.fromkeys((line["row_id"] for line in lines), 0)
-    for line in (line for line in lines if product(line) in products):
+    for line, log in logs:
         _, low, usual, high = products[product(line)]
         seen, _, habit, _ = accounts.get(account(line), (0, 0, 0, 0))
-        distance = math.log(max(value_of(line), smallest)) - usual - habit * seen / (seen + 10)
+        distance = log - usual - habit * seen / (seen + 10)
         scores[line["row_id"]] = distance / max((high - low) / 1.349, least_spread)
     return scores
 

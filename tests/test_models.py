@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import column, rows, typed
+from tests.support.frames import column, frame, rows, typed
 from tidytill.models import anomalies, forecast, prices, segments, verdicts
 from tidytill.operators.prices import misplaced_decimal_prices
 from tidytill.queries import predictions
+from tidytill.schemas import REVIEW_SCHEMA
 from tidytill.sources.inputs import read_input, typed_lines
 from tidytill.sources.tables import Table
 
@@ -110,6 +111,66 @@ def test_misplaced_points_in_the_supplied_lines_are_among_the_few_suspects(spark
     assert len(suspects) <= 0.05 * lines.count()
 
 
+def test_planted_price_slips_rank_first_and_zero_prices_have_their_own_flag(spark, data_dir):
+    lines, price = typed_lines(spark, data_dir), F.col("unit_price")
+    # Made-up slips: one line in 250 is priced a hundred times too high or too low.
+    draw = F.when(price > 0, F.pmod(F.hash("row_id"), F.lit(500)))
+    slipped = F.when(draw == 0, price * 100).when(draw == 1, price / 100).cast("decimal(18,4)")
+    planted = set(column(lines.filter(slipped > 0), "row_id"))
+    lines = lines.withColumn("unit_price", F.coalesce(slipped, price))
+    scores = anomalies.line_anomaly_scores(lines)
+
+    top = scores.orderBy(F.desc("anomaly_score")).limit(lines.count() // 100)
+    assert len(planted & set(column(top, "row_id"))) >= 0.9 * len(planted) > 30
+    assert set(rows(scores.filter(price <= 0), "unpriced", "price_score")) == {(True, 0)}
+    assert scores.filter((price > 0) & F.col("unpriced")).isEmpty()
+
+
+def test_a_sale_any_time_before_counts_for_the_verdict(spark):
+    returned = ({"quantity": -5, "stock_code": code} for code in "AB")
+    lines = typed(spark, {"invoice_date": "2021-01-10"}, *returned)
+    cases = verdicts.return_cases(lines, frame(spark, REVIEW_SCHEMA, []), datetime(2024, 7, 1))
+    sold_long_ago, never_sold = column(cases, "facts")
+    assert (sold_long_ago[-4:], never_sold[-4:]) == ([1, 1, 1, 10], [0, 0, 0, 0])
+
+
+def weekly_sales(spark, sold):
+    """Net sales from triples of product, week since 4 January 2021 and quantity."""
+    days = [(code, date(2021, 1, 4) + timedelta(weeks=week), units) for code, week, units in sold]
+    return spark.createDataFrame(days, "stock_code string, invoice_day date, net_quantity long")
+
+
+def test_every_product_is_forecast_and_one_busy_week_cannot_move_the_origin(spark):
+    steady = [(f"P{product}", week, 10) for product in range(4) for week in range(156)]
+    fair = [(f"F{product}", 20, 1) for product in range(100)]
+    net_sales = weekly_sales(spark, [*steady, *fair, (None, 0, 3), ("misdated", 900, 3)])
+    coming = forecast.net_sales_forecast(net_sales)
+
+    assert coming.count() == 106 * 8
+    first = coming.filter("weeks_ahead = 1 AND stock_code IN ('P0', 'misdated')")
+    assert rows(first, "week_start", "forecast_quantity") == [
+        (date(2024, 1, 1), 0),
+        (date(2024, 1, 1), pytest.approx(10, rel=0.03)),
+    ]
+    earlier = forecast.net_sales_forecast(net_sales, 1, last_day=date(2022, 1, 9))
+    assert set(column(earlier, "week_start")) == {date(2022, 1, 10)}
+
+
+def test_the_season_does_not_jump_when_the_history_reaches_a_year(spark):
+    def next_week(weeks):
+        sold = [(f"P{n}", week, 30 if week < 5 else 10) for n in range(20) for week in weeks]
+        return forecast.net_sales_forecast(weekly_sales(spark, sold), 1).first().forecast_quantity
+
+    assert next_week(range(1, 52)) == pytest.approx(next_week(range(52)), rel=0.15)
+    assert next_week(range(1, 52)) > 15
+
+
+def test_the_backtest_counts_all_that_was_sold(spark):
+    sold = [("old", week, 10) for week in range(30)] + [("new", 28, 7), (None, 29, 2)]
+    weeks = forecast.forecast_accuracy(weekly_sales(spark, sold))
+    assert column(weeks, "actual_quantity") == [10] * 6 + [17, 12]
+
+
 def test_forecast_follows_the_season_and_ignores_misdated_lines(spark):
     monday = date(2023, 1, 2)
 

@@ -46,10 +46,12 @@ def _quartiles(lines: DataFrame, key: str, logs: dict[str, Column]) -> DataFrame
 def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     """Every typed line with what was expected of it and how far it lies from that.
 
-    ``quantity_score`` and ``price_score`` are signed, in robust standard deviations. A quantity of
-    zero or a price of zero or less has no logarithm and is scored as the smallest step there is.
+    ``quantity_score`` and ``price_score`` are signed, in robust standard deviations.
     ``anomaly_score`` is the larger of the two in size, and ``suspect`` names the measure behind it
     if it exceeds :data:`SUSPECT_SCORE`.
+
+    A fixed limit finds a quantity of zero or a price of zero or less. Such a value scores 0, so
+    that it cannot crowd out subtler errors, and is flagged as ``zero_quantity`` or ``unpriced``.
     """
     logged = lines.select(
         "row_id",
@@ -67,16 +69,14 @@ def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     offsets = {measure: logs[measure] - F.col(f"product_{measure}.median") for measure in _MEASURES}
     by_both = attach(by_product, _quartiles(by_product, "account", offsets), ["account"])
 
-    smallest_step = {"quantity": 0.5, "price": 0.0001}
     columns = {}
     for measure in _MEASURES:
         product, account = F.col(f"product_{measure}"), F.col(f"account_{measure}")
-        observed = F.coalesce(logs[measure], F.log(F.lit(smallest_step[measure])))
         habit = account["median"] * account["lines"] / (account["lines"] + _HABIT_PRIOR_LINES)
         expected = product["median"] + F.coalesce(habit, F.lit(0.0))
         spread = F.greatest(product["spread"], F.lit(_LEAST_SPREAD[measure]))
         columns[f"expected_{measure}"] = F.exp(expected)
-        columns[f"{measure}_score"] = F.coalesce((observed - expected) / spread, F.lit(0.0))
+        columns[f"{measure}_score"] = F.coalesce((logs[measure] - expected) / spread, F.lit(0.0))
 
     score = F.greatest(F.abs("quantity_score"), F.abs("price_score"))
     culprit = F.when(score == F.abs("price_score"), "PRICE").otherwise("QUANTITY")
@@ -89,4 +89,6 @@ def line_anomaly_scores(lines: DataFrame) -> DataFrame:
         *columns,
         score.alias("anomaly_score"),
         F.when(score > SUSPECT_SCORE, culprit).alias("suspect"),
+        (F.col("quantity") == 0).alias("zero_quantity"),
+        (F.col("unit_price") <= 0).alias("unpriced"),
     )

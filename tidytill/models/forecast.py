@@ -8,24 +8,27 @@ aggregation fits all products at once.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import accumulate
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidytill.functions.parsing import BLANK_TIME
 from tidytill.functions.totals import sum_where
 from tidytill.scale.scratch import materialize
 
 WEEKS_AHEAD = 8
+# Trade that pauses for more weeks than this has ended; what is dated later starts another spell.
+LONGEST_PAUSE_WEEKS = 13
 
 _YEAR = 52
-_HISTORY_WEEKS = 2 * _YEAR
 _HALF_LIFE_WEEKS = 26
+_SEASON_HALF_LIFE_YEARS = 3
 # A week's seasonal factor is averaged with this many weeks on either side.
 _SEASON_SMOOTHING = 2
-# A week with less than this share of the busiest week's products holds only misdated lines.
-_LEAST_ACTIVITY = 0.05
+# A seasonal factor counts half when it rests on this many weeks of single products.
+_SEASON_PRIOR = 5
 # Standard deviations on either side of the forecast that cover 80% of a normal distribution.
 _RANGE_WIDTH = 1.2816
 _RECENT_WEEKS = 4
@@ -33,6 +36,11 @@ _RECENT_WEEKS = 4
 _DAYS_BEFORE_EPOCH = 3
 
 
+def week_of(day: date) -> int:
+    """The number of the week that holds a day."""
+    return (day.toordinal() - date(1970, 1, 1).toordinal() + _DAYS_BEFORE_EPOCH) // 7
+
+
 def weekly_quantities(net_sales: DataFrame) -> DataFrame:
     """Daily net sales summed per product and ``week``, stored for the steps that read them."""
     day = F.unix_date("invoice_day") + _DAYS_BEFORE_EPOCH
@@ -42,24 +50,22 @@ def weekly_quantities(net_sales: DataFrame) -> DataFrame:
     return materialize(weekly, "weekly")
 
 
-def last_complete_week(weekly: DataFrame) -> int:
-    """The latest week of real trade, or the one before if the data end in the middle of it.
+def last_complete_week(weekly: DataFrame, longest_pause: int = LONGEST_PAUSE_WEEKS) -> int:
+    """The last week of the longest spell of trade, or the one before if the data end within it.
 
-    Real trade is busy and follows other busy weeks. A mistyped year fails the first test, and a
-    placeholder date on many lines fails the second.
+    A mistyped year or a placeholder date makes a short spell of its own. Every week counts once,
+    however busy, so no single week can move the result.
     """
     # These windows see one row per calendar week.
-    all_weeks = Window.partitionBy()
-    history = Window.orderBy("week").rangeBetween(1 - _HISTORY_WEEKS, 0)
+    in_order = Window.orderBy("week")
+    resumes = F.col("week") - F.lag("week").over(in_order) > longest_pause + 1
     latest = (
         weekly.groupBy("week")
-        .agg(F.count("*").alias("products"), F.max("last_weekday").alias("last_weekday"))
-        .withColumn("activity", F.col("products") / F.max("products").over(all_weeks))
-        .filter(F.col("activity") >= _LEAST_ACTIVITY)
-        .withColumn("busy_weeks", F.count("*").over(history))
-        .withColumn("continuity", F.col("busy_weeks") / F.max("busy_weeks").over(all_weeks))
-        .filter(F.col("continuity") > 0.5)
-        .orderBy(F.desc("week"))
+        .agg(F.max("last_weekday").alias("last_weekday"))
+        .withColumn("resumes", resumes)
+        .withColumn("spell", F.count_if("resumes").over(in_order))
+        .withColumn("spell_weeks", F.count("*").over(Window.partitionBy("spell")))
+        .orderBy(F.desc("spell_weeks"), F.desc("week"))
         .take(_RECENT_WEEKS)
     )
     if not latest:
@@ -76,15 +82,25 @@ class _Season:
 
     @classmethod
     def measure(cls, history: DataFrame) -> "_Season":
-        by_age = history.groupBy("age").agg(F.sum(F.greatest("quantity", F.lit(0))))
-        totals = dict(by_age.take(_HISTORY_WEEKS))
-        span = max(totals, default=-1) + 1
-        if span < _YEAR or not any(totals.values()):
-            return cls([1.0] * _YEAR)
-        typical = [fmean(totals.get(age, 0) for age in range(n, span, _YEAR)) for n in range(_YEAR)]
-        around = range(-_SEASON_SMOOTHING, _SEASON_SMOOTHING + 1)
-        smooth = [fmean(typical[(n + step) % _YEAR] for step in around) for n in range(_YEAR)]
-        return cls([value / fmean(smooth) for value in smooth])
+        """Each week's sales relative to the year's, drawn towards 1 where evidence is thin."""
+        weight = 0.5 ** (F.floor(F.col("age") / _YEAR) / _SEASON_HALF_LIFE_YEARS)
+        by_week = (
+            history.dropna(subset="age")
+            .groupBy("age")
+            .agg(F.sum(F.greatest("quantity", F.lit(0))).alias("sold"), F.count("*").alias("n"))
+            .groupBy(F.col("age") % _YEAR)
+            .agg(F.array(F.sum(weight * F.col("sold")), F.sum(weight), F.sum(weight * F.col("n"))))
+        )
+        sums = dict(by_week.take(_YEAR))
+        typical, credibility = [], []
+        for week in range(_YEAR):
+            around = range(week - _SEASON_SMOOTHING, week + _SEASON_SMOOTHING + 1)
+            sold, weeks, evidence = map(sum, zip(*(sums.get(n % _YEAR, (0, 0, 0)) for n in around)))
+            typical.append(sold / (weeks or 1))
+            credibility.append(evidence / (evidence + _SEASON_PRIOR))
+        pairs = list(zip(typical, credibility))
+        mean = sum(sold * trust for sold, trust in pairs) / (sum(credibility) or 1)
+        return cls([1 + trust * (sold - mean) / (mean or 1) for sold, trust in pairs])
 
     def at(self, age: int) -> float:
         return self.factors[age % _YEAR]
@@ -94,23 +110,29 @@ def _weight(age: Column | int) -> Column | float:
     return 0.5 ** (age / _HALF_LIFE_WEEKS)
 
 
+def _weighted_weeks(factors: Sequence[float], oldest_age: Column) -> Column:
+    """The sum of weight times yearly factor over the ages up to the oldest: a geometric series."""
+    within_year = list(accumulate(_weight(age) * factor for age, factor in enumerate(factors)))
+    faded = _weight(oldest_age - oldest_age % _YEAR)
+    whole_years = within_year[-1] * (1 - faded) / (1 - _weight(_YEAR))
+    return whole_years + faded * F.lit(within_year)[oldest_age % _YEAR]
+
+
 def forecast(weekly: DataFrame, origin: int, weeks_ahead: int = WEEKS_AHEAD) -> DataFrame:
-    """The weeks after ``origin`` for every product traded in the two years up to it.
+    """The weeks after ``origin`` for every product, from all its weeks up to then.
 
     Gives ``forecast_quantity`` with a ``low_quantity`` and ``high_quantity`` between which about
-    four in five weeks, or more, turn out to lie. None of them is negative.
+    four in five weeks, or more, turn out to lie. None of them is negative. They are 0 for a product
+    whose lines are all later than the origin or were loaded with a blank date.
     """
-    history = weekly.withColumn("age", (origin - F.col("week")).cast("int"))
-    history = history.filter(F.col("age").between(0, _HISTORY_WEEKS - 1))
+    week = F.col("week")
+    is_known = (week <= origin) & (week != week_of(BLANK_TIME))
+    history = weekly.withColumn("age", F.when(is_known, origin - week).cast("int"))
     season = _Season.measure(history)
-    ages = range(_HISTORY_WEEKS)
-
-    def since_first_sale(per_week: Sequence[float]) -> Column:
-        return F.lit(list(accumulate(per_week)))[F.max("age")]
 
     quantity, weight = F.col("quantity").cast("double"), _weight(F.col("age"))
-    weeks = since_first_sale([_weight(age) for age in ages])
-    seasonal_weeks = since_first_sale([_weight(age) * season.at(age) for age in ages])
+    weeks = _weighted_weeks([1.0] * _YEAR, F.max("age"))
+    seasonal_weeks = _weighted_weeks(season.factors, F.max("age"))
     variance = F.sum(weight * quantity**2) / weeks - (F.sum(weight * quantity) / weeks) ** 2
     level = F.try_divide(F.sum(weight * quantity), seasonal_weeks)
     products = history.groupBy("stock_code").agg(
@@ -138,20 +160,26 @@ def forecast(weekly: DataFrame, origin: int, weeks_ahead: int = WEEKS_AHEAD) ->
     )
 
 
-def net_sales_forecast(net_sales: DataFrame, weeks_ahead: int = WEEKS_AHEAD) -> DataFrame:
-    """A :func:`forecast` from the last complete week of the daily net sales."""
+def net_sales_forecast(
+    net_sales: DataFrame, weeks_ahead: int = WEEKS_AHEAD, last_day: date | None = None
+) -> DataFrame:
+    """A :func:`forecast` from the week of ``last_day``, or else the :func:`last_complete_week`."""
     weekly = weekly_quantities(net_sales)
-    return forecast(weekly, last_complete_week(weekly), weeks_ahead)
+    origin = week_of(last_day) if last_day else last_complete_week(weekly)
+    return forecast(weekly, origin, weeks_ahead)
 
 
-def forecast_accuracy(net_sales: DataFrame, weeks_ahead: int = WEEKS_AHEAD) -> DataFrame:
-    """Forecast the last complete weeks from those before them, and compare with what was sold.
+def forecast_accuracy(
+    net_sales: DataFrame, weeks_ahead: int = WEEKS_AHEAD, last_day: date | None = None
+) -> DataFrame:
+    """Forecast the last weeks from those before them, and compare with all that was sold.
 
     One row per week ahead: the mean absolute error per product of the forecast and of simply
-    repeating the mean of the last four weeks, and the share of products inside their range.
+    repeating the mean of the last four weeks, and the share of products inside their range. The
+    weeks end as in :func:`net_sales_forecast`. A new product counts with a forecast of 0.
     """
     weekly = weekly_quantities(net_sales)
-    origin = last_complete_week(weekly) - weeks_ahead
+    origin = (week_of(last_day) if last_day else last_complete_week(weekly)) - weeks_ahead
     ahead = F.col("week") - origin
     recent_mean = sum_where(ahead.between(1 - _RECENT_WEEKS, 0), "quantity") / _RECENT_WEEKS
     outcomes = weekly.groupBy(F.col("stock_code").alias("product")).agg(

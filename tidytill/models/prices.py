@@ -73,6 +73,11 @@ def _with_features(lines: DataFrame, last_year: int) -> DataFrame:
     )
 
 
+def _cut_after(lookup: DataFrame, joined: DataFrame) -> DataFrame:
+    """Store a shuffled join. Later stages can repeat a broadcast one for less than that costs."""
+    return joined if is_small(lookup) else materialize(joined, "prices")
+
+
 class PriceModel:
     """A model stored in a folder. Once trained, any later run can predict from that folder."""
 
@@ -119,11 +124,12 @@ class PriceModel:
         summary = self._table("summary").read().first()
         start = F.coalesce(_scaled_log("median_price"), F.lit(summary["typical_log_price"]))
         described = _with_features(sales, summary["last_year"])
-        scored = attach(described, self._table("medians").read(), ["stock_code"])
-        scored = scored.withColumn("log_price", start)
+        lookup = self._table("medians").read()
+        scored = attach(described, lookup, ["stock_code"]).withColumn("log_price", start)
         for stage in _STAGES:
+            scored, lookup = _cut_after(lookup, scored), self._table(stage.name).read()
             scored = (
-                attach(scored, self._table(stage.name).read(), stage.keys)
+                attach(scored, lookup, stage.keys)
                 .withColumn("log_price", F.col("log_price") + F.coalesce("effect", F.lit(0)))
                 .drop("effect")
             )
@@ -144,8 +150,7 @@ class PriceModel:
     def _deduct(unexplained: DataFrame, effects: DataFrame, stage: _Stage) -> DataFrame:
         left = F.col("residual") - F.coalesce("effect", F.lit(0))
         rest = attach(unexplained, effects, stage.keys).withColumn("residual", left).drop("effect")
-        # Later stages can repeat a broadcast join for less than it costs to store its result.
-        return rest if is_small(effects) else materialize(rest, "residuals")
+        return _cut_after(effects, rest)
 
 
 def sales_to_price(lines: DataFrame, test_from: datetime) -> DataFrame:

@@ -1,10 +1,10 @@
 """Clustering customers by recency, frequency and spending.
 
-Customers are counted into a fine grid, and k-means runs on the occupied cells with their counts as
-weights. Its iterations then cost the same for any number of customers, and the same customers
-give the same segments however they are partitioned.
+k-means runs on every customer's own point. The points are first dealt to partitions by customer and
+sorted, so the same customers give the same segments however their lines were partitioned.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -20,10 +20,7 @@ from tidytill.scale.scratch import materialize
 SEGMENTS = 5
 
 _HABITS = ("recency_days", "active_days", "spend")
-# The grid has this many cells per standard deviation, out to this many on either side of the mean.
-_CELLS_PER_DEVIATION = 16
-_GRID_REACH = 6
-_GRID_PARTITIONS = 2
+_CUSTOMERS_PER_TASK = 250_000
 # k-means can settle on a poor division, so it starts from several seeds and the best one is kept.
 _SEEDS = (1, 2, 3, 4)
 
@@ -58,18 +55,14 @@ def _standard_point(habits: DataFrame) -> list[Column]:
 
 
 def _centres(habits: DataFrame, point: Sequence[Column], count: int) -> list[list[float]]:
-    def snapped(x: Column) -> Column:
-        within_reach = F.least(F.greatest(x, F.lit(-_GRID_REACH)), F.lit(_GRID_REACH))
-        return F.round(within_reach * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION
-
-    cells = materialize(habits.groupBy(F.array(*map(snapped, point)).alias("cell")).count(), "grid")
-    grid = (
-        cells.repartition(_GRID_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "count")
+    tasks = math.ceil(habits.count() / _CUSTOMERS_PER_TASK)
+    points = (
+        habits.repartition(tasks, "customer_id")
+        .sortWithinPartitions("customer_id")
+        .select(array_to_vector(F.array(*point)).alias("features"))
     )
-    k_means = partial(KMeans, k=count, weightCol="count", maxIter=50, tol=0.005)
-    attempts = [partial(k_means(seed=seed).fit, grid) for seed in _SEEDS]
+    k_means = partial(KMeans, k=count, maxIter=50, tol=0.005)
+    attempts = [partial(k_means(seed=seed).fit, points) for seed in _SEEDS]
     models = side_by_side(habits.sparkSession, *attempts)
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return [centre.round(9).tolist() for centre in best.clusterCenters()]

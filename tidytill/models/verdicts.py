@@ -1,8 +1,8 @@
 """Learning from clerks' reviews which credit lines are real returns.
 
-The model is a logistic regression on a dozen yes-or-no facts about a line. Lines with the same
-facts are counted together before fitting, so the fit costs the same for any number of reviews and
-does not depend on how they are partitioned.
+The model is a logistic regression on a dozen yes-or-no facts about a line, and on how far away its
+nearest sale is. Lines with the same facts are counted together before fitting, so the fit costs the
+same for any number of reviews and does not depend on how they are partitioned.
 """
 
 from datetime import datetime
@@ -28,9 +28,6 @@ from tidytill.scale.skew import attach
 from tidytill.schemas import RETURN, STOCK_ADJUSTMENT
 from tidytill.sources.tables import Table
 
-# How far the model looks for a sale, well beyond the fixed matching rule.
-SEARCH_DAYS = 45
-
 _INTERCEPT = "intercept"
 _PENALTY = 0.002
 # Every combination of facts counts this much for both verdicts, so neither is ever impossible.
@@ -53,7 +50,9 @@ def _facts() -> dict[str, Column]:
         "sale_is_large_enough": sold & (magnitude() <= F.col("sale_qty")),
         "sale_is_undone_exactly": sold & (magnitude() == F.col("sale_qty")),
     }
-    return {name: fact.eqNullSafe(True).cast("double") for name, fact in facts.items()}
+    numbers = {name: fact.eqNullSafe(True).cast("double") for name, fact in facts.items()}
+    doublings = F.floor(F.log2(F.col("day_gap") + 1)).cast("double")
+    return numbers | {"doublings_of_gap": F.when(sold, doublings).otherwise(0.0)}
 
 
 def return_cases(lines: DataFrame, reviews: DataFrame, held_out_from: datetime) -> DataFrame:
@@ -64,7 +63,7 @@ def return_cases(lines: DataFrame, reviews: DataFrame, held_out_from: datetime)
         .agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("label"))
     )
     labelled = label_transactions(lines)
-    nearest = nearest_sales(labelled, SEARCH_DAYS)
+    nearest = nearest_sales(labelled, max_days=None)
     cases = with_nearest_sale(labelled.filter(is_type(RETURN)), nearest)
     cases = attach(cases, product_master(lines), ["stock_code"])
     return cases.select(
@@ -93,7 +92,7 @@ class VerdictModel:
             )
             for verdict in (RETURN, STOCK_ADJUSTMENT)
         ]
-        # Twelve facts make at most 4,096 groups, so one sorted partition holds them all.
+        # The facts allow under 100,000 groups, so one sorted partition holds them all.
         groups = (
             cases.filter(F.col("label").isNotNull() & ~F.col("held_out"))
             .groupBy("facts")

@@ -45,6 +45,12 @@ def matchable(labelled: DataFrame) -> DataFrame:
     return lines.dropna(subset=list(MATCH_KEYS))
 
 
+def first_sale_of_each_day(labelled: DataFrame) -> DataFrame:
+    """The sale with the lowest id per key and day, which is the only one that can be nearest."""
+    sales = matchable(labelled.filter(is_type(SALE))).groupBy(*KEYS_AND_DAY)
+    return sales.agg(F.min_by(F.struct(*MATCH_COLUMNS), "row_id").alias("sale")).select("sale.*")
+
+
 def days_around(day: Column | str, max_days: int) -> Column:
     """Repeats a row for every day at most ``max_days`` from the given one."""
     offsets = range(-max_days, max_days + 1)
@@ -92,7 +98,7 @@ def return_candidates(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFr
 
 
 def nearest_sales(
-    labelled: DataFrame, max_days: int = MATCH_DAYS, known_only: bool = False
+    labelled: DataFrame, max_days: int | None = MATCH_DAYS, known_only: bool = False
 ) -> DataFrame:
     """For each key and day with a return, the nearest sale by day; the lowest id wins ties.
 
@@ -101,18 +107,20 @@ def nearest_sales(
     the busiest key with no more rows than the calendar has days.
 
     Unless ``known_only`` is set, all lines with the placeholder customer can match each other.
+    With ``max_days`` of ``None`` a sale may be any distance away.
     """
     if known_only:
         labelled = labelled.filter(F.col("customer_id") != UNKNOWN)
     sale_id = F.when(is_type(SALE), F.col("row_id"))
-    days = (
-        near_returns(matchable(labelled), max_days)
-        .groupBy(*KEYS_AND_DAY)
-        .agg(
-            F.min(sale_id).alias("sale_row"),
-            F.min_by("quantity", sale_id).alias("sale_qty"),
-            F.bool_or(is_type(RETURN)).alias("has_return"),
-        )
+    lines = matchable(labelled)
+    if max_days is None:
+        lines = prefilter(lines, lines.filter(is_type(RETURN)), MATCH_KEYS)
+    else:
+        lines = near_returns(lines, max_days)
+    days = lines.groupBy(*KEYS_AND_DAY).agg(
+        F.min(sale_id).alias("sale_row"),
+        F.min_by("quantity", sale_id).alias("sale_qty"),
+        F.bool_or(is_type(RETURN)).alias("has_return"),
     )
     sale = F.struct("sale_row", "sale_qty", F.col("match_day").alias("sale_day"))
     by_day = Window.partitionBy(*MATCH_KEYS).orderBy("match_day")
@@ -126,7 +134,8 @@ def nearest_sales(
 
     def gap_first(side: str) -> Column:
         gap = F.abs(F.datediff(f"{side}.sale_day", "match_day"))
-        return F.when(gap <= max_days, F.struct(gap.alias("day_gap"), f"{side}.*"))
+        in_reach = gap.isNotNull() if max_days is None else gap <= max_days
+        return F.when(in_reach, F.struct(gap.alias("day_gap"), f"{side}.*"))
 
     return (
         flanked.withColumn("nearest", F.least(gap_first("before"), gap_first("after")))

@@ -1,7 +1,7 @@
 """Training and applying the statistical models."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,11 +75,18 @@ def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.line_anomaly_scores(typed_lines(spark, data_dir))
 
 
-def net_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's net quantity for the next eight weeks, from the daily net sales."""
-    return forecast.net_sales_forecast(sales.net_sales(spark, data_dir))
+def net_sales_forecast(
+    spark: SparkSession, data_dir: str, last_day: str | None = None
+) -> DataFrame:
+    """Each product's net quantity for the next eight weeks, from the daily net sales.
+
+    They follow the week of ``last_day``, an ISO date, or else the last complete week of trade.
+    """
+    until = last_day and date.fromisoformat(last_day)
+    return forecast.net_sales_forecast(sales.net_sales(spark, data_dir), last_day=until)
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data_dir: str, last_day: str | None = None) -> DataFrame:
     """How well the forecast would have done on the last eight weeks, against a simple rule."""
-    return forecast.forecast_accuracy(sales.net_sales(spark, data_dir))
+    until = last_day and date.fromisoformat(last_day)
+    return forecast.forecast_accuracy(sales.net_sales(spark, data_dir), last_day=until)
