@@ -5,6 +5,7 @@ function that runs DuckDB SQL on the input tables.
 """
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from tests.support import by_hand
 from tests.support.frames import bag
 from tidytill.operators.duplicates import DUPLICATE_KEYS
+from tidytill.queries import audits, steps
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.storage import SCAN_EXPORT_FILES_SQL
 from tidytill.schemas import LINE_COLUMNS
@@ -33,6 +35,50 @@ def audited_set(result, ask):
     assert bag(result) == bag(entries)
 
 
+def shared_audit_logs(result, ask):
+    def as_text(value):
+        return None if value is None else re.sub(r"(:\d\d\.\d*?)0+$", r"\1", str(value))
+
+    def entry(step, old, new=None):
+        images = {f"old_{name}": old[name] for name in LINE_COLUMNS}
+        images |= {f"new_{name}": new and new[name] for name in LINE_COLUMNS}
+        texts = {name: v if isinstance(v, str) else as_text(v) for name, v in images.items()}
+        log = "change_log" if new else "deleted_log"
+        line_id = old.get("source_row_id", old.get("row_id"))
+        return {"log_name": log, "step": step, "request_id": None, "line_id": line_id, **texts}
+
+    def update(step, lines, key, column, values):
+        for line in lines:
+            if line[key] in values:
+                expected.append(entry(step, line, line | {column: values[line[key]]}))
+                line[column] = values[line[key]]
+
+    def values(statement):
+        return dict(row.values() for row in ask(statement))
+
+    screened = ask(steps.DROP_ORPHAN_EXTREMES_SQL)
+    expected = [entry("drop_orphan_extremes", line) for line in screened if line["deleted"]]
+    raw = [line for line in screened if not line["deleted"]]
+    fills = values(f"SELECT source_row_id, 'UNKNOWN' FROM ({steps.FILL_UNKNOWN_CUSTOMER_SQL})")
+    update("fill_unknown_customer", raw, "source_row_id", "customer_id", fills)
+    for change in by_hand.apply_requests(raw, ask("FROM update_requests")):
+        change["line_id"] = change.pop("source_row_id")
+        expected.append(change | {"log_name": "change_log", "step": "audited_set"})
+
+    typed = ask("FROM typed_invoice_lines ORDER BY row_id")
+    countries = values(f"SELECT row_id, new_country FROM ({audits.AUDITED_UPDATE_SQL})")
+    update("audited_update", typed, "row_id", "country", countries)
+    filled = f"FROM ({steps.FILL_CUSTOMER_FROM_INVOICE_SQL}) WHERE filled_by IS NOT NULL"
+    customers = values(f"SELECT row_id, customer_id {filled}")
+    update("fill_customer_from_invoice", typed, "row_id", "customer_id", customers)
+    for first, *copies in by_hand.grouped(typed, *DUPLICATE_KEYS).values():
+        expected += [entry("deduplicate", copy) for copy in copies]
+        is_empty = first["quantity"] == 0 and first["customer_id"] != "UNKNOWN"
+        if first["unit_price"] < 0 or is_empty:
+            expected.append(entry("audited_delete", first))
+    assert bag(result) == bag(expected)
+
+
 def clean_until_stable(result, ask):
     lines, passes = by_hand.clean_until_stable(ask("FROM typed_invoice_lines"))
     columns = ("row_id", "quantity", "unit_price", "transaction_type")
@@ -146,8 +192,8 @@ def line_anomaly_scores(result, ask):
     assert all(0 <= row["anomaly_score"] < math.inf for row in result)
     lines = ask("FROM typed_invoice_lines")
     expected = {
-        "quantity_score": by_hand.robust_scores(lines, lambda line: abs(line["quantity"]), 0.5, 1),
-        "price_score": by_hand.robust_scores(lines, lambda line: line["unit_price"], 0.0001, 0.2),
+        "quantity_score": by_hand.robust_scores(lines, lambda line: abs(line["quantity"]), 1),
+        "price_score": by_hand.robust_scores(lines, lambda line: line["unit_price"], 0.2),
     }
     for name, scores in expected.items():
         assert {row["row_id"]: row[name] for row in result} == pytest.approx(scores, abs=1e-9)

@@ -19,3 +19,20 @@ def session_with(spark, settings):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(frame):
+    """Compute the rows, and count those that their plan wrote to shuffles."""
+    frame = frame.select("*")
+    frame.collect()
+    pending, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return total

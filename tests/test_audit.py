@@ -40,6 +40,12 @@ def test_value_may_be_a_correlated_subquery(spark):
     assert rows(update.changes(), "row_id", "new_customer_id") == [(1, "9")]
 
 
+def test_a_time_constant_is_not_shifted_by_the_sessions_zone(cluster_like):
+    nine = datetime(2024, 7, 1, 9)
+    update = audit.audited_set(typed(cluster_like, {}), "invoice_date", nine, F.lit(True))
+    assert column(update.lines(), "invoice_date") == [nine]
+
+
 def test_unknown_column_is_refused(spark):
     with pytest.raises(ValueError, match="unknown column 'colour'"):
         audit.audited_set(raw(spark, {}), "colour", "red", F.lit(True))

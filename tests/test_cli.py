@@ -28,6 +28,18 @@ def test_clean_then_query_the_views(run, ledger):
     assert "AfterCleaning" in run("sql @out 'SELECT phase FROM quality_report'")
 
 
+def test_edit_of_a_published_run_shows_in_its_views(run, ledger):
+    run(f"clean {ledger} @out")
+    assert "run 2 is published with 15" in run("edit @out unit_price 0 --where true")
+    assert " 0.0000" in run("sql @out 'SELECT sum(net_revenue) FROM net_sales'")
+
+
+def test_loads_are_added_once(spark, run, tmp_path):
+    typed(spark, {}).write.parquet(str(tmp_path / "load"))
+    assert "INSERT" in run("add-load @load @out") == run("add-load @load @out")
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["run-000001"]
+
+
 def test_edit_and_restore(spark, run, ledger, tmp_path):
     assert "19 lines copied" in run(f"snapshot {ledger} @raw @backup")
     update = "update @raw quantity 1 --where 'source_row_id = 16' --log @changes"

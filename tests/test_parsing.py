@@ -6,12 +6,14 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import by_hand
 from tests.support.frames import column, raw, rows, typed
 from tests.support.sessions import session_with
 from tidytill.functions.parsing import value_of
 from tidytill.functions.text import is_blank, standard_text
+from tidytill.functions.text import standard_text
 from tidytill.operators import loading
 
 READINGS = {
@@ -135,3 +137,13 @@ def test_generated_ids_tell_copies_apart_and_stay_put(spark):
     numbered = loading.assign_row_id(raw(spark, *[{}] * 20).drop("source_row_id").repartition(3))
     assert len(set(rows(numbered))) == 20
     assert rows(numbered.repartition(5)) == rows(numbered)
+
+
+def test_upper_case_ignores_the_locale_of_the_jvm(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert spark.range(1).select(standard_text(F.lit("café tin"))).first()[0] == "CAFÉ TIN"
+    finally:
+        locales.setDefault(usual)

@@ -4,10 +4,16 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.frames import column, rows
+from tests.support.awkward import awkward_tables
+from tests.support.frames import column, frame, rows
 from tests.support.ledger import write_ledger
-from tidytill.plans.publishing import run_cleaning
+from tidytill.plans.cleaning import Cleaning
+from tidytill.plans.editing import EDIT_STEP, publish_edits, setting
+from tidytill.plans.options import CORRECTED, STANDARD
+from tidytill.plans.publishing import open_views, run_cleaning
+from tidytill.schemas import QUALITY_REPORT_SCHEMA, RAW_SCHEMA
 from tidytill.sources.runs import RunStore
 
 NIGHT = datetime(2025, 2, 1, 3)
@@ -74,3 +80,59 @@ def test_readers_stay_with_the_last_complete_run(spark, ledger, tmp_path):
     run_cleaning(spark, shorter, output)
     assert (store.current().run_id, store.current().read("clean").count()) == (2, 2)
     assert column(store.quality_report(), "total_rows") == [15, 18, 2, 3]
+
+
+@pytest.mark.parametrize("options", [STANDARD, CORRECTED], ids=["standard", "corrected"])
+def test_outputs_from_the_stored_stage_equal_those_from_the_source(spark, options):
+    lines = frame(spark, RAW_SCHEMA, awkward_tables()["raw_invoice_lines"])
+    staged, direct = Cleaning(lines, options, keep_received=True), Cleaning(lines, options)
+    for name in ("quarantine", "unparsable", "change_log", "deleted_log"):
+        assert rows(getattr(staged, name)) == rows(getattr(direct, name))
+    assert rows(staged.quality_report()) == rows(direct.quality_report())
+
+
+def test_published_runs_extend_the_earlier_history_in_one_table(spark, ledger, tmp_path):
+    store = RunStore(spark, tmp_path)
+    history = [{"report_date": datetime(2024, 1, 1)}]
+    store.report.create(frame(spark, QUALITY_REPORT_SCHEMA, history))
+    for day in (1, 2, 1):
+        run_cleaning(spark, ledger, tmp_path, run_time=datetime(2025, 1, day))
+    assert column(store.report.read(), "total_rows") == [None, 15, 18, 15, 18]
+
+    # A run that dies between being published and copying its rows.
+    unfinished = store.open_run("another")
+    unfinished.table("quality_report").create(store.current().read("quality_report"))
+    assert store.quality_report().count() == 5
+    unfinished.publish()
+    assert (store.report.read().count(), store.quality_report().count()) == (5, 7)
+    store.open_run("the next")
+    assert (store.report.read().count(), store.quality_report().count()) == (7, 7)
+
+
+def test_an_edit_is_published_whole_or_not_at_all(spark, ledger, tmp_path):
+    first = run_cleaning(spark, ledger, tmp_path)
+    before = {name: rows(first.read(name)) for name in OUTPUTS}
+    line = F.col("row_id") == 1
+    [units] = column(first.read("clean").filter(line), "quantity")
+    values = {"unit_price": 7, "invoice_date": "2031-05-06"}
+    edits = [setting(name, F.lit(value), line) for name, value in values.items()]
+
+    with pytest.raises(ValueError, match="unknown column"):
+        publish_edits(spark, tmp_path, "mend", [*edits, setting("colour", F.lit("red"), line)])
+    assert RunStore(spark, tmp_path).current().run_id == 1
+    for _ in range(2):
+        assert publish_edits(spark, tmp_path, "mend", edits).run_id == 2
+    publish_edits(spark, tmp_path, "more", [setting("customer_id", F.lit("UNKNOWN"), line)])
+
+    analyst = spark.newSession()
+    run = open_views(analyst, tmp_path)
+    on_new_day = "invoice_day = '2031-05-06'"
+    assert column(analyst.table("net_sales").filter(on_new_day), "net_revenue") == [7 * units]
+    assert column(analyst.table("analysis_view").filter(on_new_day), "customer_type") == ["UNKNOWN"]
+    assert column(run.clean().of_months([203105]), "row_id") == [1]
+    is_edit = F.col("step") == EDIT_STEP
+    assert column(run.read("change_log").filter(is_edit), "new_unit_price") == ["7.0000"] * 3
+    assert rows(run.read("change_log").filter(~is_edit)) == before["change_log"]
+    assert rows(run.read("quarantine")) == before["quarantine"]
+    assert {name: rows(first.read(name)) for name in OUTPUTS} == before
+    assert RunStore(spark, tmp_path).quality_report().count() == 2

@@ -2,10 +2,13 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from tests.support.frames import column, raw, rows, typed
+from tests.support.frames import RAW_LINE, column, frame, raw, rows, typed
+from tests.support.sessions import session_with, shuffled_rows
+from tidytill.schemas import CORRECTION_SCHEMA
 from tidytill.streaming import loading, returns, totals
-from tidytill.streaming.arrivals import replay
+from tidytill.streaming.arrivals import BATCH_BYTES_SETTING, replay
 
 
 def failing_once(job):
@@ -79,3 +82,49 @@ def test_history_stays_fixed_across_a_restart(spark, tmp_path):
     restarted = loading.ImputeFromHistory(spark, tmp_path, other_history)
     repaired = replay(restarted, [raw(spark, {"description": None, "unit_price": "0"})])
     assert rows(repaired, "description", "unit_price", "flag_zero_price") == [("RED MUG", 2, 2)]
+
+
+def test_a_backlog_is_cut_into_batches_that_leave_no_scratch_behind(spark, tmp_path, monkeypatch):
+    scratch, left_over = tmp_path / "scratch", []
+    monkeypatch.setattr("tidytill.scale.scratch.shared_root", lambda _: str(scratch))
+    for number in range(1, 6):
+        line = typed(spark, {"row_id": number, "quantity": 5 if number == 1 else -number})
+        line.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+
+    class Watched(returns.ClassifyReturns):
+        def store(self, batch, label):
+            left_over.append(len(list(scratch.glob("*"))))
+            super().store(batch, label)
+            assert any(scratch.iterdir())
+
+    job = Watched(session_with(spark, {BATCH_BYTES_SETTING: "1"}), tmp_path / "job")
+    job.watch(tmp_path / "inbox").awaitTermination()
+    assert left_over == [0] * 5
+    assert column(job.result(), "sale_row") == [1] * 4
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [loading.Deduplicate, returns.ClassifyReturns, totals.ProductMaster, loading.MergeCorrections],
+)
+def test_a_batch_does_not_shuffle_unrelated_history(spark, tmp_path, monkeypatch, job_type):
+    def delivery(numbers):
+        if job_type is loading.MergeCorrections:
+            ids = ({"correction_id": n, "source_row_id": n} for n in numbers)
+            messages = (RAW_LINE | own | {"change_kind": "UPSERT"} for own in ids)
+            return frame(spark, CORRECTION_SCHEMA, messages)
+        lines = ({"row_id": n, "stock_code": f"P{n // 2}", "quantity": (-1) ** n} for n in numbers)
+        return job.transform(typed(spark, *lines))
+
+    base = [raw(spark, {})] if job_type is loading.MergeCorrections else []
+    job, write, shuffled = job_type(spark, tmp_path, *base), DataFrameWriter.parquet, []
+    job.store(delivery(range(100, 1100)), "batch-0")
+    job.store(delivery(range(1100, 2100)), "batch-1")
+
+    def count_and_write(writer, path):
+        shuffled.append(shuffled_rows(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    job.store(delivery([2, 3]), "batch-2")
+    assert 0 < sum(shuffled) < 50

@@ -14,7 +14,7 @@ from tidytill.operators import reports
 from tidytill.operators.returns import label_transactions
 from tidytill.plans.restating import refresh_net_sales
 from tidytill.schemas import CORRECTION_SCHEMA
-from tidytill.sources import snapshots
+from tidytill.sources import snapshots, tables
 from tidytill.sources.clustered import ClusteredLines
 from tidytill.sources.corrected import CorrectedLines
 from tidytill.sources.inputs import scan_raw
@@ -59,6 +59,25 @@ def test_empty_table_keeps_its_schema_and_refuses_other_columns(spark, table):
         table.append(lines.drop("country"))
 
 
+def test_appended_rows_may_add_columns_only_on_request(spark, table):
+    table.replace(spark.range(1))
+    wider = spark.range(1, 2).select(F.lit("a").alias("note"), "id")
+    with pytest.raises(ValueError, match="cannot append"):
+        table.append(wider)
+    table.append(wider, add_columns=True)
+    assert rows(table.read()) == [(0, None), (1, "a")]
+
+
+def test_packing_keeps_all_rows_and_labels_in_few_writes(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_PACK", 3)
+    for number in (*range(14), 2):
+        table.pack()
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        assert len(table.paths()) <= 6
+    assert column(spark.read.parquet(*table.paths()), "id") == list(range(14))
+    assert set(table.superseded()).isdisjoint(table.paths()) and len(table.superseded()) >= 12
+
+
 def test_keyed_table_follows_many_merges(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, ["key"]), {}
     for turn in range(11):
@@ -109,6 +128,8 @@ def test_corrections_give_the_same_table_in_any_order(spark, tmp_path):
         found = rows(lines, "source_row_id", "quantity", "correction_id")
         assert found == [(2, "3", 3), (3, "5", None), (9, "8", 8)]
         assert column(stored.ignored.read(), "correction_id") == [7]
+        stored.settle()
+        assert rows(stored.read()) == rows(lines) and "Join" not in physical_plan(stored.read())
 
 
 def test_refresh_applies_only_the_differences_and_only_once(spark, tmp_path):

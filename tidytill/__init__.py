@@ -1,8 +1,10 @@
 """Audited cleaning and reporting of retail invoice lines on Apache Spark."""
 
 from tidytill.plans.cleaning import Cleaning
+from tidytill.plans.editing import publish_edits, setting
+from tidytill.plans.increments import clean_new_load, current_clean_lines
 from tidytill.plans.options import CORRECTED, STANDARD, CleaningOptions
-from tidytill.plans.publishing import publish_cleaning, run_cleaning
+from tidytill.plans.publishing import open_views, publish_cleaning, run_cleaning
 from tidytill.session import build_session
 from tidytill.sources.runs import RunStore
 from tidytill.sources.tables import Table
@@ -15,6 +17,11 @@ __all__ = [
     "RunStore",
     "Table",
     "build_session",
+    "clean_new_load",
+    "current_clean_lines",
+    "open_views",
     "publish_cleaning",
+    "publish_edits",
     "run_cleaning",
+    "setting",
 ]

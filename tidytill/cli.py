@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tidytill.operators import audit
 from tidytill.operators.quality import row_reconciliation
-from tidytill.operators.reports import register_views
-from tidytill.plans.changes import store_changes, store_deletion
+from tidytill.plans.changes import AuditedStep
+from tidytill.plans.editing import publish_edits
+from tidytill.plans.increments import CHANGES, clean_new_load
 from tidytill.plans.options import CORRECTIONS, CleaningOptions
-from tidytill.plans.publishing import run_cleaning
+from tidytill.plans.publishing import open_views, run_cleaning
 from tidytill.queries.catalog import all_queries
 from tidytill.session import build_session
 from tidytill.sources import exports, snapshots
 from tidytill.sources.inputs import FILE_FORMATS, as_source, scan_raw
-from tidytill.sources.runs import CLEAN, QUALITY_REPORT, RunStore
+from tidytill.sources.runs import CHANGE_LOG, CLEAN, QUALITY_REPORT, RunStore
 from tidytill.sources.tables import Table
 from tidytill.streaming import loading, returns, totals
 
@@ -61,10 +63,8 @@ def _clean(args: Namespace) -> None:
 def _sql(args: Namespace) -> None:
     """query the views, tables and logs of the current run"""
     spark = build_session()
-    store = RunStore(spark, args.output)
-    run = store.current()
-    register_views(run.read(CLEAN))
-    for name in (CLEAN, "product_master", "deleted_log", "change_log", "quarantine"):
+    store, run = RunStore(spark, args.output), open_views(spark, args.output)
+    for name in (CLEAN, "product_master", "deleted_log", CHANGE_LOG, "quarantine"):
         run.read(name).createOrReplaceTempView(name)
     store.quality_report().createOrReplaceTempView(QUALITY_REPORT)
     _deliver(spark.sql(args.statement), args)
@@ -90,28 +90,50 @@ def _restore(args: Namespace) -> None:
     differences.groupBy("restore_kind").count().show()
 
 
-def _editable(table: Table) -> DataFrame:
-    """The table's rows as ``line``, while subqueries can read all of them as ``lines``."""
-    table.read().createOrReplaceTempView("lines")
-    return table.spark.table("lines").alias("line")
+def _editable(lines: DataFrame) -> DataFrame:
+    """The rows as ``line``, while subqueries can read all of them as ``lines``."""
+    lines.createOrReplaceTempView("lines")
+    return lines.sparkSession.table("lines").alias("line")
+
+
+def _as_asked(args: Namespace, lines: DataFrame) -> audit.Update:
+    value, condition = F.expr(args.value), F.expr(args.where)
+    return audit.audited_update(_editable(lines), args.column, value, condition)
+
+
+def _hand_step(name: str, args: Namespace, *request: str) -> AuditedStep:
+    """Repeating a command finishes it if it was interrupted, and is a new step otherwise."""
+    table = _table(args.table)
+    call = repr((args.table, table.version(), *request))
+    return AuditedStep(name, table, _table(args.log), request=call)
 
 
 def _update(args: Namespace) -> None:
     """set a column to an SQL expression where a condition holds, and log the lines"""
-    table, value = _table(args.table), F.expr(args.value)
-    update = audit.audited_update(_editable(table), args.column, value, F.expr(args.where))
-    entries = store_changes(update.lines(), update.changes(), table, _table(args.log))
-    print(f"{entries.count()} lines updated")
+    step = _hand_step("audited_update", args, args.column, args.value, args.where)
+    print(f"{step.update(_as_asked(args, step.lines)).count()} lines updated")
 
 
 def _delete(args: Namespace) -> None:
     """move the lines that meet a condition to a log"""
-    table = _table(args.table)
-    deletion = audit.audited_delete(_editable(table), F.expr(args.where))
-    entries = store_deletion(deletion, "audited_delete", table, _table(args.log))
+    step = _hand_step("audited_delete", args, args.where)
+    entries = step.delete(audit.audited_delete(_editable(step.lines), F.expr(args.where)))
     print(f"{entries.count()} lines deleted")
 
 
+def _edit(args: Namespace) -> None:
+    """update the current run's clean table, and publish that as a new run"""
+    name = args.name or repr((args.column, args.value, args.where))
+    run = publish_edits(build_session(), args.output, name, [partial(_as_asked, args)])
+    print(f"run {run.run_id} is published with {run.table(CHANGE_LOG).read().count()} lines edited")
+
+
+def _add_load(args: Namespace) -> None:
+    """bring a clean table up to date with one more load of typed lines"""
+    run = clean_new_load(scan_raw(build_session(), args.source), args.output)
+    run.read(CHANGES).groupBy("change_kind").count().show()
+
+
 def _stream(args: Namespace) -> None:
     """process the Parquet files that have arrived in a folder since the last time"""
     spark = build_session()
@@ -139,7 +161,7 @@ def _add_delivery_options(parser: ArgumentParser) -> None:
 def _add_queries(parser: ArgumentParser) -> None:
     names = parser.add_subparsers(required=True, metavar="name")
     for name, query in all_queries().items():
-        added = names.add_parser(name, help=query.summary, description=query.summary)
+        added = names.add_parser(name, help=query.summary, description=query.run.__doc__)
         added.set_defaults(query=query)
         added.add_argument("data_dir")
         for option, default in query.options.items():
@@ -147,7 +169,7 @@ def _add_queries(parser: ArgumentParser) -> None:
                 f"--{option.replace('_', '-')}",
                 type=datetime.fromisoformat if isinstance(default, datetime) else str,
                 default=default,
-                help=f"default: {default or 'a scratch folder'}",
+                help=f"default: {default}" if default else None,
             )
         _add_delivery_options(added)
 
@@ -187,6 +209,11 @@ def _parser() -> ArgumentParser:
         edit.add_argument("--where", required=True, help="an SQL condition")
         edit.add_argument("--log", required=True, help="the table to append the entries to")
 
+    edit = command(_edit, "output", "column", "value")
+    edit.add_argument("--where", required=True, help="an SQL condition")
+    edit.add_argument("--name", help="tells this edit from a retry of an equal one just before it")
+    command(_add_load, "source", "output")
+
     stream = command(_stream)
     stream.add_argument("job", choices=_STREAM_JOBS | _STREAM_JOBS_WITH_BASE)
     stream.add_argument("inbox")

@@ -19,4 +19,5 @@ def trim_to_null(text: Column | str) -> Column:
 
 def standard_text(text: Column | str) -> Column:
     """The form in which descriptions are compared: trimmed, upper case, null when blank."""
-    return F.upper(trim_to_null(text))
+    # Spark upper-cases by the JVM's locale, and a Turkish one would give "i" a dotted capital.
+    return F.upper(F.replace(trim_to_null(text), F.lit("i"), F.lit("I")))

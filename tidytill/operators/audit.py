@@ -7,13 +7,21 @@ are computed separately, so expressions must be repeatable: pass a time, not ``n
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.schemas import DELETED_LOG_SCHEMA, LINE_COLUMNS, id_column
+from tidytill.functions.parsing import wall_clock
+from tidytill.schemas import (
+    CHANGE_LOG_SCHEMA,
+    DELETED_LOG_SCHEMA,
+    LINE_COLUMNS,
+    VALUE_TYPES,
+    id_column,
+)
 
 _MATCHED = "_matched"
 _NEW_VALUE = "_new_value"
@@ -99,7 +107,8 @@ def audited_update(
 
 def audited_set(rows: DataFrame, column: str, value: Any, condition: Column) -> Update:
     """Set ``column`` to a constant, which may be ``None``, where the condition holds."""
-    return audited_update(rows, column, F.lit(value), condition)
+    constant = wall_clock(value) if isinstance(value, datetime) else F.lit(value)
+    return audited_update(rows, column, constant, condition)
 
 
 def audited_delete(rows: DataFrame, condition: Column, helpers: Sequence[str] = ()) -> Deletion:
@@ -119,6 +128,32 @@ def change_log(**steps: Update) -> DataFrame:
     return combine_logs(*(_log_entries(update.changes(), step) for step, update in steps.items()))
 
 
+def change_log_entries(
+    changes: DataFrame, step: str | None = None, change_date: datetime | None = None
+) -> DataFrame:
+    """Changes to raw or typed lines in the one schema that every stored change log has.
+
+    Typed values become text that loads again. ``step`` is for changes that do not name their own.
+    """
+    defaults = {
+        "source_row_id": F.col(id_column(changes)),
+        "step": F.lit(step),
+        "request_id": F.lit(None),
+        "change_date": wall_clock(change_date or datetime.now()),
+    }
+    absent = {name: value for name, value in defaults.items() if name not in changes.columns}
+    return changes.withColumns(absent).select(
+        *(F.col(field.name).cast(field.dataType) for field in CHANGE_LOG_SCHEMA)
+    )
+
+
+def with_typed_images(entries: DataFrame) -> DataFrame:
+    """Stored change log entries of typed lines, with their values in those types again."""
+    sides = ("old", "new")
+    images = {f"{side}_{name}": kind for name, kind in VALUE_TYPES.items() for side in sides}
+    return entries.withColumns({name: F.col(name).cast(kind) for name, kind in images.items()})
+
+
 def deleted_log_entries(lines: DataFrame, step: str) -> DataFrame:
     """Raw or typed lines in the deleted log's schema. Typed values become text that loads again."""
     return _log_entries(lines, step).select(

@@ -15,16 +15,17 @@ def fill_unknown_customer(lines: DataFrame) -> Update:
     return audited_set(lines, "customer_id", UNKNOWN, is_blank("customer_id"))
 
 
-def with_invoice_customer(lines: DataFrame) -> DataFrame:
+def with_invoice_customer(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Offer each line without a customer, as ``invoice_customer``, the greatest on its invoice.
 
     Customers are compared as text. The placeholder is never offered, as it would sort above every
-    real account.
+    real account. ``among`` are the lines that may offer their customer, by default all.
     """
     missing = is_blank("customer_id")
     # Few invoices have both named and missing customers, which keeps the lookup small.
     donors = (
-        lines.groupBy("invoice_no")
+        (lines if among is None else among)
+        .groupBy("invoice_no")
         .agg(
             F.max(F.when(names_customer(), F.col("customer_id"))).alias("invoice_customer"),
             F.bool_or(missing).alias("needed"),
@@ -49,6 +50,13 @@ def fill_customer_from_invoice(lines: DataFrame) -> Update:
     return accept_invoice_customer(with_invoice_customer(lines))
 
 
+def fill_missing_customers(lines: DataFrame) -> Update:
+    """Give each line without a customer the greatest one on its invoice, or else ``UNKNOWN``."""
+    customer = F.coalesce("invoice_customer", F.lit(UNKNOWN))
+    offered, missing = with_invoice_customer(lines), is_blank("customer_id")
+    return audited_update(offered, "customer_id", customer, missing, helpers=["invoice_customer"])
+
+
 def fill_country_from_customer(lines: DataFrame) -> Update:
     """Set a named customer's missing country to the greatest on their other lines, or to null."""
     donors = (

@@ -21,7 +21,11 @@ def drop_orphan_extremes(lines: DataFrame, limit: int = EXTREME_QUANTITY) -> Del
     compared as stored, and a null or unreadable value equals nothing.
     """
     quantity = value_of(lines, "quantity")
-    outsized = (magnitude(quantity) > limit).eqNullSafe(True)
+    outsized = magnitude(quantity) > limit
+    if dict(lines.dtypes)["quantity"] == "string":
+        # Nearly all quantities are too short to be extreme, and need not be parsed to see that.
+        outsized = (F.octet_length("quantity") >= len(str(limit))) & outsized
+    outsized = outsized.eqNullSafe(True)
     values = {
         "_units": magnitude(quantity),
         "_time": value_of(lines, "invoice_date"),

@@ -11,6 +11,8 @@ from tidytill.scale.sizes import packed
 from tidytill.scale.skew import attach, prefilter
 from tidytill.schemas import TEXT_WIDTHS, VALUE_TYPES, id_column
 
+_PAIR = ("_invoice", "_product")
+
 
 def assign_row_id(lines: DataFrame, key: str | None = None) -> DataFrame:
     """Give each line a unique ``source_row_id``: the caller's own key, or a generated number.
@@ -36,21 +38,35 @@ def _parses(lines: DataFrame, reject_blanks: bool) -> Column:
     return quantity.isNotNull() & time.isNotNull() & price.isNotNull()
 
 
-def parse_typed(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
-    """The lines whose quantity, time and price are all readable, trimmed and typed.
+def parse_all(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
+    """Every line trimmed and typed, with null for each unreadable quantity, time or price.
 
     ``source_row_id`` becomes their ``row_id``. With ``reject_blanks`` a blank quantity or time is
     unreadable instead of taking its default.
     """
     values = F.struct(*(value_of(lines, name, reject_blanks).alias(name) for name in VALUE_TYPES))
-    typed = (
-        lines.withColumn("_values", evaluated_once(values))
-        .withColumns({name: F.col("_values")[name] for name in VALUE_TYPES})
-        .dropna(subset=list(VALUE_TYPES))
+    typed = lines.withColumn("_values", evaluated_once(values)).withColumns(
+        {name: F.col("_values")[name] for name in VALUE_TYPES}
     )
     return normalize_text(typed.drop("_values")).withColumnRenamed("source_row_id", "row_id")
 
 
+def is_loaded() -> Column:
+    """Whether a line of :func:`parse_all` has all three of its values."""
+    quantity, time, price = map(F.col, VALUE_TYPES)
+    return quantity.isNotNull() & time.isNotNull() & price.isNotNull()
+
+
+def has_pair() -> Column:
+    """Whether a line names both its invoice and its product."""
+    return F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
+
+
+def parse_typed(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
+    """The lines of :func:`parse_all` whose quantity, time and price are all readable."""
+    return parse_all(lines, reject_blanks).filter(is_loaded())
+
+
 def unparsable_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     """Exactly the lines that :func:`parse_typed` leaves out, with their text intact."""
     return lines.filter(~_parses(lines, reject_blanks))
@@ -72,23 +88,32 @@ def quarantine_rows(lines: DataFrame, reject_blanks: bool = False) -> DataFrame:
     pair, and a sound line with a null in its pair is listed although it loads. For an exact
     complement of the working table use :func:`unparsable_rows`.
     """
-    pair = {"_invoice": F.trim("invoice_no"), "_product": F.trim("stock_code")}
-    has_pair = F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
-    suspects = lines.filter(~(has_pair & _parses(lines, reject_blanks)))
-    suspects = materialize(packed(suspects), "suspects").withColumns(pair)
+    suspects = lines.filter(~(has_pair() & _parses(lines, reject_blanks)))
+    suspects = materialize(packed(suspects), "suspects").withColumns(_trimmed_pair())
 
     # A pair has a line that loads exactly if it has more lines than suspects.
-    all_pairs = lines.withColumns(pair).select(id_column(lines), *pair)
+    all_pairs = lines.withColumns(_trimmed_pair()).select(id_column(lines), *_PAIR)
     cleared = (
-        prefilter(all_pairs, suspects, list(pair))
-        .select(*pair, F.lit(1).alias("_sound"))
-        .unionByName(suspects.select(*pair, F.lit(-1).alias("_sound")))
-        .groupBy(*pair)
+        prefilter(all_pairs, suspects, _PAIR)
+        .select(*_PAIR, F.lit(1).alias("_sound"))
+        .unionByName(suspects.select(*_PAIR, F.lit(-1).alias("_sound")))
+        .groupBy(*_PAIR)
         .agg(F.sum("_sound").alias("_sound"))
         .filter(F.col("_sound") > 0)
     )
-    unmatched = attach(suspects, cleared, list(pair)).filter(F.col("_sound").isNull())
-    return unmatched.select(lines.columns)
+    return attach(suspects, cleared, _PAIR).filter(F.col("_sound").isNull()).select(lines.columns)
+
+
+def without_loaded_pair(suspects: DataFrame, loaded: DataFrame) -> DataFrame:
+    """:func:`quarantine_rows` for a caller that has told suspect from loaded lines already."""
+    paired = suspects.withColumns(_trimmed_pair())
+    sound = loaded.select("row_id", "invoice_no", "stock_code").toDF("row_id", *_PAIR)
+    cleared = prefilter(sound, paired, _PAIR).select(*_PAIR, F.lit(1).alias("_sound")).distinct()
+    return attach(paired, cleared, _PAIR).filter(F.col("_sound").isNull()).select(suspects.columns)
+
+
+def _trimmed_pair() -> dict[str, Column]:
+    return dict(zip(_PAIR, (F.trim("invoice_no"), F.trim("stock_code"))))
 
 
 def schema_violations(lines: DataFrame) -> DataFrame:

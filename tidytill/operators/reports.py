@@ -72,8 +72,8 @@ def stock_adjustments(clean: DataFrame) -> DataFrame:
 
 
 def analysis_view(clean: DataFrame) -> DataFrame:
-    """All clean lines, flat, without the columns that only the cleaning needs."""
-    return clean.select(
+    """All clean lines, flat, with the derived columns worked out from the lines' own values."""
+    return derive_report_columns(clean).select(
         "invoice_no",
         "stock_code",
         "description",

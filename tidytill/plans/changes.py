@@ -1,37 +1,65 @@
-"""Storing an audited change together with its log."""
+"""Storing an audited change together with its log, safely under retries."""
 
-from datetime import datetime
+import hashlib
 
 from pyspark.sql import DataFrame
 
-from tidytill.operators.audit import Deletion, deleted_log_entries
+from tidytill.operators.audit import Deletion, Update, change_log_entries, deleted_log_entries
 from tidytill.scale.sizes import packed
-from tidytill.sources.tables import Table, stamped
+from tidytill.sources.tables import Table
 
 
-def store_changes(
-    lines: DataFrame,
-    entries: DataFrame,
-    table: Table,
-    change_log: Table,
-    change_date: datetime | None = None,
-) -> DataFrame:
-    """Append the entries to the log and then replace the table; return the entries as stored.
+class AuditedStep:
+    """One step on a stored table of lines, which starts as ``source`` if it does not exist yet.
 
-    In this order a failure can leave an entry without its change, but never the reverse.
+    Work the change out from :attr:`lines`. The log is written first, so a failure can leave an
+    entry without its change, but never the reverse. Both writes carry the step's label, so that
+    running an interrupted or finished step again neither repeats nor loses anything.
+
+    A step of the same ``name`` and ``request`` is the same step until something other than a step,
+    such as a load or a restore, rewrites the table.
     """
-    stored = change_log.append(stamped(entries, "change_date", change_date))
-    table.replace(lines)
-    return stored
 
+    def __init__(
+        self,
+        name: str,
+        table: Table,
+        log: Table,
+        source: DataFrame | None = None,
+        request: str = "",
+    ):
+        self.name, self._table, self._log = name, table, log
+        table_name = table.folder.path.rpartition("/")[2]
+        identity = f"{table_name} {table.version(labelled_too=False)} {request}"
+        self.label = f"{name}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+        before = table.read_before(self.label)
+        if before is None and source is None:
+            raise FileNotFoundError(f"{table.folder.path} holds no table")
+        self.lines = source if before is None else before
+
+    def log_changes(self, changes: DataFrame, fresh_log: bool = False) -> DataFrame:
+        """Add before and after images to the log, or start it anew; return them as stored."""
+        entries = change_log_entries(changes, self.name)
+        write = self._log.replace if fresh_log else self._log.append
+        return write(entries, label=self.label)
+
+    def log_deletion(self, deletion: Deletion) -> DataFrame:
+        """Add the deleted lines to the log, which may have been made without a ``step`` column."""
+        entries = packed(deleted_log_entries(deletion.deleted(), self.name))
+        return self._log.append(entries, self.label, add_columns=True)
 
-def log_deletion(deletion: Deletion, step: str, deleted_log: Table) -> DataFrame:
-    """Append the deleted lines to the log; return the entries as stored."""
-    return deleted_log.append(packed(deleted_log_entries(deletion.deleted(), step)))
+    def store(self, lines: DataFrame) -> DataFrame:
+        """Replace the table with the lines as the step leaves them, without any helper columns."""
+        return self._table.replace(lines.select(self.lines.columns), label=self.label)
 
+    def update(self, update: Update, fresh_log: bool = False) -> DataFrame:
+        """Log an update and then store it; return the entries as stored."""
+        entries = self.log_changes(update.changes(), fresh_log)
+        self.store(update.lines())
+        return entries
 
-def store_deletion(deletion: Deletion, step: str, table: Table, deleted_log: Table) -> DataFrame:
-    """Append the deleted lines to the log, then replace the table; return the entries as stored."""
-    stored = log_deletion(deletion, step, deleted_log)
-    table.replace(deletion.kept())
-    return stored
+    def delete(self, deletion: Deletion) -> DataFrame:
+        """Log a deletion and then store it; return the entries as stored."""
+        entries = self.log_deletion(deletion)
+        self.store(deletion.kept())
+        return entries

@@ -10,9 +10,10 @@ step reduces a few columns of that stored table to a lookup and joins only the l
 from collections.abc import Callable, Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidytill.functions.text import is_blank
 from tidytill.operators import (
     audit,
     customers,
@@ -22,6 +23,7 @@ from tidytill.operators import (
     loading,
     quality,
     reports,
+    returns,
 )
 from tidytill.operators.audit import Deletion
 from tidytill.plans.options import STANDARD, CleaningOptions
@@ -37,6 +39,7 @@ StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 # The columns that decide nothing about the rest of a line.
 LABELS = ("description", "country")
+_RECEIVED = "received"
 
 
 def _store_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -56,6 +59,8 @@ class Cleaning:
 
     Spark cannot prune columns across a stored stage. A caller that needs only some figures can
     name :data:`LABELS` as ``unused``, and they are then neither read, shuffled nor repaired.
+    A caller that needs all outputs can ``keep_received``: the stage then also holds the received
+    text of lines that a log will show, so that no log or report parses the source again.
     """
 
     def __init__(
@@ -64,6 +69,7 @@ class Cleaning:
         options: CleaningOptions = STANDARD,
         store_stage: StageStore = _store_in_scratch,
         unused: Collection[str] = (),
+        keep_received: bool = False,
     ):
         if needed := set(unused) - set(LABELS).difference(options.duplicate_keys):
             raise ValueError(f"cleaning cannot do without {sorted(needed)}")
@@ -72,6 +78,7 @@ class Cleaning:
         self.options = options
         self._unused = unused
         self._store_stage = store_stage
+        self._keep_received = keep_received
 
     @cached_property
     def screening(self) -> Deletion:
@@ -81,12 +88,14 @@ class Cleaning:
     @cached_property
     def screened(self) -> DataFrame:
         """The source lines that go on to be loaded."""
-        return _after(self._source_steps, self.screening.kept())
+        return self._filled(self.screening.kept())
 
     @cached_property
     def copies(self) -> Deletion:
         """The stored working table, not yet repaired; the deleted lines are the duplicates."""
-        return Deletion(self._store_stage("working", self._find_copies))
+        if self._keep_received:
+            return Deletion(self._working.filter(loading.is_loaded()).drop(_RECEIVED))
+        return Deletion(self._working)
 
     @cached_property
     def product_master(self) -> DataFrame:
@@ -95,11 +104,17 @@ class Cleaning:
             "product_master", lambda: descriptions.product_master(self.copies.flagged)
         )
 
+    @cached_property
+    def settled(self) -> Deletion:
+        """The working table with its final transaction types, which no repair changes."""
+        days, known_only = self.options.match_days, self.options.match_known_only
+        nearest = returns.nearest_sales(self._attributed(self.copies.kept()), days, known_only)
+        return Deletion(returns.settle_returns(self._attributed(self.copies.flagged), nearest))
+
     @cached_property
     def value_steps(self) -> Steps:
         """The capping and the price imputation, by name."""
-        distinct = self.copies.kept()
-        attributed = _after(self._customer_steps(distinct), distinct)
+        attributed = self._attributed(self.copies.kept())
         rules, repaired = side_by_side(
             self.source.sparkSession,
             lambda: ValueRules.measure(attributed, self.options),
@@ -129,7 +144,8 @@ class Cleaning:
     @cached_property
     def change_log(self) -> DataFrame:
         """Before and after images for customer fills and, with ``audit_all``, every repair."""
-        steps = self._source_steps | self._customer_steps(self._described)
+        received = self._received(F.lit(True)) if self._keep_received else self.screening.kept()
+        steps = self._source_steps(received) | self._customer_steps(self._described)
         if self.options.audit_all:
             steps |= self._description_steps | self.value_steps
         return audit.change_log(**steps)
@@ -137,6 +153,8 @@ class Cleaning:
     @cached_property
     def unparsable(self) -> DataFrame:
         """The screened lines that do not load."""
+        if self._keep_received:
+            return self._filled(self._received(~loading.is_loaded()))
         return loading.unparsable_rows(self.screened, self.options.reject_blanks)
 
     @cached_property
@@ -144,19 +162,45 @@ class Cleaning:
         """The source lines that are set aside for someone to look at."""
         if self.options.quarantine_by_row:
             return self.unparsable
+        if self._keep_received:
+            suspects = self._filled(self._received(~(loading.is_loaded() & loading.has_pair())))
+            return loading.without_loaded_pair(suspects, self.copies.flagged)
         return loading.quarantine_rows(self.screened, self.options.reject_blanks)
 
     def quality_report(self, clean: DataFrame | None = None) -> DataFrame:
         """The run's two report rows. Pass a stored ``clean`` table to spare computing it again."""
-        baseline = self.source if self.options.baseline_from_input else self.screened
         after = quality.quality_after(self.clean if clean is None else clean)
-        return quality.quality_before(baseline).unionByName(after)
+        return quality.quality_before(self._baseline()).unionByName(after)
+
+    def _baseline(self) -> DataFrame:
+        from_input = self.options.baseline_from_input
+        if not self._keep_received:
+            return self.source if from_input else self.screened
+        received = F.col(_RECEIVED)
+        customer = F.when(received.isNull(), F.col("customer_id")).otherwise(received.customer_id)
+        kept = self._working.select(customer.alias("customer_id"), "quantity", "unit_price")
+        if not from_input:
+            return self._filled(kept)
+        return kept.union(loading.parse_all(self.screening.deleted()).select(kept.columns))
 
     @cached_property
-    def _source_steps(self) -> Steps:
+    def _working(self) -> DataFrame:
+        return self._store_stage("working", self._find_copies)
+
+    def _received(self, condition: Column) -> DataFrame:
+        logged = self._working.filter(F.col(_RECEIVED).isNotNull() & condition)
+        return logged.select(F.col("row_id").alias("source_row_id"), f"{_RECEIVED}.*")
+
+    def _source_steps(self, lines: DataFrame) -> Steps:
         if self.options.recover_customers:
             return {}
-        return {"fill_unknown_customer": customers.fill_unknown_customer(self.screening.kept())}
+        return {"fill_unknown_customer": customers.fill_unknown_customer(lines)}
+
+    def _filled(self, lines: DataFrame) -> DataFrame:
+        return _after(self._source_steps(lines), lines)
+
+    def _attributed(self, lines: DataFrame) -> DataFrame:
+        return _after(self._customer_steps(lines), lines)
 
     @cached_property
     def _description_steps(self) -> Steps:
@@ -183,7 +227,7 @@ class Cleaning:
 
     @cached_property
     def _repaired(self) -> Deletion:
-        return Deletion(_after(self._customer_steps(self._described), self._described))
+        return Deletion(self._attributed(self._described))
 
     def _find_copies(self) -> DataFrame:
         """Compare lines by the customer that they will end up with, but store them as loaded.
@@ -198,15 +242,21 @@ class Cleaning:
         keys = self.options.duplicate_keys
         if self.options.recover_customers:
             eventual = F.coalesce("customer_id", "invoice_customer", F.lit(UNKNOWN))
-            lines = customers.with_invoice_customer(lines).withColumn("_customer", eventual)
+            offered = customers.with_invoice_customer(lines, lines.filter(loading.is_loaded()))
+            lines = offered.withColumn("_customer", eventual)
             keys = ["_customer" if key == "customer_id" else key for key in keys]
         sets = duplicates.deduplicate(lines, keys, floods)
         return laid_out_for_repair(sets, self.options).drop("_customer", "removed_copies")
 
     def _parse(self) -> DataFrame:
-        return loading.parse_typed(spread(self.screened), self.options.reject_blanks)
+        if not self._keep_received:
+            return loading.parse_typed(spread(self.screened), self.options.reject_blanks)
+        lines = spread(self.screening.kept()).withColumn(_RECEIVED, F.struct(*LINE_COLUMNS))
+        parsed = loading.parse_all(self._filled(lines), self.options.reject_blanks)
+        is_sound = loading.is_loaded() & loading.has_pair() & ~is_blank(f"{_RECEIVED}.customer_id")
+        return parsed.withColumn(_RECEIVED, F.when(~is_sound, F.col(_RECEIVED)))
 
     def _find_floods(self) -> HotKeys:
         """Look for huge sets of copies. Sampling the source spares parsing all of it for that."""
         unrepaired_keys = [key for key in self.options.duplicate_keys if key != "customer_id"]
-        return HotKeys.in_sample(loading.parse_typed(sample_of(self.source)), unrepaired_keys)
+        return HotKeys.in_sample(loading.parse_all(sample_of(self.source)), unrepaired_keys)

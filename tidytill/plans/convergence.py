@@ -8,7 +8,7 @@ from tidytill.operators.audit import Deletion
 from tidytill.operators.duplicates import deduplicate
 from tidytill.plans.options import STANDARD, CleaningOptions
 from tidytill.plans.values import ValueRules, laid_out_for_repair
-from tidytill.scale.scratch import LatestPass
+from tidytill.scale.scratch import ScratchScope, materialize
 
 
 def clean_until_stable(
@@ -20,11 +20,14 @@ def clean_until_stable(
     final one that changed nothing. The loop always ends: a pass can only remove lines, shrink
     quantities and replace zero prices.
     """
-    latest = LatestPass("deduplicated")
+    previous = ScratchScope()
     for passes in count(1):
-        sets = laid_out_for_repair(deduplicate(lines, options.duplicate_keys), options)
-        copies = Deletion(latest.store(sets.drop("copy_of", "removed_copies")))
-        steps = ValueRules.measure(copies.kept(), options).apply(copies.kept())
+        with ScratchScope().collecting() as current:
+            sets = laid_out_for_repair(deduplicate(lines, options.duplicate_keys), options)
+            copies = Deletion(materialize(sets.drop("copy_of", "removed_copies"), "deduplicated"))
+            previous.release()
+            steps = ValueRules.measure(copies.kept(), options).apply(copies.kept())
+        previous = current
         lines = steps["impute_zero_price"].lines().drop("flag_zero_price")
         if all(step.changes([step.column]).isEmpty() for step in steps.values()):
             # With no value changed, one more pass would see these very lines and find nothing.

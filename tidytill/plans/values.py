@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.lines import is_type
 from tidytill.operators import capping, prices, returns
 from tidytill.operators.audit import Deletion, Update
+from tidytill.operators.loading import is_loaded
 from tidytill.plans.options import CleaningOptions
 from tidytill.scale.concurrency import side_by_side
 from tidytill.scale.scratch import materialize
@@ -24,7 +25,8 @@ def laid_out_for_repair(copies: Deletion, options: CleaningOptions) -> DataFrame
     page statistics let it skip all the others unread.
     """
     labelled = returns.label_transactions(copies.flagged, options.credit_prefix)
-    defect = F.when(F.col("deleted"), 1).when(is_type(RETURN), 2).when(F.col("unit_price") <= 0, 3)
+    defect = F.when(~is_loaded(), 0).when(F.col("deleted"), 1).when(is_type(RETURN), 2)
+    defect = defect.when(F.col("unit_price") <= 0, 3)
     if "description" in labelled.columns:
         defect = defect.when(F.col("description").isNull(), 4)
     return labelled.sortWithinPartitions(defect.otherwise(5))

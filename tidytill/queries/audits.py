@@ -7,32 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytill.operators import audit, customers, edits, requests
-from tidytill.plans.changes import store_changes, store_deletion
 from tidytill.queries import sql_parts as sql
-from tidytill.queries.outputs import output_tables
+from tidytill.queries.outputs import audited_step, output_folder, output_tables
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN
-from tidytill.sources.inputs import raw_lines, read_input, typed_lines
+from tidytill.sources.inputs import read_input, typed_lines
+from tidytill.sources.tables import content_digest
 
 _log = logging.getLogger(__name__)
 
 
 def audited_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the queued update requests on the raw table, and return the entries that they log."""
-    table = output_tables(spark, output)
-    queue = read_input(spark, data_dir, "update_requests")
-    rejections = table("rejected_requests")
+    output, queue = output_folder(spark, output), read_input(spark, data_dir, "update_requests")
+    rejections = output_tables(spark, output)("rejected_requests")
     if rejected := rejections.replace(requests.rejected_requests(queue)).count():
         _log.warning("%d update request(s) rejected, see %s", rejected, rejections.folder.path)
-    lines, entries = requests.apply_requests(raw_lines(spark, data_dir), queue)
-    return store_changes(lines, entries, table("raw"), table("change_log")).drop("change_date")
+    step = audited_step("audited_set", spark, data_dir, output, request=content_digest(queue))
+    lines, changes = requests.apply_requests(step.lines, queue)
+    entries = step.log_changes(changes)
+    step.store(lines)
+    return entries.select(changes.columns)
 
 
 def audited_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill missing countries from the customer's other lines, and return the logged entries."""
-    table = output_tables(spark, output)
-    update = customers.fill_country_from_customer(typed_lines(spark, data_dir))
-    logged = store_changes(update.lines(), update.changes(), table("working"), table("change_log"))
-    return logged.drop("change_date")
+    step = audited_step("audited_update", spark, data_dir, output)
+    entries = step.update(customers.fill_country_from_customer(step.lines))
+    typed = audit.with_typed_images(entries).withColumnRenamed("source_row_id", "row_id")
+    return typed.drop("step", "request_id", "change_date")
 
 
 AUDITED_UPDATE_SQL = f"""
@@ -46,12 +48,10 @@ AUDITED_UPDATE_SQL = f"""
 
 def audited_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete and log negative prices and known customers' empty lines; list all with a flag."""
-    table = output_tables(spark, output)
+    step = audited_step("audited_delete", spark, data_dir, output)
     empty_line = (F.col("quantity") == 0) & (F.col("customer_id") != UNKNOWN)
-    deletion = audit.audited_delete(
-        typed_lines(spark, data_dir), (F.col("unit_price") < 0) | empty_line
-    )
-    store_deletion(deletion, "audited_delete", table("working"), table("deleted_log"))
+    deletion = audit.audited_delete(step.lines, (F.col("unit_price") < 0) | empty_line)
+    step.delete(deletion)
     return deletion.flagged.drop("load_date")
 
 

@@ -18,9 +18,22 @@ from tidytill.queries import (
     steps,
     storage,
     streams,
+    upkeep,
 )
 
-_MODULES = (runs, sales, profiles, steps, products, matching, audits, storage, streams, predictions)
+_MODULES = (
+    runs,
+    sales,
+    profiles,
+    steps,
+    products,
+    matching,
+    audits,
+    storage,
+    upkeep,
+    streams,
+    predictions,
+)
 
 
 class Query(NamedTuple):

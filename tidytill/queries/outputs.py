@@ -4,9 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from tidytill.plans.changes import AuditedStep
 from tidytill.scale.scratch import scratch_folder
+from tidytill.sources.inputs import raw_lines, typed_lines
 from tidytill.sources.tables import Table
 
+_SOURCES = {"raw": raw_lines, "working": typed_lines}
+# The table that each audited step changes, and the log that it writes.
+_AUDITED_STEPS = {
+    "drop_orphan_extremes": ("raw", "deleted_log"),
+    "fill_unknown_customer": ("raw", "change_log"),
+    "audited_set": ("raw", "change_log"),
+    "audited_update": ("working", "change_log"),
+    "fill_customer_from_invoice": ("working", "change_log"),
+    "deduplicate": ("working", "deleted_log"),
+    "audited_delete": ("working", "deleted_log"),
+}
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given folder, or else a fresh one in the shared scratch space."""
@@ -17,3 +31,11 @@ def output_tables(spark: SparkSession, output: str | None) -> Callable[[str], Ta
     """A function from a name to the table of that name in the :func:`output_folder`."""
     folder = output_folder(spark, output)
     return lambda name: Table(spark, f"{folder}/{name}")
+
+
+def audited_step(
+    name: str, spark: SparkSession, data_dir: str, output: str | None, request: str = ""
+) -> AuditedStep:
+    """A step on what earlier steps left in the output folder, or else on the input table."""
+    table, (lines, log) = output_tables(spark, output), _AUDITED_STEPS[name]
+    return AuditedStep(name, table(lines), table(log), _SOURCES[lines](spark, data_dir), request)

@@ -7,6 +7,7 @@ from tidytill.operators import customers, extremes, loading, profiling, quality
 from tidytill.queries import sql_parts as sql
 from tidytill.schemas import TEXT_WIDTHS
 from tidytill.sources.inputs import raw_lines, read_input, typed_lines
+from tidytill.sources.runs import RunStore
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +190,13 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.review_sample(raw_lines(spark, data_dir))
 
 
-def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect rates before and after cleaning, from month to month."""
+def quality_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Defect rates before and after cleaning, from month to month.
+
+    They come from the lasting report of the runs in ``output``, or else from the given history.
+    """
+    if output:
+        return quality.quality_trend(RunStore(spark, output).quality_report())
     return quality.quality_trend(read_input(spark, data_dir, "quality_history"))
 
 

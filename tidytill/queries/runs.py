@@ -1,6 +1,5 @@
 """Whole cleaning runs, their logs, and checks on what a run did."""
 
-from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
 from functools import reduce
@@ -8,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytill.operators import quality
+from tidytill.operators import audit, quality
 from tidytill.plans import convergence, tracing
 from tidytill.plans.cleaning import LABELS, Cleaning
+from tidytill.plans.drills import PlannedStop, stop_after
 from tidytill.plans.options import CORRECTED, STANDARD, CleaningOptions
 from tidytill.plans.publishing import run_cleaning
 from tidytill.queries import sql_parts as sql
@@ -64,25 +64,13 @@ def clean_typed_input(spark: SparkSession, data_dir: str, output: str | None = N
 CLEAN_TYPED_INPUT_SQL = f"{sql.cleaning(sql.TYPED_VALUES)} SELECT * FROM clean"
 
 
-class _PlannedStop(Exception):
-    """Ends a run midway during a recovery drill."""
-
-
-def _stop_after(table: str) -> Callable[[str], None]:
-    def on_stored(name: str) -> None:
-        if name == table:
-            raise _PlannedStop(name)
-
-    return on_stored
-
-
 def publish_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drill: complete one run, let the next fail midway, and count the outputs that readers see."""
     output = output_folder(spark, output)
     run_cleaning(spark, table_path(data_dir, "raw_invoice_lines"), output)
-    with suppress(_PlannedStop):
+    with suppress(PlannedStop):
         typed = table_path(data_dir, "typed_invoice_lines")
-        run_cleaning(spark, typed, output, on_stored=_stop_after(CLEAN))
+        run_cleaning(spark, typed, output, on_stored=stop_after(CLEAN))
 
     current = RunStore(spark, output).current()
     counts = (
@@ -114,8 +102,8 @@ PUBLISH_RUN_SQL = f"""{sql.CLEANING}
 def resume_stopped_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drill: stop a run once duplicates are logged, start it again, and list what it stored."""
     source, output = table_path(data_dir, "raw_invoice_lines"), output_folder(spark, output)
-    with suppress(_PlannedStop):
-        run_cleaning(spark, source, output, on_stored=_stop_after("deleted_log"))
+    with suppress(PlannedStop):
+        run_cleaning(spark, source, output, on_stored=stop_after("deleted_log"))
     run = run_cleaning(spark, source, output)
 
     listing = run.read(CLEAN).select(
@@ -138,12 +126,7 @@ def quality_before(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_before(raw_lines(spark, data_dir))
 
 
-_BEFORE_COUNTS = """
-    SELECT 'BeforeCleaning' AS phase, count(*) AS total_rows,
-        count(*) - count(customer_id) AS null_customer,
-        count(*) FILTER (p = 0) AS zero_price, count(*) FILTER (q < 0) AS negative_qty"""
-
-QUALITY_BEFORE_SQL = f"{_BEFORE_COUNTS} FROM ({sql.RAW_VALUES})"
+QUALITY_BEFORE_SQL = f"{sql.BEFORE_COUNTS} FROM ({sql.RAW_VALUES})"
 
 
 def quality_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,14 +134,7 @@ def quality_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_after(_figures_only(spark, data_dir).clean)
 
 
-_AFTER_COUNTS = """
-    SELECT 'AfterCleaning' AS phase, count(*) AS total_rows,
-        count(*) FILTER (customer_type = 'UNKNOWN') AS null_customer,
-        count(*) FILTER (unit_price = 0) AS zero_price,
-        count(*) FILTER (quantity < 0) AS negative_qty
-    FROM clean"""
-
-QUALITY_AFTER_SQL = f"{sql.CLEANING} {_AFTER_COUNTS}"
+QUALITY_AFTER_SQL = f"{sql.CLEANING} {sql.AFTER_COUNTS}"
 
 
 def quality_report(
@@ -168,17 +144,17 @@ def quality_report(
     run_time: datetime = datetime(2025, 2, 1, 3),
 ) -> DataFrame:
     """Append a run's before and after counts to the report, which starts from earlier history."""
-    report = output_tables(spark, output)(QUALITY_REPORT)
-    report.ensure(lambda: read_input(spark, data_dir, "quality_history"))
-    counts = _figures_only(spark, data_dir).quality_report()
-    report.append(stamped(counts, "report_date", run_time), label=f"run-{run_time:%Y%m%d%H%M%S%f}")
-    return report.read()
+    store = RunStore(spark, output_folder(spark, output))
+    store.report.ensure(lambda: read_input(spark, data_dir, "quality_history"))
+    counts = stamped(_figures_only(spark, data_dir).quality_report(), "report_date", run_time)
+    store.report.append(counts, label=f"run-{run_time:%Y%m%d%H%M%S%f}")
+    return store.quality_report()
 
 
 QUALITY_REPORT_SQL = f"""{sql.CLEANING}
     SELECT * FROM quality_history
     UNION ALL SELECT TIMESTAMP '2025-02-01 03:00:00', *
-    FROM ({_BEFORE_COUNTS} FROM screened UNION ALL {_AFTER_COUNTS})"""
+    FROM ({sql.REPORT_ROWS})"""
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +191,8 @@ def full_change_log(spark: SparkSession, data_dir: str, output: str | None = Non
     """Recreate the change log of the corrected run, which records every repaired value."""
     entries = Cleaning(raw_lines(spark, data_dir), CORRECTED).change_log
     log = output_tables(spark, output)("change_log")
-    return log.replace(stamped(entries, "change_date")).drop("change_date")
+    stored = log.replace(audit.change_log_entries(entries))
+    return audit.with_typed_images(stored).drop("request_id", "change_date")
 
 
 FULL_CHANGE_LOG_SQL = f"""{sql.CORRECTED_CLEANING}

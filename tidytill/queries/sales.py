@@ -4,9 +4,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.operators import reports, returns
+from tidytill.operators import baskets, reports, returns
+from tidytill.operators.loading import parse_typed
 from tidytill.plans.cleaning import LABELS, Cleaning
 from tidytill.queries import sql_parts as sql
+from tidytill.scale.sizes import spread
 from tidytill.sources.inputs import raw_lines
 
 
@@ -80,7 +82,7 @@ TOP_RETURNS_SQL = f"""
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of sales, returns and stock adjustments that a run produces."""
-    return returns.type_counts(_clean_lines(spark, data_dir, unused=LABELS))
+    return returns.type_counts(Cleaning(raw_lines(spark, data_dir), unused=LABELS).settled.kept())
 
 
 TYPE_COUNTS_SQL = f"""{sql.CLEANING}
@@ -133,3 +135,26 @@ CUSTOMER_VALUE_SQL = f"""{sql.CLEANING}
             sum(line_amount) FILTER (transaction_type <> 'STOCK_ADJUSTMENT') AS net_revenue
         FROM clean WHERE customer_type = 'KNOWN' GROUP BY customer_id
     ) WHERE last_sale_day IS NOT NULL"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share at least three invoices, with support, confidence and lift."""
+    # A line's invoice, product and being a sale are settled once it is parsed: no later step
+    # removes a positive sale, except for a duplicate of one that stays.
+    sales = returns.label_transactions(parse_typed(spread(raw_lines(spark, data_dir))))
+    return baskets.products_bought_together(sales)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""{sql.CLEANING},
+    items AS (
+        SELECT *, count(*) OVER (PARTITION BY stock_code) AS holding,
+            count(DISTINCT invoice_no) OVER () AS total
+        FROM (
+            SELECT DISTINCT invoice_no, stock_code FROM clean
+            WHERE transaction_type = 'SALE' AND quantity > 0
+              AND NOT {sql.blank("invoice_no")} AND NOT {sql.blank("stock_code")}))
+    SELECT a.stock_code, b.stock_code AS other_code, count(*) AS baskets,
+        baskets / a.total AS support, baskets / a.holding AS confidence,
+        baskets * a.total / (a.holding * b.holding) AS lift
+    FROM items a JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code
+    GROUP BY a.stock_code, b.stock_code, a.holding, b.holding, a.total HAVING baskets >= 3"""

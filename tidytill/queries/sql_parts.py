@@ -220,3 +220,17 @@ NET_SALES = """
     SELECT stock_code, description, invoice_day,
         sum(line_amount) AS net_revenue, sum(quantity)::BIGINT AS net_quantity
     FROM clean WHERE transaction_type <> 'STOCK_ADJUSTMENT' GROUP BY ALL"""
+
+BEFORE_COUNTS = """
+    SELECT 'BeforeCleaning' AS phase, count(*) AS total_rows,
+        count(*) - count(customer_id) AS null_customer,
+        count(*) FILTER (p = 0) AS zero_price, count(*) FILTER (q < 0) AS negative_qty"""
+
+AFTER_COUNTS = """
+    SELECT 'AfterCleaning' AS phase, count(*) AS total_rows,
+        count(*) FILTER (customer_type = 'UNKNOWN') AS null_customer,
+        count(*) FILTER (unit_price = 0) AS zero_price,
+        count(*) FILTER (quantity < 0) AS negative_qty
+    FROM clean"""
+
+REPORT_ROWS = f"{BEFORE_COUNTS} FROM screened UNION ALL {AFTER_COUNTS}"

@@ -13,10 +13,8 @@ from tidytill.operators import (
     reports,
     returns,
 )
-from tidytill.plans.changes import log_deletion, store_deletion
 from tidytill.queries import sql_parts as sql
-from tidytill.queries.outputs import output_tables
-from tidytill.scale.concurrency import side_by_side
+from tidytill.queries.outputs import audited_step, output_tables
 from tidytill.scale.scratch import materialize
 from tidytill.scale.sizes import spread
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN, WORKING_SCHEMA
@@ -28,9 +26,9 @@ def drop_orphan_extremes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Move huge unexplained negative quantities to the deleted log; list all lines with a flag."""
-    table = output_tables(spark, output)
-    deletion = extremes.drop_orphan_extremes(raw_lines(spark, data_dir))
-    store_deletion(deletion, "drop_orphan_extremes", table("raw"), table("deleted_log"))
+    step = audited_step("drop_orphan_extremes", spark, data_dir, output)
+    deletion = extremes.drop_orphan_extremes(step.lines)
+    step.delete(deletion)
     return deletion.flagged
 
 
@@ -42,14 +40,9 @@ def fill_unknown_customer(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the raw table with missing customers as UNKNOWN, and return a fresh log of that."""
-    table = output_tables(spark, output)
-    update = customers.fill_unknown_customer(raw_lines(spark, data_dir))
-    _, log = side_by_side(
-        spark,
-        lambda: table("raw").replace(update.lines()),
-        lambda: table("change_log").replace(stamped(update.changes(), "change_date")),
-    )
-    return log.drop("change_date")
+    step = audited_step("fill_unknown_customer", spark, data_dir, output)
+    entries = step.update(customers.fill_unknown_customer(step.lines), fresh_log=True)
+    return entries.drop("step", "request_id", "change_date")
 
 
 FILL_UNKNOWN_CUSTOMER_SQL = f"""
@@ -94,16 +87,16 @@ def fill_customer_from_invoice(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Recover missing customers from their invoice, mark the rest UNKNOWN, and log both."""
-    lines = typed_lines(spark, data_dir).withColumn("old_customer_id", F.col("customer_id"))
-    recovery = customers.fill_customer_from_invoice(lines)
-    fallback = customers.fill_unknown_customer(recovery.lines())
-    entries = audit.change_log(fill_customer_from_invoice=recovery, fallback_customer=fallback)
-    output_tables(spark, output)("change_log").append(stamped(entries, "change_date"))
+    step = audited_step("fill_customer_from_invoice", spark, data_dir, output)
+    update = customers.fill_missing_customers(
+        step.lines.withColumn("old_customer_id", F.col("customer_id"))
+    )
+    step.update(update)
 
     customer = F.col("customer_id")
     origin = F.when(customer == UNKNOWN, "FALLBACK").otherwise("INVOICE")
     filled_by = F.when(~customer.eqNullSafe(F.col("old_customer_id")), origin)
-    return fallback.lines().select(
+    return update.lines().select(
         "row_id", "invoice_no", "old_customer_id", "customer_id", filled_by.alias("filled_by")
     )
 
@@ -119,9 +112,10 @@ FILL_CUSTOMER_FROM_INVOICE_SQL = f"""
 
 def deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one typed line of each set of duplicates and append the others to the deleted log."""
-    sets = duplicates.deduplicate(typed_lines(spark, data_dir).drop("load_date"))
+    step = audited_step("deduplicate", spark, data_dir, output)
+    sets = duplicates.deduplicate(step.lines)
     deletion = audit.Deletion(materialize(sets.flagged, "deduplicated"))
-    log_deletion(deletion, "deduplicate", output_tables(spark, output)("deleted_log"))
+    step.delete(deletion)
     return deletion.kept().select("row_id", *LINE_COLUMNS, "removed_copies")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,6 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run the jobs at once under the caller's job group; raise a failure after all have ended."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
     return [future.result() for future in futures]

@@ -5,11 +5,17 @@ any executor, its readers skip the columns and row groups they do not need, and
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.folders import TemporaryFolder
-from tidytill.scale.sizes import is_small
+from tidytill.scale.sizes import is_small, is_stored
+
+_scope_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scope_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -20,13 +26,48 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidytill-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """A new folder in the shared one, which lasts as long as this application."""
-    return TemporaryFolder(spark, shared_root(spark), label)
+    """A new folder in the shared one, which lasts until its :class:`ScratchScope` is released.
+
+    Outside any scope it lasts as long as this application.
+    """
+    folder = TemporaryFolder(spark, shared_root(spark), label)
+    _scope_folders.get([]).append(folder)
+    return folder
+
+
+class ScratchScope:
+    """The scratch folders that one batch or pass makes, so that they can be removed after it."""
+
+    def __init__(self):
+        self._folders: list[TemporaryFolder] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator["ScratchScope"]:
+        """Take on the scratch folders that are made within the block."""
+        outer = _scope_folders.set(self._folders)
+        try:
+            yield self
+        finally:
+            _scope_folders.reset(outer)
+
+    def release(self) -> None:
+        """Remove the folders. Nothing that was stored in them can be read afterwards."""
+        while self._folders:
+            self._folders.pop().remove()
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that are made within the block when it ends, however it ends."""
+    with ScratchScope().collecting() as scope:
+        try:
+            yield
+        finally:
+            scope.release()
 
 
 def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
@@ -41,7 +82,7 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 
 def materialize_if_large(rows: DataFrame, label: str = "step") -> DataFrame:
     """Store rows that are about to be read several times, unless recomputing them is cheaper."""
-    return rows if is_small(rows) else materialize(rows, label)
+    return rows if is_small(rows) or is_stored(rows) else materialize(rows, label)
 
 
 class LatestPass:

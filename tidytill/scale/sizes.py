@@ -27,6 +27,16 @@ def is_small(rows: DataFrame) -> bool:
     return _source_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are those of stored files, with nothing joined, grouped or left out."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or not rows.inputFiles():
+        return False
+    return plan.relation().dataSchema().size() == len(rows.columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can keep busy."""
     return max(_settings(spark).numShufflePartitions(), spark.sparkContext.defaultParallelism)

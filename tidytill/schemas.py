@@ -53,6 +53,13 @@ def _schema(**types: T.DataType) -> T.StructType:
 RAW_SCHEMA = _schema(source_row_id=_ID, **_RAW_LINE)
 WORKING_SCHEMA = _schema(row_id=_ID, **_TYPED_LINE, load_date=_TIME)
 DELETED_LOG_SCHEMA = _schema(source_row_id=_ID, step=_TEXT, **_RAW_LINE)
+CHANGE_LOG_SCHEMA = _schema(
+    source_row_id=_ID,
+    step=_TEXT,
+    request_id=_ID,
+    **{f"{side}_{name}": _TEXT for name in LINE_COLUMNS for side in ("old", "new")},
+    change_date=_TIME,
+)
 EXPORT_LINES_SCHEMA = _schema(file_name=_TEXT, line_no=_ID, line_text=_TEXT)
 LOADED_EXPORT_SCHEMA = _schema(row_id=_ID, file_name=_TEXT, **_TYPED_LINE, load_date=_TIME)
 CORRECTION_SCHEMA = _schema(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytill.folders import Folder
+from tidytill.scale.skew import prefilter
 from tidytill.sources.tables import Table
 
 _DELETED = "_deleted"
@@ -42,19 +43,35 @@ class KeyedTable:
 
     def merge(
         self, changes: DataFrame, delete_where: Column | None = None, label: str | None = None
-    ) -> None:
+    ) -> DataFrame:
         """Insert or update one row per key, or delete the key where the condition holds.
 
-        A repeated ``label`` is skipped.
+        Returns the changes as stored. A repeated ``label`` is skipped.
         """
         if self.exists() and self._needs_rewrite():
             self.replace(self.read())
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._table.append(changes.withColumn(_DELETED, deleted), label)
+        return self._table.append(changes.withColumn(_DELETED, deleted), label).drop(_DELETED)
+
+    def settle(self) -> None:
+        """Lay the changes over the base for good, so that readers need no join."""
+        _, changes = self._table.read_layers(order="_merge")
+        if changes is not None and not changes.isEmpty():
+            self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
-        rows, changes = self._table.read_layers(order="_merge")
+        return self._overlay(*self._table.read_layers(order="_merge"))
+
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that agree with a wanted row in some of the table's keys, and a few others.
+
+        The rest are left out before the changes are laid over the base, so they are not regrouped.
+        """
+        layers = self._table.read_layers(order="_merge")
+        return self._overlay(*(layer and prefilter(layer, wanted, keys) for layer in layers))
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame | None) -> DataFrame:
         if changes is not None:
             newest = changes.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*rows.columns), "_merge").alias("newest")

@@ -7,11 +7,15 @@ Every write goes to a new numbered subfolder and counts once its marker is there
     clean/write=00000003.append.batch-7/  ... together with these
     clean/write=00000004.append.batch-8/  no marker yet, so ignored
 
+A table that takes an append every few minutes can pack them: ``write=00000020.pack.4`` holds the
+rows of writes 4 to 19 and supersedes them.
+
 A job that dies midway therefore leaves the table as it was, and a table can be rebuilt from its
 own rows. Each table has one writer at a time and any number of readers.
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -24,10 +28,12 @@ from pyspark.sql import types as T
 from tidytill.folders import Folder
 from tidytill.functions.parsing import wall_clock
 
+WRITES_PER_PACK = 16
+
 _WRITE = "write"
 _MARKER = "_COMMITTED"
 _LABEL = r"[\w-]+"
-_WRITE_NAME = re.compile(rf"{_WRITE}=(\d+)\.(replace|append)(?:\.({_LABEL}))?")
+_WRITE_NAME = re.compile(rf"{_WRITE}=(\d+)\.(replace|append|pack)(?:\.({_LABEL}))?")
 
 
 class _Write(NamedTuple):
@@ -36,6 +42,18 @@ class _Write(NamedTuple):
     kind: str
     label: str | None
 
+    @property
+    def first_number(self) -> int:
+        """The earliest write that this one stands for."""
+        if self.kind == "pack":
+            return int(self.label)
+        return self.number if self.kind == "append" else 0
+
+    @property
+    def tier(self) -> int:
+        """How often its rows have been packed."""
+        return round(math.log(self.number - self.first_number + 1, WRITES_PER_PACK))
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A DataFrame with the given schema and no rows."""
@@ -54,6 +72,12 @@ def stamped(rows: DataFrame, column: str, moment: datetime | None = None) -> Dat
     return rows.withColumn(column, wall_clock(moment or datetime.now()))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """Text that is the same for the same rows, in any order, and practically never otherwise."""
+    total = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    return "{} rows, {}".format(*rows.agg(F.count("*"), total).first())
+
+
 class Table:
     """A table stored in a folder."""
 
@@ -68,6 +92,7 @@ class Table:
         self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._write_options = dict(write_options or {})
+        self._known_committed: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -86,13 +111,23 @@ class Table:
         appended = self._scan(appends).withColumnRenamed(_WRITE, order) if appends else None
         return self._rows([base]), appended
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that the given rows fall into."""
-        values = rows.agg(*(F.collect_set(name) for name in self._partition_by)).first()
-        stored = self.read()
-        for name, wanted in zip(self._partition_by, values):
-            stored = stored.filter(F.col(name).isin(wanted))
-        return stored
+    def has_label(self, label: str) -> bool:
+        """Whether a write with this label has completed."""
+        return self._labelled(label) is not None
+
+    def read_before(self, label: str) -> DataFrame | None:
+        """The rows as they were before the write with this label, or as they are if there is none.
+
+        None if the table did not exist at that point.
+        """
+        labelled = self._labelled(label)
+        current = self._surviving(before=labelled.number if labelled else math.inf)
+        return self._rows(current) if current else None
+
+    def version(self, labelled_too: bool = True) -> int:
+        """The number of the latest write, or of the latest without a label; 0 if there is none."""
+        writes = (write for write in reversed(self._writes()) if labelled_too or not write.label)
+        return next((write.number for write in writes if self._is_committed(write)), 0)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Store the rows, refusing to take the place of an existing table."""
@@ -104,59 +139,93 @@ class Table:
         """Return the table, creating it first if absent. Only then are the rows worked out."""
         return self.read() if self.exists() else self.replace(initial_rows())
 
-    def replace(self, rows: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-        """Drop whatever the table held and recreate it from the rows; return what is stored."""
+    def replace(
+        self, rows: DataFrame, schema: T.StructType | None = None, label: str | None = None
+    ) -> DataFrame:
+        """Drop whatever the table held and recreate it from the rows; return what is stored.
+
+        If an earlier write had the same ``label``, nothing changes and its rows are returned.
+        """
         rows = rows if schema is None else rows.to(schema)
-        return self._rows([self._write(rows, "replace")])
+        return self._rows([self._labelled(label) or self._write(rows, "replace", label)])
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, label: str | None = None, add_columns: bool = False
+    ) -> DataFrame:
         """Add rows, creating the table if absent, and return them as stored.
 
-        If an earlier append had the same ``label``, nothing is added and its rows are returned.
+        If an earlier write had the same ``label``, nothing is added and its rows are returned.
+        With ``add_columns`` the rows may have more columns, which are null in the earlier rows.
         """
-        writes = self._writes()
-        for write in writes:
-            if label and write.label == label and self._is_committed(write):
-                return self._rows([write])
-        latest = next(filter(self._is_committed, reversed(writes)), None)
-        if latest:
-            schema = self._schema(latest)
+        if earlier := self._labelled(label):
+            return self._rows([earlier])
+        if latest := next(filter(self._is_committed, reversed(self._writes())), None):
+            fields = self._schema(latest).fields
+            if add_columns:
+                known = {field.name for field in fields}
+                fields += [field for field in rows.schema if field.name not in known]
+            schema = T.StructType(fields)
             if set(rows.columns) != set(schema.names):
                 raise ValueError(f"cannot append {rows.columns} to a table of {schema.names}")
             rows = rows.to(schema)
         return self._rows([self._write(rows, "append", label)])
 
+    def pack(self, order: Sequence[str] = ()) -> None:
+        """Join the latest writes into one once :data:`WRITES_PER_PACK` are of the same tier.
+
+        Called with each append, this keeps the number of current writes, and the number of times
+        that a row is rewritten, to the logarithm of the number of appends.
+        """
+        while True:
+            latest = [own for own in self._surviving() if own.kind != "replace"][-WRITES_PER_PACK:]
+            if len(latest) < WRITES_PER_PACK or latest[0].tier > latest[-1].tier:
+                return
+            rows = self._rows(latest).hint("rebalance", *self._partition_by)
+            rows = rows.sortWithinPartitions(*self._partition_by, *order) if order else rows
+            self._write(rows, "pack", str(latest[0].first_number))
+
     def paths(self) -> list[str]:
         """The subfolders that hold the current rows, which any Parquet reader can be pointed at."""
         return [self.folder.child(write.name) for write in self._current_writes()]
 
     def superseded(self) -> list[str]:
         """Subfolders that no new reader needs, for the storage's retention policy to expire."""
-        oldest = self._current_writes()[0].number
-        return [self.folder.child(write.name) for write in self._writes() if write.number < oldest]
+        current = self._current_writes()
+        older = (write for write in self._writes() if write.number < current[-1].number)
+        return [self.folder.child(write.name) for write in older if write not in current]
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names(_WRITE)))
         return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
     def _is_committed(self, write: _Write) -> bool:
-        return self.folder.contains(f"{write.name}/{_MARKER}")
+        if write.name in self._known_committed or self.folder.contains(f"{write.name}/{_MARKER}"):
+            self._known_committed.add(write.name)
+        return write.name in self._known_committed
 
-    def _current_writes(self) -> list[_Write]:
+    def _labelled(self, label: str | None) -> _Write | None:
+        writes = self._writes() if label else []
+        named = (write for write in writes if write.label == label and write.kind != "pack")
+        return next(filter(self._is_committed, named), None)
+
+    def _surviving(self, before: float = math.inf) -> list[_Write]:
         current = []
-        for write in filter(self._is_committed, reversed(self._writes())):
-            current.append(write)
-            if write.kind == "replace":
-                break
-        if not current:
-            raise FileNotFoundError(f"{self.folder.path} holds no table")
+        for write in reversed(self._writes()):
+            if write.number < before and self._is_committed(write):
+                current.append(write)
+                before = write.first_number
         return current[::-1]
 
+    def _current_writes(self) -> list[_Write]:
+        if current := self._surviving():
+            return current
+        raise FileNotFoundError(f"{self.folder.path} holds no table")
+
     def _schema(self, write: _Write) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.folder.read_marker(f"{write.name}/{_MARKER}")))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = self._schema(writes[0]).add(_WRITE, T.StringType())
+        schema = self._schema(writes[-1]).add(_WRITE, T.StringType())
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self.folder.child(write.name) for write in writes)).to(schema)
 

@@ -9,8 +9,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidytill.folders import Folder
+from tidytill.scale.scratch import passing_scratch
 
 DELIVERIES = 3
+# The session setting for how much of an inbox one batch takes on, and its default.
+BATCH_BYTES_SETTING = "spark.tidytill.maxBytesPerBatch"
+_BATCH_BYTES = str(64 << 30)
 
 
 class StreamJob(ABC):
@@ -46,14 +50,20 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.store(batch, f"batch-{batch_id}"))
+            .foreachBatch(self._store_batch)
             .trigger(**trigger)
             .start()
         )
 
     def watch(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Start on the Parquet files that are dropped into a folder, or into those of a pattern."""
-        return self.start(self.spark.readStream.schema(self.schema).parquet(str(inbox)), every)
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, _BATCH_BYTES)
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        return self.start(reader.parquet(str(inbox)), every)
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with passing_scratch():
+            self.store(batch, f"batch-{batch_id}")
 
 
 def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:

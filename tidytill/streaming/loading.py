@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytill.functions.lines import days_until_loaded, year_month
+from tidytill.functions.days import Days
+from tidytill.functions.lines import days_until_loaded
 from tidytill.operators import descriptions, prices
 from tidytill.operators.duplicates import DUPLICATE_KEYS
 from tidytill.operators.loading import parse_typed, unparsable_rows
 from tidytill.operators.returns import label_transactions
 from tidytill.scale.concurrency import side_by_side
+from tidytill.scale.skew import prefilter
 from tidytill.schemas import CORRECTION_SCHEMA, LINE_COLUMNS, RAW_SCHEMA, WORKING_SCHEMA
 from tidytill.sources.corrected import CorrectedLines
 from tidytill.sources.tables import Table, stamped
 from tidytill.streaming.arrivals import StreamJob
+from tidytill.streaming.history import LineHistory
 
 # A line loaded more than this many calendar days after its invoice is too late to be accepted.
 MAX_DELAY_DAYS = 30
 
 
+def _add_batch(table: Table, rows: DataFrame, label: str) -> None:
+    table.pack()
+    table.append(rows, label)
+
+
 class ParseAndQuarantine(StreamJob):
     """Sends each raw line to the working table if it parses, and else to the quarantine."""
 
@@ -31,8 +39,8 @@ class ParseAndQuarantine(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         side_by_side(
             self.spark,
-            lambda: self.working.append(stamped(parse_typed(batch), "load_date"), label),
-            lambda: self.quarantine.append(unparsable_rows(batch), label),
+            lambda: _add_batch(self.working, stamped(parse_typed(batch), "load_date"), label),
+            lambda: _add_batch(self.quarantine, unparsable_rows(batch), label),
         )
 
     def result(self) -> DataFrame:
@@ -52,7 +60,7 @@ class Deduplicate(StreamJob):
     """Keeps the first line of each set of duplicates and sets aside lines that are too late.
 
     The kept table itself is the memory. Copies share their invoice date, so a batch is checked
-    only against the months that it touches, which the limit on lateness keeps to a few. Unlike a
+    only against the days that it touches, and there only against lines with its hashes. Unlike a
     watermark this loses nothing when batches come out of order or an invoice is dated years ahead,
     and a flood of copies is reduced before the shuffle.
     """
@@ -61,7 +69,7 @@ class Deduplicate(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, max_delay_days: int = MAX_DELAY_DAYS):
         super().__init__(spark, output)
-        self.kept = Table(spark, f"{output}/kept", partition_by=["year_month"])
+        self.kept = LineHistory(spark, f"{output}/kept")
         self.too_late = Table(spark, f"{output}/too_late")
         self._max_delay_days = max_delay_days
 
@@ -69,18 +77,17 @@ class Deduplicate(StreamJob):
         late = days_until_loaded() > self._max_delay_days
         side_by_side(
             self.spark,
-            lambda: self.too_late.append(batch.filter(late), label),
+            lambda: _add_batch(self.too_late, batch.filter(late), label),
             lambda: self.kept.append(self._unseen(batch.filter(~late)), label),
         )
 
     def result(self) -> DataFrame:
         """The kept lines."""
-        return self.kept.read().drop("year_month")
+        return self.kept.read()
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
         # In a struct null equals null; the hash ahead of it makes the sorts fast.
         identity = {"_hash": F.xxhash64(*DUPLICATE_KEYS), "_keys": F.struct(*DUPLICATE_KEYS)}
-        lines = lines.withColumn("year_month", year_month("invoice_date"))
         rest = F.struct(*(name for name in lines.columns if name not in DUPLICATE_KEYS))
         firsts = (
             lines.withColumns(identity)
@@ -88,8 +95,8 @@ class Deduplicate(StreamJob):
             .agg(F.min_by(rest, "row_id").alias("_rest"))
         )
         if self.kept.exists():
-            seen = self.kept.read_partitions_of(lines).withColumns(identity)
-            firsts = firsts.join(seen, list(identity), "left_anti")
+            seen = prefilter(self.kept.on(Days.around(lines)), lines, DUPLICATE_KEYS)
+            firsts = firsts.join(seen.withColumns(identity), list(identity), "left_anti")
         return firsts.select("_keys.*", "_rest.*").select(lines.columns)
 
 
@@ -117,7 +124,7 @@ class ImputeFromHistory(StreamJob):
         lines = descriptions.impute_description(parse_typed(batch), self._master).lines()
         lines = descriptions.standardize_description(lines).lines()
         lines = prices.flag_zero_price(label_transactions(lines))
-        self.repaired.append(prices.impute_zero_price(lines, self._medians).lines(), label)
+        _add_batch(self.repaired, prices.impute_zero_price(lines, self._medians).lines(), label)
 
     def result(self) -> DataFrame:
         """The repaired lines."""

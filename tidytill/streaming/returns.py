@@ -2,29 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.functions.lines import invoice_day, is_type, year_month
+from tidytill.functions.days import Days
+from tidytill.functions.lines import is_type
 from tidytill.operators.returns import (
     MATCH_COLUMNS,
     MATCH_DAYS,
     MATCH_KEYS,
-    days_around,
+    first_sale_of_each_day,
     label_transactions,
     return_verdicts,
 )
+from tidytill.scale.concurrency import side_by_side
 from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import prefilter
-from tidytill.schemas import RETURN, SALE, WORKING_SCHEMA
+from tidytill.schemas import RETURN, WORKING_SCHEMA
 from tidytill.sources.keyed import KeyedTable
-from tidytill.sources.tables import Table
 from tidytill.streaming.arrivals import StreamJob
+from tidytill.streaming.history import LineHistory
 
 
 class ClassifyReturns(StreamJob):
     """Keeps a verdict for every return and revises it when a nearer sale turns up.
 
     A sale counts however late it comes, so nothing could ever leave a stream-to-stream join's
-    state. The few columns that matching needs are stored by month instead, and a batch goes back
-    only to the months and keys that it touches.
+    state. The returns, and the one sale per key and day that could win, are stored by date
+    instead, and a batch goes back only to the days and keys that it touches.
     """
 
     schema = WORKING_SCHEMA
@@ -32,28 +34,25 @@ class ClassifyReturns(StreamJob):
     def __init__(self, spark: SparkSession, output: str, max_days: int = MATCH_DAYS):
         super().__init__(spark, output)
         self.verdicts = KeyedTable(spark, f"{output}/verdicts", ["return_row"])
-        self._seen = Table(spark, f"{output}/seen", partition_by=["year_month"])
+        self._returns = LineHistory(spark, f"{output}/returns")
+        self._sales = LineHistory(spark, f"{output}/sales")
         self._max_days = max_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        month = year_month("invoice_date").alias("year_month")
-        return label_transactions(stream).select(*MATCH_COLUMNS, month)
+        return label_transactions(stream).select(*MATCH_COLUMNS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        by_type = batch.sortWithinPartitions("year_month", "transaction_type")
-        arrived = self._seen.append(by_type, label)
-        affected = prefilter(self._seen_near(arrived, RETURN), arrived, MATCH_KEYS)
-        affected = materialize(affected, "affected-returns")
-        involved = affected.unionByName(self._seen_near(affected, SALE))
+        returns, sales = side_by_side(
+            self.spark,
+            lambda: self._returns.append(batch.filter(is_type(RETURN)), label),
+            lambda: self._sales.append(first_sale_of_each_day(batch), label),
+        )
+        arrived = returns.unionByName(sales)
+        nearby = self._returns.on(Days.around(arrived, self._max_days))
+        affected = materialize(prefilter(nearby, arrived, MATCH_KEYS), "affected-returns")
+        involved = affected.unionByName(self._sales.on(Days.around(affected, self._max_days)))
         self.verdicts.merge(return_verdicts(involved, self._max_days), label=label)
 
     def result(self) -> DataFrame:
         """The verdict on each return so far."""
         return self.verdicts.read()
-
-    def _seen_near(self, lines: DataFrame, transaction_type: str) -> DataFrame:
-        """All lines of a type in the months that are within matching distance of these lines."""
-        days = lines.select(invoice_day().alias("day")).distinct()
-        reached = days.select(days_around("day", self._max_days).alias("day"))
-        months = reached.select(year_month("day").alias("year_month"))
-        return self._seen.read_partitions_of(months).filter(is_type(transaction_type))

@@ -17,7 +17,6 @@ from tidytill.functions.lines import (
 from tidytill.functions.text import is_blank
 from tidytill.functions.totals import sum_where
 from tidytill.operators.descriptions import description_votes, elect_descriptions
-from tidytill.scale.skew import prefilter
 from tidytill.schemas import WORKING_SCHEMA
 from tidytill.sources.keyed import KeyedTable
 from tidytill.streaming.arrivals import StreamJob
@@ -37,15 +36,18 @@ class _RunningTotals(StreamJob):
         self.totals = KeyedTable(spark, f"{output}/{self.table_name}", self.keys)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        one_file_per_core = batch.coalesce(self.spark.sparkContext.defaultParallelism)
-        # Unlabelled, because a repeated batch has to be computed for Spark to commit its state.
-        # It holds whole totals, so merging it twice does no harm.
-        self.totals.merge(one_file_per_core)
+        self._merge_totals(batch)
 
     def result(self) -> DataFrame:
         """The totals so far."""
         return self.totals.read()
 
+    def _merge_totals(self, batch: DataFrame) -> DataFrame:
+        one_file_per_core = batch.coalesce(self.spark.sparkContext.defaultParallelism)
+        # Unlabelled, because a repeated batch has to be computed for Spark to commit its state.
+        # It holds whole totals, so merging it twice does no harm.
+        return self.totals.merge(one_file_per_core)
+
 
 class DailySales(_RunningTotals):
     """Provisional sales and returns per product and invoice day, before any cleaning."""
@@ -97,9 +99,7 @@ class ProductMaster(_RunningTotals):
         return description_votes(stream)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        super().store(batch.withColumn("last_batch", F.lit(label)), label)
-        votes = self.totals.read()
-        voted = prefilter(votes, votes.filter(F.col("last_batch") == label), ["stock_code"])
+        voted = self.totals.read_matching(self._merge_totals(batch), ["stock_code"])
         self.master.merge(elect_descriptions(voted), label=label)
 
     def result(self) -> DataFrame:
