@@ -1,11 +1,14 @@
 """Groups of near-duplicate documents, found with b-bit MinHash and confirmed on full sets.
 
 1. Documents with equal shingle sets are reduced to one representative.
-2. Representatives that share a band's bucket are candidates.
-3. Candidates are gathered in bounded blocks around the smallest id that they share a bucket with,
-   and linked within each block. This takes linear work and settles nearly every group.
+2. Representatives that share a band's bucket are candidates. Similar documents share many, so
+   buckets with the same smallest member are merged and named after it.
+3. Candidates are gathered in bounded blocks by their first bucket, and linked within each block.
+   This takes linear work and settles nearly every group.
 4. Buckets that still hold several components are screened by their signatures alone, in bounded
-   tiles. Only documents with a promising partner in another block travel to meet it.
+   tiles. A component's members in one block then travel together to each block that holds a
+   promising partner. Documents that are still alone get blocks of their own, so that a large
+   component meets all its outliers in a few trips.
 
 Pairs never become rows. A task compares signatures by bit counts, confirms the promising ones, and
 returns one row per linked document. No bucket is capped, so the result is that of comparing all
@@ -29,6 +32,7 @@ from tidytill.scale.skew import attach
 
 # A document takes one place in a block, and one more for every so many shingles.
 _SHINGLES_PER_PLACE = 2000
+_ONE_VISITOR_IN = 4
 
 
 def near_duplicate_groups(
@@ -53,26 +57,23 @@ def near_duplicate_groups(
     )
     is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     linkable = sketches.filter(is_linkable)
-    firsts = materialize(linkable.groupBy("content").agg(F.min("doc_id").alias("doc_id")), "sets")
-    representatives = linkable.join(firsts, ["content", "doc_id"], "semi")
+    # Spark keeps only each task's first of a set before this shuffle, so copies cannot pile up.
+    rank = F.row_number().over(Window.partitionBy("content").orderBy("doc_id"))
+    representatives = materialize(linkable.withColumn("rank", rank).filter("rank = 1"), "sets")
 
     entries = materialize(_shared_buckets(representatives), "buckets")
-    homes = materialize(_home_blocks(entries, representatives, block_size), "blocks")
-    candidates = materialize(homes.join(texts, "doc_id"), "candidates")
-
-    neighbours = candidates.withColumns(
-        {"tile": F.explode(F.array_distinct(F.array("block", "visit"))), "leader": F.col("doc_id")}
-    )
-    leaders = _components(_link_tiles(neighbours, minhash))
-    members = homes.join(leaders, "doc_id", "left").select(
-        "doc_id", "block", "signature", F.coalesce("leader", "doc_id").alias("leader")
-    )
-    meetings = materialize(_screen_open_buckets(entries, members, minhash, block_size), "meetings")
-    late_links = materialize(_link_tiles(meetings.join(candidates, "doc_id"), minhash), "links")
+    anchored = materialize(_anchored(entries, representatives), "anchors")
+    candidates = materialize(anchored.select("doc_id", "signature").join(texts, "doc_id"), "texts")
+
+    leaders = _components(_link_tiles(_first_tiles(anchored, block_size), candidates, minhash))
+    members = materialize(_regrouped(anchored, leaders, block_size), "members")
+    trips = _screen_open_buckets(entries, members, minhash, block_size)
+    meetings = members.select("doc_id", "leader", "block").join(trips, ["leader", "block"])
+    late_links = materialize(_link_tiles(meetings, candidates, minhash), "links")
     if not late_links.isEmpty():
         leaders = _components(late_links.union(leaders))
 
-    by_content = firsts.join(leaders, "doc_id", "left").select(
+    by_content = representatives.join(leaders, "doc_id", "left").select(
         "content", F.coalesce("leader", "doc_id").alias("leader")
     )
     component = F.when(is_linkable, F.col("leader")).otherwise(F.col("doc_id"))
@@ -114,7 +115,7 @@ def _sketch(minhash: MinHash, docs: pa.RecordBatch) -> tuple:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of each bucket that has several, beside its smallest id, the ``anchor``."""
+    """The members of each bucket that has several, with its smallest id as the ``bucket``."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
@@ -122,37 +123,57 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         .filter(F.col("anchor") < F.col("last"))
         .drop("last")
     )
-    return attach(entries, shared, ["bucket"]).filter(F.col("anchor").isNotNull())
+    merged = attach(entries, shared, ["bucket"]).select("doc_id", F.col("anchor").alias("bucket"))
+    return merged.filter(F.col("bucket").isNotNull()).distinct()
 
 
 def _piece(pieces: Column | str, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(salt)), pieces)
 
 
-def _home_blocks(entries: DataFrame, sketches: DataFrame, block_size: int) -> DataFrame:
-    """Give each candidate a ``block`` among those of its least anchor, and one to ``visit``.
-
-    The visits tie together the blocks of a family that is too large for one.
-    """
-    anchored = materialize(
+def _anchored(entries: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each candidate's sketch beside its ``family``, the first of its buckets."""
+    return (
         entries.groupBy("doc_id")
-        .agg(F.min("anchor").alias("anchor"))
+        .agg(F.min("bucket").alias("family"))
         .join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
-        .distinct(),
-        "anchors",
+        .distinct()
     )
+
+
+def _with_pieces(docs: DataFrame, block_size: int) -> DataFrame:
+    """Add the number of ``pieces`` in which each document's family fits into blocks."""
     places = F.count("*") + F.sum("n_shingles") / _SHINGLES_PER_PLACE
-    families = anchored.groupBy("anchor").agg(F.ceil(places / block_size).alias("pieces"))
-    return attach(anchored, families, ["anchor"]).select(
+    families = docs.groupBy("family").agg(F.ceil(places / block_size).alias("pieces"))
+    return attach(docs, families.filter(F.col("pieces") > 1), ["family"]).fillna(1, "pieces")
+
+
+def _block(salt: int = 0) -> Column:
+    return F.xxhash64("family", _piece("pieces", salt))
+
+
+def _first_tiles(anchored: DataFrame, block_size: int) -> DataFrame:
+    """Each candidate's block. Some visit a second one, which ties a family's blocks together."""
+    visit = F.when(_piece(F.lit(_ONE_VISITOR_IN), salt=2) == 0, _block(salt=1)).otherwise(_block())
+    tile = F.explode(F.array_distinct(F.array(_block(), visit))).alias("tile")
+    blocked = _with_pieces(anchored, block_size)
+    return blocked.select("doc_id", F.col("doc_id").alias("leader"), tile)
+
+
+def _regrouped(anchored: DataFrame, leaders: DataFrame, block_size: int) -> DataFrame:
+    """Each candidate's ``leader`` and ``block``, with linked and lone documents kept apart."""
+    labelled = anchored.join(leaders, "doc_id", "left")
+    labelled = labelled.withColumn("family", F.xxhash64("family", F.col("leader").isNull()))
+    return _with_pieces(labelled, block_size).select(
         "doc_id",
+        F.coalesce("leader", "doc_id").alias("leader"),
+        _block().alias("block"),
         "signature",
-        F.xxhash64("anchor", _piece("pieces")).alias("block"),
-        F.xxhash64("anchor", _piece("pieces", salt=1)).alias("visit"),
     )
 
 
-def _link_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
-    tiles = members.select("tile", "leader", "signature", "text")
+def _link_tiles(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    tiles = members.join(candidates, "doc_id").select("tile", "leader", "signature", "text")
     return map_groups(tiles, ["tile"], partial(_link, minhash), "member long, link long")
 
 
@@ -185,12 +206,12 @@ def _components(links: DataFrame) -> DataFrame:
 def _screen_open_buckets(
     entries: DataFrame, members: DataFrame, minhash: MinHash, block_size: int
 ) -> DataFrame:
-    """The documents that may link two components, each with the ``tile`` in which to find out.
+    """Each ``leader`` and ``block`` that may have a link, with the ``tile`` in which to find out.
 
     A bucket's largest component and its other members are cut into pieces separately. Every two
     pieces meet, unless both are of that largest component, which needs no further comparing.
     """
-    entries = materialize(entries.drop("anchor").join(members, "doc_id"), "labelled")
+    entries = materialize(entries.join(members, "doc_id"), "labelled")
     size, largest = F.sum("count"), F.max("count")
     open_buckets = (
         entries.groupBy("bucket", "leader")
@@ -216,30 +237,25 @@ def _screen_open_buckets(
             F.greatest("piece", "meets").alias("high"),
             (F.col("piece") <= F.col("meets")).alias("is_low"),
             (F.col("piece") >= F.col("meets")).alias("is_high"),
-            *("doc_id", "leader", "block", "signature"),
+            *("leader", "block", "signature"),
         )
     )
-    wanted = map_groups(
-        tiles,
-        ["bucket", "low", "high"],
-        partial(_screen, minhash),
-        "doc_id long, leader long, block long, partner long",
-    )
+    screen, returns = partial(_screen, minhash), "leader long, block long, partner long"
+    wanted = map_groups(tiles, ["bucket", "low", "high"], screen, returns)
     tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
-    return wanted.select("doc_id", "leader", tile.alias("tile")).distinct()
+    return wanted.select("leader", "block", tile.alias("tile")).distinct()
 
 
 def _screen(minhash: MinHash, tile: list[tuple]) -> Iterator[tuple]:
-    """For each document of a tile, the other blocks that hold a promising partner for it."""
+    """For each component and block in a tile, the blocks that hold a promising partner for it."""
     *columns, signatures = zip(*tile)
-    is_low, is_high, ids, leaders, blocks = map(np.array, columns)
-    is_unsettled = (leaders[:, None] != leaders) & (blocks[:, None] != blocks)
-    lows, highs = np.nonzero(is_unsettled & is_low[:, None] & is_high)
+    is_low, is_high, leaders, blocks = map(np.array, columns)
+    lows, highs = np.nonzero((leaders[:, None] != leaders) & is_low[:, None] & is_high)
     if not len(lows):
         return
     signatures = minhash.unpack(signatures)
     promising = minhash.estimate(signatures[lows], signatures[highs]) >= minhash.least_estimate
     ours = np.append(lows[promising], highs[promising])
     theirs = np.append(highs[promising], lows[promising])
-    wanted = (ids[ours], leaders[ours], blocks[ours], blocks[theirs])
+    wanted = (leaders[ours], blocks[ours], blocks[theirs])
     yield from set(zip(*(column.tolist() for column in wanted)))
