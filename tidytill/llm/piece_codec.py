@@ -5,51 +5,34 @@ sequence is the encoding of its text precisely if all its neighbours are compati
 prefix of an encoding is an encoding too. Of the tokens that end at a position, then, exactly one is
 compatible with the last token of the text before it. One pass with an Aho-Corasick automaton fills
 in that token for every prefix, and the ids are read off backwards from the end.
+
+Texts are first cut wherever no token could span the cut. Each distinct unit is encoded once, and
+the tables of all units are filled side by side, one byte position at a time.
 """
 
 import re
-from array import array
-from collections.abc import Callable
 from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidytill.llm.piece_matching import Compatibility, TokenAutomaton
 from tidytill.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
 _SPACE_MARK = "▁"
-_WORD = re.compile(" *[^ ]+| +")
-_WHOLE_TEXT = re.compile(".+", re.DOTALL)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 # Two bytes that UTF-8 never uses. The first stands in for control ids, which end a run of bytes.
 _CONTROL_MARK, _INVALID_BYTE = b"\xff", b"\xfe"
-_NO_MERGE = float("-inf")
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 48
+# Fewer unfinished units than this are faster done one by one than side by side.
+_LEAST_SIDE_BY_SIDE = 32
 
 
 def _valid_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
-
-
-class _Memo(dict):
-    """A function's results for short arguments, all forgotten whenever there are too many."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key):
-        value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
+        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
 
 
 class PieceCodec:
@@ -60,15 +43,23 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text, between the begin and the end id."""
-        begin, end = array("i", [self.model.begin_id]), array("i", [self.model.end_id])
         prefix = " " if self.model.dummy_prefix else ""
-        split, ids_of = self._unit.findall, self._word_ids.__getitem__
-        encoded = []
-        for text in texts.to_pylist():
-            units = split(prefix + text.replace(_SPACE_MARK, " ")) if text else ()
-            encoded.append(b"".join([begin, *map(ids_of, units), end]))
-        offsets = np.cumsum([0, *map(len, encoded)]) // begin.itemsize
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        spaced = (text and prefix + text.replace(_SPACE_MARK, " ") for text in texts.to_pylist())
+        encoded = [text.encode() for text in spaced]
+        data, offsets = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._automaton.may_span(np.frombuffer(data, np.uint8))
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        units = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encode_units(units.dictionary).take(units.indices)
+
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        frames = np.tile([self.model.begin_id, self.model.end_id], len(texts))
+        framed = np.insert(ids.values.to_numpy(), np.repeat(bounds, 2)[1:-1], frames)
+        return pa.ListArray.from_arrays(bounds + 2 * np.arange(len(bounds)), framed)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Each byte that is no valid UTF-8 becomes U+FFFD.
@@ -90,112 +81,78 @@ class PieceCodec:
             texts.append(text)
         return pa.array(texts, pa.string())
 
-    def last_tokens(self, text: str) -> list[str]:
-        """Entry ``n`` is the last token in the encoding of the text's first ``n`` characters."""
-        # A prefix that no longer token can end ends in its last character.
-        table, settled, compatible = ["", *text], -1, self._compatible
-        for last, token in self._automaton.iter(text):
-            if last != settled and compatible[table[last + 1 - len(token)], token]:
-                table[last + 1], settled = token, last
-        return table
-
-    def _encode_unit(self, text: str) -> bytes:
-        table, end, ids = self.last_tokens(text), len(text), array("i")
-        while end:
-            token = table[end]
-            if token in self._ids:
-                ids.append(self._ids[token])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(token.encode()))
-            end -= len(token)
-        ids.reverse()
-        return ids.tobytes()
-
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Replay both tokens' merges in order, watching for a better one across their border.
-
-        Of equal scores the leftmost merge goes first. An empty left token is the text's start.
+    def _encode_units(self, units: pa.Array) -> pa.ListArray:
+        offsets = np.append(0, pc.binary_length(units).to_numpy().cumsum())
+        data = np.frombuffer(units.buffers()[2] or b"", np.uint8, offsets[-1])
+        table = self._last_tokens(data, offsets)
+
+        is_used = np.zeros(len(data), bool)
+        firsts, lasts = offsets[:-1], offsets[1:] - 1
+        while len(lasts):
+            is_used[lasts] = True
+            lasts = lasts - self._automaton.sizes[table[lasts]]
+            unfinished = np.flatnonzero(lasts >= firsts)
+            firsts, lasts = firsts[unfinished], lasts[unfinished]
+        used = np.flatnonzero(is_used)
+        return pa.ListArray.from_arrays(np.searchsorted(used, offsets), table[used].astype("int32"))
+
+    def _last_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, the last token in the encoding of its unit up to and including it.
+
+        Where no token ends, as in a character that the vocabulary lacks, that is the byte's own id.
         """
-        right = self._histories[pair[1]]
-        if right is None or not pair[0]:
-            return right is not None
-        left, scores = self._histories[pair[0]], self._scores
-        left_step = right_step = 0
-        while True:
-            _, before, left_score = left[left_step]
-            after, _, right_score = right[right_step]
-            across = scores.get(before + after, _NO_MERGE)
-            if across > left_score and across >= right_score:
-                return False
-            if left_score == right_score == _NO_MERGE:
-                return True
-            if left_score >= right_score:
-                left_step += 1
-            else:
-                right_step += 1
-
-    def _history(self, token: str) -> list[tuple[str, str, float]] | None:
-        """Before each merge that builds a token: its first part, last part and the merge's score.
-
-        None if merging the token's characters does not lead to it, so that it is never used.
-        """
-        parts, steps = list(token), []
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, _NO_MERGE) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == _NO_MERGE:
-                return None
-            steps.append((parts[0], parts[-1], best))
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*steps, (token, token, _NO_MERGE)]
-
-    @cached_property
-    def _word_ids(self) -> _Memo:
-        return _Memo(self._encode_unit)
-
-    @cached_property
-    def _compatible(self) -> _Memo:
-        return _Memo(self._stay_apart)
-
-    @cached_property
-    def _histories(self) -> _Memo:
-        return _Memo(self._history)
+        automaton, table = self._automaton, self._byte_ids[data]
+        places, ends = offsets[:-1], offsets[1:]
+        states, done = np.zeros(len(places), np.int64), 0
+        while len(places) >= _LEAST_SIDE_BY_SIDE:
+            states, done = automaton.moves[states, data[places]], done + 1
+            unsettled, tokens = places, automaton.longest[states]
+            while len(matched := np.flatnonzero(tokens != automaton.no_token)):
+                unsettled, tokens = unsettled[matched], tokens[matched]
+                sizes = automaton.sizes[tokens]
+                before = np.where(sizes < done, table[unsettled - sizes], automaton.no_token)
+                fits = self._compatibility.of_pairs(before, tokens)
+                table[unsettled[fits]] = tokens[fits]
+                tokens = np.where(fits, automaton.no_token, automaton.shorter[tokens])
+            unfinished = np.flatnonzero(places + 1 < ends)
+            places, ends, states = places[unfinished] + 1, ends[unfinished], states[unfinished]
+
+        for resume, end, state in zip(places.tolist(), ends.tolist(), states.tolist()):
+            for place in range(resume, end):
+                state = automaton.moves.item(state, data.item(place))
+                for token, size in automaton.matches(state):
+                    is_first = place - size < resume - done
+                    before = automaton.no_token if is_first else table.item(place - size)
+                    if self._compatibility.of_pair(before, token):
+                        table[place] = token
+                        break
+        return table
 
     def _pieces(self, kind: int) -> list[tuple[int, str]]:
         numbered = enumerate(self.model.texts)
         return [(piece, text) for piece, text in numbered if self.model.kinds[piece] == kind]
 
     @cached_property
-    def _ids(self) -> dict[str, int]:
-        return {text.replace(_SPACE_MARK, " "): piece for piece, text in self._pieces(NORMAL)}
-
-    @cached_property
-    def _byte_ids(self) -> dict[int, int]:
-        return {int(text.strip("<>"), 16): piece for piece, text in self._pieces(BYTE)}
+    def _tokens(self) -> dict[int, str]:
+        return {piece: text.replace(_SPACE_MARK, " ") for piece, text in self._pieces(NORMAL)}
 
     @cached_property
-    def _scores(self) -> dict[str, float]:
-        return {token: self.model.scores[piece] for token, piece in self._ids.items()}
+    def _byte_ids(self) -> np.ndarray:
+        by_byte = {int(text.strip("<>"), 16): piece for piece, text in self._pieces(BYTE)}
+        return np.array([by_byte[byte] for byte in range(256)])
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self._ids:
-            if len(token) > 1:
-                automaton.add_word(token, token)
-        automaton.make_automaton()
-        return automaton
+    def _automaton(self) -> TokenAutomaton:
+        return TokenAutomaton(self._tokens, len(self.model.texts))
 
     @cached_property
-    def _unit(self) -> re.Pattern:
-        """Words can be encoded one by one, and remembered, unless a token spans two of them."""
-        return _WORD if all(map(_WORD.fullmatch, self._ids)) else _WHOLE_TEXT
+    def _compatibility(self) -> Compatibility:
+        return Compatibility(self._tokens, self.model.scores)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
-        surfaces = {piece: token.encode() for token, piece in self._ids.items()}
-        surfaces |= {piece: bytes([byte]) for byte, piece in self._byte_ids.items()}
+        surfaces = {piece: token.encode() for piece, token in self._tokens.items()}
+        surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self._byte_ids)}
         surfaces[self.model.kinds.index(UNKNOWN)] = self.model.unknown_text.encode()
         surfaces[self._byte_ids[ord(_CONTROL_MARK)]] = _INVALID_BYTE
         pieces = range(len(self.model.kinds))

@@ -79,11 +79,13 @@ class PieceModel:
             unknown_text=trainer.get("unknown_text", cls.unknown_text.encode()).decode(),
             dummy_prefix=bool(normalizer.get("dummy_prefix", True)),
         )
+        tokens = {text for text, kind in zip(model.texts, model.kinds) if kind == NORMAL}
         unsupported = {
             "is not a byte-pair model": trainer.get("model_type") != _BYTE_PAIR_MODEL,
             "has no byte fallback": not trainer.get("byte_fallback"),
             "has no begin or end id": max(model.begin_id, model.end_id) >= len(pieces),
             "has pieces of other kinds": set(model.kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "merges characters that it lacks": set("".join(tokens)) - tokens,
             "rewrites characters": normalizer.get("character_map") or settings.get("denormalizer"),
             "removes spaces": normalizer.get("squeeze_spaces", True),
             "leaves spaces unmarked": not normalizer.get("mark_spaces", True),

@@ -95,4 +95,4 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and their decoding."""
     path = model_path or piece_model_path()
-    return tokenize_documents(documents(spark, data_dir), path).drop("ids")
+    return tokenize_documents(documents(spark, data_dir), path, with_ids=False)

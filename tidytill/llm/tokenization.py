@@ -1,14 +1,14 @@
 """Turning documents into SentencePiece ids and back, without a shuffle."""
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidytill.llm.batches import chunked_udf, share, text_of
-from tidytill.llm.expressions import computed_once
+from tidytill.llm.batches import chunked_udf, id_and_text, map_chunks, share, text_of
 from tidytill.llm.piece_codec import PieceCodec
 from tidytill.llm.piece_model import PieceModel
 
@@ -35,32 +35,24 @@ class PieceTokenizer:
         codec = self._codec
         return chunked_udf(lambda ids: codec.value.decode(ids), "string")(name)
 
-    def digests(self, name: str = "ids") -> Column:
-        """A struct of SHA-256 digests by which stored ids can be audited.
 
-        ``ids_sha256`` is of the ids as little-endian 32-bit integers, and ``decoded_sha256`` of the
-        UTF-8 text that they decode to.
-        """
-        codec = self._codec
-
-        def digest(ids: pa.ListArray) -> pa.StructArray:
-            packed = (np.asarray(row.values, "<u4").tobytes() for row in ids)
-            decoded = codec.value.decode(ids).cast(pa.binary()).to_pylist()
-            columns = [[hashlib.sha256(row).hexdigest() for row in of] for of in (packed, decoded)]
-            return pa.StructArray.from_arrays(columns, ["ids_sha256", "decoded_sha256"])
-
-        return chunked_udf(digest, "struct<ids_sha256: string, decoded_sha256: string>")(name)
+def _round_trip(codec: Broadcast, with_ids: bool, docs: pa.RecordBatch) -> tuple:
+    ids = codec.value.encode(docs["text"])
+    packed = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
+    decoded = codec.value.decode(ids).cast(pa.binary()).to_pylist()
+    digests = ([hashlib.sha256(row).hexdigest() for row in rows] for rows in (packed, decoded))
+    return docs["doc_id"], ids.value_lengths(), *digests, *([ids] if with_ids else [])
 
 
-def tokenize_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_tokens``, the two digests and the ``ids``.
+def tokenize_documents(docs: DataFrame, model_path: str, with_ids: bool = True) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_tokens``, two digests to audit by, and the ``ids``.
 
-    See :class:`PieceTokenizer` for the columns and for null, empty and long texts. Repeated rows
-    and rows without an id are encoded like any other, further columns are ignored, and an empty
-    table gives no rows.
+    ``ids_sha256`` is of the ids as little-endian 32-bit integers, and ``decoded_sha256`` of the
+    UTF-8 text that they decode to. A null or empty text gives just the begin and the end id, and
+    texts of any length are encoded whole. Repeated rows and rows without an id are encoded like
+    any other, further columns are ignored, and an empty table gives no rows.
     """
-    tokenizer = PieceTokenizer(docs.sparkSession, model_path)
-    encoded = docs.select("doc_id", computed_once(tokenizer.encode()).alias("ids"))
-    return encoded.withColumn("digests", tokenizer.digests()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "digests.*", "ids"
-    )
+    codec = share(docs.sparkSession, PieceCodec(PieceModel.read(model_path)))
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema += ", ids array<int>" if with_ids else ""
+    return map_chunks(id_and_text(docs), partial(_round_trip, codec, with_ids), schema)
