@@ -5,11 +5,11 @@ nothing, and its size depends on the number of labelers, not on the corpus.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
-_MOST_STEPS = 200
-_SETTLED = 1e-7
+_STEPS = 200
 
 
 def _logit(probability):
@@ -24,49 +24,59 @@ def _sigmoid(odds):
 class Beliefs:
     """What is assumed before any vote is seen.
 
-    A candidate is positive with probability ``base_rate``. A labeler is right with probability
-    ``reliability`` when it votes, as if ``weight`` votes had shown so, and its estimate stays
-    within ``limits``. By default one vote of an untried labeler is not quite enough, and two are.
+    A candidate is positive with probability ``base_rate``, and a labeler is right with probability
+    ``reliability`` when it votes, each as if ``weight`` cases had shown so. By default one vote of
+    an untried labeler is then not enough, and two are. Estimated reliabilities stay within
+    ``limits``, and the base rate below ``most_base_rate``, so that silence never convicts.
     """
 
-    base_rate: float = 0.08
+    base_rate: float = 0.04
     reliability: float = 0.9
-    weight: float = 20.0
+    weight: float = 50.0
     limits: tuple[float, float] = (0.7, 0.99)
+    most_base_rate: float = 0.3
 
-    def posterior(self, votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-        """The probability that each row of votes is about a positive candidate."""
-        return _sigmoid(_logit(self.base_rate) + votes @ _logit(reliabilities))
 
+@dataclass(frozen=True)
+class LabelModel:
+    """How common positive candidates are, and how often each labeler is right when it votes."""
 
-def estimate_reliabilities(
-    votes: np.ndarray, counts: np.ndarray, beliefs: Beliefs = Beliefs()
-) -> np.ndarray:
-    """How often each labeler is right when it votes, by expectation-maximisation."""
-    reliabilities = np.full(votes.shape[1], beliefs.reliability)
-    cast = counts @ (votes != 0) + beliefs.weight
-    for _ in range(_MOST_STEPS):
-        positive = beliefs.posterior(votes, reliabilities)
-        right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
-        updated = np.clip((right + beliefs.weight * beliefs.reliability) / cast, *beliefs.limits)
-        reliabilities, change = updated, np.abs(updated - reliabilities).max()
-        if change < _SETTLED:
-            break
-    return reliabilities
+    base_rate: float
+    reliabilities: np.ndarray
+
+    @classmethod
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, beliefs: Beliefs = Beliefs()) -> Self:
+        """Estimate both from the labelers' agreements, by expectation-maximisation."""
+
+        def share(hits, trials, believed: float):
+            return (hits + beliefs.weight * believed) / (trials + beliefs.weight)
+
+        model = cls(beliefs.base_rate, np.full(votes.shape[1], beliefs.reliability))
+        for _ in range(_STEPS):
+            positives = counts * model.posterior(votes)
+            right = positives @ (votes > 0) + (counts - positives) @ (votes < 0)
+            base_rate = share(positives.sum(), counts.sum(), beliefs.base_rate)
+            reliabilities = share(right, counts @ (votes != 0), beliefs.reliability)
+            model = cls(min(base_rate, beliefs.most_base_rate), reliabilities.clip(*beliefs.limits))
+        return model
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that each row of votes is about a positive candidate."""
+        return _sigmoid(_logit(self.base_rate) + votes @ _logit(self.reliabilities))
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A logistic regression on votes and other features, and the reliabilities that taught it."""
+    """A logistic regression on votes and other features, and the label model that taught it."""
 
-    reliabilities: np.ndarray
+    teacher: LabelModel
     weights: np.ndarray
     bias: float
 
     @classmethod
     def train(
         cls, evidence: np.ndarray, counts: np.ndarray, labelers: int, beliefs: Beliefs = Beliefs()
-    ) -> "SpanClassifier":
+    ) -> Self:
         """Fit to the verdicts of the votes, which are the first ``labelers`` columns.
 
         A verdict counts as much as it is certain, so the other features settle doubtful cases by
@@ -74,21 +84,21 @@ class SpanClassifier:
         evidence that the corpus never showed is still judged sensibly.
         """
         votes = evidence[:, :labelers]
-        reliabilities = estimate_reliabilities(votes, counts, beliefs)
-        targets = beliefs.posterior(votes, reliabilities) > 0.5
-        confidence = counts * np.abs(2 * beliefs.posterior(votes, reliabilities) - 1)
+        teacher = LabelModel.fit(votes, counts, beliefs)
+        posterior = teacher.posterior(votes)
+        targets, confidence = posterior > 0.5, counts * np.abs(2 * posterior - 1)
 
         features = np.column_stack([evidence, np.ones(len(evidence))])
         start = np.zeros(features.shape[1])
-        start[:labelers], start[-1] = _logit(reliabilities), _logit(beliefs.base_rate)
+        start[:labelers], start[-1] = _logit(teacher.reliabilities), _logit(teacher.base_rate)
         # The loss never curves more than this, so these steps cannot overshoot.
         curvature = (features.T * confidence) @ features / 4 + beliefs.weight * np.eye(len(start))
         weights = start
-        for _ in range(_MOST_STEPS):
+        for _ in range(_STEPS):
             errors = confidence * (_sigmoid(features @ weights) - targets)
             slope = features.T @ errors + beliefs.weight * (weights - start)
             weights = weights - np.linalg.solve(curvature, slope)
-        return cls(reliabilities, weights[:-1], float(weights[-1]))
+        return cls(teacher, weights[:-1], float(weights[-1]))
 
     def probability(self, evidence) -> float:
         """The probability that a candidate with this evidence is positive."""
