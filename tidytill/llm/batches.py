@@ -1,8 +1,9 @@
 """Running Python over Arrow batches, in pieces that keep a task's memory small."""
 
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType
 
 # Bytes of text, or entries of lists, per call. A single larger value is handed over whole.
 CHUNK_SIZE = 1 << 19
-_OUTPUT_ROWS = 1024
+_TUPLES_AT_ONCE = 1024
 
 
 def text_of(name: str = "text") -> Column:
@@ -78,6 +79,18 @@ def map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
+def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= CHUNK_SIZE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -86,13 +99,12 @@ def map_rows(
 
     def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for first in range(0, len(batch), _OUTPUT_ROWS):
-                columns = batch.slice(first, _OUTPUT_ROWS).columns
+            for first in range(0, len(batch), _TUPLES_AT_ONCE):
+                columns = batch.slice(first, _TUPLES_AT_ONCE).columns
                 yield from zip(*(column.to_pylist() for column in columns))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(tuples(batches)))
-        while some := list(islice(results, _OUTPUT_ROWS)):
+        for some in _portions(function(tuples(batches))):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
     return rows.mapInArrow(apply, schema)

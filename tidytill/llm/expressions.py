@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
-
-
-def computed_once(value: Column) -> Column:
-    """A column to select that the optimiser will not copy into each later expression using it."""
-    return F.explode(F.array(value))

@@ -63,7 +63,8 @@ def near_duplicate_groups(
 
     entries = materialize(_shared_buckets(representatives), "buckets")
     anchored = materialize(_anchored(entries, representatives), "anchors")
-    candidates = materialize(anchored.select("doc_id", "signature").join(texts, "doc_id"), "texts")
+    candidates = anchored.select("doc_id", "signature").join(texts, "doc_id")
+    candidates = materialize(candidates.filter(F.col("text").rlike(r"\S")).distinct(), "texts")
 
     leaders = _components(_link_tiles(_first_tiles(anchored, block_size), candidates, minhash))
     members = materialize(_regrouped(anchored, leaders, block_size), "members")
@@ -189,11 +190,9 @@ def _link(minhash: MinHash, tile: list[tuple]) -> Iterator[tuple[int, int]]:
         if not len(others):
             continue
         sets = sets or [own for part in chunks(texts) for own in minhash.shingle_sets(texts[part])]
-        others = others[[len(sets[one]) * len(sets[other]) > 0 for other in others]]
-        if len(others):
-            confirmed = others[minhash.confirm(sets[one], [sets[other] for other in others])]
-            merged = np.append(labels[confirmed], labels[one])
-            labels[np.isin(labels, merged)] = merged.min()
+        confirmed = others[minhash.confirm(sets[one], [sets[other] for other in others])]
+        merged = np.append(labels[confirmed], labels[one])
+        labels[np.isin(labels, merged)] = merged.min()
     moved = {(old, new) for old, new in zip(leaders, labels.tolist()) if old != new}
     yield from moved | {(new, new) for _, new in moved}
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidytill.functions.parsing import evaluated_once
 from tidytill.llm.batches import chunked_udf, id_and_text, text_of
-from tidytill.llm.expressions import computed_once
 from tidytill.llm.isolation import IsolationForest
 from tidytill.llm.words import WHITE_SPACE, Words, byte_class, covered, mix
 from tidytill.scale.scratch import materialize
@@ -171,8 +171,7 @@ def fit_quality_model(
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     labelled = measured.filter(~fails_base_rules(F.col("counts"))).join(verdicts, "doc_id")
     labelled = materialize(labelled, "labelled")
-    good = labelled.filter("good").orderBy(F.xxhash64("doc_id"), "counts").limit(training_rows)
-    training = good.select("counts").toArrow()["counts"].combine_chunks()
+    training = _sample(labelled.filter("good"), training_rows)
     if len(training) < 2:
         return QualityModel()
     forest = IsolationForest.fit(_shares(training))
@@ -182,6 +181,14 @@ def fit_quality_model(
     return QualityModel(forest, _best_threshold(*np.array(sorted(histogram.collect())).T))
 
 
+def _sample(measured: DataFrame, size: int) -> pa.StructArray:
+    """The counts of at most ``size`` documents, the same ones however the table is partitioned."""
+    # Thinned out first, so that the final sort gets few rows from any number of partitions.
+    ticket, one_in = F.xxhash64("doc_id"), max(measured.count() // (2 * size), 1)
+    chosen = measured.filter(ticket % one_in == 0).orderBy(ticket, "counts").limit(size)
+    return chosen.select("counts").toArrow()["counts"].combine_chunks()
+
+
 def _best_threshold(scores: np.ndarray, good: np.ndarray, junk: np.ndarray) -> float:
     """The middle of the gap between scores that errs least; of equal gaps the most lenient."""
     mistakes = np.cumsum(junk) + good.sum() - np.cumsum(good)
@@ -214,6 +221,6 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20
     """
     model, counts = fit_quality_model(measure(docs), labels, training_rows), F.col("counts")
     counted = docs.select(
-        F.struct("*").alias("row"), computed_once(rule_statistics(text_of())).alias("counts")
+        F.struct("*").alias("row"), evaluated_once(rule_statistics(text_of())).alias("counts")
     )
     return counted.filter(model.keeps(counts, model.score(counts))).select("row.*")
