@@ -11,7 +11,7 @@ from tests.support.frames import column, frame, rows
 from tests.support.ledger import write_ledger
 from tidytill.plans.cleaning import Cleaning
 from tidytill.plans.editing import EDIT_STEP, publish_edits, setting
-from tidytill.plans.options import CORRECTED, STANDARD
+from tidytill.plans.options import CORRECTED, CleaningOptions
 from tidytill.plans.publishing import open_views, run_cleaning
 from tidytill.schemas import QUALITY_REPORT_SCHEMA, RAW_SCHEMA
 from tidytill.sources.runs import RunStore
@@ -82,7 +82,11 @@ def test_readers_stay_with_the_last_complete_run(spark, ledger, tmp_path):
     assert column(store.quality_report(), "total_rows") == [15, 18, 2, 3]
 
 
-@pytest.mark.parametrize("options", [STANDARD, CORRECTED], ids=["standard", "corrected"])
+@pytest.mark.parametrize(
+    "options",
+    [CleaningOptions(duplicate_keys=("invoice_no", "stock_code")), CORRECTED],
+    ids=["few keys", "corrected"],
+)
 def test_outputs_from_the_stored_stage_equal_those_from_the_source(spark, options):
     lines = frame(spark, RAW_SCHEMA, awkward_tables()["raw_invoice_lines"])
     staged, direct = Cleaning(lines, options, keep_received=True), Cleaning(lines, options)

@@ -62,6 +62,23 @@ def test_attach_spreads_hot_keys(skewed):
     assert largest_share(skew.attach(skewed, lookup, ["key"])) < 1 / 6
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_final_join_is_salted_only_if_spark_will_not_split_it(skewed, adaptive):
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.enabled": str(adaptive).lower(),
+    }
+    session = session_with(skewed.sparkSession, AS_ON_A_CLUSTER | settings)
+    lines = session.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    lookup = session.range(500).selectExpr("id AS key", "1 AS one")
+    attached = skew.attach(lines, lookup, ["key"], is_final=True)
+    assert ("_piece" in physical_plan(attached)) != adaptive
+    assert largest_share(attached) < 1 / 6
+
+
 @pytest.mark.parametrize("keys, broadcast", [(10, True), (50_000, False)])
 def test_lookup_is_broadcast_only_if_it_turns_out_small(spark, keys, broadcast):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})

@@ -90,7 +90,7 @@ def test_loads_change_old_lines_but_rewrite_only_their_months(spark, tmp_path, m
         **dict.fromkeys([1, 2, 3, 4, 14], "INSERT"),
         **{12: "UPDATE", 13: "UPDATE", 15: "DELETE"},
     }
-    assert 11 not in column(run.read("clean"), "row_id")
+    assert 11 not in column(run.read("clean_months"), "row_id")
     assert clean_new_load(first, tmp_path).run_id == 1
     assert rows(current_clean_lines(spark, tmp_path)) == rows(Cleaning(lines).clean)
 

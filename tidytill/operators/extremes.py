@@ -37,7 +37,7 @@ def drop_orphan_extremes(lines: DataFrame, limit: int = EXTREME_QUANTITY) -> Del
     extremes = materialize_if_large(packed(lines.filter(outsized)), "extremes").withColumns(values)
     opposites = extremes.filter(quantity > 0).select(*keys, F.lit(True).alias("_explained"))
     screened = audited_delete(
-        attach(extremes, opposites.distinct(), keys),
+        attach(extremes, opposites.distinct(), keys, is_final=True),
         (quantity < 0) & F.col("_explained").isNull(),
         helpers=[*values, "_explained"],
     )

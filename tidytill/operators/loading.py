@@ -109,7 +109,8 @@ def without_loaded_pair(suspects: DataFrame, loaded: DataFrame) -> DataFrame:
     paired = suspects.withColumns(_trimmed_pair())
     sound = loaded.select("row_id", "invoice_no", "stock_code").toDF("row_id", *_PAIR)
     cleared = prefilter(sound, paired, _PAIR).select(*_PAIR, F.lit(1).alias("_sound")).distinct()
-    return attach(paired, cleared, _PAIR).filter(F.col("_sound").isNull()).select(suspects.columns)
+    marked = attach(paired, cleared, _PAIR, is_final=True)
+    return marked.filter(F.col("_sound").isNull()).select(suspects.columns)
 
 
 def _trimmed_pair() -> dict[str, Column]:

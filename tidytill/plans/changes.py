@@ -17,7 +17,7 @@ class AuditedStep:
     running an interrupted or finished step again neither repeats nor loses anything.
 
     A step of the same ``name`` and ``request`` is the same step until something other than a step,
-    such as a load or a restore, rewrites the table.
+    such as a load or a restore, rewrites the table. Finish an interrupted step before the next.
     """
 
     def __init__(

@@ -245,8 +245,11 @@ class Cleaning:
             offered = customers.with_invoice_customer(lines, lines.filter(loading.is_loaded()))
             lines = offered.withColumn("_customer", eventual)
             keys = ["_customer" if key == "customer_id" else key for key in keys]
-        sets = duplicates.deduplicate(lines, keys, floods)
-        return laid_out_for_repair(sets, self.options).drop("_customer", "removed_copies")
+        if self._keep_received:
+            # A line that does not load must not displace one that does, whatever the keys.
+            lines, keys = lines.withColumn("_loaded", loading.is_loaded()), [*keys, "_loaded"]
+        sets = laid_out_for_repair(duplicates.deduplicate(lines, keys, floods), self.options)
+        return sets.drop("_customer", "_loaded", "removed_copies")
 
     def _parse(self) -> DataFrame:
         if not self._keep_received:

@@ -28,12 +28,13 @@ from tidytill.scale.scratch import materialize, passing_scratch
 from tidytill.scale.skew import attach
 from tidytill.schemas import LINE_COLUMNS, STOCK_ADJUSTMENT
 from tidytill.sources.clustered import ClusteredLines
-from tidytill.sources.runs import CLEAN, Run, RunStore
+from tidytill.sources.runs import Run, RunStore
 from tidytill.sources.tables import content_digest, empty_like
 
 CHANGES = "changes"
-_RECEIVED = "received"
-_SETTLED = "settled"
+_CLEAN = "clean_months"
+_RECEIVED = "received_months"
+_SETTLED = "settled_months"
 _VALUES = (*LINE_COLUMNS, "transaction_type", "flag_zero_price")
 # Marks the lines whose clean values depend on the whole table.
 _REPAIRABLE = "repairable"
@@ -73,7 +74,7 @@ class _Months:
 def current_clean_lines(spark: SparkSession, output: str) -> DataFrame:
     """The clean table as the loads published in a folder have left it."""
     store = RunStore(spark, output)
-    return _Months(store, store.current()).read(CLEAN).drop(_REPAIRABLE)
+    return _Months(store, store.current()).read(_CLEAN).drop(_REPAIRABLE)
 
 
 def clean_new_load(load: DataFrame, output: str, name: str | None = None) -> Run:
@@ -136,15 +137,15 @@ def _repair_lines(days: Days, run: Run, months: _Months) -> None:
     new = capping.cap_adjustments(descriptions.standardize_description(new).lines(), threshold)
     new = prices.impute_zero_price(prices.flag_zero_price(new.lines()), medians).lines()
     new = new.select("row_id", *_VALUES, _REPAIRABLE)
-    old = _or_empty(months.read(CLEAN), new).filter(may_change)
+    old = _or_empty(months.read(_CLEAN), new).filter(may_change)
     changes = materialize(_differences(old, new), CHANGES)
 
     changed_months = Days.around(changes).months()
-    stored = _or_empty(months.read(CLEAN, changed_months), new).select(new.columns)
+    stored = _or_empty(months.read(_CLEAN, changed_months), new).select(new.columns)
     marked = attach(stored, changes.select("row_id", "change_kind"), ["row_id"])
     kind = F.col("change_kind")
     lines = marked.filter(kind.isNull()).unionByName(changes.filter(kind != "DELETE"))
-    months.write(run, CLEAN, changed_months, derive_report_columns(lines.drop(kind)))
+    months.write(run, _CLEAN, changed_months, derive_report_columns(lines.drop(kind)))
     listed = derive_report_columns(changes).select("row_id", kind, *_VALUES, "line_amount")
     run.table(CHANGES).replace(listed)
 

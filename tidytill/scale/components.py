@@ -16,8 +16,8 @@ def _parents(edges: DataFrame, best: Aggregate) -> DataFrame:
     return edges.groupBy("member").agg(best("leader").alias("parent"))
 
 
-def _contract(edges: DataFrame, best: Aggregate) -> DataFrame:
-    """One pass over edges that point from a member to a better one, marking those that moved."""
+def _contract(edges: DataFrame, best: Aggregate, progress: Observation) -> DataFrame:
+    """One pass over edges that point from a member to a better one, counting those that moved."""
     parents = _parents(edges, best).withColumnRenamed("member", "leader")
     lifted = attach(edges, parents, ["leader"]).select(
         "member", F.coalesce("parent", "leader").alias("leader"), F.col("leader").alias("via")
@@ -29,7 +29,8 @@ def _contract(edges: DataFrame, best: Aggregate) -> DataFrame:
         F.col("parent").alias("leader"),
         (F.col("via") != F.col("parent")).alias("moved"),
     )
-    return rehung.groupBy("member", "leader").agg(F.bool_or("moved").alias("moved"))
+    merged = rehung.groupBy("member", "leader").agg(F.bool_or("moved").alias("moved"))
+    return merged.observe(progress, F.count_if("moved").alias("moved")).drop("moved")
 
 
 def connected_groups(links: DataFrame, best: Aggregate = F.min) -> DataFrame:
@@ -52,8 +53,7 @@ def connected_groups(links: DataFrame, best: Aggregate = F.min) -> DataFrame:
     moving = not edges.isEmpty()
     while moving:
         progress = Observation()
-        contracted = _contract(edges, best).observe(progress, F.count_if("moved").alias("moved"))
-        edges = latest.store(contracted.drop("moved"))
+        edges = latest.advance(_contract, edges, best, progress)
         moving = progress.get["moved"] > 0
 
     members = links.select("member").distinct().join(edges, "member", "left")

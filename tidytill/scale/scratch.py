@@ -5,7 +5,7 @@ any executor, its readers skip the columns and row groups they do not need, and
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -100,3 +100,11 @@ class LatestPass:
             self._folder.remove()
         self._folder = folder
         return stored
+
+    def advance(self, build: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """:meth:`store` what ``build`` returns, and remove the scratch that it made for that."""
+        with ScratchScope().collecting() as scratch:
+            rows = build(*arguments)
+        stored = self.store(rows)
+        scratch.release()
+        return stored

@@ -42,6 +42,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(_settings(spark).numShufflePartitions(), spark.sparkContext.defaultParallelism)
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution splits skewed joins, and knows block sizes well enough to."""
+    settings, context = _settings(spark), spark.sparkContext.getConf()
+    most_exact = int(context.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    sees_skew = float(context.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return (
+        settings.adaptiveExecutionEnabled()
+        and spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        and (sees_skew or settings.numShufflePartitions() <= most_exact)
+    )
+
+
 def spread(rows: DataFrame, by: str = "source_row_id") -> DataFrame:
     """Divide a source among the cores if it is too small for Spark to split it among them.
 

@@ -2,7 +2,8 @@
 
 One product, one anonymous customer or one endlessly repeated line can make up a third of a table.
 Such hot keys are found from a sample and spread over many tasks. The sample only decides how the
-work is divided: every row is processed, and the results do not depend on it.
+work is divided: every row is processed, and the results do not depend on it. Where adaptive
+execution is certain to split a hot key by itself, the sample and its extra pass are spared.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.scale.scratch import materialize, materialize_if_large
-from tidytill.scale.sizes import is_small, shuffle_partitions
+from tidytill.scale.sizes import is_small, shuffle_partitions, splits_skewed_joins
 from tidytill.schemas import ID_COLUMNS
 
 # The session setting for the share of rows that is sampled, and its default.
@@ -125,20 +126,24 @@ def attach(
     keys: Keys,
     where: Column | None = None,
     nulls_match: bool = False,
+    is_final: bool = False,
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to rows that are all distinct.
 
     Rows without a match, or for which ``where`` does not hold, get nulls. A lookup within the
     session's broadcast threshold is broadcast; one computed from large tables is stored first to
     learn its size. Beyond the threshold only the rows that meet ``where`` are shuffled, and hot
-    keys are salted.
+    keys are split. Pass ``is_final`` if no later step joins or groups by these keys: that is what
+    could keep adaptive execution from doing the splitting.
     """
     lookup = materialize_if_large(lookup, "lookup")
     if is_small(lookup):
         return _left_join(rows, F.broadcast(lookup), keys, nulls_match, where)
+    is_adaptive = (is_final or where is not None) and splits_skewed_joins(rows.sparkSession)
+    join = _left_join if is_adaptive else _salted_left_join
     if where is None:
-        return _salted_left_join(rows, lookup, keys, nulls_match)
-    matched = materialize(_salted_left_join(rows.filter(where), lookup, keys, nulls_match))
+        return join(rows, lookup, keys, nulls_match)
+    matched = materialize(join(rows.filter(where), lookup, keys, nulls_match))
     others = rows.filter(~where.eqNullSafe(True))
     return matched.unionByName(others, allowMissingColumns=True)
 
@@ -150,7 +155,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     lost, but a stray one may get through, so this is for sparing work ahead of an exact step.
     """
     hashes = wanted.selectExpr(f"{_key_hash(keys)} AS _hash", "true AS _wanted").distinct()
-    flagged = attach(rows.withColumn("_hash", F.expr(_key_hash(keys))), hashes, ["_hash"])
+    hashed = rows.withColumn("_hash", F.expr(_key_hash(keys)))
+    flagged = attach(hashed, hashes, ["_hash"], is_final=True)
     return flagged.filter("_wanted").drop("_hash", "_wanted")
 
 
