@@ -15,7 +15,7 @@ from tidytill.llm.near_duplicates import drop_near_duplicates
 from tidytill.llm.pii import redact_pii
 from tidytill.llm.quality import drop_low_quality
 from tidytill.llm.tokenization import tokenize_documents
-from tidytill.scale.scratch import LatestPass, ScratchScope
+from tidytill.scale.scratch import LatestPass
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs, latest = documents(spark, sf_dir), LatestPass("corpus")
     for _, stage in STAGES:
-        with ScratchScope().collecting() as scratch:
-            kept = stage(spark, docs, sf_dir)
-        docs = latest.store(kept)
-        scratch.release()
+        docs = latest.advance(stage, spark, docs, sf_dir)
     return docs

@@ -9,7 +9,7 @@ from tidytill.sources.inputs import table_path
 
 TEXT_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",

@@ -20,9 +20,9 @@ ALLOW, BLOCK = "allow", "block"
 BLOCKED_HOST_WORDS = tuple(
     "adult porn xxx escort casino poker bets betting pills viagra spam phishing warez ads".split()
 )
-_LINKED_HOST = (
-    r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
-)
+_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
+# Trust and distrust spread in one graph, in which every host has a node for each.
+_NODE = ["is_trusted", "host"]
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,26 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def _pass_on(
+    scores: DataFrame, edges: DataFrame, degrees: DataFrame, damping: float, progress: Observation
+) -> DataFrame:
+    """One step. ``fresh`` is the part of a score that has just arrived and is yet to go further."""
+    senders = scores.filter(F.col("fresh") > 0).join(degrees, _NODE)
+    shares = senders.select(*_NODE, (damping * F.col("fresh") / F.col("degree")).alias("share"))
+    arrivals = (
+        attach(edges, shares, _NODE)
+        .dropna(subset="share")
+        .selectExpr("is_trusted", "next AS host", "share AS score", "share AS fresh")
+    )
+    return (
+        scores.withColumn("fresh", F.lit(0.0))
+        .unionByName(arrivals)
+        .groupBy(*_NODE)
+        .agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
+        .observe(progress, F.max("fresh").alias("largest"))
+    )
+
+
 def host_reputation(
     links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
@@ -82,30 +102,15 @@ def host_reputation(
     """
     both_ways = "stack(2, true, source, target, false, target, source) AS (is_trusted, host, next)"
     edges = materialize(links.selectExpr(both_ways), "edges")
-    node = ["is_trusted", "host"]
-    degrees = materialize(edges.groupBy(*node).agg(F.count("*").alias("degree")), "degrees")
+    degrees = materialize(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")), "degrees")
 
-    # ``fresh`` is the part of a score that arrived in the last step and has yet to be passed on.
     latest = LatestPass("reputation")
-    seeds = seeds.dropna(subset=node).groupBy("host").agg(F.min("is_trusted").alias("is_trusted"))
+    seeds = seeds.dropna(subset=_NODE).groupBy("host").agg(F.min("is_trusted").alias("is_trusted"))
     scores = latest.store(seeds.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)}))
     largest_step = 1.0
     while largest_step > propagation.tolerance:
-        share = propagation.damping * F.col("fresh") / F.col("degree")
-        senders = scores.filter(F.col("fresh") > 0).join(degrees, node)
-        arrivals = (
-            attach(edges, senders.select(*node, share.alias("share")), node)
-            .dropna(subset="share")
-            .selectExpr("is_trusted", "next AS host", "share AS score", "share AS fresh")
-        )
         progress = Observation()
-        scores = latest.store(
-            scores.withColumn("fresh", F.lit(0.0))
-            .unionByName(arrivals)
-            .groupBy(*node)
-            .agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
-            .observe(progress, F.max("fresh").alias("largest"))
-        )
+        scores = latest.advance(_pass_on, scores, edges, degrees, propagation.damping, progress)
         largest_step = progress.get["largest"] or 0.0
 
     def total(chosen: Column) -> Column:
