@@ -38,7 +38,7 @@ _BLOCK_SCHEMA = f"{_SPAN_SCHEMA}, anchor long, content long"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, least_words: int = 50, most_blocks: int = 256
+    docs: DataFrame, least_words: int = 50, most_blocks: int = 1024
 ) -> DataFrame:
     """Remove every word within a run of ``least_words`` that a document with a smaller id has.
 
