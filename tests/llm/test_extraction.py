@@ -97,6 +97,14 @@ def test_copies_and_quoted_sentences_are_not_taken_for_template(spark):
     }
 
 
+def test_unnamed_comments_outside_the_titles_kind_of_container_go(spark):
+    source = """<div class=p><div class=a><h1>Title</h1><p>The longest paragraph</p></div>
+        <div class=b>Buy now</div><div class=a><p>The end</p></div>
+        <div class=c><div><p>First!</p></div><div><p>I agree</p></div></div></div>"""
+    extracted = extract_main_text(pages(spark, [(1, "http://a.test/", source)]))
+    assert by_id(extracted, "text") == {1: "Title\nThe longest paragraph\nThe end"}
+
+
 def test_odd_rows(spark):
     long = [f"line {number}" for number in range(40_000)]
     listed = [(None, None, "<nav>a</nav>😀"), (1, "http://a.test/1", None), (2, "junk", "")]

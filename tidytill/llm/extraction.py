@@ -7,6 +7,7 @@ checked against the markup.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidytill.llm.alignment import aligned_positions
 from tidytill.llm.batches import map_rows, text_of
-from tidytill.llm.html_lines import FURNITURE, MAIN, UNMARKED, Line, visible_lines
+from tidytill.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, Line, visible_lines
 from tidytill.llm.urls import host_of, path_of, query_of
 from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import attach
@@ -115,7 +116,7 @@ def _main_texts(pages: Iterator[tuple]) -> Iterator[tuple]:
         lines = [Line(*fields) for fields in json.loads(decompress(packed))]
         content = _content_by_markup(lines)
         shared = _template_lines(lines, content, partners or [])
-        kept = sorted(content - shared)
+        kept = _within_article(lines, sorted(content - shared))
         text = "\n".join(lines[at].text for at in kept)
         yield page_id, url, text, len(text), len(shared), len(lines) - len(shared) - len(kept)
 
@@ -127,10 +128,23 @@ def _content_by_markup(lines: list[Line]) -> set[int]:
     return {
         at
         for at, line in enumerate(lines)
-        if line.zone == max(zone, UNMARKED) and (zone > MAIN or line.container in with_prose)
+        if line.zone == max(zone, UNMARKED) and (zone == ARTICLE or line.container in with_prose)
     }
 
 
+def _within_article(lines: list[Line], own: list[int]) -> list[int]:
+    """Where no article is declared, it is what encloses both the title and the largest text."""
+    title = next((lines[at] for at in own if lines[at].is_title), None)
+    sizes, lineages = Counter(), {}
+    for line in (lines[at] for at in own if not lines[at].is_title):
+        sizes[line.container] += len(line.text)
+        lineages[line.container] = line.lineage
+    if not title or not sizes or title.zone == ARTICLE:
+        return own
+    article = commonprefix([title.lineage, lineages[max(sizes, key=sizes.get)]])
+    return [at for at in own if lines[at].lineage[: len(article)] == article]
+
+
 def _template_lines(lines: list[Line], content: set[int], partners: list[dict]) -> set[int]:
     """The lines that align with each of the nearest partners, except within the page's own prose.
 

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Where the markup places a line. Furniture is a menu, advert, form, comment or the like.
@@ -41,6 +43,8 @@ _FURNITURE_WORDS = set(
 )
 # Class names that begin like this describe an element, as in "has-sidebar", and do not name it.
 _DESCRIBING = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# Containers nested deeper than this count as being of their ancestor's kind.
+_LINEAGE_DEPTH = 32
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
@@ -51,17 +55,22 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for t
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_UNTIDY_SPACE = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
+_SPACES = re.compile("  +")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block of text, the number of the element that holds it, and its zone."""
+    """A block of text, with the number of the element that holds it, and its zone.
+
+    ``lineage`` numbers the kinds of container around it, by tag and class, from the outside in.
+    """
 
     text: str
     container: int
+    lineage: Sequence[int]
     zone: int
     is_links: bool
+    is_title: bool
 
 
 class _Element(NamedTuple):
@@ -69,6 +78,7 @@ class _Element(NamedTuple):
     block: str = ""
     is_block: bool = True
     container: int = 0
+    lineage: tuple[int, ...] = ()
     zone: int = UNMARKED
     in_link: bool = False
     unseen: bool = False
@@ -79,10 +89,10 @@ def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
         return max(outer, MAIN)
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = {
         word.lower()
-        for name in names
+        for attribute in attributes.keys() & {"class", "id", "role"}
+        for name in attributes[attribute].split()
         if not name.startswith(_DESCRIBING)
         for word in _NAME_WORD.findall(name.partition("-with-")[0])
     }
@@ -100,7 +110,8 @@ class _LineReader:
         self.lines: list[Line] = []
         self._open = [_Element()]
         self._open_tags = Counter()
-        self._containers = 0
+        self._containers = count(1)
+        self._kinds: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._linked = 0
 
@@ -114,10 +125,14 @@ class _LineReader:
     def end_line(self) -> None:
         if not self._parts:
             return
-        text = _UNTIDY_SPACE.sub(" ", "".join(self._parts)).strip(" ")
+        text = "".join(self._parts)
+        for space in "\t\n\v\f\r":
+            text = text.replace(space, " ")
+        text = (_SPACES.sub(" ", text) if "  " in text else text).strip(" ")
         if text and not text.isspace():
             element, is_links = self._open[-1], 2 * self._linked > len(text)
-            self.lines.append(Line(text, element.container, element.zone, is_links))
+            place = (element.container, element.lineage, element.zone)
+            self.lines.append(Line(text, *place, is_links, is_title=element.block == "h1"))
         self._parts, self._linked = [], 0
 
     def start_tag(self, tag: str, source: str) -> None:
@@ -135,7 +150,10 @@ class _LineReader:
         is_block = tag in _BLOCKS or zone != outer.zone
         if is_block:
             self.end_line()
-        self._containers += 1
+        container, lineage = outer.container, outer.lineage
+        if is_block and tag not in _PROSE:
+            kind = self._kinds.setdefault((tag, attributes.get("class")), len(self._kinds))
+            container, lineage = next(self._containers), (*lineage, kind)[:_LINEAGE_DEPTH]
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         self._open_tags[tag] += 1
         self._open.append(
@@ -143,7 +161,8 @@ class _LineReader:
                 tag=tag,
                 block=tag if is_block else outer.block,
                 is_block=is_block,
-                container=self._containers if is_block and tag not in _PROSE else outer.container,
+                container=container,
+                lineage=lineage,
                 zone=zone,
                 in_link=(outer.in_link or "href" in attributes),
                 unseen=outer.unseen or tag in _UNSEEN or bool(is_hidden),
