@@ -1,6 +1,7 @@
 """The helpers for large, skewed tables give plain Spark's results, and divide the work."""
 
 from decimal import Decimal
+from collections import Counter
 from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
@@ -76,7 +77,9 @@ def test_a_final_join_is_salted_only_if_spark_will_not_split_it(skewed, adaptive
     lookup = session.range(500).selectExpr("id AS key", "1 AS one")
     attached = skew.attach(lines, lookup, ["key"], is_final=True)
     assert ("_piece" in physical_plan(attached)) != adaptive
-    assert largest_share(attached) < 1 / 6
+    # The ids are kept, because Spark measures skew in bytes and bare equal keys compress away.
+    tasks = Counter(task for _, task in attached.select("id", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() / 6
 
 
 @pytest.mark.parametrize("keys, broadcast", [(10, True), (50_000, False)])
