@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.llm.chat_layouts import LAYOUTS, Layout, canonical_turns, turn
-from tidytill.llm.expressions import with_value
+from tidytill.llm.expressions import offsets_of, with_value
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,6 @@ class ChatTemplate:
         def whole(part: Column) -> Column:
             return F.concat(part["head"], part["body"], F.lit(self.turn_end))
 
-        def add_offset(offsets: Column, part: Column) -> Column:
-            following = F.element_at(offsets, -1) + F.octet_length(whole(part))
-            return F.concat(offsets, F.array(following))
-
         def span(part: Column, offset: Column) -> Column:
             start = offset + F.octet_length(part["head"])
             end = start + F.octet_length(part["body"])
@@ -71,7 +67,8 @@ class ChatTemplate:
 
         def assemble(parts: Column) -> Column:
             text = F.concat(F.lit(self.begin), F.array_join(F.transform(parts, whole), ""))
-            offsets = F.aggregate(parts, F.array(F.lit(len(self.begin.encode()))), add_offset)
+            sizes = F.transform(parts, lambda part: F.octet_length(whole(part)))
+            offsets = offsets_of(sizes, start=len(self.begin.encode()))
             spans = F.array_compact(F.zip_with(parts, offsets, span))
             return F.struct(text.alias("text"), spans.alias("loss_spans"))
 

@@ -149,7 +149,8 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 
     A top-level ``system`` text, unless empty, becomes a first turn in any layout. A record that is
     null, is no valid JSON, has no messages, or fits no layout or several keeps its row, with a null
-    layout and null turns. Null roles and texts become empty, and texts of any length stay whole.
+    layout and null turns. So does one with a single text of over 20 million characters, which
+    Spark's JSON parser refuses; shorter texts stay whole. Null roles and texts become empty.
     Repeated rows each get a result, further columns are ignored, and no records give no rows.
     """
     names_by_paths = {}

@@ -1,11 +1,36 @@
-"""Control over how often a costly column expression is evaluated."""
+"""Column expressions that Spark lacks."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK = 256
+
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
+
+
+def offsets_of(sizes: Column, start: int = 0) -> Column:
+    """Where each of some consecutive pieces begins, given an array of their sizes.
+
+    Appending to an array copies it, so a long one is summed up in blocks.
+    """
+
+    def accumulated(values: Column, first: Column) -> Column:
+        def extend(sums: Column, value: Column) -> Column:
+            return F.concat(sums, F.array(F.element_at(sums, -1) + value))
+
+        return F.slice(F.aggregate(values, F.array(first), extend), 1, F.array_size(values))
+
+    def cut(values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.array_size(values) + 1, F.lit(_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(values, first, _BLOCK))
+
+    def summed(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda own: F.aggregate(own, F.lit(0), lambda a, b: a + b))
+        return F.flatten(F.zip_with(blocks, accumulated(totals, F.lit(start)), accumulated))
+
+    return with_value(with_value(sizes, cut), summed)
