@@ -17,8 +17,7 @@ def spark():
             "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
-            # Tiny tables spend their time on compiling, so share classes and optimise them less.
-            "spark.sql.artifact.isolation.enabled": "false",
+            # Tiny tables spend their time on compiling, so optimise the classes less.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.lines import invoice_day, names_customer
 from tidytill.functions.text import is_blank, trim_to_null
 from tidytill.operators.audit import Update, audited_set, audited_update
+from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import attach
 from tidytill.schemas import UNKNOWN
 
@@ -34,7 +35,7 @@ def with_invoice_customer(lines: DataFrame, among: DataFrame | None = None) -> D
         .drop("needed")
         .dropna()
     )
-    return attach(lines, donors, ["invoice_no"], where=missing)
+    return attach(lines, materialize(donors, "donors"), ["invoice_no"], where=missing)
 
 
 def accept_invoice_customer(offered: DataFrame) -> Update:

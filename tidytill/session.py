@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds a JAR, and a class loader per session slows down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # One cleaning run compiles more than the 100 classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
