@@ -53,7 +53,8 @@ def test_unlabelled_kinds_of_junk_go_and_rows_keep_their_columns(spark):
     kept = drop_low_quality(docs, labels(spark, known), training_rows=60)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id") == [(None,), *((n,) for n in sorted([*range(120), 100]))]
-    assert physical_plan(kept).count("_count(") == 1 and "Exchange" not in physical_plan(kept)
+    plan = physical_plan(kept)
+    assert plan.count("_count(") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_an_empty_table_gives_no_rows(spark):

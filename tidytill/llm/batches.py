@@ -53,13 +53,20 @@ def chunks(values: pa.Array) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(values)]))
 
 
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the room of the largest batch so far."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunked_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from one that maps an array of texts or lists to an array of results."""
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(values: pa.Array) -> pa.Array:
         results = [function(values[chunk]).cast(result_type) for chunk in chunks(values)]
-        return pa.chunked_array(results, result_type).combine_chunks()
+        results = pa.chunked_array(results, result_type).combine_chunks()
+        _return_freed_memory()
+        return results
 
     apply.__name__ = getattr(function, "func", function).__name__
     return F.arrow_udf(apply, returns)
@@ -75,6 +82,7 @@ def map_chunks(
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 yield pa.record_batch(list(function(batch[chunk])), schema=arrow_schema)
+            _return_freed_memory()
 
     return rows.mapInArrow(apply, schema)
 

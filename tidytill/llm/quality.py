@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.functions.parsing import evaluated_once
 from tidytill.llm.batches import chunked_udf, id_and_text, text_of
 from tidytill.llm.isolation import IsolationForest
 from tidytill.llm.words import WHITE_SPACE, Words, byte_class, covered, mix
@@ -139,19 +138,30 @@ class QualityModel:
 
     def score(self, counts: Column) -> Column:
         """The anomaly score of a struct of :func:`rule_statistics`."""
-        forest = self.forest
-        if forest is None:
-            return F.lit(0.0)
 
         def anomaly_score(values: pa.Array) -> pa.Array:
-            return pa.array(np.rint(forest.scores(_shares(values)) * _SCORE_STEPS) / _SCORE_STEPS)
+            return pa.array(self._scores(values))
 
         return F.arrow_udf(anomaly_score, "double")(counts)
 
     def keeps(self, counts: Column, score: Column) -> Column:
-        """Whether a text passes both the base rules and the forest."""
+        """Whether a text passes both the base rules and the forest. Works on NumPy arrays too."""
         return ~fails_base_rules(counts) & (score <= self.threshold)
 
+    def keeps_text(self, text: Column) -> Column:
+        """Count, score and judge a non-null text in one go, which takes a single Python worker."""
+
+        def verdict(values: pa.Array) -> pa.Array:
+            counts = {name: values.field(name).to_numpy() for name in STATISTICS}
+            return pa.array(self.keeps(counts, self._scores(values)))
+
+        return F.arrow_udf(verdict, "boolean")(rule_statistics(text))
+
+    def _scores(self, counts: pa.StructArray) -> np.ndarray:
+        if self.forest is None:
+            return np.zeros(len(counts))
+        return np.rint(self.forest.scores(_shares(counts)) * _SCORE_STEPS) / _SCORE_STEPS
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """A stored table of each row's ``doc_id`` and ``counts``, its :func:`rule_statistics`."""
@@ -219,8 +229,5 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20
 
     The texts are counted a second time, which is cheaper than shuffling them to their verdicts.
     """
-    model, counts = fit_quality_model(measure(docs), labels, training_rows), F.col("counts")
-    counted = docs.select(
-        F.struct("*").alias("row"), evaluated_once(rule_statistics(text_of())).alias("counts")
-    )
-    return counted.filter(model.keeps(counts, model.score(counts))).select("row.*")
+    model = fit_quality_model(measure(docs), labels, training_rows)
+    return docs.filter(model.keeps_text(text_of()))
