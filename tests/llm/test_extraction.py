@@ -48,8 +48,14 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
         ('<form><p>a</form><div class="has-sidebar">b<button>c</button></div></p></b>', ["b"]),
         ("<p>&nbsp;</p><p>a</p><script>never closed", ["a"]),
         ("<div>" * 50_000 + "&#" + "9" * 5000 + ";<a href='cut", ["\ufffd"]),
+        ("<!-->a<p><!--->b<p><!-- x --!>c", ["a", "b", "c"]),
+        ("<div>a</p>b</br>c</div>", ["a", "b", "c"]),
+        ("<script src=/x/>x</script><script>'</script-x>';y</script><script src='z'/>a", ["a"]),
+        ("<b><p>a </b>b</p><span class=ad><span>c</span>d</span>e", ["a b", "e"]),
+        ("<body><p>a</p><footer>b</body></html>c", ["a"]),
+        ("<h2 id=search>a</h2><article><h2 id=related-work>b</h2><h2 class=ad>c</h2>", ["b"]),
     ],
-    ids=range(9),
+    ids=range(15),
 )
 def test_visible_lines(source, expected):
     assert [line.text for line in visible_lines(source) if line.zone != FURNITURE] == expected
@@ -105,6 +111,26 @@ def test_unnamed_comments_outside_the_titles_kind_of_container_go(spark):
     assert by_id(extracted, "text") == {1: "Title\nThe longest paragraph\nThe end"}
 
 
+def test_the_article_is_found_in_misleading_layouts(spark):
+    title, body = "<h1>Title</h1>", "<p>The text</p>"
+    comment = "<article class=comment><p>A comment that is longer than the text</p></article>"
+    layouts = [
+        f"<form><nav>Menu</nav><article>{title}{body}<div class=ad>Buy</div></article></form>",
+        f"<div class=content-sidebar-wrap><article>{title}{body}{comment}</article>Side</div>",
+        f"<article class='post comments-open'>{title}{body}</article>{comment}",
+        f"<nav><a href=/>Never closed</a><article>{title}{body}</article>",
+        f"<article>{title}{body}</article><aside><article><h1>Teaser</h1></article></aside>",
+        f"<main>{title}{body}</main><article><h2><a href=/next>Teaser</a></h2></article>",
+        f"<main>{title}<div>Listen</div><article>{body}</article></main>",
+        f"<b><article>{title}</b>{body}</article>",
+    ]
+    expected = dict.fromkeys(layouts, "Title\nThe text")
+    expected[f"<header>{title}</header><form>{body}</form>{comment}"] = ""
+    listed = [(n, f"http://{n}.test/", source) for n, source in enumerate(expected)]
+    found = by_id(extract_main_text(pages(spark, listed)), "text")
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_odd_rows(spark):
     long = [f"line {number}" for number in range(40_000)]
     listed = [(None, None, "<nav>a</nav>😀"), (1, "http://a.test/1", None), (2, "junk", "")]

@@ -122,14 +122,23 @@ def _main_texts(pages: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _content_by_markup(lines: list[Line]) -> set[int]:
-    """The lines of the innermost kind of content that the page declares, without lists of links."""
-    zone = max((line.zone for line in lines), default=FURNITURE)
+    """The lines of the innermost kind of content that the page declares, without lists of links.
+
+    Articles of nothing but links are teasers if the main part has prose. An article without a
+    title takes the last one that the main part has ahead of it.
+    """
+    declared = [line for line in lines if line.zone >= MAIN and not line.is_links]
+    zone = max((line.zone for line in declared or lines), default=FURNITURE)
     with_prose = {line.container for line in lines if not line.is_links}
-    return {
+    content = {
         at
         for at, line in enumerate(lines)
         if line.zone == max(zone, UNMARKED) and (zone == ARTICLE or line.container in with_prose)
     }
+    if zone == ARTICLE and not any(lines[at].is_title for at in content):
+        ahead = enumerate(lines[: min(content)])
+        content.update([at for at, line in ahead if line.is_title and line.zone == MAIN][-1:])
+    return content
 
 
 def _within_article(lines: list[Line], own: list[int]) -> list[int]:

@@ -24,6 +24,7 @@ _CONTAINERS = set(
     .split()
 )
 _BLOCKS = _FURNITURE | _PROSE | _CONTAINERS
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # The open blocks that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -47,11 +48,14 @@ _DESCRIBING = ("has-", "with-", "no-", "is-", "tag-", "category-")
 _LINEAGE_DEPTH = 32
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""",
     re.DOTALL,
 )
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT
+}
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -82,16 +86,29 @@ class _Element(NamedTuple):
     zone: int = UNMARKED
     in_link: bool = False
     unseen: bool = False
+    # The container number of the enclosing article, if its place or name suggests furniture.
+    suspect: int = 0
+
+
+def _is_main(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "main" or attributes.get("role") == "main"
+
+
+def _is_article(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "article" or attributes.get("itemprop") == "articleBody"
 
 
 def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
-    if tag == "main" or attributes.get("role") == "main":
+    if _is_main(tag, attributes):
         return max(outer, MAIN)
     if outer == FURNITURE or tag in ("html", "body"):
         return outer
+    # Within an article, a heading's id is an anchor made from its words, as in "related-work".
+    is_anchor = tag in _HEADINGS and outer == ARTICLE
+    naming = {"class", "role"} if is_anchor else {"class", "id", "role"}
     words = {
         word.lower()
-        for attribute in attributes.keys() & {"class", "id", "role"}
+        for attribute in attributes.keys() & naming
         for name in attributes[attribute].split()
         if not name.startswith(_DESCRIBING)
         for word in _NAME_WORD.findall(name.partition("-with-")[0])
@@ -100,14 +117,14 @@ def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
     # The header of an article holds its title, unlike the header of the page.
     if marks - ({"header"} if outer >= MAIN else set()):
         return FURNITURE
-    return ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else outer
+    return ARTICLE if _is_article(tag, attributes) else outer
 
 
 class _LineReader:
     """Follows the open elements, forgiving missing and stray end tags as browsers do."""
 
     def __init__(self):
-        self.lines: list[Line] = []
+        self._lines: list[tuple[Line, int]] = []
         self._open = [_Element()]
         self._open_tags = Counter()
         self._containers = count(1)
@@ -132,9 +149,29 @@ class _LineReader:
         if text and not text.isspace():
             element, is_links = self._open[-1], 2 * self._linked > len(text)
             place = (element.container, element.lineage, element.zone)
-            self.lines.append(Line(text, *place, is_links, is_title=element.block == "h1"))
+            line = Line(text, *place, is_links, is_title=element.block == "h1")
+            self._lines.append((line, element.suspect))
         self._parts, self._linked = [], 0
 
+    def finish(self) -> list[Line]:
+        """All the lines, once it is known which suspect articles are furniture.
+
+        Most are comments or teasers. But some sites wrap the whole page in a form or in a layout
+        named after its sidebar, so one that has a title and outweighs all other content stays.
+        """
+        self.end_line()
+        sizes, titled = Counter(), [0]
+        for line, suspect in self._lines:
+            if line.zone != FURNITURE and not line.is_links:
+                sizes[suspect] += len(line.text)
+                if line.is_title:
+                    titled.append(suspect)
+        cleared = (0, max(titled, key=sizes.__getitem__))
+        return [
+            line if suspect in cleared else line._replace(zone=FURNITURE)
+            for line, suspect in self._lines
+        ]
+
     def start_tag(self, tag: str, source: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self.end_line()
@@ -147,6 +184,8 @@ class _LineReader:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         is_phrase = tag not in _BLOCKS and outer.block in _PROSE
         zone = outer.zone if is_phrase else _zone(tag, attributes, outer.zone)
+        is_suspect = zone == FURNITURE and _is_article(tag, attributes)
+        zone = ARTICLE if is_suspect else zone
         is_block = tag in _BLOCKS or zone != outer.zone
         if is_block:
             self.end_line()
@@ -155,6 +194,11 @@ class _LineReader:
             kind = self._kinds.setdefault((tag, attributes.get("class")), len(self._kinds))
             container, lineage = next(self._containers), (*lineage, kind)[:_LINEAGE_DEPTH]
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        # Mere formatting is not followed, so that its misplaced end tag cannot close any block.
+        matters = is_block or is_hidden or tag in _UNSEEN or "href" in attributes
+        if not (matters or self._open_tags[tag]):
+            return
+        suspect = 0 if _is_main(tag, attributes) else outer.suspect
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
@@ -166,11 +210,14 @@ class _LineReader:
                 zone=zone,
                 in_link=(outer.in_link or "href" in attributes),
                 unseen=outer.unseen or tag in _UNSEEN or bool(is_hidden),
+                suspect=container if is_suspect else suspect,
             )
         )
 
     def end_tag(self, tag: str) -> None:
-        while self._open_tags[tag]:
+        if tag in ("p", "br"):
+            self.end_line()
+        while self._open_tags[tag] and tag not in ("html", "body"):
             element = self._open[-1]
             if element.is_block:
                 self.end_line()
@@ -191,10 +238,9 @@ def visible_lines(html: str) -> list[Line]:
         if slash:
             reader.end_tag(tag)
         elif tag in _RAW_TEXT_ENDS:
-            if not attributes.endswith("/"):
+            if not _SELF_CLOSING.search(attributes):
                 position = _RAW_TEXT_ENDS[tag].search(html, position).end()
         elif tag:
             reader.start_tag(tag, attributes)
     reader.text(html[position:])
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
