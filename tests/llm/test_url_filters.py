@@ -80,5 +80,24 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles(spark):
         assert scores == pytest.approx(exact, abs=2e-3)
 
 
+def test_a_hub_shares_its_score_equally_however_its_links_are_divided(any_session):
+    fans = [f"fan{number}" for number in range(40)]
+    listed = [*((fan, "hub") for fan in fans), ("hub", "spam"), *(("directory", f) for f in fans)]
+    links = table(any_session, "source string, target string", listed)
+    seeds = table(any_session, "host string, is_trusted boolean", [("spam", False)])
+    assert by_id(host_reputation(links, seeds, list_size=3), "trust", "distrust") == {
+        "spam": (0.0, 1.0),
+        "hub": (0.0, 0.85),
+        **dict.fromkeys(fans, (0.0, 0.0180625)),
+        "directory": (0.0, 0.614125),
+    }
+
+
+def test_without_seeds_no_host_has_a_score(spark):
+    links = table(spark, "source string, target string", [("a", "b")])
+    seeds = table(spark, "host string, is_trusted boolean", [])
+    assert host_reputation(links, seeds).collect() == []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_urls(pages(spark, []), {}).collect() == []

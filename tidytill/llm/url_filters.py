@@ -21,8 +21,8 @@ BLOCKED_HOST_WORDS = tuple(
     "adult porn xxx escort casino poker bets betting pills viagra spam phishing warez ads".split()
 )
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
-# Trust and distrust spread in one graph, in which every host has a node for each.
-_NODE = ["is_trusted", "host"]
+# The steps of one plan share one shuffle of the links, and only the last one's scores are stored.
+_STEPS_PER_PLAN = 4
 
 
 @dataclass(frozen=True)
@@ -72,53 +72,86 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _pass_on(
-    scores: DataFrame, edges: DataFrame, degrees: DataFrame, damping: float, progress: Observation
-) -> DataFrame:
-    """One step. ``fresh`` is the part of a score that has just arrived and is yet to go further."""
-    senders = scores.filter(F.col("fresh") > 0).join(degrees, _NODE)
-    shares = senders.select(*_NODE, (damping * F.col("fresh") / F.col("degree")).alias("share"))
-    arrivals = (
-        attach(edges, shares, _NODE)
-        .dropna(subset="share")
-        .selectExpr("is_trusted", "next AS host", "share AS score", "share AS fresh")
+def _node(host: str) -> Column:
+    """Trust and distrust spread in one graph, in which every host has a node for each."""
+    return F.xxhash64(host, "is_trusted").alias("node")
+
+
+def _link_lists(edges: DataFrame, list_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each node's links in lists of about ``list_size``, and the hubs that need several."""
+    edges = edges.select(_node("host"), _node("next").alias("next"))
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    hubs = degrees.withColumn("pieces", F.ceil(F.col("degree") / list_size)).filter("pieces > 1")
+    hubs = materialize(hubs, "hubs")
+    lists = (
+        attach(edges, hubs, ["node"])
+        .groupBy("node", F.pmod("next", F.coalesce("pieces", F.lit(1))).alias("piece"))
+        .agg(
+            F.collect_list("next").alias("next"),
+            F.coalesce(F.max("degree"), F.count("*")).alias("degree"),
+        )
     )
-    return (
-        scores.withColumn("fresh", F.lit(0.0))
-        .unionByName(arrivals)
-        .groupBy(*_NODE)
-        .agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
-        .observe(progress, F.max("fresh").alias("largest"))
+    return materialize(lists, "lists"), hubs.drop("degree")
+
+
+def _pass_on(scores: DataFrame, lists: DataFrame, starts: DataFrame, damping: float) -> DataFrame:
+    """One step of the power iteration. ``fresh`` is the part of a score that this step added."""
+    piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    shares = ((damping * F.col(part) / F.col("degree")).alias(part) for part in ("score", "fresh"))
+    arrivals = (
+        scores.withColumn("piece", piece)
+        .join(lists, ["node", "piece"])
+        .select(F.explode("next").alias("node"), *shares, F.lit(1).alias("pieces"))
     )
+    return _summed(arrivals.unionByName(starts.withColumn("fresh", F.lit(0.0))))
+
+
+def _summed(shares: DataFrame) -> DataFrame:
+    totals = (F.sum(part).alias(part) for part in ("score", "fresh"))
+    return shares.groupBy("node").agg(*totals, F.max("pieces").alias("pieces")).filter("score > 0")
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
+    links: DataFrame,
+    seeds: DataFrame,
+    propagation: Propagation = Propagation(),
+    list_size: int = 1024,
 ) -> DataFrame:
     """The ``trust``, ``distrust`` and ``is_blocked`` of every ``host`` that a seed reaches.
 
     ``links`` are distinct, as :func:`host_links` gives them. ``seeds`` has ``host`` and
     ``is_trusted``; rows with a null are ignored, and a host listed both ways is a blocked seed.
+    A host with over ``list_size`` links is spread over tasks, which does not change the result.
     """
     both_ways = "stack(2, true, source, target, false, target, source) AS (is_trusted, host, next)"
     edges = materialize(links.selectExpr(both_ways), "edges")
-    degrees = materialize(edges.groupBy(*_NODE).agg(F.count("*").alias("degree")), "degrees")
-
-    latest = LatestPass("reputation")
-    seeds = seeds.dropna(subset=_NODE).groupBy("host").agg(F.min("is_trusted").alias("is_trusted"))
-    scores = latest.store(seeds.withColumns({"score": F.lit(1.0), "fresh": F.lit(1.0)}))
-    largest_step = 1.0
-    while largest_step > propagation.tolerance:
+    lists, hubs = _link_lists(edges, list_size)
+
+    seeds = seeds.select("host", "is_trusted").dropna()
+    seeds = materialize(seeds.groupBy("host").agg(F.min("is_trusted").alias("is_trusted")), "seeds")
+    # Hubs start without a score, but tell each step how many of their lists it has to reach.
+    starts = seeds.select(_node("host"), F.lit(1).alias("pieces"), F.lit(1.0).alias("score"))
+    starts = starts.unionByName(hubs.withColumn("score", F.lit(0.0)))
+
+    scores, latest = _summed(starts.withColumn("fresh", F.col("score"))), LatestPass("reputation")
+    is_spreading = not lists.isEmpty()
+    while is_spreading:
+        for _ in range(_STEPS_PER_PLAN):
+            scores = _pass_on(scores, lists, starts, propagation.damping)
         progress = Observation()
-        scores = latest.advance(_pass_on, scores, edges, degrees, propagation.damping, progress)
-        largest_step = progress.get["largest"] or 0.0
+        scores = latest.store(scores.observe(progress, F.max("fresh").alias("largest")))
+        is_spreading = (progress.get["largest"] or 0.0) > propagation.tolerance
+
+    hosts = edges.selectExpr("next AS host", "is_trusted").unionByName(seeds).distinct()
 
     def total(chosen: Column) -> Column:
         return F.round(F.sum(F.when(chosen, F.col("score")).otherwise(0.0)), 9)
 
     is_trusted, distrust = F.col("is_trusted"), F.col("distrust")
     return (
-        scores.groupBy("host")
+        hosts.withColumn("node", _node("host"))
+        .join(scores, "node")
+        .groupBy("host")
         .agg(total(is_trusted).alias("trust"), total(~is_trusted).alias("distrust"))
         .withColumn(
             "is_blocked", (distrust >= propagation.least_distrust) & (distrust > F.col("trust"))
