@@ -93,6 +93,17 @@ def test_a_hub_shares_its_score_equally_however_its_links_are_divided(any_sessio
     }
 
 
+def test_a_large_score_is_as_exact_as_the_tolerance_asks(spark):
+    fans, damping = [f"fan{number}" for number in range(500)], 0.4
+    listed = [link for fan in fans for link in ((fan, "hub"), ("hub", fan))]
+    links = table(spark, "source string, target string", listed)
+    seeds = table(spark, "host string, is_trusted boolean", [(fan, True) for fan in fans])
+    each = 1 / (1 - damping**2)
+    assert by_id(host_reputation(links, seeds, Propagation(damping)), "trust") == pytest.approx(
+        {"hub": damping * len(fans) * each, **dict.fromkeys(fans, each)}, rel=1e-3
+    )
+
+
 def test_without_seeds_no_host_has_a_score(spark):
     links = table(spark, "source string, target string", [("a", "b")])
     seeds = table(spark, "host string, is_trusted boolean", [])

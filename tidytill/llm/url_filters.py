@@ -31,7 +31,8 @@ class Propagation:
 
     Each seed starts with a score of 1, so that ``least_distrust`` means the same in a graph of any
     size. A host passes on ``damping`` of what it receives, in equal parts. Spreading ends once a
-    step brings no host more than ``tolerance``. A host is blocked if its distrust reaches
+    step brings no host more than ``tolerance``, or that share of a score above 1; so hubs, whose
+    scores grow with the graph, take no further steps. A host is blocked if its distrust reaches
     ``least_distrust`` and exceeds its trust.
     """
 
@@ -134,12 +135,12 @@ def host_reputation(
     starts = starts.unionByName(hubs.withColumn("score", F.lit(0.0)))
 
     scores, latest = _summed(starts.withColumn("fresh", F.col("score"))), LatestPass("reputation")
-    is_spreading = not lists.isEmpty()
+    gain, is_spreading = F.col("fresh") / F.greatest("score", F.lit(1.0)), not lists.isEmpty()
     while is_spreading:
         for _ in range(_STEPS_PER_PLAN):
             scores = _pass_on(scores, lists, starts, propagation.damping)
         progress = Observation()
-        scores = latest.store(scores.observe(progress, F.max("fresh").alias("largest")))
+        scores = latest.store(scores.observe(progress, F.max(gain).alias("largest")))
         is_spreading = (progress.get["largest"] or 0.0) > propagation.tolerance
 
     hosts = edges.selectExpr("next AS host", "is_trusted").unionByName(seeds).distinct()
