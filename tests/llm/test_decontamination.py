@@ -25,6 +25,12 @@ def test_tiles_are_those_of_the_plain_greedy_search(pattern, text, least):
     assert greedy_tiles(pattern, text, least) == brute_force.tiles(pattern, text, least)
 
 
+def test_long_repetitive_texts_are_tiled_whole():
+    assert greedy_tiles([1] * 2000, [1] * 100_000, 4) == [(0, 0, 2000)]
+    tiles = greedy_tiles([1, 1, 1, 1, 1, 3] * 300, [1, 1, 1, 1, 2] * 20_000, 4)
+    assert tiles == [(6 * number, 5 * number, 4) for number in range(300)]
+
+
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 400])
 def test_whole_reordered_and_reworded_items_are_found(spark, shard_bytes):
     filler = words(3, 10)

@@ -1,86 +1,87 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
 
-from collections import defaultdict
+Equal windows are never paired up, since repetitive texts have quadratically many such pairs. The
+length of the longest match is searched for by hashes alone, and its tiles are laid in one scan.
+"""
+
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 _MODULUS = 2**61 - 1
 _BASE = 1_000_003
-_FIRST_SEARCH_LENGTH = 32
+
+Tile = tuple[int, int, int]
 
 
 class _Tokens:
     """A sequence of integer tokens, some of which are marked as lying under a tile."""
 
     def __init__(self, tokens: Sequence[int]):
-        self.free: list[int | None] = list(tokens)
+        self._free: list[int | None] = list(tokens)
         self._prefixes = list(
             accumulate(tokens, lambda total, token: (total * _BASE + token) % _MODULUS, initial=0)
         )
 
-    def at(self, position: int) -> int | None:
-        return self.free[position] if 0 <= position < len(self.free) else None
-
     def free_windows(self, length: int) -> Iterator[tuple[int, int]]:
         """The start and Karp-Rabin hash of every run of so many unmarked tokens."""
         shift, run = pow(_BASE, length, _MODULUS), 0
-        for end, token in enumerate(self.free, start=1):
+        for end, token in enumerate(self._free, start=1):
             run = 0 if token is None else run + 1
             if run >= length:
                 start = end - length
                 yield start, (self._prefixes[end] - self._prefixes[start] * shift) % _MODULUS
 
+    def window(self, start: int, length: int) -> list[int | None]:
+        return self._free[start : start + length]
+
     def is_free(self, start: int, length: int) -> bool:
-        return None not in self.free[start : start + length]
+        """No earlier tile is shorter than the window, so any that overlaps it covers an end."""
+        return None not in (self._free[start], self._free[start + length - 1])
 
     def mark(self, start: int, length: int) -> None:
-        self.free[start : start + length] = [None] * length
+        self._free[start : start + length] = [None] * length
+
+
+def _longest_match(pattern: _Tokens, text: _Tokens, lengths: range) -> int:
+    """The greatest of these lengths that a common run of unmarked tokens has, or else 0."""
 
+    def is_too_long(length: int) -> bool:
+        ours = {window for _, window in pattern.free_windows(length)}
+        return not ours or ours.isdisjoint(window for _, window in text.free_windows(length))
 
-def _longest_matches(pattern: _Tokens, text: _Tokens, least: int) -> list[tuple[int, int, int]]:
-    """All the longest common runs of unmarked tokens, if they have at least ``least``."""
+    matching = bisect_left(lengths, True, key=is_too_long)
+    return lengths[matching - 1] if matching else 0
 
-    def agree(ours: int, theirs: int) -> bool:
-        return pattern.at(ours) is not None and pattern.at(ours) == text.at(theirs)
 
-    places = defaultdict(list)
-    for start, window in text.free_windows(least):
+def _lay_tiles(pattern: _Tokens, text: _Tokens, length: int) -> Iterator[Tile]:
+    """Mark each free window of the pattern in turn, with its first free equal in the text."""
+    places = defaultdict(deque)
+    for start, window in text.free_windows(length):
         places[window].append(start)
-    matches, longest = [], least
-    for ours, window in pattern.free_windows(least):
-        if len(pattern.free) - ours < longest:
-            break
-        for theirs in places.get(window, ()):
-            if agree(ours - 1, theirs - 1) or not agree(ours + longest - 1, theirs + longest - 1):
-                continue
-            length = 0
-            while agree(ours + length, theirs + length):
-                length += 1
-            if length > longest:
-                matches, longest = [], length
-            if length == longest:
-                matches.append((ours, theirs, length))
-    return matches
-
-
-def greedy_tiles(
-    pattern: Sequence[int], text: Sequence[int], least: int
-) -> list[tuple[int, int, int]]:
+    for ours, window in pattern.free_windows(length):
+        starts = places.get(window)
+        while starts and not text.is_free(starts[0], length):
+            starts.popleft()
+        if not starts or not pattern.is_free(ours, length):
+            continue
+        for theirs in starts:
+            if text.window(theirs, length) == pattern.window(ours, length):
+                pattern.mark(ours, length)
+                text.mark(theirs, length)
+                yield ours, theirs, length
+                break
+
+
+def greedy_tiles(pattern: Sequence[int], text: Sequence[int], least: int) -> list[Tile]:
     """Common runs of ``least`` or more tokens, longest first, that overlap on neither side.
 
     A tile is its start in the pattern, its start in the text and its length. Of equally long runs
     the one that starts first in the pattern, and then in the text, is laid first.
     """
     ours, theirs = _Tokens(pattern), _Tokens(text)
-    tiles, search_length = [], max(least, min(_FIRST_SEARCH_LENGTH, len(pattern)))
-    while True:
-        matches = _longest_matches(ours, theirs, search_length)
-        for our_start, their_start, length in matches:
-            if ours.is_free(our_start, length) and theirs.is_free(their_start, length):
-                ours.mark(our_start, length)
-                theirs.mark(their_start, length)
-                tiles.append((our_start, their_start, length))
-        if not matches:
-            if search_length == least:
-                return tiles
-            search_length = max(least, search_length // 2)
+    tiles, length = [], min(len(pattern), len(text)) + 1
+    while length := _longest_match(ours, theirs, range(least, length)):
+        tiles += _lay_tiles(ours, theirs, length)
+    return tiles
