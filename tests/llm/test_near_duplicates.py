@@ -1,8 +1,10 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, corpus, stored_rows, words
@@ -10,6 +12,7 @@ from tests.support.frames import rows
 from tidytill.llm import queries
 from tidytill.llm.minhash import MinHash
 from tidytill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tidytill.llm.rare_shingles import rare_shingle_buckets
 
 RESULT = ("n_shingles", "component_id", "kept")
 
@@ -52,6 +55,39 @@ def test_families_around_the_threshold_match_all_pairs_even_in_tiny_blocks(any_s
     assert 50 < sum(kept for _, _, kept in found.values()) < 100
 
 
+def rare_buckets(spark, texts):
+    entries = rare_shingle_buckets(corpus(spark, enumerate(texts)), MinHash())
+    return by_id(entries.groupBy("doc_id").agg(F.collect_set("bucket").alias("own")), "own")
+
+
+def test_near_duplicates_always_share_a_rare_shingle(spark):
+    chance, source = random.Random(2), words(6, 40)
+    texts = [" ".join(source[chance.randint(0, 12) : chance.randint(13, 40)]) for _ in range(150)]
+    sets, buckets = list(map(brute_force.shingles, texts)), rare_buckets(spark, texts)
+    margins = {
+        (one, other): 4 * len(sets[one] & sets[other]) - 3 * len(sets[one] | sets[other])
+        for one, other in combinations(range(len(texts)), 2)
+    }
+    linked = [pair for pair, margin in margins.items() if margin >= 0]
+    assert 0 in margins.values()
+    assert all(set(buckets[one]) & set(buckets[other]) for one, other in linked)
+
+
+def test_a_template_too_small_to_link_its_documents_gives_no_bucket(spark):
+    texts = [" ".join(words(7, 100) + words(200 + seed, 17)) for seed in range(30)]
+    assert rare_buckets(spark, texts) == {}
+
+
+def test_links_into_and_within_a_crowd_match_all_pairs(any_session):
+    chance, template = random.Random(3), words(8, 100)
+    texts = [template + words(300 + seed, chance.randint(14, 70)) for seed in range(250)]
+    texts += [edited(text, chance.randint(1, 5), chance) for text in texts[:60]]
+    texts += [text[25:] for text in texts[60:120]]
+    docs = list(zip(chance.sample(range(-50, 10_000), len(texts)), map(" ".join, texts)))
+    found = by_id(near_duplicate_groups(corpus(any_session, docs), block_size=4), *RESULT)
+    assert found == brute_force.near_duplicates(docs)
+
+
 def test_odd_texts_and_exact_ties_with_the_threshold(spark):
     long = words(5, 60_000)
     texts = [None, "", " \n\t", "Hi", "hI\n", "hi there", "É a", "é a", "a\u00a0b", "a b"]

@@ -9,10 +9,12 @@
    tiles. A component's members in one block then travel together to each block that holds a
    promising partner. Documents that are still alone get blocks of their own, so that a large
    component meets all its outliers in a few trips.
+5. A template can crowd a bucket with documents that are not alike enough, and screening those is
+   quadratic work. They meet each other in exact buckets of their rare shingles instead.
 
 Pairs never become rows. A task compares signatures by bit counts, confirms the promising ones, and
-returns one row per linked document. No bucket is capped, so the result is that of comparing all
-documents within every bucket.
+returns one row per linked document. No bucket is capped, so every link is found that comparing all
+documents within every bucket would find.
 """
 
 from collections.abc import Iterator
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidytill.llm.batches import chunks, id_and_text, map_chunks, map_groups
 from tidytill.llm.minhash import MinHash
+from tidytill.llm.rare_shingles import rare_shingle_buckets
 from tidytill.scale.components import connected_groups
 from tidytill.scale.scratch import materialize
 from tidytill.scale.skew import attach
@@ -33,6 +36,8 @@ from tidytill.scale.skew import attach
 # A document takes one place in a block, and one more for every so many shingles.
 _SHINGLES_PER_PLACE = 2000
 _ONE_VISITOR_IN = 4
+# With more blocks than this outside a bucket's largest component, counting shingles costs less.
+_MOST_SCREENED_PIECES = 8
 
 
 def near_duplicate_groups(
@@ -61,14 +66,21 @@ def near_duplicate_groups(
     rank = F.row_number().over(Window.partitionBy("content").orderBy("doc_id"))
     representatives = materialize(linkable.withColumn("rank", rank).filter("rank = 1"), "sets")
 
-    entries = materialize(_shared_buckets(representatives), "buckets")
+    banded = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
+    entries = materialize(_shared_buckets(banded), "buckets")
     anchored = materialize(_anchored(entries, representatives), "anchors")
     candidates = anchored.select("doc_id", "signature").join(texts, "doc_id")
     candidates = materialize(candidates.filter(F.col("text").rlike(r"\S")).distinct(), "texts")
 
     leaders = _components(_link_tiles(_first_tiles(anchored, block_size), candidates, minhash))
     members = materialize(_regrouped(anchored, leaders, block_size), "members")
-    trips = _screen_open_buckets(entries, members, minhash, block_size)
+    entries = materialize(_labelled(entries, members), "labelled")
+    open_buckets = _open_buckets(entries, block_size)
+    crowded = open_buckets.filter(F.col("other_pieces") > _MOST_SCREENED_PIECES)
+    if not crowded.isEmpty():
+        entries = materialize(_dispersed(entries, crowded, members, candidates, minhash), "spread")
+        open_buckets = _open_buckets(entries, block_size)
+    trips = _screen_open_buckets(entries, open_buckets, minhash)
     meetings = members.select("doc_id", "leader", "block").join(trips, ["leader", "block"])
     late_links = materialize(_link_tiles(meetings, candidates, minhash), "links")
     if not late_links.isEmpty():
@@ -115,9 +127,8 @@ def _sketch(minhash: MinHash, docs: pa.RecordBatch) -> tuple:
     )
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The members of each bucket that has several, with its smallest id as the ``bucket``."""
-    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("anchor"), F.max("doc_id").alias("last"))
@@ -143,9 +154,12 @@ def _anchored(entries: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _with_pieces(docs: DataFrame, block_size: int) -> DataFrame:
-    """Add the number of ``pieces`` in which each document's family fits into blocks."""
+    """Add how many ``pieces`` a family needs to fit in blocks; if several, its ``shortest`` too."""
     places = F.count("*") + F.sum("n_shingles") / _SHINGLES_PER_PLACE
-    families = docs.groupBy("family").agg(F.ceil(places / block_size).alias("pieces"))
+    families = docs.groupBy("family").agg(
+        F.ceil(places / block_size).alias("pieces"),
+        F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("shortest"),
+    )
     return attach(docs, families.filter(F.col("pieces") > 1), ["family"]).fillna(1, "pieces")
 
 
@@ -154,9 +168,15 @@ def _block(salt: int = 0) -> Column:
 
 
 def _first_tiles(anchored: DataFrame, block_size: int) -> DataFrame:
-    """Each candidate's block. Some visit a second one, which ties a family's blocks together."""
+    """Each candidate's block. Some visit a second one, which ties a family's blocks together.
+
+    The shortest visits them all: it adds least to what the family shares, so it has most links.
+    """
     visit = F.when(_piece(F.lit(_ONE_VISITOR_IN), salt=2) == 0, _block(salt=1)).otherwise(_block())
-    tile = F.explode(F.array_distinct(F.array(_block(), visit))).alias("tile")
+    pieces = F.sequence(F.lit(0), F.col("pieces") - 1)
+    everywhere = F.transform(pieces, lambda piece: F.xxhash64("family", piece))
+    tiles = F.when(F.col("doc_id") == F.col("shortest"), everywhere)
+    tile = F.explode(tiles.otherwise(F.array_distinct(F.array(_block(), visit)))).alias("tile")
     blocked = _with_pieces(anchored, block_size)
     return blocked.select("doc_id", F.col("doc_id").alias("leader"), tile)
 
@@ -202,32 +222,57 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(groups, "components")
 
 
-def _screen_open_buckets(
-    entries: DataFrame, members: DataFrame, minhash: MinHash, block_size: int
-) -> DataFrame:
-    """Each ``leader`` and ``block`` that may have a link, with the ``tile`` in which to find out.
+def _labelled(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """Each entry with its member's columns and a ``circle``, within which nothing is compared."""
+    return entries.join(members, "doc_id").withColumn("circle", F.xxhash64("leader"))
 
-    A bucket's largest component and its other members are cut into pieces separately. Every two
-    pieces meet, unless both are of that largest component, which needs no further comparing.
-    """
-    entries = materialize(entries.join(members, "doc_id"), "labelled")
+
+def _open_buckets(entries: DataFrame, block_size: int) -> DataFrame:
+    """Each bucket of several circles, with the pieces that its ``main`` one and the others fill."""
     size, largest = F.sum("count"), F.max("count")
     open_buckets = (
-        entries.groupBy("bucket", "leader")
+        entries.groupBy("bucket", "circle")
         .count()
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "leader"))["leader"].alias("main"),
+            F.max(F.struct("count", "circle"))["circle"].alias("main"),
             F.ceil(largest / block_size).alias("main_pieces"),
             F.ceil((size - largest) / block_size).alias("other_pieces"),
         )
         .filter(F.col("other_pieces") > 0)
     )
-    is_main, other_pieces = F.col("leader") == F.col("main"), F.col("other_pieces")
+    return materialize(open_buckets, "open")
+
+
+def _dispersed(
+    entries: DataFrame,
+    crowded: DataFrame,
+    members: DataFrame,
+    candidates: DataFrame,
+    minhash: MinHash,
+) -> DataFrame:
+    """Give the members of crowded buckets new ones, and make them one circle in all their old."""
+    marked = attach(entries.select("doc_id", "bucket"), crowded, ["bucket"])
+    crowd = marked.filter(F.col("main").isNotNull()).selectExpr("doc_id", "true AS in_crowd")
+    crowd = materialize(crowd.distinct(), "crowd")
+    rare = materialize(rare_shingle_buckets(candidates.join(crowd, "doc_id"), minhash), "rare")
+    new = _shared_buckets(rare).withColumn("bucket", F.xxhash64("bucket"))
+    circle = F.when(F.col("in_crowd"), 0).otherwise(F.col("circle"))
+    old = entries.join(crowd, "doc_id", "left").withColumn("circle", circle).drop("in_crowd")
+    return old.unionByName(_labelled(new, members))
+
+
+def _screen_open_buckets(entries: DataFrame, buckets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``leader`` and ``block`` that may have a link, with the ``tile`` in which to find out.
+
+    A bucket's largest circle and its other members are cut into pieces separately. Every two
+    pieces meet, unless both are of that largest circle, which needs no further comparing.
+    """
+    is_main, other_pieces = F.col("circle") == F.col("main"), F.col("other_pieces")
     piece = F.when(is_main, other_pieces + _piece("main_pieces")).otherwise(_piece(other_pieces))
     pieces_to_meet = other_pieces + F.when(is_main, 0).otherwise(F.col("main_pieces"))
     tiles = (
-        attach(entries, open_buckets, ["bucket"])
+        attach(entries, buckets, ["bucket"])
         .filter(F.col("main").isNotNull())
         .withColumns({"piece": piece, "meets": F.explode(F.sequence(F.lit(0), pieces_to_meet - 1))})
         .select(
@@ -236,7 +281,7 @@ def _screen_open_buckets(
             F.greatest("piece", "meets").alias("high"),
             (F.col("piece") <= F.col("meets")).alias("is_low"),
             (F.col("piece") >= F.col("meets")).alias("is_high"),
-            *("leader", "block", "signature"),
+            *("circle", "leader", "block", "signature"),
         )
     )
     screen, returns = partial(_screen, minhash), "leader long, block long, partner long"
@@ -248,8 +293,8 @@ def _screen_open_buckets(
 def _screen(minhash: MinHash, tile: list[tuple]) -> Iterator[tuple]:
     """For each component and block in a tile, the blocks that hold a promising partner for it."""
     *columns, signatures = zip(*tile)
-    is_low, is_high, leaders, blocks = map(np.array, columns)
-    lows, highs = np.nonzero((leaders[:, None] != leaders) & is_low[:, None] & is_high)
+    is_low, is_high, circles, leaders, blocks = map(np.array, columns)
+    lows, highs = np.nonzero((circles[:, None] != circles) & is_low[:, None] & is_high)
     if not len(lows):
         return
     signatures = minhash.unpack(signatures)
