@@ -70,6 +70,16 @@ def test_dropping_keeps_clean_rows_with_their_columns_and_needs_no_shuffle(spark
     assert "Exchange" not in physical_plan(kept)
 
 
+def test_shards_change_nothing_for_repeated_rows_and_items(any_session):
+    both = " ".join(ITEM + OTHER_ITEM)
+    docs = corpus(any_session, [(1, both), (1, both), (None, both), (1, "clean"), (2, None)])
+    items = benchmark(any_session, [(1, ITEM), (1, [*ITEM, "!"]), (None, OTHER_ITEM)])
+    in_shards = find_leaks(docs, items, shard_bytes=400).collect()
+    assert sorted(map(str, in_shards)) == sorted(map(str, find_leaks(docs, items).collect()))
+    assert sorted(len(row.leaks) for row in in_shards) == [0, 0, 3, 3, 3]
+    assert rows(drop_contaminated(docs, items, shard_bytes=400), "doc_id") == [(1,), (2,)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(corpus(spark, []), benchmark(spark)).collect() == []
     no_items = benchmark(spark).limit(0)

@@ -2,13 +2,14 @@
 
 Each document's short token runs, the seeds, are joined with those of the benchmark. An item whose
 shared seeds could cover enough of it is then tiled against the document, and has leaked if the
-tiles do. The benchmark is broadcast in shards of a checked size, so the corpus is never shuffled.
+tiles do. The benchmark is broadcast in shards of a checked size, so no seed is ever shuffled.
 """
 
 import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from tidytill.llm.batches import chunked_udf, share, text_of
 from tidytill.llm.tiling import greedy_tiles
 from tidytill.llm.words import Words, byte_class, ranges
-from tidytill.scale.scratch import LatestPass
+from tidytill.scale.scratch import materialize
+from tidytill.scale.skew import attach
 
 SHARD_BYTES = 8 << 20
 _LEAKS_TYPE = (
@@ -120,7 +122,7 @@ class _Shard:
             yield items[at], self.seeds[entries[firsts[at] : firsts[at] + counts[at]]]
 
 
-def _shards(items: DataFrame, shard_bytes: int, level: int = 0) -> Iterator[pa.Table]:
+def _shards(items: DataFrame, shard_bytes: int, level: int = 0) -> Iterator[DataFrame]:
     """Cut distinct items by hash until each part is within ``shard_bytes`` or is a single item."""
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 8)).first()
     if count > 1 and size > shard_bytes:
@@ -129,25 +131,36 @@ def _shards(items: DataFrame, shard_bytes: int, level: int = 0) -> Iterator[pa.T
         for number in range(parts):
             yield from _shards(items.filter(part == number), shard_bytes, level + 1)
     elif count:
-        yield items.toArrow()
+        yield items
 
 
 def _with_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule, shard_bytes: int
 ) -> DataFrame:
-    """Each document as a struct, ``row``, beside its ``leaks``. One pass is made per shard."""
+    """Each document as a struct, ``row``, beside its ``leaks``.
 
-    def leaks_of(items: pa.Table) -> Column:
-        shard = share(docs.sparkSession, _Shard(items, rule))
-        return chunked_udf(lambda texts: shard.value.leaks(texts), _LEAKS_TYPE)(text_of("row.text"))
+    The texts are read once per shard. Every pass but the last stores just the leaks that it found,
+    under a digest of their text.
+    """
+    rows, text = docs.select(F.struct("*").alias("row")), text_of("row.text")
+    digest, no_leaks = F.md5(text).alias("digest"), F.array().cast(_LEAKS_TYPE)
+
+    def leaks_of(items: DataFrame) -> Column:
+        shard = share(docs.sparkSession, _Shard(items.toArrow(), rule))
+        return chunked_udf(lambda texts: shard.value.leaks(texts), _LEAKS_TYPE)(text)
+
+    def stored_leaks_of(items: DataFrame) -> DataFrame:
+        return materialize(rows.select(digest, F.posexplode(leaks_of(items))).distinct(), "leaks")
 
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks"))
-    latest = LatestPass("leaks")
-    for number, shard in enumerate(_shards(items, shard_bytes)):
-        rows = latest.store(rows) if number else rows
-        rows = rows.withColumn("leaks", F.concat("leaks", leaks_of(shard)))
-    return rows
+    shards = list(_shards(items, shard_bytes))
+    leaks = leaks_of(shards.pop()) if shards else no_leaks
+    if not shards:
+        return rows.withColumn("leaks", leaks)
+    earlier = reduce(DataFrame.union, map(stored_leaks_of, shards))
+    earlier = earlier.groupBy("digest").agg(F.collect_list("col").alias("earlier"))
+    marked = attach(rows.select("row", digest), earlier, ["digest"], is_final=True)
+    return marked.select("row", F.concat(F.coalesce("earlier", no_leaks), leaks).alias("leaks"))
 
 
 def find_leaks(
