@@ -121,21 +121,35 @@ def pattern_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-def _bigrams(text):
+def _pairs(text):
     text = text.lower().replace("licence", "license").replace("https", "http")
-    return set(windows(re.findall(r"[^\W_]+", text), 2))
+    return windows(re.findall(r"[^\W_]+", text), 2)
+
+
+def _stretches(pairs, known):
+    runs = []
+    for at in (at for at, pair in enumerate(pairs) if pair in known):
+        if runs and at - runs[-1][1] <= 8:
+            runs[-1][1] = at + 1
+        else:
+            runs.append([at, at + 1])
+    return [own for first, end in runs if len(own := set(pairs[first:end])) >= 20]
 
 
 def licenses(texts, templates, least_dice=0.8):
     """Per text the best licence, its coefficient and all licences, trying every template."""
-    templates = [(name, _bigrams(wording)) for name, wording in templates]
+    templates = [(name, set(_pairs(wording))) for name, wording in templates]
+    known = set().union(*(its for _, its in templates))
     for text in texts:
         ends = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?]\s++(?!\d)|\n")
         passages = {text, *(part for end in ends for part in re.split(end, text))}
         closest = [
-            min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in templates)
-            for own in map(_bigrams, passages)
+            min(
+                (-2 * len(own & its) / (len(own) + len(its)), name, len(own & its))
+                for name, its in templates
+            )
+            for own in [*map(set, map(_pairs, passages)), *_stretches(_pairs(text), known)]
         ]
-        found = sorted(match for match in closest if -match[0] >= least_dice)
-        best = (found[0][1], -found[0][0]) if found else (None, None)
-        yield *best, sorted({name for _, name in found})
+        found = sorted((-size, rank, name) for rank, name, size in closest if -rank >= least_dice)
+        best = (found[0][2], -found[0][1]) if found else (None, None)
+        yield *best, sorted({name for *_, name in found})

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import pytest
 
@@ -28,6 +29,22 @@ def test_whole_texts_headers_and_sentences_are_recognised(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_licences_within_other_text_are_recognised_in_any_layout(spark):
+    bsd = next(wording for name, wording in TEMPLATES if name == "BSD-3-Clause")
+    # The holder is made up for this test.
+    bsd = " ".join(bsd.split()).replace("the copyright holder nor", "Nobody In Particular Ltd nor")
+    paragraphs = "\n\n".join(textwrap.fill(f"{sentence}.") for sentence in bsd.split(". "))
+    cases = {
+        f"All rights reserved.\n\n{paragraphs}\n\n{prose(1, 900)}": "BSD-3-Clause",
+        f"{prose(2, 50_000)}\n{textwrap.fill(MIT_TEXT, 40)}\n{prose(3, 300)}": "MIT",
+        f"{prose(4, 300)} {f'{MIT_TEXT} ' * 500}": "MIT",
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{prose(5, 90)}": "LGPL-3.0",
+        "We talked about the GNU Lesser General Public License, version 3, all night long.": None,
+    }
+    found = by_id(scan_licenses(corpus(spark, enumerate(cases))), "license")
+    assert found == dict(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize("least_dice", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, least_dice):
     chance, texts = random.Random(1), []
@@ -36,6 +53,7 @@ def test_pruning_loses_no_match(spark, least_dice):
         rate = chance.random() / 3
         kept = [word for word in wording.split() if chance.random() > rate]
         texts.append(" ".join(kept + prose(rate, int(rate * len(kept))).split()))
+    texts += [f"{prose(1, 60)} {text} {prose(2, 60)}" for text in texts if len(text) > 150]
     scanned = scan_licenses(corpus(spark, enumerate(texts)), least_dice=least_dice)
     expected = brute_force.licenses(texts, TEMPLATES, least_dice)
     assert by_id(scanned, "license", "dice", "licenses") == dict(enumerate(expected))

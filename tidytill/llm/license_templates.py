@@ -43,6 +43,10 @@ http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
 writing, software distributed under the License is distributed on an "as is" basis, without
 warranties or conditions of any kind, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
+_APACHE_FOUNDATION_HEADER = f"""Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements. See the NOTICE file distributed with this work for additional
+information regarding copyright ownership. The ASF licenses this file to You
+{_APACHE_HEADER.removeprefix("Licensed")}"""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -50,6 +54,26 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
 of the License, or (at your option) any later version."""
 
+# The headings of licences that are too long to be listed in full, by SPDX identifier.
+_HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
+}
 # How notices name each licence, by SPDX identifier.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -97,15 +121,19 @@ TEMPLATES = (
     ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", _APACHE_FOUNDATION_HEADER),
     ("MPL-2.0", _MOZILLA_HEADER),
+    ("GPL-1.0", _GNU_HEADER.format("General", "1")),
     ("GPL-2.0", _GNU_HEADER.format("General", "2")),
     ("GPL-3.0", _GNU_HEADER.format("General", "3")),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General", "2")),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *_HEADINGS.items(),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES | _HEADINGS),
     *(
         (spdx, f"{opening} {name}")
         for spdx, names in _NAMES.items()

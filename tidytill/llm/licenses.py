@@ -2,6 +2,7 @@
 
 A licence may be a whole document, a header above other text or a single sentence. So the whole
 text, and each paragraph, line and sentence of it, is normalised and compared with the templates.
+So is each long stretch of the templates' own bigrams, which finds a licence however it is laid out.
 Two bounds spare most comparisons, and neither can lose a match:
 
 - Size. A passage with ``n`` bigrams, ``k`` of which occur in any template, has a coefficient of at
@@ -22,6 +23,10 @@ from tidytill.llm.license_templates import TEMPLATES
 _EQUIVALENTS = {"licence": "license", "https": "http"}
 # What ends a paragraph (a line without letters or digits), a line and a sentence.
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s++(?!\d)|\n")
+# A stretch runs on over this many bigrams of no template, such as those of a holder's name.
+_LONGEST_GAP = 8
+# One with fewer distinct bigrams is more likely to mention a licence than to grant it.
+_SHORTEST_STRETCH = 20
 _TEMPLATES_TYPE = "array<struct<license: string, size: int, bigrams: array<string>>>"
 
 
@@ -33,10 +38,25 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]++"), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
+def _pairs(words: Column) -> Column:
+    """All pairs of neighbouring words, in order."""
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_compact(pairs)
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _stretches(pairs: Column, are_known: Column) -> Column:
+    """The bigrams of each long run of pairs in which known ones follow each other closely."""
+    signed = F.zip_with(
+        pairs, are_known, lambda pair, known: F.concat(F.when(known, "+").otherwise("-"), pair)
+    )
+    run = rf"\+([^+-]++(?:(?:-[^+-]++){{0,{_LONGEST_GAP}}}+\+[^+-]++)*+)"
+    runs = F.regexp_extract_all(F.array_join(signed, ""), F.lit(run))
+    stretches = F.transform(runs, lambda own: F.array_distinct(F.split(own, "[+-]")))
+    return F.filter(stretches, lambda own: F.size(own) >= _SHORTEST_STRETCH)
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
@@ -76,10 +96,12 @@ def scan_licenses(
     """Per row of ``docs``: ``doc_id``, the best ``license``, its ``dice``, and all ``licenses``.
 
     ``templates`` are pairs of a licence and a wording. Each passage names at most one licence, its
-    closest; ties go to the first name in the alphabet. Without a match, as for a null or empty
-    text, the best licence and its coefficient are null and the list is empty. Texts of any length
-    are scanned whole. Repeated rows each get a result, ids may be null, further columns are
-    ignored, and an empty table gives no rows.
+    closest. The best is that which shares most bigrams with its passage, so that a full wording
+    outranks the copyright line above it. Ties go to the closer match, then the first name.
+
+    Without a match, as for a null or empty text, the best licence and its coefficient are null and
+    the list is empty. Texts of any length are scanned whole. Repeated rows each get a result, ids
+    may be null, further columns are ignored, and an empty table gives no rows.
     """
     if not 0 < least_dice <= 1:
         raise ValueError("least_dice must be above 0 and at most 1")
@@ -96,8 +118,11 @@ def scan_licenses(
             return dice(F.least(F.size(known), template["size"]), template) >= least_dice
 
         def scored(template: Column) -> Column:
-            score = dice(F.size(F.array_intersect(known, template["bigrams"])), template)
-            return F.struct((-score).alias("rank"), template["license"].alias("license"))
+            def match(shared: Column) -> Column:
+                rank, name = -dice(shared, template), template["license"]
+                return F.struct(rank.alias("rank"), name.alias("license"), shared.alias("shared"))
+
+            return with_value(F.size(F.array_intersect(known, template["bigrams"])), match)
 
         return F.array_min(F.transform(F.filter(catalogue, is_within_bounds), scored))
 
@@ -107,13 +132,17 @@ def scan_licenses(
     known = F.expr(f"transform(bigrams, own -> filter(own, {is_known}))")
     closest_templates = F.zip_with("bigrams", known, closest)
     matches = F.filter(closest_templates, lambda match: -match["rank"] >= least_dice)
-    best = F.array_min("matches")
+    stretches = _stretches(F.col("pairs"), F.expr(f"transform(pairs, {is_known})"))
+    by_extent = F.transform("matches", lambda own: F.struct(-own["shared"], own.alias("match")))
+    best = F.array_min(by_extent)["match"]
     return (
         docs.select("doc_id", text.cast("string").alias("text"))
         .withColumn("words", normalised_words(text))
-        .withColumn("passages", F.when(F.expr(f"exists(words, {is_cue})"), passages))
+        .withColumn("words", F.when(F.expr(f"exists(words, {is_cue})"), F.col("words")))
+        .withColumn("pairs", _pairs(F.col("words")))
+        .withColumn("passages", F.when(F.col("words").isNotNull(), passages))
         .withColumn("passages", F.expr(f"filter(passages, own -> exists(own, {is_cue}))"))
-        .select("doc_id", F.transform("passages", _bigrams).alias("bigrams"))
+        .select("doc_id", F.concat(F.transform("passages", _bigrams), stretches).alias("bigrams"))
         .select("doc_id", matches.alias("matches"))
         .select(
             "doc_id",
