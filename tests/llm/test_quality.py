@@ -57,6 +57,13 @@ def test_unlabelled_kinds_of_junk_go_and_rows_keep_their_columns(spark):
     assert plan.count("_count(") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_dropping_keeps_what_judging_keeps(any_session, data_root):
+    docs = documents(any_session, data_root / "sf0.01")
+    known = read_table(any_session, data_root / "sf0.01", "labels")
+    judged = judge_quality(docs, known)
+    assert rows(drop_low_quality(docs, known), "doc_id") == rows(judged.filter("kept"), "doc_id")
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(corpus(spark, []), labels(spark, [(1, 1)])).collect() == []
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidytill.llm.batches import chunked_udf, id_and_text, text_of
 from tidytill.llm.isolation import IsolationForest
 from tidytill.llm.words import WHITE_SPACE, Words, byte_class, covered, mix
-from tidytill.scale.scratch import materialize
+from tidytill.scale.scratch import materialize, materialize_if_large
+from tidytill.scale.sizes import is_small
 
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -227,7 +228,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20_00
 def drop_low_quality(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns.
 
-    The texts are counted a second time, which is cheaper than shuffling them to their verdicts.
+    No text is shuffled, so those that the model is fitted on are counted twice: the labelled ones
+    if their ids fit the broadcast threshold, and otherwise all. The model is the same either way.
     """
-    model = fit_quality_model(measure(docs), labels, training_rows)
+    ids = materialize_if_large(labels.select("doc_id").distinct(), "ids")
+    labelled = docs.join(F.broadcast(ids), "doc_id", "semi") if is_small(ids) else docs
+    model = fit_quality_model(measure(labelled), labels, training_rows)
     return docs.filter(model.keeps_text(text_of()))
