@@ -1,6 +1,7 @@
 """Slow and plain versions of the text operators, to hold the real ones against."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 from itertools import combinations
@@ -126,30 +127,44 @@ def _pairs(text):
     return windows(re.findall(r"[^\W_]+", text), 2)
 
 
-def _stretches(pairs, known):
+def _dice(own, its):
+    return 2 * len(own & its) / (len(own) + len(its))
+
+
+def _stretches(pairs, wording, its, least_dice):
     runs = []
-    for at in (at for at, pair in enumerate(pairs) if pair in known):
+    for at in (at for at, pair in enumerate(pairs) if pair in its) if len(its) >= 20 else ():
         if runs and at - runs[-1][1] <= 8:
             runs[-1][1] = at + 1
         else:
             runs.append([at, at + 1])
-    return [own for first, end in runs if len(own := set(pairs[first:end])) >= 20]
+    reach = math.ceil(len(wording) * (2 / least_dice - 1))
+    for first in (at for at, pair in enumerate(pairs) if pair == wording[0]):
+        following = enumerate(pairs[first : first + reach], 1)
+        if sizes := [size for size, pair in following if pair == wording[-1]]:
+            runs.append([first, first + min(sizes, key=lambda size: abs(size - len(wording)))])
+    stretches = (set(pairs[first:end]) for first, end in runs)
+    return [own for own in stretches if _dice(own, its) >= least_dice]
 
 
 def licenses(texts, templates, least_dice=0.8):
     """Per text the best licence, its coefficient and all licences, trying every template."""
-    templates = [(name, set(_pairs(wording))) for name, wording in templates]
-    known = set().union(*(its for _, its in templates))
+    templates = [(name, _pairs(wording), set(_pairs(wording))) for name, wording in templates]
     for text in texts:
         ends = (r"\n(?:[^\w\n]|_)*\n", r"\n", r"[.!?]\s++(?!\d)|\n")
         passages = {text, *(part for end in ends for part in re.split(end, text))}
+        passages, pairs = [set(_pairs(passage)) for passage in passages], _pairs(text)
+        for _, wording, its in templates:
+            passages += _stretches(pairs, wording, its, least_dice)
         closest = [
-            min(
-                (-2 * len(own & its) / (len(own) + len(its)), name, len(own & its))
-                for name, its in templates
-            )
-            for own in [*map(set, map(_pairs, passages)), *_stretches(_pairs(text), known)]
+            min((-_dice(own, its), name, own & its) for name, _, its in templates)
+            for own in passages
         ]
-        found = sorted((-size, rank, name) for rank, name, size in closest if -rank >= least_dice)
+        matches = [match for match in closest if -match[0] >= least_dice]
+        found = sorted(
+            (-len(shared), rank, name)
+            for rank, name, shared in matches
+            if rank == -1 or not any(shared < other for *_, other in matches)
+        )
         best = (found[0][2], -found[0][1]) if found else (None, None)
         yield *best, sorted({name for *_, name in found})

@@ -8,7 +8,7 @@ from tests.llm.corpora import by_id, corpus, prose, stored_rows
 from tests.support.frames import rows
 from tests.support.sessions import physical_plan
 from tidytill.llm import queries
-from tidytill.llm.license_templates import MIT_TEXT, TEMPLATES
+from tidytill.llm.license_templates import FULL_TEXTS, MIT_TEXT, TEMPLATES
 from tidytill.llm.licenses import scan_licenses
 
 
@@ -45,6 +45,43 @@ def test_licences_within_other_text_are_recognised_in_any_layout(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_long_licences_are_recognised_by_their_full_text(spark):
+    texts = [textwrap.fill(" ".join(text.split()), 200) for text in FULL_TEXTS.values()]
+    texts += [f"{prose(1, 2000)} {text} {prose(2, 2000)}" for text in texts]
+    scanned = scan_licenses(corpus(spark, enumerate(texts)).repartition(8))
+    found = by_id(scanned, "license", "dice", "licenses")
+    for number, name in enumerate([*FULL_TEXTS] * 2):
+        quoted = ["LicenseRef-All-Rights-Reserved"] if name in ("MPL-1.1", "PSF-2.0") else []
+        assert found[number] == (name, 1.0, [*quoted, name])
+
+
+def test_long_licences_may_be_shortened_or_follow_each_other(spark):
+    cases = {
+        FULL_TEXTS["Apache-2.0"].partition("APPENDIX")[0]: ["Apache-2.0"],
+        FULL_TEXTS["LGPL-3.0"].partition("0. Additional")[2]: ["LGPL-3.0"],
+        FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"]: ["GPL-3.0", "LGPL-3.0"],
+        FULL_TEXTS["GPL-2.0"] + FULL_TEXTS["LGPL-2.1"] + MIT_TEXT: ["GPL-2.0", "LGPL-2.1", "MIT"],
+    }
+    texts = [f"{prose(1, 3000)} {' '.join(text.split())}" for text in cases]
+    found = by_id(scan_licenses(corpus(spark, enumerate(texts)).repartition(4)), "licenses")
+    assert found == dict(enumerate(cases.values()))
+
+
+def test_notices_and_titles_are_recognised_when_wrapped_or_within_a_sentence(spark):
+    # The sentences are made up for this test.
+    cases = {
+        "All code under the top folder is released under\nthe MIT License for now.": ["MIT"],
+        "This work is licensed under the GNU General Public\nLicense, version 3.": ["GPL-3.0"],
+        "Our maps are licensed under the Apache\nSoftware License, Version 2.0 too.": ["Apache-2.0"],
+        "Then came Boost Software License - Version\n1.0 - August 17th, 2003 in full.": ["BSL-1.0"],
+        "This project is licensed under the terms that the two of us once agreed on.": [],
+        "Nobody here has ever read the Apache License, Version 2.0 to the very end.": [],
+    }
+    texts = [f"{prose(1, 80)}.\n{text}\n{prose(2, 80)}" for text in cases]
+    found = by_id(scan_licenses(corpus(spark, enumerate(texts))), "licenses")
+    assert found == dict(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize("least_dice", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, least_dice):
     chance, texts = random.Random(1), []
@@ -54,7 +91,7 @@ def test_pruning_loses_no_match(spark, least_dice):
         kept = [word for word in wording.split() if chance.random() > rate]
         texts.append(" ".join(kept + prose(rate, int(rate * len(kept))).split()))
     texts += [f"{prose(1, 60)} {text} {prose(2, 60)}" for text in texts if len(text) > 150]
-    scanned = scan_licenses(corpus(spark, enumerate(texts)), least_dice=least_dice)
+    scanned = scan_licenses(corpus(spark, enumerate(texts)).repartition(8), least_dice=least_dice)
     expected = brute_force.licenses(texts, TEMPLATES, least_dice)
     assert by_id(scanned, "license", "dice", "licenses") == dict(enumerate(expected))
 

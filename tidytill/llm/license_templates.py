@@ -1,5 +1,7 @@
 """The wording of common public licences and of the notices that refer to them."""
 
+from importlib.resources import files
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
@@ -53,8 +55,37 @@ https://mozilla.org/MPL/2.0/."""
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
 of the License, or (at your option) any later version."""
+_AFFERO_PREAMBLE = """Developers that use our General Public Licenses protect your rights with two
+steps: (1) assert copyright on the software, and (2) offer you this License which gives you legal
+permission to copy, distribute and/or modify the software. A secondary benefit of defending all
+users' freedom is that improvements made in alternate versions of the program, if they receive
+widespread use, become available for other developers to incorporate. Many developers of free
+software are heartened and encouraged by the resulting cooperation. However, in the case of software
+used on network servers, this result may fail to come about. The GNU General Public License permits
+making a modified version and letting the public access it on a server without ever releasing its
+source code to the public. The GNU Affero General Public License is designed specifically to ensure
+that, in such cases, the modified source code becomes available to the community. It requires the
+operator of a network server to provide the source code of the modified version running there to the
+users of that server. Therefore, public use of a modified version, on a publicly accessible server,
+gives the public access to the source code of the modified version. An older license, called the
+Affero General Public License and published by Affero, was designed to accomplish similar goals.
+This is a different license, not a version of the Affero GPL, but Affero has released a new version
+of the Affero GPL which permits relicensing under this license."""
+_AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software. This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph. Notwithstanding any other
+provision of this License, you have permission to link or combine any covered work with a work
+licensed under version 3 of the GNU General Public License into a single combined work, and to
+convey the resulting work. The terms of this License will continue to apply to the part which is the
+covered work, but the work with which it is combined will remain governed by version 3 of the GNU
+General Public License."""
 
-# The headings of licences that are too long to be listed in full, by SPDX identifier.
+# The headings of the long licences, by SPDX identifier.
 _HEADINGS = {
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
@@ -112,6 +143,28 @@ _NOTICE_OPENINGS = (
     "This project is licensed under",
 )
 
+
+def _affero_text() -> str:
+    """A close likeness of AGPL-3.0: GPL-3.0 with Affero's name, date, preamble and section 13."""
+    text = " ".join(_full_text("GPL-3.0").split()).replace("29 June", "19 November")
+    text = text.replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    text = text.replace("GNU General", "GNU Affero General")
+    for first, following, own in (
+        ("To protect your rights", "The precise terms", _AFFERO_PREAMBLE),
+        ("13. Use with", "14. Revised Versions", _AFFERO_SECTION),
+    ):
+        text = f"{text[: text.index(first)]}{own} {text[text.index(following) :]}"
+    return text
+
+
+def _full_text(spdx: str) -> str:
+    if spdx == "AGPL-3.0":
+        return _affero_text()
+    return (files("tidytill.llm") / "license_texts" / f"{spdx}.txt").read_text(encoding="utf-8")
+
+
+FULL_TEXTS = {spdx: _full_text(spdx) for spdx in _HEADINGS}
+
 # Pairs of a licence and one of its wordings.
 TEMPLATES = (
     ("MIT", MIT_TEXT),
@@ -132,6 +185,7 @@ TEMPLATES = (
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *FULL_TEXTS.items(),
     *_HEADINGS.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES | _HEADINGS),
     *(

@@ -2,7 +2,7 @@
 
 A licence may be a whole document, a header above other text or a single sentence. So the whole
 text, and each paragraph, line and sentence of it, is normalised and compared with the templates.
-So is each long stretch of the templates' own bigrams, which finds a licence however it is laid out.
+So is each stretch that resembles one template, which finds a licence however it is laid out.
 Two bounds spare most comparisons, and neither can lose a match:
 
 - Size. A passage with ``n`` bigrams, ``k`` of which occur in any template, has a coefficient of at
@@ -11,7 +11,8 @@ Two bounds spare most comparisons, and neither can lose a match:
 """
 
 import json
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ from tidytill.llm.license_templates import TEMPLATES
 _EQUIVALENTS = {"licence": "license", "https": "http"}
 # What ends a paragraph (a line without letters or digits), a line and a sentence.
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s++(?!\d)|\n")
-# A stretch runs on over this many bigrams of no template, such as those of a holder's name.
+# A run goes on over this many bigrams that its template lacks, such as those of a holder's name.
 _LONGEST_GAP = 8
-# One with fewer distinct bigrams is more likely to mention a licence than to grant it.
-_SHORTEST_STRETCH = 20
-_TEMPLATES_TYPE = "array<struct<license: string, size: int, bigrams: array<string>>>"
+# A template of fewer bigrams is a title or notice. Its ends tell a grant from a mention and one
+# version from the next, so within a sentence it is sought from end to end, not as a run.
+_SHORTEST_BODY = 20
+_SET_TYPE = "array<array<string>>"
+_TEMPLATES_TYPE = f"""array<struct<
+    license: string, size: int, length: int, first: string, last: string, bigrams: {_SET_TYPE}
+>>"""
 
 
 def normalised_words(text: Column) -> Column:
@@ -48,27 +53,133 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(_pairs(words))
 
 
-def _stretches(pairs: Column, are_known: Column) -> Column:
-    """The bigrams of each long run of pairs in which known ones follow each other closely."""
-    signed = F.zip_with(
-        pairs, are_known, lambda pair, known: F.concat(F.when(known, "+").otherwise("-"), pair)
-    )
+def _as_set(bigrams: Collection[str]) -> list[list[str]]:
+    """Distinct bigrams in hash buckets, since Spark searches arrays and maps entry by entry."""
+    buckets = [[] for _ in range(len(bigrams) // 4 + 1)]
+    for bigram in sorted(bigrams):
+        buckets[zlib.crc32(bigram.encode()) % len(buckets)].append(bigram)
+    return buckets
+
+
+def _holds(buckets: Column, bigram: Column) -> Column:
+    bucket = F.crc32(bigram.cast("binary")) % F.size(buckets)
+    return F.array_contains(F.get(buckets, bucket.cast("int")), bigram)
+
+
+def _among(bigrams: Column, buckets: Column) -> Column:
+    return F.filter(bigrams, lambda bigram: _holds(buckets, bigram))
+
+
+def _shared(bigrams: Column, template: Column) -> Column:
+    return _among(bigrams, template["bigrams"])
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + template["size"])
+
+
+def _runs(pairs: Column, template: Column) -> Column:
+    """The bigrams of each run of pairs in which those of the template follow each other closely."""
+
+    def signed(pair: Column) -> Column:
+        return F.concat(F.when(_holds(template["bigrams"], pair), "+").otherwise("-"), pair)
+
     run = rf"\+([^+-]++(?:(?:-[^+-]++){{0,{_LONGEST_GAP}}}+\+[^+-]++)*+)"
-    runs = F.regexp_extract_all(F.array_join(signed, ""), F.lit(run))
-    stretches = F.transform(runs, lambda own: F.array_distinct(F.split(own, "[+-]")))
-    return F.filter(stretches, lambda own: F.size(own) >= _SHORTEST_STRETCH)
+    runs = F.regexp_extract_all(F.array_join(F.transform(pairs, signed), ""), F.lit(run))
+    return F.transform(runs, lambda own: F.array_distinct(F.split(own, "[+-]")))
+
+
+def _end_to_end(pairs: Column, start: Column, template: Column, least_dice: float) -> Column:
+    """The bigrams from ``start`` to the template's last one, where it is nearest its due place.
+
+    Null if that bigram does not follow within the length that the size bound allows.
+    """
+    reach = F.ceil(template["length"] * (2 / least_dice - 1))
+    places = F.sequence(start, F.least(start + reach, F.size(pairs)).cast("int") - 1)
+    ends = F.filter(places, lambda at: F.get(pairs, at) == template["last"])
+    due = start + template["length"] - 1
+    nearest = F.array_min(F.transform(ends, lambda at: F.struct(F.abs(at - due), at.alias("at"))))
+
+    def up_to(end: Column) -> Column:
+        most = end - start + 1
+        stretch = F.transform(F.sequence(start, end), lambda at: F.get(pairs, at))
+        return F.when(_dice(most, most, template) >= least_dice, F.array_distinct(stretch))
+
+    return with_value(nearest["at"], up_to)
+
+
+def _stretches(pairs: Column, known: Column, catalogue: Column, least_dice: float) -> Column:
+    """The bigrams of each stretch of a text's pairs that matches the template it was cut for."""
+
+    def could_match(template: Column) -> Column:
+        def suffice(shared: Column) -> Column:
+            return _dice(shared, shared, template) >= least_dice
+
+        opens, closes = (F.array_contains(known, template[end]) for end in ("first", "last"))
+        is_sought = suffice(F.size(known)) & ((template["size"] >= _SHORTEST_BODY) | opens & closes)
+        return is_sought & with_value(F.size(_shared(known, template)), suffice)
+
+    def matching(template: Column) -> Column:
+        def if_close(own: Column) -> Column:
+            dice = _dice(F.size(_shared(own, template)), F.size(own), template)
+            return F.when(own.isNotNull() & (dice >= least_dice), own)
+
+        def opened_by(pair: Column, at: Column) -> Column:
+            stretch = with_value(_end_to_end(pairs, at, template, least_dice), if_close)
+            return F.when(pair == template["first"], stretch)
+
+        runs = F.transform(_runs(pairs, template), if_close)
+        runs = F.when(template["size"] >= _SHORTEST_BODY, runs).otherwise(F.array())
+        return F.array_compact(F.concat(F.transform(pairs, opened_by), runs))
+
+    return F.flatten(F.transform(F.filter(catalogue, could_match), matching))
+
+
+def _closest(bigrams: Column, known: Column, catalogue: Column, least_dice: float) -> Column:
+    def is_within_bounds(template: Column) -> Column:
+        most = F.least(F.size(known), template["size"])
+        return _dice(most, F.size(bigrams), template) >= least_dice
+
+    def scored(template: Column) -> Column:
+        def match(shared: Column) -> Column:
+            rank, name = -_dice(F.size(shared), F.size(bigrams), template), template["license"]
+            return F.struct(rank.alias("rank"), name.alias("license"), shared.alias("shared"))
+
+        return with_value(_shared(known, template), match)
+
+    return F.array_min(F.transform(F.filter(catalogue, is_within_bounds), scored))
+
+
+def _without_fragments(matches: Column) -> Column:
+    """Leave out each inexact match that is only a part of another, like half a wrapped notice."""
+
+    def is_fragment(own: Column) -> Column:
+        def contains_it(other: Column) -> Column:
+            is_larger = F.size(other["shared"]) > F.size(own["shared"])
+            return is_larger & (F.size(F.array_except(own["shared"], other["shared"])) == 0)
+
+        return (-own["rank"] < 1) & F.exists(matches, contains_it)
+
+    return F.filter(matches, lambda own: ~is_fragment(own))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """Normalise the templates with the very expressions that normalise the documents."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     prepared = F.transform(
-        listed, lambda own: F.struct(own[0], with_value(normalised_words(own[1]), _bigrams))
+        listed, lambda own: F.struct(own[0], with_value(normalised_words(own[1]), _pairs))
     )
     return [
-        {"license": name, "size": len(bigrams), "bigrams": bigrams}
-        for name, bigrams in spark.range(1, numPartitions=1).select(prepared).first()[0]
-        if bigrams
+        {
+            "license": name,
+            "size": len(set(pairs)),
+            "length": len(pairs),
+            "first": pairs[0],
+            "last": pairs[-1],
+            "bigrams": list(dict.fromkeys(pairs)),
+        }
+        for name, pairs in spark.range(1, numPartitions=1).select(prepared).first()[0]
+        if pairs
     ]
 
 
@@ -85,7 +196,7 @@ def _cue_words(templates: list[dict], least_dice: float) -> set[str]:
 
 
 def _is_listed(values) -> str:
-    """A test for normalised words or bigrams, as SQL, which builds long lists far faster."""
+    """A test for normalised words, as SQL, which builds long lists far faster."""
     literals = ", ".join(f"'{value}'" for value in sorted({"", *values}))
     return f"value -> value IN ({literals})"
 
@@ -97,7 +208,8 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and a wording. Each passage names at most one licence, its
     closest. The best is that which shares most bigrams with its passage, so that a full wording
-    outranks the copyright line above it. Ties go to the closer match, then the first name.
+    outranks the copyright line above it. Ties go to the closer match, then the first name. An
+    inexact match does not count if a larger one has all of its shared bigrams.
 
     Without a match, as for a null or empty text, the best licence and its coefficient are null and
     the list is empty. Texts of any length are scanned whole. Repeated rows each get a result, ids
@@ -106,34 +218,37 @@ def scan_licenses(
     if not 0 < least_dice <= 1:
         raise ValueError("least_dice must be above 0 and at most 1")
     prepared = _prepare(docs.sparkSession, templates)
-    catalogue = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES_TYPE)
+    hashed = [template | {"bigrams": _as_set(template["bigrams"])} for template in prepared]
+    catalogue = F.from_json(F.lit(json.dumps(hashed)), _TEMPLATES_TYPE)
+    vocabulary = _as_set({bigram for template in prepared for bigram in template["bigrams"]})
+    vocabulary = F.from_json(F.lit(json.dumps(vocabulary)), _SET_TYPE)
     is_cue = _is_listed(_cue_words(prepared, least_dice))
-    is_known = _is_listed(bigram for template in prepared for bigram in template["bigrams"])
-
-    def closest(bigrams: Column, known: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(bigrams) + template["size"])
-
-        def is_within_bounds(template: Column) -> Column:
-            return dice(F.least(F.size(known), template["size"]), template) >= least_dice
 
-        def scored(template: Column) -> Column:
-            def match(shared: Column) -> Column:
-                rank, name = -dice(shared, template), template["license"]
-                return F.struct(rank.alias("rank"), name.alias("license"), shared.alias("shared"))
+    def with_tables(use: Callable[[Column, Column], Column]) -> Column:
+        """Binds both tables once per row: over local rows Spark does not fold their parsing."""
+        return with_value(catalogue, lambda own: with_value(vocabulary, lambda its: use(own, its)))
 
-            return with_value(F.size(F.array_intersect(known, template["bigrams"])), match)
+    def stretches_of(catalogue: Column, vocabulary: Column) -> Column:
+        pairs = F.col("pairs")
+        known = F.array_distinct(_among(pairs, vocabulary))
+        return with_value(known, lambda own: _stretches(pairs, own, catalogue, least_dice))
 
-        return F.array_min(F.transform(F.filter(catalogue, is_within_bounds), scored))
+    def closest_of(catalogue: Column, vocabulary: Column) -> Column:
+        known = F.transform("bigrams", lambda own: _among(own, vocabulary))
+        return F.zip_with(
+            "bigrams", known, lambda own, known: _closest(own, known, catalogue, least_dice)
+        )
 
     text = F.col("text")
     passages = F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS))
     passages = F.transform(F.array_distinct(passages), normalised_words)
-    known = F.expr(f"transform(bigrams, own -> filter(own, {is_known}))")
-    closest_templates = F.zip_with("bigrams", known, closest)
+    closest_templates = F.when(F.col("bigrams").isNotNull(), with_tables(closest_of))
     matches = F.filter(closest_templates, lambda match: -match["rank"] >= least_dice)
-    stretches = _stretches(F.col("pairs"), F.expr(f"transform(pairs, {is_known})"))
-    by_extent = F.transform("matches", lambda own: F.struct(-own["shared"], own.alias("match")))
+    matches = with_value(F.array_distinct(matches), _without_fragments)
+    stretches = F.when(F.col("pairs").isNotNull(), with_tables(stretches_of))
+    by_extent = F.transform(
+        "matches", lambda own: F.struct(-F.size(own["shared"]), own.alias("match"))
+    )
     best = F.array_min(by_extent)["match"]
     return (
         docs.select("doc_id", text.cast("string").alias("text"))
