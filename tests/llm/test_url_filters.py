@@ -64,6 +64,29 @@ def test_distrust_flows_against_links_and_trust_along_them(any_session):
     }
 
 
+def test_linkers_of_a_blocked_seed_are_blocked_however_many_they_are(spark):
+    blocked = {f"fan{n}.{size}.org": [f"spam.{size}"] for size in (8, 9, 1000) for n in range(size)}
+    blocked |= {"spam.8": [], "spam.9": [], "spam.1000": [], "second-hand.org": ["fan0.1000.org"]}
+    allowed = {
+        "directory.org": ["spam.1000", *(f"other{n}.org" for n in range(19))],
+        "good.com": ["spam.1000"],
+    }
+    listed = [(0, f"http://{host}/", linking(*own)) for host, own in (blocked | allowed).items()]
+    judged = judge_urls(pages(spark, listed), URL_RULES).select("host", "verdict")
+    expected = dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    assert by_id(judged, "verdict") == expected
+
+
+def test_exposure_is_the_damped_mean_over_own_links_and_ends_at_blocked_seeds(any_session):
+    listed = [tuple(link) for link in ("ax", "ab", "ba", "ca", "cx", "cy", "cz", "xy", "yx", "xa")]
+    links = table(any_session, "source string, target string", listed)
+    seeds = table(any_session, "host string, is_trusted boolean", [("x", False), ("y", False)])
+    found = by_id(host_reputation(links, seeds, Propagation(0.4), list_size=2), "exposure")
+    a = 0.2 / (1 - 0.2 * 0.4)
+    expected = {"a": a, "b": 0.4 * a, "c": 0.1 * (a + 2), "x": 1.0, "y": 1.0}
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
 def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles(spark):
     chance, size, damping = random.Random(1), 12, 0.4
     edges = {tuple(chance.sample(range(size), 2)) for _ in range(30)}

@@ -2,6 +2,8 @@
 
 Trust flows from trusted seeds along links, as personalised PageRank. Distrust flows from blocked
 seeds against the links, so that a host suffers for what it links to, not for who links to it.
+A seed's distrust is divided among its linkers, so each host's exposure is measured too: the chance
+that following its links leads to a blocked seed, however many other hosts link there.
 Everything here is built from DataFrame operations.
 """
 
@@ -23,16 +25,20 @@ BLOCKED_HOST_WORDS = tuple(
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 # The steps of one plan share one shuffle of the links, and only the last one's scores are stored.
 _STEPS_PER_PLAN = 4
+_FLOWS = """stack(
+    3, 'trust', source, target, 'distrust', target, source, 'exposure', target, source
+) AS (kind, host, next)"""
 
 
 @dataclass(frozen=True)
 class Propagation:
     """How scores spread, and when they block a host.
 
-    Each seed starts with a score of 1, so that ``least_distrust`` means the same in a graph of any
-    size. A host passes on ``damping`` of what it receives, in equal parts. Spreading ends once a
-    step brings no host more than ``tolerance``, or that share of a score above 1; so hubs, whose
-    scores grow with the graph, take no further steps. A host is blocked if its distrust reaches
+    Each seed starts with a score of 1. A host passes on ``damping`` of the trust and distrust that
+    it receives, in equal parts. Exposure is 1 for a blocked seed, and for any other host
+    ``damping`` times the mean exposure of the hosts it links to. Spreading ends once a step brings
+    no host more than ``tolerance``, or that share of a score above 1; so hubs, whose scores grow
+    with the graph, take no further steps. A host is blocked if its distrust or its exposure reaches
     ``least_distrust`` and exceeds its trust.
     """
 
@@ -74,23 +80,32 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def _node(host: str) -> Column:
-    """Trust and distrust spread in one graph, in which every host has a node for each."""
-    return F.xxhash64(host, "is_trusted").alias("node")
+    """All kinds of score spread in one graph, in which every host has a node for each."""
+    return F.xxhash64(host, "kind").alias("node")
 
 
 def _link_lists(edges: DataFrame, list_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each node's links in lists of about ``list_size``, and the hubs that need several."""
-    edges = edges.select(_node("host"), _node("next").alias("next"))
+    """Each node's links in lists of about ``list_size``, and the hubs that need several.
+
+    A node passes on its score divided by ``degree``. An exposure node holds the sum over its host's
+    own links, so there the divisor is their number, not that of the receivers.
+    """
+    is_exposure = F.col("kind") == "exposure"
+    edges = edges.select("kind", _node("host"), _node("next").alias("next"))
+    own_links = edges.filter(is_exposure).groupBy(F.col("next").alias("node")).count()
+    divisor = F.when(is_exposure, F.coalesce("count", F.lit(1))).otherwise(F.col("degree"))
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
     hubs = degrees.withColumn("pieces", F.ceil(F.col("degree") / list_size)).filter("pieces > 1")
     hubs = materialize(hubs, "hubs")
     lists = (
         attach(edges, hubs, ["node"])
-        .groupBy("node", F.pmod("next", F.coalesce("pieces", F.lit(1))).alias("piece"))
+        .groupBy("kind", "node", F.pmod("next", F.coalesce("pieces", F.lit(1))).alias("piece"))
         .agg(
             F.collect_list("next").alias("next"),
             F.coalesce(F.max("degree"), F.count("*")).alias("degree"),
         )
+        .join(own_links, "node", "left")
+        .select("node", "piece", "next", divisor.alias("degree"))
     )
     return materialize(lists, "lists"), hubs.drop("degree")
 
@@ -118,18 +133,26 @@ def host_reputation(
     propagation: Propagation = Propagation(),
     list_size: int = 1024,
 ) -> DataFrame:
-    """The ``trust``, ``distrust`` and ``is_blocked`` of every ``host`` that a seed reaches.
+    """``trust``, ``distrust``, ``exposure`` and ``is_blocked`` of each ``host`` a seed reaches.
 
     ``links`` are distinct, as :func:`host_links` gives them. ``seeds`` has ``host`` and
     ``is_trusted``; rows with a null are ignored, and a host listed both ways is a blocked seed.
     A host with over ``list_size`` links is spread over tasks, which does not change the result.
     """
-    both_ways = "stack(2, true, source, target, false, target, source) AS (is_trusted, host, next)"
-    edges = materialize(links.selectExpr(both_ways), "edges")
-    lists, hubs = _link_lists(edges, list_size)
-
     seeds = seeds.select("host", "is_trusted").dropna()
     seeds = materialize(seeds.groupBy("host").agg(F.min("is_trusted").alias("is_trusted")), "seeds")
+
+    # Nothing adds to a blocked seed's exposure, so no exposure exceeds 1.
+    edges = (
+        attach(materialize(links, "links"), seeds.withColumnRenamed("host", "source"), ["source"])
+        .selectExpr(_FLOWS, "is_trusted")
+        .filter("kind != 'exposure' OR is_trusted IS NOT FALSE")
+    )
+    edges = materialize(edges.drop("is_trusted"), "edges")
+    lists, hubs = _link_lists(edges, list_size)
+
+    kinds = "explode(if(is_trusted, array('trust'), array('distrust', 'exposure'))) AS kind"
+    seeds = seeds.selectExpr("host", kinds)
     # Hubs start without a score, but tell each step how many of their lists it has to reach.
     starts = seeds.select(_node("host"), F.lit(1).alias("pieces"), F.lit(1.0).alias("score"))
     starts = starts.unionByName(hubs.withColumn("score", F.lit(0.0)))
@@ -143,20 +166,20 @@ def host_reputation(
         scores = latest.store(scores.observe(progress, F.max(gain).alias("largest")))
         is_spreading = (progress.get["largest"] or 0.0) > propagation.tolerance
 
-    hosts = edges.selectExpr("next AS host", "is_trusted").unionByName(seeds).distinct()
+    receivers = edges.selectExpr("next AS host", "kind").unionByName(seeds)
+    hosts = receivers.groupBy("host", "kind").count()
 
-    def total(chosen: Column) -> Column:
-        return F.round(F.sum(F.when(chosen, F.col("score")).otherwise(0.0)), 9)
+    def total(kind: str, score: Column) -> Column:
+        return F.round(F.sum(F.when(F.col("kind") == kind, score).otherwise(0.0)), 9).alias(kind)
 
-    is_trusted, distrust = F.col("is_trusted"), F.col("distrust")
+    score, worst = F.col("score"), F.greatest("distrust", "exposure")
+    exposure = total("exposure", score / F.col("count"))
     return (
         hosts.withColumn("node", _node("host"))
         .join(scores, "node")
         .groupBy("host")
-        .agg(total(is_trusted).alias("trust"), total(~is_trusted).alias("distrust"))
-        .withColumn(
-            "is_blocked", (distrust >= propagation.least_distrust) & (distrust > F.col("trust"))
-        )
+        .agg(total("trust", score), total("distrust", score), exposure)
+        .withColumn("is_blocked", (worst >= propagation.least_distrust) & (worst > F.col("trust")))
     )
 
 
@@ -206,5 +229,5 @@ def judge_urls(
         attach(ruled, reputation, ["host"])
         .withColumn("verdict", F.coalesce("verdict", by_reputation))
         .fillna(0.0, ["trust", "distrust"])
-        .drop("is_blocked")
+        .drop("exposure", "is_blocked")
     )
