@@ -1,5 +1,6 @@
 """Large tables are stored compactly, and only the lines that have to meet others are shuffled."""
 
+from datetime import datetime
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests.support.sessions import session_with, shuffled_rows
 from tidytill.operators import duplicates
 from tidytill.scale import sieve
 from tidytill.scale.sizes import SHORT_TASK_BYTES, short_tasks
+from tidytill.sources.runs import RunStore
 from tidytill.sources.tables import Table
 
 SIZE = 2000
@@ -69,3 +71,26 @@ def test_session_gets_its_split_size_back_from_overlapping_blocks(spark, setting
         earlier.__exit__(None, None, None)
         assert session.conf.get(SPLIT) == str(SHORT_TASK_BYTES)
     assert session.conf.get(SPLIT, None) == settings.get(SPLIT)
+
+
+@pytest.fixture
+def replacements(monkeypatch):
+    """The rows that tables are replaced with during the test."""
+    seen, replace = [], Table.replace
+
+    def watched(table, lines, *arguments, **options):
+        seen.append(lines)
+        return replace(table, lines, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", watched)
+    return seen
+
+
+@pytest.mark.parametrize("size, moved", [(12_000, 0), (SIZE, SIZE)])
+def test_clean_lines_move_only_to_fill_files(cluster_like, tmp_path, replacements, size, moved):
+    clean = RunStore(cluster_like, tmp_path).open_run("sales").clean()
+    clean.replace(sales(cluster_like, size))
+    assert shuffled_rows(replacements[-1]) == moved
+    assert rows(clean.of_customer("7"), "row_id") == [(7,)]
+    assert clean.of_product("P7").count() == size / 500
+    assert clean.between(datetime(2024, 3, 1), datetime(2024, 4, 1)).count() == size
