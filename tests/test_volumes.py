@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import rows
 from tests.support.sessions import session_with, shuffled_rows
-from tidytill.operators import duplicates
-from tidytill.scale import sieve
+from tidytill.operators import duplicates, returns
+from tidytill.scale import sieve, skew
 from tidytill.scale.sizes import SHORT_TASK_BYTES, short_tasks
 from tidytill.sources.runs import RunStore
 from tidytill.sources.tables import Table
@@ -94,3 +94,19 @@ def test_clean_lines_move_only_to_fill_files(cluster_like, tmp_path, replacement
     assert rows(clean.of_customer("7"), "row_id") == [(7,)]
     assert clean.of_product("P7").count() == size / 500
     assert clean.between(datetime(2024, 3, 1), datetime(2024, 4, 1)).count() == size
+
+
+def test_sales_far_from_any_return_are_not_shuffled(cluster_like):
+    lines = sales(cluster_like)
+    undone = {"row_id": F.col("row_id") + SIZE, "quantity": F.lit(-1)}
+    labelled = returns.label_transactions(lines.union(sales(cluster_like, 50).withColumns(undone)))
+    nearest = returns.nearest_sales(labelled)
+    assert rows(nearest, "sale_row", "sale_qty") == [(number, 2) for number in range(50)]
+    assert shuffled_rows(nearest) < 150
+
+
+def test_sifting_goes_on_to_a_join_if_the_sieve_is_crowded(cluster_like, monkeypatch):
+    monkeypatch.setattr(sieve, "MOST_WORDS", 8)
+    lines = sales(cluster_like)
+    wanted = lines.filter("row_id % 2 = 0")
+    assert rows(skew.sift(lines, wanted, ["invoice_no"])) == rows(wanted)

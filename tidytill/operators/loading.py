@@ -8,7 +8,7 @@ from tidytill.functions.text import trim_to_null
 from tidytill.functions.totals import sum_where
 from tidytill.scale.scratch import materialize
 from tidytill.scale.sizes import packed
-from tidytill.scale.skew import attach, prefilter
+from tidytill.scale.skew import attach, prefilter, sift
 from tidytill.schemas import TEXT_WIDTHS, VALUE_TYPES, id_column
 
 _PAIR = ("_invoice", "_product")
@@ -108,7 +108,7 @@ def without_loaded_pair(suspects: DataFrame, loaded: DataFrame) -> DataFrame:
     """:func:`quarantine_rows` for a caller that has told suspect from loaded lines already."""
     paired = suspects.withColumns(_trimmed_pair())
     sound = loaded.select("row_id", "invoice_no", "stock_code").toDF("row_id", *_PAIR)
-    cleared = prefilter(sound, paired, _PAIR).select(*_PAIR, F.lit(1).alias("_sound")).distinct()
+    cleared = sift(sound, paired, _PAIR).select(*_PAIR, F.lit(1).alias("_sound")).distinct()
     marked = attach(paired, cleared, _PAIR, is_final=True)
     return marked.filter(F.col("_sound").isNull()).select(suspects.columns)
 

@@ -20,7 +20,8 @@ from tidytill.functions.lines import (
 )
 from tidytill.functions.totals import sum_where
 from tidytill.scale.scratch import materialize
-from tidytill.scale.skew import attach, grid_join, prefilter
+from tidytill.scale.sizes import is_small
+from tidytill.scale.skew import HotKeys, attach, grid_join, prefilter, sift
 from tidytill.schemas import RETURN, SALE, STOCK_ADJUSTMENT, TOTAL, UNKNOWN
 
 MATCH_KEYS = ("stock_code", "customer_id", "unit_price")
@@ -71,7 +72,7 @@ def near_returns(lines: DataFrame, max_days: int) -> DataFrame:
         *MATCH_KEYS, F.explode(F.array(period(-max_days), period(max_days))).alias("_period")
     )
     dated = lines.withColumn("_period", period())
-    return prefilter(dated, reached, [*MATCH_KEYS, "_period"]).drop("_period")
+    return sift(dated, reached, [*MATCH_KEYS, "_period"]).drop("_period")
 
 
 def return_candidates(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFrame:
@@ -97,6 +98,33 @@ def return_candidates(labelled: DataFrame, max_days: int = MATCH_DAYS) -> DataFr
     )
 
 
+def _days_of_each_key(lines: DataFrame) -> DataFrame:
+    """Reduce :func:`matchable` lines to each day's first sale, and whether the day has a return.
+
+    The days of a key come out in one task. Only hot keys take a second shuffle to get there.
+    """
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*KEYS_AND_DAY).agg(
+            F.min("sale_row").alias("sale_row"),
+            F.min_by("sale_qty", "sale_row").alias("sale_qty"),
+            F.bool_or("has_return").alias("has_return"),
+        )
+
+    entries = lines.select(
+        *KEYS_AND_DAY,
+        F.when(is_type(SALE), F.col("row_id")).alias("sale_row"),
+        F.when(is_type(SALE), F.col("quantity")).alias("sale_qty"),
+        is_type(RETURN).alias("has_return"),
+    )
+    if is_small(lines):
+        return reduced(entries)
+    if hot := HotKeys.find(entries, MATCH_KEYS):
+        crowded = reduced(entries.filter(hot.pieces() > 1))
+        entries = entries.filter(hot.pieces() == 1).unionByName(crowded)
+    return reduced(entries.repartition(*MATCH_KEYS))
+
+
 def nearest_sales(
     labelled: DataFrame, max_days: int | None = MATCH_DAYS, known_only: bool = False
 ) -> DataFrame:
@@ -111,17 +139,12 @@ def nearest_sales(
     """
     if known_only:
         labelled = labelled.filter(F.col("customer_id") != UNKNOWN)
-    sale_id = F.when(is_type(SALE), F.col("row_id"))
     lines = matchable(labelled)
     if max_days is None:
         lines = prefilter(lines, lines.filter(is_type(RETURN)), MATCH_KEYS)
     else:
         lines = near_returns(lines, max_days)
-    days = lines.groupBy(*KEYS_AND_DAY).agg(
-        F.min(sale_id).alias("sale_row"),
-        F.min_by("quantity", sale_id).alias("sale_qty"),
-        F.bool_or(is_type(RETURN)).alias("has_return"),
-    )
+    days = _days_of_each_key(lines)
     sale = F.struct("sale_row", "sale_qty", F.col("match_day").alias("sale_day"))
     by_day = Window.partitionBy(*MATCH_KEYS).orderBy("match_day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidytill.scale.scratch import materialize, materialize_if_large
+from tidytill.scale.scratch import materialize, materialize_if_large, materialize_lines
+from tidytill.scale.sieve import Sieve
 from tidytill.scale.sizes import is_small, shuffle_partitions, splits_skewed_joins
 from tidytill.schemas import ID_COLUMNS
 
@@ -143,7 +144,7 @@ def attach(
     join = _left_join if is_adaptive else _salted_left_join
     if where is None:
         return join(rows, lookup, keys, nulls_match)
-    matched = materialize(join(rows.filter(where), lookup, keys, nulls_match))
+    matched = materialize_lines(join(rows.filter(where), lookup, keys, nulls_match))
     others = rows.filter(~where.eqNullSafe(True))
     return matched.unionByName(others, allowMissingColumns=True)
 
@@ -154,7 +155,28 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     Keys are compared by their hashes, which are far smaller and faster to join. No wanted row is
     lost, but a stray one may get through, so this is for sparing work ahead of an exact step.
     """
-    hashes = wanted.selectExpr(f"{_key_hash(keys)} AS _hash", "true AS _wanted").distinct()
+    return _among_hashes(rows, _hashes_of(wanted, keys), keys)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """Like :func:`prefilter`, but the rows of about one other key in a hundred get through too.
+
+    In return, keys that are too many to broadcast go into a sieve and the rows need no shuffle.
+    """
+    hashes = materialize_if_large(_hashes_of(wanted, keys), "lookup")
+    if not is_small(hashes):
+        sieve = Sieve.of(hashes.select("_hash"))
+        rows = rows.filter(sieve.passes(F.expr(_key_hash(keys))))
+        if not sieve.is_crowded:
+            return rows
+    return _among_hashes(rows, hashes, keys)
+
+
+def _hashes_of(wanted: DataFrame, keys: Keys) -> DataFrame:
+    return wanted.selectExpr(f"{_key_hash(keys)} AS _hash", "true AS _wanted").distinct()
+
+
+def _among_hashes(rows: DataFrame, hashes: DataFrame, keys: Keys) -> DataFrame:
     hashed = rows.withColumn("_hash", F.expr(_key_hash(keys)))
     flagged = attach(hashed, hashes, ["_hash"], is_final=True)
     return flagged.filter("_wanted").drop("_hash", "_wanted")
