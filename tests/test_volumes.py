@@ -9,10 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.frames import rows
-from tests.support.sessions import session_with, shuffled_rows
-from tidytill.operators import duplicates, returns
-from tidytill.scale import sieve, skew
+from tests.support.sessions import physical_plan, session_with, shuffled_rows
+from tidytill.operators import duplicates, reports, returns
+from tidytill.plans.restating import restatements
+from tidytill.scale import scratch, sieve, skew
 from tidytill.scale.sizes import SHORT_TASK_BYTES, short_tasks
+from tidytill.sources.keyed import KeyedTable
 from tidytill.sources.runs import RunStore
 from tidytill.sources.tables import Table
 
@@ -110,3 +112,28 @@ def test_sifting_goes_on_to_a_join_if_the_sieve_is_crowded(cluster_like, monkeyp
     lines = sales(cluster_like)
     wanted = lines.filter("row_id % 2 = 0")
     assert rows(skew.sift(lines, wanted, ["invoice_no"])) == rows(wanted)
+
+
+def test_settling_shuffles_only_the_changed_keys(cluster_like, tmp_path, replacements):
+    def numbered(size, value):
+        return cluster_like.range(size).selectExpr("nullif(id, 0) AS key", f"{value} AS value")
+
+    table = KeyedTable(cluster_like, tmp_path, ["key"])
+    table.replace(numbered(SIZE, 0))
+    table.merge(numbered(20, 1))
+    table.merge(numbered(10, 2), delete_where=F.col("key") == 5)
+    overlaid = rows(table.read())
+    table.settle()
+    assert rows(table.read()) == overlaid
+    assert rows(table.read().groupBy("value").count()) == [(0, SIZE - 20), (1, 10), (2, 9)]
+    plan = physical_plan(replacements[-1])
+    assert plan.index("FileScan") < plan.index("Exchange")
+
+
+def test_restating_shuffles_each_side_once(cluster_like):
+    clean = reports.derive_report_columns(returns.label_transactions(sales(cluster_like)))
+    clean = scratch.materialize(clean)
+    old = scratch.materialize(reports.net_sales(clean))
+    changes = restatements(old, reports.net_sales(clean.filter("row_id > 0")))
+    assert rows(changes, "stock_code", "old_net_quantity", "new_net_quantity") == [("P0", 8, 6)]
+    assert shuffled_rows(changes) == 2 * 500

@@ -20,8 +20,11 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("new_net_quantity").isNull(), "DELETE")
         .when(F.struct(*_OLD.values()) != F.struct(*_NEW.values()), "UPDATE")
     )
+    # Freshly summed figures are divided by product and day already. Dividing the old ones alike
+    # lets Spark compare the two without shuffling the new ones again.
     return (
-        old.withColumnsRenamed(_OLD)
+        old.repartition(*GRAIN)
+        .withColumnsRenamed(_OLD)
         .unionByName(new.withColumnsRenamed(_NEW), allowMissingColumns=True)
         .groupBy(*GRAIN)
         .agg(*(F.max(name).alias(name) for name in both_sides))
