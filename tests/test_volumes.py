@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tests.support.frames import rows
 from tests.support.sessions import physical_plan, session_with, shuffled_rows
 from tidytill.operators import duplicates, reports, returns
+from tidytill.plans.increments import clean_new_load, current_clean_lines
 from tidytill.plans.restating import restatements
 from tidytill.scale import scratch, sieve, skew
 from tidytill.scale.sizes import SHORT_TASK_BYTES, short_tasks
+from tidytill.sources import clustered
 from tidytill.sources.keyed import KeyedTable
 from tidytill.sources.runs import RunStore
 from tidytill.sources.tables import Table
@@ -137,3 +139,10 @@ def test_restating_shuffles_each_side_once(cluster_like):
     changes = restatements(old, reports.net_sales(clean.filter("row_id > 0")))
     assert rows(changes, "stock_code", "old_net_quantity", "new_net_quantity") == [("P0", 8, 6)]
     assert shuffled_rows(changes) == 2 * 500
+
+
+def test_load_stores_its_months_without_a_range_shuffle(cluster_like, tmp_path, replacements):
+    size = clustered.LEAST_FILE_LINES
+    clean_new_load(sales(cluster_like, size), str(tmp_path), "first")
+    assert current_clean_lines(cluster_like, str(tmp_path)).count() == size
+    assert not any("rangepartitioning" in physical_plan(lines) for lines in replacements)

@@ -24,7 +24,7 @@ from tidytill.operators.reports import derive_report_columns
 from tidytill.operators.returns import MATCH_DAYS
 from tidytill.plans.cleaning import Cleaning
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import materialize, passing_scratch
+from tidytill.scale.scratch import materialize, materialize_lines, passing_scratch
 from tidytill.scale.skew import attach
 from tidytill.schemas import LINE_COLUMNS, STOCK_ADJUSTMENT
 from tidytill.sources.clustered import ClusteredLines
@@ -68,7 +68,7 @@ class _Months:
 
     def _table(self, run_id: int, name: str) -> ClusteredLines:
         folder = Run(self._store.folder, run_id).folder
-        return ClusteredLines(folder.spark, folder.child(name))
+        return ClusteredLines(folder.spark, folder.child(name), file_by_file=True)
 
 
 def current_clean_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -138,7 +138,7 @@ def _repair_lines(days: Days, run: Run, months: _Months) -> None:
     new = prices.impute_zero_price(prices.flag_zero_price(new.lines()), medians).lines()
     new = new.select("row_id", *_VALUES, _REPAIRABLE)
     old = _or_empty(months.read(_CLEAN), new).filter(may_change)
-    changes = materialize(_differences(old, new), CHANGES)
+    changes = materialize_lines(_differences(old, new), CHANGES)
 
     changed_months = Days.around(changes).months()
     stored = _or_empty(months.read(_CLEAN, changed_months), new).select(new.columns)
