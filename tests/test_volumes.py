@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import rows
 from tests.support.sessions import physical_plan, session_with, shuffled_rows
 from tidytill.operators import duplicates, reports, returns
+from tidytill.plans.editing import publish_edits, setting, with_logged_edits
 from tidytill.plans.increments import clean_new_load, current_clean_lines
 from tidytill.plans.restating import restatements
 from tidytill.scale import scratch, sieve, skew
@@ -146,3 +147,14 @@ def test_load_stores_its_months_without_a_range_shuffle(cluster_like, tmp_path,
     clean_new_load(sales(cluster_like, size), str(tmp_path), "first")
     assert current_clean_lines(cluster_like, str(tmp_path)).count() == size
     assert not any("rangepartitioning" in physical_plan(lines) for lines in replacements)
+
+
+def test_counting_edits_leaves_unedited_lines_in_place(cluster_like, tmp_path):
+    first = RunStore(cluster_like, tmp_path).open_run("sales")
+    clean = reports.derive_report_columns(returns.label_transactions(sales(cluster_like)))
+    first.clean().replace(clean)
+    first.publish()
+    edits = [setting("quantity", F.lit(1), F.col("row_id") < limit) for limit in (1, 3)]
+    edited = with_logged_edits(publish_edits(cluster_like, str(tmp_path), "fewer", edits))
+    assert rows(edited.groupBy("logged_edits").count()) == [(0, SIZE - 3), (1, 2), (2, 1)]
+    assert shuffled_rows(edited) == 0

@@ -7,7 +7,7 @@ from tidytill.functions.parsing import BLANK_TIME, read_price, read_quantity, re
 from tidytill.functions.text import is_blank, trim_to_null
 from tidytill.operators.audit import Update, audited_update
 from tidytill.operators.loading import is_loaded, parse_all
-from tidytill.scale.skew import attach, prefilter
+from tidytill.scale.skew import attach, prefilter, sift
 from tidytill.schemas import LINE_COLUMNS
 
 
@@ -46,7 +46,7 @@ def date_blank_lines(lines: DataFrame) -> Update:
     undated = (F.col("invoice_date") == wall_clock(BLANK_TIME)) & ~is_blank("invoice_no")
     dates = lines.select("row_id", "invoice_no", "invoice_date")
     latest = (
-        prefilter(dates, dates.filter(undated), ["invoice_no"])
+        sift(dates, dates.filter(undated), ["invoice_no"])
         .groupBy("invoice_no")
         .agg(F.max("invoice_date").alias("_latest"))
     )

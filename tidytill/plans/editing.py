@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tidytill.operators.audit import Update, audited_update, change_log_entries, combine_logs
 from tidytill.operators.reports import derive_report_columns
 from tidytill.plans.publishing import open_views
-from tidytill.scale.scratch import passing_scratch
-from tidytill.scale.sizes import packed
+from tidytill.scale.scratch import materialize_if_large, passing_scratch
+from tidytill.scale.sieve import may_occur_in
+from tidytill.scale.sizes import is_small, packed
+from tidytill.scale.skew import attach
 from tidytill.sources.runs import CHANGE_LOG, CLEAN, Run, RunStore
 
 Edit = Callable[[DataFrame], Update]
@@ -49,6 +51,17 @@ def publish_edits(
     return run
 
 
+def with_logged_edits(run: Run) -> DataFrame:
+    """The run's clean lines with ``logged_edits``, the number of its own log entries for each.
+
+    Lines that the log cannot hold are not shuffled.
+    """
+    logged = run.table(CHANGE_LOG).read().groupBy(F.col("source_row_id").alias("row_id"))
+    counts = materialize_if_large(logged.agg(F.count("*").alias("logged_edits")), "edits")
+    edited = None if is_small(counts) else may_occur_in(counts, ["row_id"])
+    return attach(run.read(CLEAN), counts, ["row_id"], where=edited).fillna(0, "logged_edits")
+
+
 def _store_edits(run: Run, edits: Sequence[Edit]) -> None:
     lines, logs = run.parent().read(CLEAN), []
     for number, edit in enumerate(edits, start=1):

@@ -11,7 +11,7 @@ from tidytill.functions.parsing import wall_clock
 from tidytill.operators import duplicates, loading, quality
 from tidytill.operators.recovery import date_blank_lines
 from tidytill.plans.drills import PlannedStop, stop_after
-from tidytill.plans.editing import publish_edits, setting
+from tidytill.plans.editing import publish_edits, setting, with_logged_edits
 from tidytill.plans.increments import CHANGES, clean_new_load
 from tidytill.plans.publishing import open_views, publish_cleaning, run_cleaning
 from tidytill.plans.recovery import recover_quarantine
@@ -21,10 +21,9 @@ from tidytill.queries.outputs import audited_step, output_folder, output_tables
 from tidytill.queries.profiles import QUALITY_TREND_SQL
 from tidytill.scale.concurrency import side_by_side
 from tidytill.scale.sizes import packed, spread
-from tidytill.scale.skew import attach
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN
 from tidytill.sources.inputs import raw_lines, read_input, table_path, typed_lines
-from tidytill.sources.runs import CHANGE_LOG, CLEAN, QUALITY_REPORT, RunStore
+from tidytill.sources.runs import CHANGE_LOG, QUALITY_REPORT, RunStore
 from tidytill.sources.tables import stamped
 
 # The amount and the quantity by which each view is summed up.
@@ -75,9 +74,7 @@ def edit_published_run(spark: SparkSession, data_dir: str, output: str | None =
         date_blank_lines,
     ]
     run = publish_edits(spark, output, "routine mending", edits)
-    logged = run.table(CHANGE_LOG).read().groupBy(F.col("source_row_id").alias("row_id"))
-    edited = attach(run.read(CLEAN), logged.agg(F.count("*").alias("logged_edits")), ["row_id"])
-    return edited.fillna(0, "logged_edits").drop("load_date")
+    return with_logged_edits(run).drop("load_date")
 
 
 EDIT_PUBLISHED_RUN_SQL = f"""{sql.CLEANING},
