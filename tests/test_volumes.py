@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import rows
 from tests.support.sessions import physical_plan, session_with, shuffled_rows
 from tidytill.operators import duplicates, reports, returns
+from tidytill.plans.cleaning import Cleaning
 from tidytill.plans.editing import publish_edits, setting, with_logged_edits
 from tidytill.plans.increments import clean_new_load, current_clean_lines
 from tidytill.plans.restating import restatements
@@ -158,3 +159,19 @@ def test_counting_edits_leaves_unedited_lines_in_place(cluster_like, tmp_path):
     edited = with_logged_edits(publish_edits(cluster_like, str(tmp_path), "fewer", edits))
     assert rows(edited.groupBy("logged_edits").count()) == [(0, SIZE - 3), (1, 2), (2, 1)]
     assert shuffled_rows(edited) == 0
+
+
+def test_working_table_repeats_only_the_text_that_loading_changed(spark):
+    stages, splits = {}, {}
+
+    def store(name, build):
+        splits[name], stages[name] = spark.conf.get(SPLIT), scratch.materialize(build())
+        return stages[name]
+
+    texts = ["MUG", " MUG ", " ", None]
+    flaws = {"description": F.lit(texts)[F.col("row_id").cast("int")], "customer_id": F.lit("")}
+    cleaning = Cleaning(sales(spark, 4).withColumns(flaws), store_stage=store, keep_received=True)
+    assert rows(cleaning.change_log, "source_row_id", "old_description") == list(enumerate(texts))
+    repeated = rows(stages["working"].select("row_id", "received.description"))
+    assert repeated == [(0, None), (1, " MUG "), (2, " "), (3, None)]
+    assert splits["working"] == str(SHORT_TASK_BYTES)

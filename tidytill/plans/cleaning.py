@@ -3,7 +3,7 @@
 The order of the steps is part of the rules: duplicates still vote for descriptions, types are
 settled before quantities are capped, and the cap and the medians come from deduplicated lines.
 
-Whole lines are parsed once, shuffled once to find the duplicates, and stored once. Every other
+Whole lines are stored once, and only those that may have a duplicate are shuffled. Every other
 step reduces a few columns of that stored table to a lookup and joins only the lines that need it.
 """
 
@@ -29,8 +29,8 @@ from tidytill.operators.audit import Deletion
 from tidytill.plans.options import STANDARD, CleaningOptions
 from tidytill.plans.values import Steps, ValueRules, laid_out_for_repair
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import materialize, materialize_if_large
-from tidytill.scale.sizes import spread
+from tidytill.scale.scratch import materialize_if_large, materialize_lines
+from tidytill.scale.sizes import short_tasks, spread
 from tidytill.scale.skew import HotKeys, sample_of
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN
 from tidytill.sources.inputs import as_source
@@ -40,10 +40,12 @@ StageStore = Callable[[str, Callable[[], DataFrame]], DataFrame]
 # The columns that decide nothing about the rest of a line.
 LABELS = ("description", "country")
 _RECEIVED = "received"
+# Loading only trims these, so their received text is stored only where that changed it.
+_TRIMMED = ("invoice_no", "stock_code", *LABELS)
 
 
 def _store_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    return materialize(build(), name)
+    return materialize_lines(build(), name)
 
 
 def _after(steps: Steps, lines: DataFrame) -> DataFrame:
@@ -185,11 +187,14 @@ class Cleaning:
 
     @cached_property
     def _working(self) -> DataFrame:
-        return self._store_stage("working", self._find_copies)
+        with short_tasks(self.source.sparkSession):
+            return self._store_stage("working", self._find_copies)
 
     def _received(self, condition: Column) -> DataFrame:
         logged = self._working.filter(F.col(_RECEIVED).isNotNull() & condition)
-        return logged.select(F.col("row_id").alias("source_row_id"), f"{_RECEIVED}.*")
+        texts = {name: F.col(_RECEIVED)[name] for name in LINE_COLUMNS}
+        texts |= {name: F.coalesce(texts[name], name) for name in _TRIMMED}
+        return logged.select("row_id", *texts.values()).toDF("source_row_id", *texts)
 
     def _source_steps(self, lines: DataFrame) -> Steps:
         if self.options.recover_customers:
@@ -257,7 +262,10 @@ class Cleaning:
         lines = spread(self.screening.kept()).withColumn(_RECEIVED, F.struct(*LINE_COLUMNS))
         parsed = loading.parse_all(self._filled(lines), self.options.reject_blanks)
         is_sound = loading.is_loaded() & loading.has_pair() & ~is_blank(f"{_RECEIVED}.customer_id")
-        return parsed.withColumn(_RECEIVED, F.when(~is_sound, F.col(_RECEIVED)))
+        received = F.col(_RECEIVED)
+        for name in _TRIMMED:
+            received = received.withField(name, F.nullif(F.col(_RECEIVED)[name], F.col(name)))
+        return parsed.withColumn(_RECEIVED, F.when(~is_sound, received))
 
     def _find_floods(self) -> HotKeys:
         """Look for huge sets of copies. Sampling the source spares parsing all of it for that."""
