@@ -16,6 +16,7 @@ from tidytill.plans.editing import publish_edits, setting, with_logged_edits
 from tidytill.plans.increments import clean_new_load, current_clean_lines
 from tidytill.plans.restating import restatements
 from tidytill.scale import scratch, sieve, skew
+from tidytill.scale.quantiles import value_positions
 from tidytill.scale.sizes import SHORT_TASK_BYTES, short_tasks
 from tidytill.sources import clustered
 from tidytill.sources.keyed import KeyedTable
@@ -175,3 +176,9 @@ def test_working_table_repeats_only_the_text_that_loading_changed(spark):
     repeated = rows(stages["working"].select("row_id", "received.description"))
     assert repeated == [(0, None), (1, " MUG "), (2, " "), (3, None)]
     assert splits["working"] == str(SHORT_TASK_BYTES)
+
+
+def test_bands_are_summed_without_a_second_copy_of_their_keys(spark):
+    positions = value_positions(sales(spark), ["stock_code"], "unit_price")
+    assert set(rows(positions, "occurrences", "below", "total")) == {(4, 0, 4)}
+    assert "HashAggregate(keys=[_band" not in physical_plan(positions)

@@ -37,13 +37,15 @@ def value_positions(
         rows.groupBy(*keys, value)
         .agg(F.count(value).alias("occurrences"))
         .filter(F.col("occurrences") > 0)
-        .withColumn("_band", F.struct(*keys, _band(value).alias("number")))
+        .withColumn("_band", _band(value))
     )
+    # Null keys match inside a struct. It is built only for the join, as it doubles a row's size.
+    join_key = F.struct(*keys, "_band")
 
-    group = Window.partitionBy(*(F.col("_band")[key] for key in keys))
-    up_to_band = group.orderBy("_band.number").rowsBetween(Window.unboundedPreceding, 0)
+    group = Window.partitionBy(*keys)
+    up_to_band = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
     bands = (
-        histogram.groupBy("_band")
+        histogram.groupBy(*keys, "_band")
         .agg(F.sum("occurrences").alias("occurrences"))
         .withColumns(
             {
@@ -52,8 +54,9 @@ def value_positions(
             }
         )
         .filter(wanted)
-        .drop("occurrences")
+        .select(join_key.alias("_band"), "below", "total")
     )
+    histogram = histogram.withColumn("_band", join_key)
 
     in_band = Window.partitionBy("_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     below = F.col("below") + F.sum("occurrences").over(in_band) - F.col("occurrences")
