@@ -14,6 +14,7 @@ from tidytill.operators import duplicates, reports, returns
 from tidytill.plans.cleaning import Cleaning
 from tidytill.plans.editing import publish_edits, setting, with_logged_edits
 from tidytill.plans.increments import clean_new_load, current_clean_lines
+from tidytill.plans.options import CORRECTED
 from tidytill.plans.restating import restatements
 from tidytill.scale import scratch, sieve, skew
 from tidytill.scale.quantiles import value_positions
@@ -182,3 +183,22 @@ def test_bands_are_summed_without_a_second_copy_of_their_keys(spark):
     positions = value_positions(sales(spark), ["stock_code"], "unit_price")
     assert set(rows(positions, "occurrences", "below", "total")) == {(4, 0, 4)}
     assert "HashAggregate(keys=[_band" not in physical_plan(positions)
+
+
+@pytest.fixture
+def scratch_tables(monkeypatch):
+    """What is stored in scratch folders during the test, in order."""
+    seen, store = [], scratch._store
+
+    def watched(*arguments, **options):
+        seen.append(stored := store(*arguments, **options))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    return seen
+
+
+def test_lines_wait_for_their_customers_in_compact_files(cluster_like, scratch_tables):
+    assert Cleaning(sales(cluster_like), CORRECTED).copies.kept().count() == SIZE
+    whole = [stored for stored in scratch_tables if stored.count() == SIZE]
+    assert [codecs(stored) for stored in whole] == [{"ZSTD"}, {"ZSTD"}]

@@ -29,8 +29,8 @@ from tidytill.operators.audit import Deletion
 from tidytill.plans.options import STANDARD, CleaningOptions
 from tidytill.plans.values import Steps, ValueRules, laid_out_for_repair
 from tidytill.scale.concurrency import side_by_side
-from tidytill.scale.scratch import materialize_if_large, materialize_lines
-from tidytill.scale.sizes import short_tasks, spread
+from tidytill.scale.scratch import materialize_lines
+from tidytill.scale.sizes import is_small, short_tasks, spread
 from tidytill.scale.skew import HotKeys, sample_of
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN
 from tidytill.sources.inputs import as_source
@@ -240,9 +240,9 @@ class Cleaning:
         The repairs and their log entries can then all be derived from the one stored table.
         """
         lines, floods = side_by_side(self.source.sparkSession, self._parse, self._find_floods)
-        if floods or self.options.recover_customers:
+        if (floods or self.options.recover_customers) and not is_small(lines):
             # Either takes further passes over the lines, which should not parse them again.
-            lines = materialize_if_large(lines, "parsed")
+            lines = materialize_lines(lines, "parsed")
 
         keys = self.options.duplicate_keys
         if self.options.recover_customers:
