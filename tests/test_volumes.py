@@ -16,6 +16,7 @@ from tidytill.plans.editing import publish_edits, setting, with_logged_edits
 from tidytill.plans.increments import clean_new_load, current_clean_lines
 from tidytill.plans.options import CORRECTED
 from tidytill.plans.restating import restatements
+from tidytill.queries import steps
 from tidytill.scale import scratch, sieve, skew
 from tidytill.scale.quantiles import value_positions
 from tidytill.scale.sizes import SHORT_TASK_BYTES, short_tasks
@@ -202,3 +203,10 @@ def test_lines_wait_for_their_customers_in_compact_files(cluster_like, scratch_t
     assert Cleaning(sales(cluster_like), CORRECTED).copies.kept().count() == SIZE
     whole = [stored for stored in scratch_tables if stored.count() == SIZE]
     assert [codecs(stored) for stored in whole] == [{"ZSTD"}, {"ZSTD"}]
+
+
+def test_audited_deduplication_stages_compact_files(cluster_like, tmp_path, scratch_tables):
+    lines = sales(cluster_like).withColumn("load_date", F.col("invoice_date"))
+    lines.write.parquet(str(tmp_path / "typed_invoice_lines.parquet"))
+    assert steps.deduplicate(cluster_like, tmp_path).count() == SIZE
+    assert codecs(scratch_tables[-1]) == {"ZSTD"}

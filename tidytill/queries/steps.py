@@ -15,7 +15,7 @@ from tidytill.operators import (
 )
 from tidytill.queries import sql_parts as sql
 from tidytill.queries.outputs import audited_step, output_tables
-from tidytill.scale.scratch import materialize
+from tidytill.scale.scratch import materialize_lines
 from tidytill.scale.sizes import spread
 from tidytill.schemas import LINE_COLUMNS, UNKNOWN, WORKING_SCHEMA
 from tidytill.sources.inputs import raw_lines, typed_lines
@@ -114,7 +114,7 @@ def deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Keep one typed line of each set of duplicates and append the others to the deleted log."""
     step = audited_step("deduplicate", spark, data_dir, output)
     sets = duplicates.deduplicate(step.lines)
-    deletion = audit.Deletion(materialize(sets.flagged, "deduplicated"))
+    deletion = audit.Deletion(materialize_lines(sets.flagged, "deduplicated"))
     step.delete(deletion)
     return deletion.kept().select("row_id", *LINE_COLUMNS, "removed_copies")
 
