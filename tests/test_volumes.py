@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import rows
 from tests.support.sessions import physical_plan, session_with, shuffled_rows
-from tidytill.operators import duplicates, reports, returns
+from tidytill.operators import baskets, duplicates, reports, returns
 from tidytill.plans.cleaning import Cleaning
 from tidytill.plans.editing import publish_edits, setting, with_logged_edits
 from tidytill.plans.increments import clean_new_load, current_clean_lines
@@ -210,3 +210,20 @@ def test_audited_deduplication_stages_compact_files(cluster_like, tmp_path, scra
     lines.write.parquet(str(tmp_path / "typed_invoice_lines.parquet"))
     assert steps.deduplicate(cluster_like, tmp_path).count() == SIZE
     assert codecs(scratch_tables[-1]) == {"ZSTD"}
+
+
+def test_tasks_that_count_pairs_grow_in_number_with_the_pairs(any_session, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 100)
+    stages = {}
+
+    def store(frame, label):
+        stages[label] = scratch.materialize(frame)
+        return stages[label]
+
+    monkeypatch.setattr(baskets, "materialize", store)
+    alike = {"invoice_no": F.expr("string(row_id % 5)"), "stock_code": F.expr("hex(row_id DIV 5)")}
+    lines = returns.label_transactions(sales(any_session, 5 * 60).withColumns(alike))
+    pairs = baskets.products_bought_together(lines)
+    assert rows(pairs.groupBy("baskets", "lift").count()) == [(5, 1.0, 60 * 59)]
+    by_task = stages["pairs"].groupBy(F.input_file_name()).count()
+    assert max(size for _, size in rows(by_task)) < 100

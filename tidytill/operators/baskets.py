@@ -1,5 +1,7 @@
 """Products that sell together: support, confidence and lift over invoices."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from tidytill.functions.lines import is_type
 from tidytill.functions.text import is_blank
 from tidytill.scale.concurrency import side_by_side
 from tidytill.scale.scratch import materialize
+from tidytill.scale.sizes import short_tasks, shuffle_partitions
 from tidytill.scale.skew import attach, grid_join
 from tidytill.schemas import SALE
 
 LEAST_BASKETS = 3
+# Pairs far outnumber lines, so the tasks that make and count them are sized by the pairs.
+PAIRS_PER_TASK = 1_500_000
 
 
 def products_bought_together(lines: DataFrame, least_baskets: int = LEAST_BASKETS) -> DataFrame:
@@ -26,32 +31,41 @@ def products_bought_together(lines: DataFrame, least_baskets: int = LEAST_BASKET
     sold = is_type(SALE) & (F.col("quantity") > 0)
     named = ~is_blank("invoice_no") & ~is_blank("stock_code")
     items = lines.filter(sold & named).select("invoice_no", "stock_code").distinct()
-    items = materialize(items, "basket-items")
+    with short_tasks(lines.sparkSession):
+        items = materialize(items, "basket-items")
+        sizes = materialize(items.groupBy("invoice_no").count(), "baskets")
 
-    sizes = materialize(items.groupBy("invoice_no").count(), "baskets")
-    all_baskets, largest = side_by_side(
+    sizes = sizes.withColumn("pairs", F.col("count") / 2 * (F.col("count") + 1))
+    (all_baskets, all_pairs), largest = side_by_side(
         lines.sparkSession,
-        sizes.count,
+        sizes.agg(F.count("*"), F.sum("pairs")).first,
         lambda: sizes.orderBy(F.desc("count"), "invoice_no").take(least_baskets - 1),
     )
+    to_count = (all_pairs or 0) - sum(basket["pairs"] for basket in largest)
+    tasks = max(shuffle_partitions(lines.sparkSession), math.ceil(to_count / PAIRS_PER_TASK))
     largest = F.lit([basket["invoice_no"] for basket in largest]).cast("array<string>")
     place = F.nullif(F.array_position(largest, F.col("invoice_no")), F.lit(0))
     products = items.groupBy("stock_code").agg(
         F.count("*").alias("own_baskets"), F.sort_array(F.collect_set(place)).alias("own_largest")
     )
-    frequent = products.filter(F.col("own_baskets") >= least_baskets)
+    frequent = materialize(products.filter(F.col("own_baskets") >= least_baskets), "products")
     own = attach(items.filter(place.isNull()), frequent, ["stock_code"]).dropna()
-    own = materialize(own, "frequent-items")
-    other = own.toDF("invoice_no", "other_code", "other_baskets", "other_largest")
+    own = materialize(own.drop("own_baskets"), "frequent-items")
+    other = own.toDF("invoice_no", "other_code", "other_largest")
 
     in_largest = F.size(F.array_intersect("own_largest", "other_largest"))
     pairs = (
-        grid_join(own, other, ["invoice_no"])
+        grid_join(own, other, ["invoice_no"], tasks)
         .filter(F.col("stock_code") < F.col("other_code"))
-        .groupBy(*own.columns[1:], *other.columns[1:])
-        .agg((F.count("*") + in_largest).alias("baskets"))
+        .select("stock_code", "other_code", in_largest.alias("in_largest"))
+        .repartition(tasks, "stock_code", "other_code")
+        .groupBy("stock_code", "other_code")
+        .agg((F.count("*") + F.max("in_largest")).alias("baskets"))
         .filter(F.col("baskets") >= least_baskets)
     )
+    pairs, holding = materialize(pairs, "pairs"), frequent.select("stock_code", "own_baskets")
+    for lookup in (holding, holding.toDF("other_code", "other_baskets")):
+        pairs = attach(pairs, lookup, lookup.columns[:1], is_final=True)
     both_orders = pairs.selectExpr(
         "stack(2, stock_code, other_code, own_baskets, other_code, stock_code, other_baskets)"
         " AS (stock_code, other_code, holding)",

@@ -182,21 +182,22 @@ def _among_hashes(rows: DataFrame, hashes: DataFrame, keys: Keys) -> DataFrame:
     return flagged.filter("_wanted").drop("_hash", "_wanted")
 
 
-def grid_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+def grid_join(left: DataFrame, right: DataFrame, keys: Keys, tasks: int | None = None) -> DataFrame:
     """Inner equi-join in which a key may be hot on either side or on both.
 
     Each side is cut into its own number of pieces, and each pair of pieces meets in one task.
+    Pass ``tasks`` to size the join by its output, which Spark cannot foresee.
     """
     hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
     if not (hot_left or hot_right):
-        return left.join(right, list(keys))
+        return (left.repartition(tasks, *keys) if tasks else left).join(right, list(keys))
     left = left.withColumn("_left_piece", hot_left.own_piece(left))
     right = right.withColumn("_right_piece", hot_right.own_piece(right))
     left = left.withColumn("_right_piece", hot_right.every_piece())
     right = right.withColumn("_left_piece", hot_left.every_piece())
     cell = [*keys, "_left_piece", "_right_piece"]
     # A fixed partition count keeps adaptive execution from merging cells whose output is large.
-    left = left.repartition(shuffle_partitions(left.sparkSession), *cell)
+    left = left.repartition(tasks or shuffle_partitions(left.sparkSession), *cell)
     return left.join(right, cell).drop("_left_piece", "_right_piece")
 
 
